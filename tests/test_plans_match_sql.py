@@ -1,0 +1,14 @@
+"""Every query that has a SQL statement gives the same rows as DuckDB does for it."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from tillwise.plans import all_queries, sql_of
+
+STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_shop_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))

@@ -1,0 +1,32 @@
+"""Joins in which one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.sources.scratch import fits_broadcast, materialize
+
+HOT_KEYS = 1000
+
+
+def join_profiles(rows: DataFrame, profiles: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
+    """Left-join one profile per key to rows. The profile's column ``size`` counts the key's rows.
+
+    Profiles that are small enough are broadcast. Otherwise the rows of the largest keys, and those
+    without a key, are spread over all tasks by the column ``spread_by``, and only those keys'
+    profiles are copied to each task.
+    """
+    keys = list(keys)
+    profiles = materialize(profiles)
+    if fits_broadcast(profiles):
+        return rows.join(F.broadcast(profiles), keys, "left")
+
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = profiles.orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(largest.select(*keys, F.lit(salts).alias("_salts")))
+    lacks_key = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
+    copies = F.when(lacks_key, salts).otherwise(F.coalesce("_salts", F.lit(1)))
+    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    salted_profiles = profiles.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted_rows.drop("_salts").join(salted_profiles.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")

@@ -1,0 +1,41 @@
+"""Hand a stored table to a job that reads files. The rows are written as they are."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.operators.ordered import OrderedScan, running_count
+from tillwise.sources.csv import write_transactions
+from tillwise.sources.scratch import scratch_path
+from tillwise.sources.text import read_numbered_lines
+
+
+def as_csv_files(tx: DataFrame) -> str:
+    """A fresh folder that holds the transactions as headed CSV."""
+    folder = scratch_path(tx.sparkSession, "csv")
+    write_transactions(tx, folder)
+    return folder
+
+
+def as_text_files(lines: DataFrame) -> str:
+    """A fresh folder that holds the column ``line`` as text, in the order that the rows have."""
+    folder = scratch_path(lines.sparkSession, "text")
+    lines.select("line").write.text(folder)
+    return folder
+
+
+def through_named_files(lines: DataFrame) -> DataFrame:
+    """Restore the files of a ``(file_name, line_no, line)`` table and read them as text.
+
+    A file counts its lines from 1. Where the table numbers them otherwise, its numbers are put back.
+    """
+    spark = lines.sparkSession
+    folder = scratch_path(spark, "text")
+    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered.drop("line_no").write.partitionBy("file_name").text(folder)
+    restored = read_numbered_lines(spark, folder)
+
+    has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
+    if lines.groupBy("file_name").agg(has_gaps.alias("has_gaps")).where("has_gaps").isEmpty():
+        return restored
+    numbers = OrderedScan.of(lines.drop("line"), ["line_no"], group_by=["file_name"]).add(nth=running_count()).rows()
+    return restored.withColumnRenamed("line_no", "nth").join(numbers, ["file_name", "nth"]).select(*lines.columns)
