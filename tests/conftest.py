@@ -32,8 +32,12 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large data: small partitions are not merged and small tables not broadcast."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the paths meant for large data: nothing fits a broadcast, and keys and files are split."""
+    monkeypatch.setattr("tillwise.sources.scratch.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("tillwise.operators.skew.MIN_HOT_ROWS", 0)
+    monkeypatch.setattr("tillwise.operators.baskets.WIDE_BASKET", 4)
+    monkeypatch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with temporary_settings(spark, settings):
         yield

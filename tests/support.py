@@ -35,6 +35,27 @@ def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return table(spark, TABLE_SCHEMAS["tx_history"], ({"transaction_id": no} | row for no, row in enumerate(rows, 1)))
 
 
+def lines_table(spark: SparkSession, files: dict[str, Iterable[str]]) -> DataFrame:
+    rows = ((name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1))
+    return table(spark, TABLE_SCHEMAS["tx_export_lines"], rows)
+
+
+def write_file(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def stored_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, to tell whether anything was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples in the result's order, with times in UTC."""
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
@@ -64,7 +85,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:

@@ -25,6 +25,6 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, so a
     line would be split and parsed again for every condition. Filters stay above a generator.
     """
-    kept = [rows[f"`{name}`"] for name in rows.columns if name not in columns]
+    kept = [f"`{name}`" for name in rows.columns if name not in columns]
     added = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*kept, F.inline(F.array(added)))

@@ -19,7 +19,10 @@ _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def trimmed(text: ColumnOrName) -> Column:
     """Remove outer spaces and control characters (up to U+0020). No-break spaces stay."""
-    return F.btrim(as_column(text), F.lit(_PADDING))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, and a look at the outer bytes clears nearly every cell.
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= b"!")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def to_number(text: ColumnOrName) -> Column:

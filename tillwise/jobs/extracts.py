@@ -29,7 +29,9 @@ def store_client_panel(
     return store_table(client_panel(tx, fraction, seed), output, replace)
 
 
-def write_synthetic_csv(spark: SparkSession, output: str, rows: int, seed: int = 0, data_dir: str | None = None) -> None:
+def write_synthetic_csv(
+    spark: SparkSession, output: str, rows: int = 1_000_000, seed: int = 0, data_dir: str | None = None
+) -> None:
     """Write made-up transactions for a load test as CSV, replacing earlier output.
 
     Products and clients come from the tables in ``data_dir``, or else from the built-in shop.

@@ -12,7 +12,7 @@ from tillwise.functions.money import euros, net_cents
 from tillwise.functions.parsing import to_int64
 from tillwise.operators.conform import conform_transactions
 from tillwise.schema import EXTENDED_COLUMNS
-from tillwise.sources.scratch import broadcast_if_small, materialize
+from tillwise.sources.scratch import fits_broadcast, materialize
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.versioned import VersionedTable
 
@@ -72,7 +72,7 @@ def create_ledger(tx: DataFrame, path: str) -> None:
     table = ledger(tx.sparkSession, path)
     if table.exists():
         raise FileExistsError(f"there is a ledger in {path} already")
-    table.commit(tx.select(*EXTENDED_COLUMNS).distinct())
+    table.commit(table.gathered(tx.select(*EXTENDED_COLUMNS).distinct()))
 
 
 def latest_valid_rows(staged: DataFrame) -> DataFrame:
@@ -91,17 +91,28 @@ def latest_valid_rows(staged: DataFrame) -> DataFrame:
 def merge_into_ledger(staged: DataFrame, path: str) -> DataFrame:
     """Merge staged text cells into the ledger, all or nothing.
 
-    Returns each merged ``transaction_id`` with its ``action``, inserted or replaced.
+    Returns the merged ledger with the ``action`` taken on each row: inserted, replaced or kept.
+    The action is not stored, so merging the same rows again changes nothing.
     """
     table = ledger(staged.sparkSession, path)
     changes = materialize(latest_valid_rows(staged))
-    changed_ids = broadcast_if_small(changes.select("transaction_id"))
     parts = table.parts_of(changes)
     stored = table.read(parts)
-    known = stored.join(changed_ids, "transaction_id", "left_semi").select("transaction_id", F.lit("replaced"))
-    actions = changes.select("transaction_id").join(known.toDF("transaction_id", "action"), "transaction_id", "left")
-    table.commit(stored.join(changed_ids, "transaction_id", "left_anti").unionByName(changes), parts)
-    return actions.fillna({"action": "inserted"})
+    changed_ids = changes.select("transaction_id")
+    is_small = fits_broadcast(changed_ids)
+
+    def lookup(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if is_small else rows
+
+    kept = stored.join(lookup(changed_ids), "transaction_id", "left_anti")
+    # After a broadcast join the kept rows still lie by part, and are rewritten without a shuffle.
+    merged = kept.unionByName(table.gathered(changes)) if is_small else table.gathered(kept.unionByName(changes))
+    table.commit(merged, parts)
+
+    replaced = stored.join(lookup(changed_ids), "transaction_id", "left_semi")
+    replaced = replaced.select("transaction_id", F.lit("replaced").alias("action"))
+    actions = changed_ids.join(lookup(replaced), "transaction_id", "left").fillna({"action": "inserted"})
+    return table.read().join(lookup(actions), "transaction_id", "left").fillna({"action": "kept"})
 
 
 def _id_part() -> Column:

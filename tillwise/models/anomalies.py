@@ -7,7 +7,7 @@ and shares, which the errors being looked for hardly move.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import join_profiles
+from tillwise.operators.skew import join_profiles
 from tillwise.sources.scratch import materialize
 
 ANOMALY_SCORE = 3.5
@@ -18,6 +18,9 @@ MIN_QUANTITY_SPREAD = 0.4
 # The segment's habits count as this many of a client's own transactions.
 SEGMENT_WEIGHT = 5
 
+# Quartiles are read from a histogram of prices in steps of 1%, which stays small for a best seller.
+_PRICE_STEP = 0.01
+_QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
@@ -38,8 +41,11 @@ def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
             "log_size": F.log(F.abs(F.col("quantity").cast("double"))),
         }
     )
-    products = rows.groupBy("product").agg(
-        F.count("*").alias("product_rows"), _median_and_spread("log_price").alias("usual_price")
+    products = (
+        rows.groupBy("product", (F.rint(F.col("log_price") / _PRICE_STEP) * _PRICE_STEP).alias("level"))
+        .count()
+        .groupBy("product")
+        .agg(F.sum("count").alias("product_rows"), F.percentile("level", _QUARTILES, F.col("count")).alias("quartiles"))
     )
     segments = rows.groupBy("segment").agg(
         F.count("*").alias("segment_rows"), F.avg("log_size").alias("usual_size"), F.std("log_size").alias("size_spread")
@@ -68,15 +74,10 @@ def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
     )
 
 
-def _median_and_spread(column: str) -> Column:
-    quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], 200)
-    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
-    return F.struct(quartiles[1].alias("median"), spread.alias("spread"))
-
-
 def _price_score() -> Column:
-    distance = F.abs(F.col("log_price") - F.col("usual_price.median"))
-    return distance / F.greatest("usual_price.spread", F.lit(MIN_PRICE_SPREAD))
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    spread = (upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS
+    return F.abs(F.col("log_price") - median) / F.greatest(spread, F.lit(MIN_PRICE_SPREAD))
 
 
 def _quantity_score() -> Column:

@@ -17,7 +17,7 @@ def cluster_clients(tx: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     The measures are heavy-tailed, so their logarithms are used, each scaled to variance 1.
     """
     clients = client_activity(tx).select("client_id", *_MEASURES)
-    if clients.isEmpty():
+    if clients.select(*_MEASURES).distinct().limit(2).count() < 2:
         return clients.withColumn("cluster", F.lit(0))
     logs = clients.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)

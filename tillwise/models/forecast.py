@@ -1,11 +1,12 @@
-"""Weekly demand per product: its recent rate of sale, moved on by last year's season.
+"""Weekly demand per product: its recent rate of orders, moved on by last year's season.
 
 The seasonal factor is how the rate changed over the same stretch a year earlier. Most products
 sell too little to show that on their own, so a product's factor is pulled towards its category's,
-and the category's towards no change. Everything is a weighted sum, so fitting is one aggregation.
+and the category's towards no change. Orders are counted rather than units, and flash offers are
+levelled off, so that neither a bulk order nor a one-day rush passes for a trend.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
@@ -22,6 +23,8 @@ SEASON_MARGIN_DAYS = 7
 # The daily units at which a product or category trusts its own season half way.
 PRODUCT_PRIOR_RATE = 20.0
 CATEGORY_PRIOR_RATE = 2.0
+# The orders after which a product trusts its own order size half way.
+ORDER_SIZE_PRIOR = 50
 
 _DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 
@@ -46,7 +49,7 @@ def forecast_demand(tx: DataFrame, weeks: int = 4) -> DataFrame:
 
 def _daily_units(tx: DataFrame) -> DataFrame:
     days = purchases(tx, "date", "product").groupBy("product", "category", utc.day_number("date").alias("day"))
-    return materialize(days.agg(F.sum("quantity").alias("units")))
+    return materialize(days.agg(F.sum("quantity").alias("units"), F.count("*").alias("orders")))
 
 
 def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
@@ -55,12 +58,12 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
     then = {f"then_{week}": _rate_a_year_before(start + 7 * week) for week in range(weeks)}
     rates = {"recent": _recent_rate(age), "recent_then": _recent_rate(age - YEAR_DAYS), **then}
     products = materialize(
-        daily.where(age >= 0)
+        _steady_units(daily.where(age >= 0), start)
         .groupBy("product", F.coalesce("category", F.lit("")).alias("category"))
-        .agg(F.sum("units").alias("units"), F.max(age).alias("age"), *(rate.alias(name) for name, rate in rates.items()))
+        .agg(F.sum("orders").alias("orders"), F.max(age).alias("age"), *(rates[name].alias(name) for name in rates))
         .groupBy("product")
         .agg(
-            F.max(F.struct("units", "category"))["category"].alias("category"),
+            F.max(F.struct("orders", "category"))["category"].alias("category"),
             (F.max("age") + 1).alias("days_on_sale"),
             *(F.sum(name).alias(name) for name in rates),
         )
@@ -90,6 +93,17 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
     )
 
 
+def _steady_units(daily: DataFrame, start: int) -> DataFrame:
+    """Replace each day's units by its orders, up to a busy day's, times the product's usual order size."""
+    product = Window.partitionBy("product")
+    orders = F.sum("orders").over(product)
+    mean = orders / (start - F.min("day").over(product))
+    busy_day = 3 * mean + 4 * F.sqrt(mean) + 1
+    general_size = daily.agg(F.sum("units") / F.sum("orders")).first()[0] or 1
+    size = (F.sum("units").over(product) + ORDER_SIZE_PRIOR * general_size) / (orders + ORDER_SIZE_PRIOR)
+    return daily.withColumn("units", F.least("orders", busy_day) * size)
+
+
 def _recent_rate(age: Column) -> Column:
     """Daily units over the ages 0 to ``RECENT_DAYS``, with weights that decay and add up to 1."""
     weight = F.pow(_DECAY, age) * (1 - _DECAY) / (1 - _DECAY**RECENT_DAYS)

@@ -58,7 +58,7 @@ def recommend_products(tx: DataFrame, k: int = 10, held_out_days: int = 0) -> Da
         .agg(F.sum("affinity").alias("affinity"))
         .where(F.col("affinity") >= 0)
         .join(items.drop("product"), "item")
-        .select("client_id", "item", F.round(F.col("affinity") + F.col("prior"), 12).alias("score"))
+        .select("client_id", "item", (F.col("affinity") + F.col("prior")).alias("score"))
     )
     best = top_k(scored, k, largest_first("score", "item"), group_by=["client_id"])
     return best.join(items, "item").select("client_id", "position", "product", "score")
@@ -69,10 +69,15 @@ def _offer(item: Column, affinity: Column) -> Column:
     return F.struct(item.alias("item"), affinity.alias("affinity"))
 
 
+def _exactly_summable(weight: Column) -> Column:
+    """Round to a binary fraction, so that sums, and with them ties, do not depend on the order of rows."""
+    return F.rint(weight * 2**20) / 2**20
+
+
 def _items_by_popularity(firsts: DataFrame, last_day: int) -> DataFrame:
     """``(item, product, prior)``, where item 1 has won the most buyers of late."""
     freshness = F.pow(0.5, (last_day - F.col("day")) / POPULARITY_HALF_LIFE_DAYS)
-    products = firsts.groupBy("product").agg(F.round(F.sum(freshness), 6).alias("buyers"))
+    products = firsts.groupBy("product").agg(F.sum(_exactly_summable(freshness)).alias("buyers"))
     ranked = with_position(products, largest_first("buyers", "product"))
     all_buyers = ranked.agg(F.sum("buyers")).first()[0] or 1
     prior = POPULARITY_WEIGHT * F.col("buyers") / all_buyers
@@ -99,7 +104,7 @@ def _neighbours(owned: DataFrame) -> DataFrame:
     rated = (
         pairs.join(totals, "item")
         .join(totals.toDF("other", "other_total"), "other")
-        .select("item", "other", (beyond_chance / (F.col("total") + SHRINKAGE)).alias("affinity"))
+        .select("item", "other", _exactly_summable(beyond_chance / (F.col("total") + SHRINKAGE)).alias("affinity"))
         .where(F.col("affinity") > 0)
     )
     closest = top_k(rated, NEIGHBOURS, largest_first("affinity", "other"), group_by=["item"])

@@ -63,7 +63,8 @@ class SpikeLimits:
             )
         )
         share = F.coalesce("share", F.lit(self.new_product_share))
-        expected = share * F.greatest("recent_pace", F.col("current_pace") - F.col("units"))
+        pace_of_others = F.try_divide(F.col("current_pace") - F.col("units"), 1 - share)
+        expected = share * F.greatest("recent_pace", pace_of_others)
         limit = expected + DEVIATIONS * F.sqrt(self.dispersion * (expected + 1)) + self.large_order
         return (
             minutes.where(F.col("units") > self.large_order)

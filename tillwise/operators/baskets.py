@@ -21,6 +21,7 @@ from tillwise.functions import utc
 from tillwise.operators.components import connected_components
 from tillwise.operators.ranking import with_position
 from tillwise.operators.sales import purchases
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import broadcast_if_small, materialize
 
 WIDE_BASKET = 64
@@ -32,35 +33,37 @@ class Baskets:
 
     total: int
     min_count: int
-    # (product, baskets) for every product purchased.
-    products: DataFrame
-    # (item, product, baskets) for the frequent products; the rarest is item 1.
+    # (item, product, baskets) for every product purchased; the rarest is item 1.
     items: DataFrame
-    # (basket, items, weight) for each different basket that holds several frequent products.
+    # (basket, items, weight) for each different basket that holds several products worth counting.
     contents: DataFrame
 
     @classmethod
     def of(cls, tx: DataFrame, min_count: int, min_support: Fraction = Fraction(0)) -> "Baskets":
-        members = materialize(
-            purchases(tx, "client_id", "date", "product")
-            .select("client_id", utc.day_number("date").alias("day"), "product")
-            .distinct()
+        bought = purchases(tx, "client_id", "date", "product")
+        ranked = with_position(bought.groupBy("product").agg(F.count("*").alias("rows")), ["rows", "product"])
+        numbers = broadcast_if_small(ranked.withColumnRenamed("position", "item"))
+        # A set of item numbers is no larger than the assortment, however many rows the basket has.
+        merged = materialize(
+            bought.join(numbers, "product")
+            .groupBy("client_id", utc.day_number("date"))
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .groupBy("items")
+            .agg(F.count("*").alias("weight"))
         )
-        total = members.select("client_id", "day").distinct().count()
+        total = merged.agg(F.sum("weight")).first()[0] or 0
         min_count = max(min_count, math.ceil(min_support * total))
-        products = members.groupBy("product").agg(F.count("*").alias("baskets"))
-        frequent = with_position(products.where(F.col("baskets") >= min_count), ["baskets", "product"])
-        items = broadcast_if_small(frequent.select(F.col("position").alias("item"), "product", "baskets"))
+        counts = merged.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(F.sum("weight"))
+        items = broadcast_if_small(counts.toDF("item", "baskets").join(numbers.drop("rows"), "item"))
+
+        rarest_frequent = items.where(F.col("baskets") >= min_count).agg(F.min("item")).first()[0]
         contents = (
-            members.join(items, "product")
-            .groupBy("client_id", "day")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            # The checkpoint fixes the order of the rows, so every pass gives a basket the same number.
+            merged.withColumn("basket", F.monotonically_increasing_id())
+            .withColumn("items", F.filter("items", lambda item: item >= F.lit(rarest_frequent)))
             .where(F.size("items") > 1)
-            .groupBy("items")
-            .agg(F.count("*").alias("weight"))
-            .withColumn("basket", F.monotonically_increasing_id())
         )
-        return cls(total, min_count, products, items, materialize(contents))
+        return cls(total, min_count, items, contents)
 
 
 def products_bought_together(tx: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -111,7 +114,7 @@ def product_families(tx: DataFrame, min_baskets: int = 2, min_percent: int = 5)
     roots = connected_components(links).toDF("product", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("size"))
     return (
-        baskets.products.join(degrees, "product", "left")
+        baskets.items.join(degrees, "product", "left")
         .join(roots, "product", "left")
         .withColumn("family", F.coalesce("family", "product"))
         .join(broadcast_if_small(sizes), "family", "left")
@@ -187,7 +190,7 @@ def _first_branches(contents: DataFrame) -> DataFrame:
     stretches = (
         contents.withColumn("start", F.explode(F.sequence(F.lit(1), width, F.lit(WIDE_BASKET))))
         .withColumn("items", F.slice("items", "start", width))
-        .repartition(_task_count(contents), "basket", "start")
+        .repartition(shuffle_partitions(contents.sparkSession), "basket", "start")
     )
     return _branch(stretches.withColumn("prefix", F.array().cast("array<int>")), F.slice("items", 1, WIDE_BASKET))
 
@@ -221,8 +224,3 @@ def _branch(rows: DataFrame, starting_items: Column) -> DataFrame:
 def _count_extensions(branches: DataFrame) -> DataFrame:
     extended = branches.select("prefix", F.explode("tail").alias("item"), "weight")
     return extended.groupBy("prefix", "item").agg(F.sum("weight").alias("baskets"))
-
-
-def _task_count(rows: DataFrame) -> int:
-    """A fixed count stops Spark from merging partitions that are small now but about to grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,7 @@
 """Client analytics: value, activity, retention and changes of segment or place.
 
-A reseller may hold a large share of all rows. Windows per client therefore run only after the
-rows are reduced to one per day or month, and work on single rows goes through ``OrderedScan``.
+A reseller may hold a large share of all rows. What is gathered per client is therefore only a set
+of days or months, which the calendar bounds, and work on single rows goes through ``OrderedScan``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +14,14 @@ from tillwise.functions.money import euros, net_cents, whole_cents
 from tillwise.operators.ordered import OrderedScan, running_count, running_max, running_sum
 from tillwise.operators.ranking import largest_first
 from tillwise.operators.sales import purchases
+from tillwise.operators.skew import split_hot_groups
 from tillwise.sources.scratch import materialize
 
 ACTIVITY_SPANS = (1, 7, 30)
 SCORE_LEVELS = 5
 
 _ATTRIBUTES = ("client_segment", "city", "country")
+_SALE_ORDER = ("date", "transaction_id")
 
 
 def client_value_ranking(tx: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def client_activity(tx: DataFrame) -> DataFrame:
         .groupBy("client_id")
         .agg(
             F.max("day").alias("last_day"),
-            F.count_distinct("day").alias("purchase_days"),
+            F.size(F.collect_set("day")).cast("bigint").alias("purchase_days"),
             F.sum("quantity").alias("units"),
             euros(sum_or_zero(net_cents())).alias("spend"),
         )
@@ -134,15 +136,10 @@ def rolling_active_clients(tx: DataFrame) -> DataFrame:
     """
     longest = max(ACTIVITY_SPANS)
     day = F.col("day")
-    by_client = Window.partitionBy("client_id").orderBy(day)
     standing = materialize(
-        purchases(tx, "client_id", "date")
-        .select("client_id", utc.day_number("date").alias("day"))
-        .distinct()
-        .withColumn("is_new", F.lag(day).over(by_client).isNull())
-        .withColumn("stands_for", F.least(F.lead(day).over(by_client) - day, F.lit(longest)))
-        .groupBy(day, "stands_for")
-        .agg(F.count("*").alias("clients"), F.count_if("is_new").alias("new_clients"))
+        _purchase_days(tx, "client_id")
+        .groupBy(day, F.least("days_to_next", F.lit(longest)).alias("stands_for"))
+        .agg(F.count("*").alias("clients"), F.count_if(F.col("index") == 0).alias("new_clients"))
     )
     spread = standing.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
     age = F.col("age")
@@ -159,16 +156,11 @@ def repeat_purchase_gaps(tx: DataFrame) -> DataFrame:
 
     The percentiles are read off a histogram of gap lengths, whose size is set by the calendar.
     """
-    by_client = Window.partitionBy("client_id", "category").orderBy("day")
     histogram = (
-        purchases(tx, "client_id", "date", "category")
-        .select("client_id", "category", utc.day_number("date").alias("day"))
-        .distinct()
-        .withColumn("days", F.col("day") - F.lag("day").over(by_client))
-        .withColumn("is_first_gap", F.row_number().over(by_client) == 2)
-        .where(F.col("days").isNotNull())
-        .groupBy("category", "days")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first_gap").alias("clients"))
+        _purchase_days(tx, "client_id", "category")
+        .where(F.col("days_to_next").isNotNull())
+        .groupBy("category", F.col("days_to_next").alias("days"))
+        .agg(F.count("*").alias("occurrences"), F.count_if(F.col("index") == 0).alias("clients"))
     )
     category = Window.partitionBy("category")
     cumulative = histogram.withColumns(
@@ -189,19 +181,10 @@ def repeat_purchase_gaps(tx: DataFrame) -> DataFrame:
 
 def attribute_history(tx: DataFrame) -> DataFrame:
     """One numbered version per unbroken run of a client's segment, city and country."""
-    columns = ["client_id", "date", "transaction_id", *_ATTRIBUTES]
-    attributes = F.struct(*_ATTRIBUTES)
-    previous = running_max(F.struct("date", "transaction_id", attributes.alias("attributes"))).before_current_row()
-    starts_run = ~attributes.eqNullSafe(F.col("previous.attributes"))
-    rows = (
-        OrderedScan.of(tx.select(*columns).dropna().distinct(), ["date", "transaction_id"], group_by=["client_id"])
-        .add(previous=previous)
-        .add(version=running_sum(starts_run.cast("int")))
-        .rows()
-    )
-    runs = rows.groupBy("client_id", F.col("version").cast("int").alias("version"), *_ATTRIBUTES).agg(
-        F.min("date").alias("valid_from"), F.count("*").alias("transactions")
-    )
+    ordinary, hot = split_hot_groups(tx.select("client_id", *_SALE_ORDER, *_ATTRIBUTES).dropna(), "client_id")
+    runs = _runs(OrderedScan.of_small_groups(ordinary.repartition("client_id").distinct(), _SALE_ORDER, ["client_id"]))
+    if hot is not None:
+        runs = runs.unionByName(_runs(OrderedScan.of(hot.distinct(), _SALE_ORDER, ["client_id"])))
     runs = materialize(runs)
     ends = runs.select("client_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return runs.join(ends.where(F.col("version") > 0), ["client_id", "version"], "left").select(
@@ -212,3 +195,27 @@ def attribute_history(tx: DataFrame) -> DataFrame:
 def client_panel(tx: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """All rows of a random share of the clients. Only the seed and a client's id decide membership."""
     return tx.where(F.col("client_id").isNotNull() & (uniform("client_id", seed, "panel") < fraction))
+
+
+def _purchase_days(tx: DataFrame, *keys: str) -> DataFrame:
+    """One row per key and purchase ``day``, with its ``index`` from 0 and the ``days_to_next`` one."""
+    return (
+        purchases(tx, "date", *keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(utc.day_number("date"))).alias("days"))
+        .select("*", F.posexplode("days").alias("index", "day"))
+        .select(*keys, "index", "day", (F.get("days", F.col("index") + 1) - F.col("day")).alias("days_to_next"))
+    )
+
+
+def _runs(sales: OrderedScan) -> DataFrame:
+    attributes = F.struct(*_ATTRIBUTES)
+    previous = running_max(F.struct(*_SALE_ORDER, attributes.alias("attributes"))).before_current_row()
+    starts_run = ~attributes.eqNullSafe(F.col("previous.attributes"))
+    return (
+        sales.add(previous=previous)
+        .add(version=running_sum(starts_run.cast("int")))
+        .rows()
+        .groupBy("client_id", F.col("version").cast("int").alias("version"), *_ATTRIBUTES)
+        .agg(F.min("date").alias("valid_from"), F.count("*").alias("transactions"))
+    )

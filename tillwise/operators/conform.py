@@ -1,14 +1,14 @@
 """Named text cells: check them and lift them to the typed twelve-column table."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero, with_columns_once
-from tillwise.functions.parsing import CELL_PARSERS, trimmed
+from tillwise.functions.parsing import CELL_PARSERS, to_time, trimmed
 from tillwise.schema import CORE_COLUMNS, DEFAULT_PLACE, DEFAULT_SEGMENT, EXTENDED_COLUMNS, NUMBER_COLUMNS
 from tillwise.sources.scratch import broadcast_if_small
 
@@ -27,11 +27,11 @@ def conform_transactions(cells: DataFrame, on_error: str = "drop") -> DataFrame:
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
     if missing := [name for name in CORE_COLUMNS if name not in cells.columns]:
         raise ValueError(f"required columns are absent: {', '.join(missing)}")
-    absent = {name: F.lit(None) for name in EXTENDED_COLUMNS if name not in cells.columns}
+    absent = [name for name in EXTENDED_COLUMNS if name not in cells.columns]
     return _conform(
-        cells.withColumns(absent),
+        cells.withColumns(dict.fromkeys(absent, F.lit(""))),
         labels=[f"`{name}`" for name in cells.columns if name not in EXTENDED_COLUMNS],
-        is_present=lambda name: F.lit(name not in absent),
+        is_absent=dict.fromkeys(absent, F.lit(True)),
         on_error=on_error,
     )
 
@@ -66,7 +66,8 @@ def conform_exports(lines: DataFrame, headers: DataFrame) -> DataFrame:
     cells = _with_csv_cells(rows, width).withColumns(
         {name: F.get("cells", place(name) - 1) for name in EXTENDED_COLUMNS}
     )
-    return _conform(cells, labels=["file_name", "line_no"], is_present=lambda name: place(name) > 0, on_error="drop")
+    is_absent = {name: place(name) == 0 for name in EXTENDED_COLUMNS if name not in CORE_COLUMNS}
+    return _conform(cells, labels=["file_name", "line_no"], is_absent=is_absent, on_error="drop")
 
 
 def profile_columns(cells: DataFrame) -> DataFrame:
@@ -111,25 +112,22 @@ def _with_csv_cells(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _conform(cells: DataFrame, labels: list[str], is_present: Callable[[str], Column], on_error: str) -> DataFrame:
-    def read(name: str) -> Column:
-        text = trimmed(F.coalesce(F.col(name).cast("string"), F.lit("")))
-        return CELL_PARSERS[name](text) if name in CELL_PARSERS else text
-
+def _conform(cells: DataFrame, labels: list[str], is_absent: Mapping[str, Column], on_error: str) -> DataFrame:
+    """Type the twelve columns. ``is_absent`` tells, for optional ones, when to use the default."""
     defaults = {
-        "client_segment": F.lit(DEFAULT_SEGMENT),
-        "discount_pct": F.lit(0.0),
+        "client_segment": DEFAULT_SEGMENT,
+        "discount_pct": 0.0,
         "total_amount": F.col("price") * F.col("quantity"),
-        "city": F.lit(DEFAULT_PLACE),
-        "country": F.lit(DEFAULT_PLACE),
+        "city": DEFAULT_PLACE,
+        "country": DEFAULT_PLACE,
     }
-
-    def column(name: str) -> Column:
-        value = F.col(name) if name in NUMBER_COLUMNS else read(name)
-        return (F.when(is_present(name), value).otherwise(defaults[name]) if name in defaults else value).alias(name)
-
-    numbers = with_columns_once(cells, **{name: read(name) for name in NUMBER_COLUMNS})
-    typed = numbers.select(*labels, *map(column, EXTENDED_COLUMNS))
+    texts = cells.fillna("", EXTENDED_COLUMNS).withColumns({name: trimmed(name) for name in EXTENDED_COLUMNS})
+    typed = (
+        with_columns_once(texts, **{name: CELL_PARSERS[name](name) for name in NUMBER_COLUMNS})
+        .withColumn("date", to_time("date"))
+        .withColumns({name: F.when(absent, defaults[name]).otherwise(F.col(name)) for name, absent in is_absent.items()})
+        .select(*labels, *EXTENDED_COLUMNS)
+    )
     readable = reduce(operator.and_, (F.col(name).isNotNull() for name in NUMBER_COLUMNS))
     if on_error == "fail":
         culprit = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in NUMBER_COLUMNS))

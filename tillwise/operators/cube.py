@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import utc
 from tillwise.functions.columns import sum_or_zero
 from tillwise.functions.money import euros, gross_cents, net_cents
+from tillwise.session import shuffle_partitions
 
 # Each dimension with the bit that marks it as rolled up.
 DIMENSION_BITS = {"month": 8, "category": 4, "client_segment": 2, "country": 1}
@@ -30,7 +31,7 @@ def sales_cube(tx: DataFrame) -> DataFrame:
             F.sum("quantity").alias("units"),
             F.count("*").alias("transactions"),
         )
-        .repartition("client_id")
+        .repartition(shuffle_partitions(tx.sparkSession), "client_id")
     )
     kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in DIMENSION_BITS.items()}
     client_subtotals = (

@@ -95,19 +95,16 @@ def dashboard_entries(tx: DataFrame) -> DataFrame:
 def _contributions(grain_no: int) -> Column:
     """What a group of one grouping set adds to each section that is read from that set."""
 
-    def column(name: str | None, data_type: str) -> Column:
-        return (F.col(name) if name else F.lit(None)).cast(data_type)
-
-    return F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("section"),
-                F.coalesce(column(section.key, "string"), F.lit("")).alias("key"),
-                column(section.counts, "string").alias("member"),
-                column(section.sums, "double").alias("amount"),
-            )
-            for name, section in SECTIONS.items()
-            # Overall sums could come from any set; the first is the smallest.
-            if (section.key or section.counts or _GRAINS[0][0]) in _GRAINS[grain_no]
+    def contribution(name: str, section: Section) -> str:
+        return (
+            f"struct('{name}' AS section, coalesce(string({section.key or 'NULL'}), '') AS key, "
+            f"string({section.counts or 'NULL'}) AS member, double({section.sums or 'NULL'}) AS amount)"
         )
+
+    # Overall sums could come from any set; the first is the smallest.
+    contributions = (
+        contribution(name, section)
+        for name, section in SECTIONS.items()
+        if (section.key or section.counts or _GRAINS[0][0]) in _GRAINS[grain_no]
     )
+    return F.expr(f"array({', '.join(contributions)})")

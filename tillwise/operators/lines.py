@@ -14,7 +14,7 @@ from tillwise.functions.columns import sum_or_zero, with_columns_once
 from tillwise.functions.money import euros, gross_cents
 from tillwise.functions.parsing import to_int32, to_number, to_time, trimmed
 from tillwise.operators.ranking import largest_first, top_k
-from tillwise.schema import CORE_COLUMNS
+from tillwise.schema import CORE_COLUMNS, NUMBER_COLUMNS
 from tillwise.sources.scratch import materialize
 
 UNKNOWN_PRODUCT = "UNKNOWN"
@@ -26,9 +26,13 @@ def ingest_transactions(lines: DataFrame) -> DataFrame:
     Fields are trimmed and extra ones ignored. A bad date becomes null but keeps its row, so that
     revenue totals stay whole.
     """
-    typed = {"date": to_time(trimmed(_field("date"))), "price": F.col("price"), "quantity": F.col("quantity")}
-    core = (typed.get(name, trimmed(_field(name))).alias(name) for name in CORE_COLUMNS)
-    return _parsed(lines).where(_rejection().isNull()).select(*_labels(lines), *core)
+    return (
+        _parsed(lines)
+        .where(_rejection().isNull())
+        .withColumns({name: trimmed(_field(name)) for name in CORE_COLUMNS if name not in NUMBER_COLUMNS})
+        .withColumn("date", to_time("date"))
+        .select(*_labels(lines), *CORE_COLUMNS)
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -123,9 +127,8 @@ def _labels(lines: DataFrame) -> list[str]:
 def _parsed(lines: DataFrame) -> DataFrame:
     """Add the line's ``fields`` and, where they are readable, its ``price`` and ``quantity``."""
     split = lines.withColumn("fields", F.split("line", ",", len(CORE_COLUMNS) + 1))
-    return with_columns_once(
-        split, price=to_number(trimmed(_field("price"))), quantity=to_int32(trimmed(_field("quantity")))
-    )
+    texts = split.withColumns({name: trimmed(_field(name)) for name in ("price", "quantity")})
+    return with_columns_once(texts, price=to_number("price"), quantity=to_int32("quantity"))
 
 
 def _field(name: str) -> Column:

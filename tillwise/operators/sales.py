@@ -19,7 +19,7 @@ from tillwise.functions.money import (
     rounded_ratio,
     whole_cents,
 )
-from tillwise.operators.ranking import largest_first, top_k
+from tillwise.operators.ranking import largest_first, preview, top_k
 
 
 def with_revenue(tx: DataFrame) -> DataFrame:
@@ -40,6 +40,16 @@ def purchases(tx: DataFrame, *required: str) -> DataFrame:
     return rows
 
 
+def earliest_transactions(tx: DataFrame, n: int = 10) -> DataFrame:
+    """A repeatable preview: the first ``n`` rows by date, then id, with undated rows last.
+
+    The ids are found from two columns. The others are read only from the files that can hold them.
+    """
+    order = [F.asc_nulls_last("date"), "transaction_id"]
+    ids = [row.transaction_id for row in tx.select("date", "transaction_id").orderBy(*order).take(n)]
+    return preview(tx.where(F.col("transaction_id").isin(ids)), n, order)
+
+
 def global_revenue(tx: DataFrame) -> DataFrame:
     return tx.agg(euros(sum_or_zero(gross_cents())).alias("total_revenue"))
 

@@ -41,7 +41,8 @@ def frequent_words(texts: DataFrame, column: str, min_share: float = 0.001) -> D
             F.count("*").alias("words"),
         )
     )
-    merged = summaries.agg(
+    # Grouping by a constant keeps empty partitions out of the merge, which cannot handle them.
+    merged = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(counters)).alias("summary"),
         F.sum("words").alias("words"),
     )

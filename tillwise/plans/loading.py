@@ -1,7 +1,6 @@
 """Loading, checking, correcting and exporting transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.jobs import history, loading
 from tillwise.jobs.extracts import write_synthetic_csv
@@ -18,6 +17,7 @@ from tillwise.plans.sql_parts import (
     time,
     trim,
 )
+from tillwise.schema import EXTENDED_COLUMNS
 from tillwise.sources.csv import read_transactions
 from tillwise.sources.exports import as_csv_files, through_named_files
 from tillwise.sources.scratch import scratch_path
@@ -99,17 +99,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.profile_columns(read_table(spark, data_dir, "tx_staging").drop("row_no"))
 
 
-COLUMN_PROFILE_SQL = f"""
-SELECT column_name, count(*) FILTER (cell IS NULL) AS null_cells, count(*) FILTER (value = '') AS empty_cells,
-       count(*) FILTER (cell <> value) AS padded_cells, count(DISTINCT nullif(value, '')) AS distinct_values,
-       count(*) FILTER (value <> '' AND CASE
-           WHEN column_name IN ('price', 'discount_pct', 'total_amount') THEN {number("value")} IS NULL
-           WHEN column_name = 'quantity' THEN {integer("value")} IS NULL
-           WHEN column_name = 'date' THEN {time("value")} IS NULL END) AS unreadable_cells
-FROM (
-    SELECT *, {trim("cell")} AS value
-    FROM tx_staging UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_no)))))
-GROUP BY column_name"""
+_SQL_PARSERS = {"date": time, "price": number, "quantity": integer, "discount_pct": number, "total_amount": number}
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, count(*) FILTER (cell IS NULL) AS null_cells,
+       count(*) FILTER (value = '') AS empty_cells, count(*) FILTER (cell <> value) AS padded_cells,
+       count(DISTINCT nullif(value, '')) AS distinct_values,
+       count(*) FILTER (value <> '' AND {_SQL_PARSERS.get(name, str)("value")} IS NULL) AS unreadable_cells
+FROM (SELECT {name} AS cell, {trim(name)} AS value FROM tx_staging)"""
+    for name in EXTENDED_COLUMNS
+)
 
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +154,7 @@ def upsert_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged export into the stored history; each row says what happened to it."""
     path = scratch_path(spark, "ledger")
     history.create_ledger(read_history(spark, data_dir), path)
-    actions = history.merge_into_ledger(read_table(spark, data_dir, "tx_staging"), path)
-    return history.ledger(spark, path).read().join(actions, "transaction_id", "left").fillna({"action": "kept"})
+    return history.merge_into_ledger(read_table(spark, data_dir, "tx_staging"), path)
 
 
 UPSERT_STAGED_TRANSACTIONS_SQL = f"""

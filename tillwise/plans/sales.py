@@ -1,7 +1,6 @@
 """Sales figures of the booked history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.jobs.extracts import store_sales_cube
 from tillwise.operators import ranking, sales
@@ -274,7 +273,7 @@ FROM history GROUP BY CUBE (month, category, client_segment, country)"""
 
 def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest transactions."""
-    return ranking.preview(read_history(spark, data_dir), order_by=[F.asc_nulls_last("date"), "transaction_id"])
+    return sales.earliest_transactions(read_history(spark, data_dir))
 
 
 PREVIEW_TRANSACTIONS_SQL = f"""

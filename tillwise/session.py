@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression takes longer than many of the queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -19,6 +21,10 @@ def build_session(app_name: str = "tillwise", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's back afterwards."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.functions.parsing import CELL_PARSERS, trimmed
 from tillwise.schema import EXTENDED_COLUMNS, EXTENDED_SCHEMA, TIME_FORMAT
@@ -23,20 +23,18 @@ CSV_OPTIONS = {
 def read_transactions(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read typed transactions. Empty and unreadable cells are null.
 
-    Without a schema, names and types come from the data, which costs a pass over it. One bad
-    cell makes its column look like text, so the known columns are then brought to their types.
+    Without a schema, names and types come from the data, which costs a pass over it. One bad cell
+    changes what a column looks like, so a transaction column that comes out with another type than
+    its own is read as text and parsed cell by cell.
     """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    inferred = reader.csv(path, inferSchema=True)
-    corrected = {}
-    for field in EXTENDED_SCHEMA:
-        if field.name in inferred.columns and inferred.schema[field.name].dataType != field.dataType:
-            text = F.col(field.name).cast("string")
-            parse = CELL_PARSERS.get(field.name)
-            corrected[field.name] = parse(trimmed(text)) if parse else text
-    return inferred.withColumns(corrected)
+        return reader.csv(path, schema)
+    inferred = reader.csv(path, inferSchema=True).schema
+    misread = [field.name for field in EXTENDED_SCHEMA if field.name in inferred.names and inferred[field.name] != field]
+    fields = [StructField(field.name, StringType()) if field.name in misread else field for field in inferred]
+    parsed = {name: CELL_PARSERS[name](trimmed(name)) for name in misread if name in CELL_PARSERS}
+    return reader.csv(path, StructType(fields)).withColumns(parsed)
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

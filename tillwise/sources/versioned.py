@@ -67,6 +67,10 @@ class VersionedTable:
             return [0]
         return sorted(row[0] for row in rows.select(self._part).distinct().collect())
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each part's rows together, so that a commit writes few files. Large parts are split."""
+        return rows.withColumn("_part", self._part).hint("rebalance", "_part").drop("_part")
+
     def read(self, parts: Iterable[int] | None = None, as_of: Commit | None = None) -> DataFrame:
         """The committed rows of the whole table or of some parts."""
         commit = as_of or self.latest()
@@ -85,10 +89,7 @@ class VersionedTable:
         earlier = self.latest() if self.exists() else Commit(version=-1, schema={}, folders={}, notes={})
         version = earlier.version + 1
         folder = self._data.new_child(f"{version:012d}")
-        if self._part is None:
-            divided = rows.withColumn("_part", F.lit(0))
-        else:
-            divided = rows.withColumn("_part", self._part).hint("rebalance", "_part")
+        divided = rows.withColumn("_part", F.lit(0) if self._part is None else self._part)
         divided.write.partitionBy("_part").parquet(str(folder))
 
         replaced = set(earlier.folders if parts is None else map(str, parts))

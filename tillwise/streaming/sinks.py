@@ -90,14 +90,14 @@ def merge_batch(table: VersionedTable, changes: DataFrame, batch_id: int, merge:
     changes = materialize(changes)
     parts = table.parts_of(changes)
     if parts and not holds_batch(table, batch_id):
-        table.commit(merge(table.read(parts), changes), parts, batch_id=batch_id)
+        table.commit(table.gathered(merge(table.read(parts), changes)), parts, batch_id=batch_id)
     return parts
 
 
 def replace_parts(table: VersionedTable, rows: DataFrame, parts: Iterable[int], batch_id: int) -> None:
     """Put recomputed rows in the place of some parts, once per batch."""
     if parts and not holds_batch(table, batch_id):
-        table.commit(rows, parts, batch_id=batch_id)
+        table.commit(table.gathered(rows), parts, batch_id=batch_id)
 
 
 def adding(keys: Sequence[str], special: Mapping[str, Callable[[str], Column]] | None = None) -> Merge:
