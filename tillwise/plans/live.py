@@ -225,17 +225,17 @@ def _run_on_recording(
 ) -> str:
     """Replay the feed from Parquet, in order of arrival unless another is given."""
     replay = Replay(spark).stage_recording(_recording(spark, data_dir), F.col("file_no") if order is None else order)
-    feed = read_recorded_stream(spark, replay.inbox)
-    return replay.run(lambda: job(feed, replay.destination, **inputs))
+    return replay.run(lambda: job(read_recorded_stream(spark, replay.inbox), replay.destination, **inputs))
 
 
 def _run_on_csv(spark: SparkSession, replay: Replay, job: Job) -> str:
     """Replay staged CSV files. They are a backlog, so each batch takes all that have arrived."""
-    feed = read_transaction_stream(spark, replay.inbox, max_files_per_trigger=None)
-    return replay.run(lambda: job(feed, replay.destination))
+    return replay.run(
+        lambda: job(read_transaction_stream(spark, replay.inbox, max_files_per_trigger=None), replay.destination)
+    )
 
 
 def _by_file_number(log: DataFrame) -> DataFrame:
-    return log.withColumn("file_name", F.col("file_name").cast("bigint")).withColumnRenamed("file_name", "file_no").drop(
-        "batch_id"
-    )
+    """A replay names each file after its number."""
+    file_no = F.substring_index("file_name", ".", 1).cast("bigint")
+    return log.select(file_no.alias("file_no"), "*").drop("file_name", "batch_id")

@@ -24,6 +24,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path to this location, unless it lies in a remote store."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

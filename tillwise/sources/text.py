@@ -17,7 +17,7 @@ def source_file_name(uri: Column) -> Column:
     """The name of the file at ``uri``, which is a scan's ``_metadata.file_path``."""
 
     def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
     tail = unescaped(F.substring_index(uri, "/", -2))
     # Spark escapes a value once more when it names a folder after it.
