@@ -64,6 +64,8 @@ def test_a_live_job(run, tmp_path):
     run("stream", "spike-log", *folders, "--once")
     assert "sales_1.csv" in run("stream-results", "spike-log", tmp_path / "output")
     assert "2026-12" in run("refresh", *folders)
+    run("watch", tmp_path / "inbox", tmp_path / "windows", "--once")
+    run("watch", tmp_path / "inbox", tmp_path / "totals", "--once", "--totals")
 
 
 @pytest.mark.parametrize("command", ["export-csv", "store-by-month", "merge-staged", "cube", "panel"])
@@ -72,6 +74,10 @@ def test_jobs_on_the_tables(run, data_root, tmp_path, command):
     assert list((tmp_path / "out").rglob("part-*"))
 
 
+def test_a_prediction(run, data_root, tmp_path):
+    assert "forecast_units" in run("predict", "demand", data_root / "sf0.001", tmp_path / "out")
+
+
 def test_a_ready_made_query(spark, run, data_root, tmp_path):
     assert "net_sales" in run("query", "top_cities", data_root / "sf0.001", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

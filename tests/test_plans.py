@@ -4,7 +4,8 @@ import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql
-from tillwise.plans import all_queries, sql_of
+from tillwise.plans import all_queries, live, sql_of
+from tillwise.sources.filesystem import Location
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -35,6 +36,11 @@ def test_awkward_tables(spark, awkward_dir, as_if_large, name):
         assert result.collect()
 
 
+def test_feed_files_can_be_staged_in_a_remote_store(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    assert_matches_sql(live.live_sales_monitor(spark, awkward_dir), awkward_dir, live.LIVE_SALES_MONITOR_SQL)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -1,5 +1,6 @@
 """Files and tables: exact round trips, damaged input and interrupted writes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,6 +54,13 @@ class TestCsv:
         write_transactions(tx.select(*reversed(tx.columns)).coalesce(1), str(tmp_path / "out"))
         assert stored_lines(tmp_path / "out") == [CLEAN_EXPORT[0], '1,2025-01-31 23:59:59,"Pan 12"", red",,2.5,,,,,,,']
 
+    def test_only_the_output_of_a_job_is_replaced(self, spark, tmp_path):
+        thesis = write_file(tmp_path / "thesis.txt", ["five years of work"])
+        for path in (str(tmp_path), thesis):
+            with pytest.raises(FileExistsError, match="thesis.txt"):
+                write_transactions(history(spark, [{}]), path)
+        assert list(files_below(tmp_path)) == [Path(thesis)]
+
     def test_inferred_types_equal_declared_ones(self, spark, tmp_path):
         path = write_file(tmp_path / "clean.csv", CLEAN_EXPORT)
         inferred, declared = read_transactions(spark, path), read_transactions(spark, path, EXTENDED_SCHEMA)
@@ -130,6 +138,7 @@ class TestVersionedTable:
             next_run.commit(spark.range(count))
         assert sorted(int(folder.name[:12]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
         assert next_run.read().count() == 4
+        assert [int(Path(folder).name[:12]) for folder in next_run.unused_folders()] == [0, 3]
 
 
 class TestScratch:

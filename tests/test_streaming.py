@@ -230,6 +230,8 @@ def test_monthly_totals_read_each_file_once_whatever_its_age(spark, shop):
     refresh()
     shop.lose_last_commits()
     assert_rows(refresh(), [("2025-01", "Tea", 6, 3, 2), (None, "Tea", 8, 4, 1)])
+    loaded = rows_of(archive.read_loaded_files(spark, str(shop.output)))
+    assert sorted((Path(path).name, *rest) for path, *rest in loaded) == [("sales_0.csv", 1, 0), ("sales_1.csv", 2, 1)]
 
 
 def test_windows_can_tumble_and_run_on_a_batch(spark):

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs import analysis, documents, extracts, history, loading, reports
+from tillwise.models.churn import churn_scores
+from tillwise.models.forecast import forecast_demand
+from tillwise.models.recommend import recommend_products
 from tillwise.operators.reports import REPORTS, result_kpis
 from tillwise.plans import all_queries
 from tillwise.session import build_session, file_stream_settings, temporary_settings
@@ -26,7 +29,11 @@ from tillwise.sources.text import read_numbered_lines
 from tillwise.streaming.archive import read_monthly_totals, start_monthly_totals
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
-from tillwise.streaming.sinks import Destination, await_queries
+from tillwise.streaming.monitor import running_product_totals
+from tillwise.streaming.sinks import Destination, await_queries, start_sink
+from tillwise.streaming.windows import sliding_product_sales, with_event_time
+
+MODELS = {"demand": forecast_demand, "churn": churn_scores, "recommendations": recommend_products}
 
 logger = logging.getLogger("tillwise")
 
@@ -127,18 +134,31 @@ def stream(
         await_queries(spec.start(feed, Destination(output, checkpoint, available_now=once), *tables))
 
 
+def watch(spark: SparkSession, input_path: str, checkpoint: str, totals: bool = False, once: bool = False) -> None:
+    """Print the sliding product windows of a watched folder as they change, or with --totals the running totals."""
+    with temporary_settings(spark, file_stream_settings(spark)):
+        feed = read_transaction_stream(spark, input_path, max_files_per_trigger=None)
+        figures = running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
+        await_queries([start_sink(figures, "console", "complete" if totals else "update", checkpoint, once)])
+
+
 def stream_results(spark: SparkSession, job: str, output: str, top: int = 20) -> None:
     """Show what a live job has stored so far."""
     _show(LIVE_JOBS[job].read(spark, output), top)
 
 
+def predict(spark: SparkSession, model: str, data_dir: str, output: str, replace: bool = False) -> None:
+    """Fit a model to the whole history, with nothing held out, and store what it expects next."""
+    _show(store_table(MODELS[model](read_history(spark, data_dir)), output, replace))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, top: int = 20, output: str | None = None) -> None:
     """Run a ready-made query on the shop's tables. Shows some rows; --output stores all as Parquet."""
     result = all_queries()[name](spark, data_dir)
     _show(store_table(result, output) if output else result, top)
 
 
-COMMANDS: dict[str, Callable[..., None]] = {
+COMMANDS: dict[str, Callable[..., object]] = {
     "batch-report": reports.run_batch_report,
     "report": reports.run_single_report,
     "word-count": reports.run_word_count,
@@ -159,7 +179,9 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "panel": panel,
     "refresh": refresh,
     "stream": stream,
+    "watch": watch,
     "stream-results": stream_results,
+    "predict": predict,
     "query": query,
 }
 
@@ -179,7 +201,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    choices = {"report": list(REPORTS), "job": list(LIVE_JOBS), "name": sorted(all_queries())}
+    choices = {"report": list(REPORTS), "job": list(LIVE_JOBS), "model": list(MODELS), "name": sorted(all_queries())}
     parser = argparse.ArgumentParser(prog="tillwise", description="Analytics for shop transactions.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
-_PADDING = "".join(map(chr, range(0x21)))
+_PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _DECIMAL_SHAPE = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER_SHAPE = r"\A[+-]?+\d++\z"
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -20,9 +20,9 @@ _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 def trimmed(text: ColumnOrName) -> Column:
     """Remove outer spaces and control characters (up to U+0020). No-break spaces stay."""
     text = as_column(text)
-    # Trimming by a set of characters is slow, and a look at the outer bytes clears nearly every cell.
+    # The pattern is slow, and a look at the outer bytes clears nearly every cell.
     is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= b"!")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def to_number(text: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from tillwise.operators.dashboard import sales_report
 from tillwise.operators.documents import Layout, document_schema
 from tillwise.operators.reports import results_document
 from tillwise.sources.csv import read_cells
+from tillwise.sources.filesystem import save_mode
 
 
 def publish_dashboard(spark: SparkSession, input_path: str, output: str, strict: bool = False) -> None:
@@ -16,12 +17,12 @@ def publish_dashboard(spark: SparkSession, input_path: str, output: str, strict:
     Rows with unreadable numbers are left out, or fail the job if ``strict`` is set.
     """
     tx = conform_transactions(read_cells(spark, input_path), on_error="fail" if strict else "drop")
-    sales_report(tx).write.json(output, mode="overwrite")
+    sales_report(tx).write.json(output, save_mode(spark, output, replace=True))
 
 
 def publish_results(spark: SparkSession, reports: str, output: str) -> None:
     """Publish the four stored reports as one document, replacing the earlier one."""
-    results_document(read_reports(spark, reports)).write.json(output, mode="overwrite")
+    results_document(read_reports(spark, reports)).write.json(output, save_mode(spark, output, replace=True))
 
 
 def read_document(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

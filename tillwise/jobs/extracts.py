@@ -31,7 +31,7 @@ def store_client_panel(
 
 def write_synthetic_csv(
     spark: SparkSession, output: str, rows: int = 1_000_000, seed: int = 0, data_dir: str | None = None
-) -> None:
+) -> DataFrame:
     """Write made-up transactions for a load test as CSV, replacing earlier output.
 
     Products and clients come from the tables in ``data_dir``, or else from the built-in shop.
@@ -40,4 +40,6 @@ def write_synthetic_csv(
         catalog, profiles = sample_catalog(spark), sample_profiles(spark, seed)
     else:
         catalog, profiles = (read_table(spark, data_dir, name) for name in ("product_catalog", "client_profiles"))
-    write_transactions(synthesize_transactions(catalog, profiles, rows, seed), output)
+    tx = synthesize_transactions(catalog, profiles, rows, seed)
+    write_transactions(tx, output)
+    return tx

@@ -89,7 +89,7 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
     return (
         products.join(broadcast_if_small(categories), "category", "left")
         .select("product", F.posexplode(F.array(*(7 * rate * season(week) for week in range(weeks)))))
-        .select("product", (F.col("pos") + 1).alias("week"), F.col("col").alias("forecast_units"))
+        .select("product", (F.col("pos") + 1).alias("week"), F.round("col", 6).alias("forecast_units"))
     )
 
 

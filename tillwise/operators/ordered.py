@@ -49,13 +49,15 @@ class OrderedScan:
     group_by: tuple[str, ...]
     order_by: tuple[ColumnOrName, ...]
     ranges: int
+    needs_placing: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()) -> "OrderedScan":
         # Range limits come from a sample. The checkpoint makes every later pass see the same ones.
         spread = rows.repartitionByRange(*group_by, *order_by)
         ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
-        return cls(ranged, tuple(group_by), tuple(order_by), ranged.rdd.getNumPartitions())
+        ranges = ranged.rdd.getNumPartitions()
+        return cls(ranged, tuple(group_by), tuple(order_by), ranges, needs_placing=ranges > 1)
 
     @classmethod
     def of_small_groups(
@@ -67,7 +69,9 @@ class OrderedScan:
     def add(self, **columns: Running) -> "OrderedScan":
         """Add running aggregates. A later call may use the columns of an earlier one."""
         own_range = Window.partitionBy("_range", *self.group_by).orderBy(*self.order_by)
-        rows = self.ranged.withColumns(
+        # Hashing the range numbers would put several ranges into one task and none into others.
+        rows = self.ranged.repartitionById(self.ranges, "_range") if self.needs_placing else self.ranged
+        rows = rows.withColumns(
             {
                 name: running.aggregate(running.value).over(
                     own_range.rowsBetween(Window.unboundedPreceding, running.frame_end)
@@ -83,7 +87,7 @@ class OrderedScan:
                 .withColumns({name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in columns.items()})
                 .drop("_group", "_carried")
             )
-        return replace(self, ranged=rows)
+        return replace(self, ranged=rows, needs_placing=False)
 
     def rows(self) -> DataFrame:
         return self.ranged.drop("_range")

@@ -38,12 +38,20 @@ SELECT count(*) AS lines, coalesce(sum(len(string_split(line, ','))), 0)::BIGINT
 FROM tx_export_lines"""
 
 
+def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines: all that differ from the first line of the first file."""
+    return lines.drop_header(_export_lines(spark, data_dir))
+
+
+DROP_HEADER_SQL = f"SELECT * FROM tx_export_lines WHERE line <> {FIRST_EXPORT_LINE}"
+
+
 def search_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines that mention Electronics anywhere."""
-    return lines.filter_contains(lines.drop_header(_export_lines(spark, data_dir)), DEFAULT_SEARCH_TEXT)
+    return lines.filter_contains(drop_header(spark, data_dir), DEFAULT_SEARCH_TEXT)
 
 
-SEARCH_LINES_SQL = f"SELECT * FROM tx_export_lines WHERE line <> {FIRST_EXPORT_LINE} AND contains(line, 'Electronics')"
+SEARCH_LINES_SQL = f"{DROP_HEADER_SQL} AND contains(line, 'Electronics')"
 
 
 def explode_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,7 @@ FROM (SELECT *, string_split(line, ',') AS f FROM tx_export_lines)"""
 
 def lenient_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product and a revenue for every data line, however damaged."""
-    return lines.lenient_product_revenue(lines.drop_header(_export_lines(spark, data_dir)))
+    return lines.lenient_product_revenue(drop_header(spark, data_dir))
 
 
 LENIENT_PRODUCT_REVENUE_SQL = f"""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.parsing import to_time
-from tillwise.plans.sql_parts import FEED, GROSS, REVENUE, UNITS, integer, money, number, time
+from tillwise.plans.sql_parts import CSV_CELLS, FEED, GROSS, REVENUE, UNITS, integer, money, number, time
 from tillwise.sources.tables import read_history, read_table
 from tillwise.streaming import archive, monitor, rollups, sessions, surges, windows
-from tillwise.streaming.feed import read_recorded_stream, read_transaction_stream
+from tillwise.streaming.feed import read_recorded_stream, read_transaction_stream, recorded_feed
 from tillwise.streaming.replay import Replay
 
 Job = Callable[..., Sequence[StreamingQuery]]
@@ -84,8 +84,7 @@ SELECT file_name, c[1] AS transaction_id, {time("trim(c[2], ' ' || chr(9))")} AS
        c[4] AS category, {number("trim(c[5], ' ' || chr(9))")} AS price, {integer("c[6]")} AS quantity,
        c[7] AS client_id
 FROM (
-    SELECT *, [nullif(if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell), '')
-               FOR cell IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS c
+    SELECT *, [nullif(cell, '') FOR cell IN {CSV_CELLS}] AS c
     FROM tx_export_lines QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name))
 WHERE trim(line, ' ') <> ''"""
 
@@ -101,6 +100,14 @@ WITH {FEED}
 SELECT window_start, window_end, product, {UNITS} AS total_qty, {REVENUE} AS total_revenue FROM windowed GROUP BY ALL"""
 
 
+def sliding_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same windows as one batch over the recording, to rebuild them without a replay."""
+    return windows.sliding_product_sales(recorded_feed(_recording(spark, data_dir)))
+
+
+SLIDING_PRODUCT_SALES_SQL = STREAM_SLIDING_PRODUCT_SALES_SQL
+
+
 def stream_windows_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding product windows in the real order of arrival, without rows that missed their window."""
     return windows.read_cutoff_windows(spark, _run_on_recording(spark, data_dir, windows.start_cutoff_windows))

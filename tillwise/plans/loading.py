@@ -7,6 +7,7 @@ from tillwise.jobs.extracts import write_synthetic_csv
 from tillwise.operators import conform
 from tillwise.plans.sql_parts import (
     CONFORMED,
+    CSV_CELLS,
     EXPORT_LINES,
     HISTORY,
     NET_SALES,
@@ -17,11 +18,11 @@ from tillwise.plans.sql_parts import (
     time,
     trim,
 )
-from tillwise.schema import EXTENDED_COLUMNS
-from tillwise.sources.csv import read_transactions
+from tillwise.schema import CORE_COLUMNS, EXTENDED_COLUMNS
+from tillwise.sources import csv
 from tillwise.sources.exports import as_csv_files, through_named_files
 from tillwise.sources.scratch import scratch_path
-from tillwise.sources.tables import TABLE_SCHEMAS, read_history, read_table
+from tillwise.sources.tables import read_history, read_table
 from tillwise.streaming.archive import read_monthly_totals, start_monthly_totals
 from tillwise.streaming.replay import Replay
 
@@ -69,13 +70,9 @@ def _cell(name: str, default: str = "NULL") -> str:
     return f"if({place} IS NULL, {default}, coalesce(cells[{place}], ''))"
 
 
-_UNQUOTED = """if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell)"""
-
 CONFORM_MIXED_EXPORTS_SQL = f"""
 WITH parsed AS (
-    SELECT file_name, line_no,
-           [{trim(_UNQUOTED)} FOR cell IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS cells
-    FROM tx_export_lines
+    SELECT file_name, line_no, [{trim("cell")} FOR cell IN {CSV_CELLS}] AS cells FROM tx_export_lines
 ), named AS (
     SELECT *, first(cells) OVER file AS names FROM parsed
     WINDOW file AS (PARTITION BY file_name ORDER BY line_no)
@@ -89,11 +86,22 @@ WITH parsed AS (
            if('total_amount' IN names, {number(_cell("total_amount"))}, price * quantity) AS total_amount,
            {_cell("city", "'Unknown'")} AS city, {_cell("country", "'Unknown'")} AS country
     FROM named
-    WHERE list_has_all(names, ['transaction_id', 'date', 'product', 'category', 'price', 'quantity', 'client_id'])
+    WHERE list_has_all(names, {list(CORE_COLUMNS)})
 )
 SELECT * FROM typed WHERE COLUMNS(['price', 'quantity', 'discount_pct', 'total_amount']) IS NOT NULL"""
 
 
+def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each export file declares, and the core columns that it lacks."""
+    return conform.export_headers(read_table(spark, data_dir, "tx_export_lines"))
+
+
+EXPORT_HEADERS_SQL = f"""
+SELECT file_name, line_no AS header_line_no, [{trim("cell")} FOR cell IN {CSV_CELLS}] AS names,
+       [name FOR name IN {list(CORE_COLUMNS)} IF name NOT IN names] AS missing
+FROM tx_export_lines QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, padded, distinct and unreadable values in each column of the staged export."""
     return conform.profile_columns(read_table(spark, data_dir, "tx_staging").drop("row_no"))
@@ -115,7 +123,7 @@ FROM (SELECT {name} AS cell, {trim(name)} AS value FROM tx_staging)"""
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as headed CSV files and read them back."""
     tx = read_history(spark, data_dir)
-    return read_transactions(spark, as_csv_files(tx), tx.schema)
+    return csv.read_transactions(spark, as_csv_files(tx), tx.schema)
 
 
 EXPORT_TRANSACTIONS_CSV_SQL = f"""
@@ -126,12 +134,23 @@ SELECT * EXCLUDE (day, month) REPLACE (
 FROM history"""
 
 
+def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the staged export from CSV without a schema. Every row stays; unreadable cells are null."""
+    return csv.read_transactions(spark, as_csv_files(read_table(spark, data_dir, "tx_staging")))
+
+
+def _typed_cell(name: str) -> str:
+    return _SQL_PARSERS[name](trim(name)) if name in _SQL_PARSERS else f"nullif({name}, '')"
+
+
+READ_TRANSACTIONS_SQL = f"""
+SELECT {", ".join(f"{_typed_cell(name)} AS {name}" for name in EXTENDED_COLUMNS)} FROM tx_staging"""
+
+
 def synthesize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write ten made-up transactions per registered client as CSV, for load tests, and read them back."""
-    output = scratch_path(spark, "synthetic")
+    """Ten repeatable transactions per registered client, drawn from the catalog and written as CSV."""
     rows = SYNTHETIC_ROWS_PER_CLIENT * read_table(spark, data_dir, "client_profiles").count()
-    write_synthetic_csv(spark, output, rows, data_dir=data_dir)
-    return read_transactions(spark, output, TABLE_SCHEMAS["tx_history"])
+    return write_synthetic_csv(spark, scratch_path(spark, "synthetic"), rows, data_dir=data_dir)
 
 
 def load_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ split AS (
     WHERE NOT starts_with(line, 'transaction_id') AND len(f) >= 7 AND price IS NOT NULL AND quantity IS NOT NULL
 )"""
 
+# The cells of a line, with quotes honoured.
+CSV_CELLS = """[
+    if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)
+    FOR raw IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)]"""
+
 FIRST_EXPORT_LINE = "(SELECT line FROM tx_export_lines ORDER BY file_name, line_no LIMIT 1)"
 
 _TRIMMED_CELLS = ", ".join(trim(f"coalesce({name}, '')") + f" AS {name}" for name in EXTENDED_COLUMNS)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.reports import run_word_count
 from tillwise.operators import words
-from tillwise.sources.exports import as_text_files
+from tillwise.sources.exports import as_text_files, through_named_files
 from tillwise.sources.results import read_result_verbatim
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_table
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the notes' text files and read them back as numbered lines."""
+    return through_named_files(read_table(spark, data_dir, "text_lines"))
+
+
+READ_LINES_SQL = "SELECT * FROM text_lines"
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the notes, with the line that it stands in."""
     return words.tokenize(read_table(spark, data_dir, "text_lines"), "line")

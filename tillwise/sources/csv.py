@@ -1,11 +1,11 @@
 """Transactions as headed CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.functions.parsing import CELL_PARSERS, trimmed
 from tillwise.schema import EXTENDED_COLUMNS, EXTENDED_SCHEMA, TIME_FORMAT
+from tillwise.sources.filesystem import save_mode
 
 # Inner quotes are doubled, padding is part of a value, and times are UTC.
 CSV_OPTIONS = {
@@ -43,6 +43,6 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_transactions(tx: DataFrame, path: str) -> None:
-    """Write the transaction columns that ``tx`` has, in their usual order, replacing ``path``."""
+    """Write the transaction columns that ``tx`` has, in their usual order, replacing earlier output."""
     columns = [name for name in EXTENDED_COLUMNS if name in tx.columns]
-    tx.select(*columns).write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    tx.select(*columns).write.options(**CSV_OPTIONS).csv(path, save_mode(tx.sparkSession, path, replace=True))

@@ -1,7 +1,9 @@
 """Folder operations on any file system that Spark can reach, with Spark's own credentials."""
 
+import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._hadoop_path(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -39,6 +41,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_name(self, prefix: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM one by one."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self._text)}/{prefix}*"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make_folder(self) -> "Location":
         self._fs.mkdirs(self._path)
         return self
@@ -69,6 +76,9 @@ class Location:
         """A name in this folder that nothing has used before."""
         return OwnLocation(self._spark, f"{self._text}/{label}-{uuid.uuid4().hex}")
 
+    def _hadoop_path(self, text: str) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(text)
+
 
 class OwnLocation(Location):
     """A location that this run named for itself, and so the only kind it may remove."""
@@ -78,3 +88,22 @@ class OwnLocation(Location):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def save_mode(spark: SparkSession, path: str, replace: bool) -> str:
+    """The mode in which to write to ``path``.
+
+    Only the output of an earlier job may be replaced, so a mistyped path cannot cost other files.
+    """
+    if not replace:
+        return "errorifexists"
+    folder = Location(spark, path)
+    if not (folder / "_SUCCESS").exists():
+        if foreign := [name for name in folder.names() if not name.startswith(("part-", ".part-", "_temporary"))]:
+            raise FileExistsError(f"{path} is not the output of a job and will not be replaced: it holds {foreign[0]}")
+    return "overwrite"

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from tillwise.sources.filesystem import save_mode
+
 
 def store_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` and return the stored table. An existing one is an error unless ``replace`` is set."""
-    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
+    rows.write.parquet(path, save_mode(rows.sparkSession, path, replace))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType
 
 from tillwise.functions.columns import with_columns_once
 from tillwise.functions.parsing import to_int64, to_number, trimmed
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import Location, save_mode
 from tillwise.sources.scratch import no_rows
 
 _VALUE_PARSERS = {"double": to_number, "bigint": to_int64}
@@ -22,7 +22,7 @@ def write_result_tsv(report: DataFrame, path: str, replace: bool = False) -> Non
     if not isinstance(report.schema[1].dataType, IntegralType):
         text = F.coalesce(value.try_cast("decimal(38,2)").cast("string"), text)
     lines = report.orderBy(key).select(F.concat_ws("\t", F.coalesce(key, F.lit("")), F.coalesce(text, F.lit(""))))
-    lines.write.mode("overwrite" if replace else "errorifexists").text(path)
+    lines.write.mode(save_mode(report.sparkSession, path, replace)).text(path)
 
 
 def read_result_tsv(spark: SparkSession, path: str, value_type: str) -> DataFrame:

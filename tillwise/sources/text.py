@@ -4,12 +4,12 @@ A file too large for one task to write may be stored as a folder ``file_name=<na
 The readers treat such a folder as the one file that its parts form in name order.
 """
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.filesystem import escape_glob
 from tillwise.sources.scratch import broadcast_if_small
 
 
@@ -61,8 +61,7 @@ def head_lines(spark: SparkSession, path: str, count: int) -> list[str]:
     for file in sorted(map(unquote, _scan(spark, path).inputFiles())):
         if len(found) == count:
             break
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
-        lines = _placed_lines(spark, literal_path).orderBy("split", "serial").select("line")
+        lines = _placed_lines(spark, escape_glob(file)).orderBy("split", "serial").select("line")
         found += [row.line for row in lines.take(count - len(found))]
     return found
 

@@ -47,13 +47,13 @@ class VersionedTable:
         self._written: dict[str, tuple[OwnLocation, int]] = {}
 
     def exists(self) -> bool:
-        return bool(self._commits.names("version-"))
+        return self._commits.last_name("version-") is not None
 
     def latest(self) -> Commit:
-        names = self._commits.names("version-")
-        if not names:
+        name = self._commits.last_name("version-")
+        if name is None:
             raise FileNotFoundError(f"no commit in {self._commits}")
-        return Commit(**json.loads((self._commits / names[-1]).read_text()))
+        return Commit(**json.loads((self._commits / name).read_text()))
 
     def create_if_missing(self, schema: StructType) -> "VersionedTable":
         """Start the table empty, so that it can be read before its first rows arrive."""
@@ -102,6 +102,16 @@ class VersionedTable:
         self._written[folder.name] = (folder, version)
         self._remove_own_stale_folders(commit)
 
+    def unused_folders(self) -> list[str]:
+        """Data of earlier versions that the latest commit does not need.
+
+        A writer clears away only what it wrote itself. What earlier runs left is for the table's
+        owner to remove, once no reader is using it.
+        """
+        commit = self.latest()
+        earlier = (name for name in self._data.names() if int(name.partition("-")[0]) < commit.version)
+        return [f"{self._data}/{name}" for name in earlier if name not in commit.folders.values()]
+
     def _publish(self, commit: Commit) -> None:
         draft = self._commits.new_child("draft")
         draft.write_text(json.dumps(asdict(commit)))

@@ -12,7 +12,7 @@ from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import materialize, no_rows
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import watch
-from tillwise.streaming.sinks import Destination, adding, merge_batch
+from tillwise.streaming.sinks import Destination, adding, merge_batch, read_log, write_log
 
 UNDATED = "undated"
 
@@ -80,34 +80,36 @@ def read_deduplicated_archive(spark: SparkSession, output: str, id_type: str = "
 def start_monthly_totals(spark: SparkSession, folder: str, to: Destination) -> list[StreamingQuery]:
     """Fold new export files into ``monthly_totals`` per product, without rereading earlier ones.
 
-    The checkpoint records which files are loaded, so a file offered again counts once.
+    The checkpoint knows each file by its path, so one that is offered again counts once. The log
+    ``loaded_files`` shows how many transactions each file has added, and in which batch.
     """
-    lines = watch(spark, folder).load(format="text").toDF("line")
+    lines = watch(spark, folder).load(format="text").select("_metadata.file_path", F.col("value").alias("line"))
 
     def summarize(new_lines: DataFrame) -> DataFrame:
-        return (
-            ingest_transactions(new_lines)
-            .groupBy(utc.month_start("date").alias("month"), "product")
-            .agg(F.sum(gross_cents()).alias("gross"), F.sum("quantity").alias("units"), F.count("*").alias("lines"))
-        )
+        totals = (F.sum(gross_cents()), F.sum("quantity"), F.count("*"))
+        by_file = ingest_transactions(new_lines).groupBy("file_path", utc.month_start("date"), "product").agg(*totals)
+        return by_file.toDF("file_path", "month", "product", "gross", "units", "transactions")
 
     table = VersionedTable(spark, to.path("monthly_totals"), part=F.coalesce(F.year("month"), F.lit(0)))
-    table.create_if_missing(summarize(lines).schema)
+    table.create_if_missing(summarize(lines).drop("file_path").schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, summarize(batch), batch_id, adding(["month", "product"]))
+        summary = materialize(summarize(batch))
+        merge_batch(table, summary.drop("file_path"), batch_id, adding(["month", "product"]))
+        files = summary.groupBy("file_path").agg(F.sum("transactions").alias("transactions"))
+        write_log(files, to.path("loaded_files"), batch_id)
 
     return [to.start("monthly_totals", lines, load)]
 
 
+def read_loaded_files(spark: SparkSession, output: str) -> DataFrame:
+    return read_log(spark, f"{output}/loaded_files", "file_path string, transactions bigint")
+
+
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
     totals = VersionedTable(spark, f"{output}/monthly_totals").read()
     return totals.select(
-        utc.month_label("month").alias("month"),
-        "product",
-        euros("gross").alias("revenue"),
-        "units",
-        F.col("lines").alias("transactions"),
+        utc.month_label("month").alias("month"), "product", euros("gross").alias("revenue"), "units", "transactions"
     )
 
 

@@ -50,11 +50,14 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
 
 
 def read_recorded_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed of a folder of Parquet recordings, whose rows name the file that first brought them."""
+    """The feed of a folder of Parquet recordings."""
+    return recorded_feed(watch(spark, folder).load(format="parquet", schema=TABLE_SCHEMAS["tx_live"]))
+
+
+def recorded_feed(recording: DataFrame) -> DataFrame:
+    """Give a feed's columns to recorded rows, which name the file that first brought them."""
     return (
-        watch(spark, folder)
-        .load(format="parquet", schema=TABLE_SCHEMAS["tx_live"])
-        .withColumn("file_name", F.col("file_no").cast("string"))
+        recording.withColumn("file_name", F.col("file_no").cast("string"))
         .withColumns({name: empty_as_null(name) for name in ("product", "category")})
         .withColumn("date_text", empty_as_null("date"))
         .withColumn("date", to_time("date"))

@@ -1,5 +1,7 @@
 """Monitors of the live feed: rankings per delivery, spike alerts and totals since the start."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,8 @@ from tillwise.streaming.windows import start_sliding_sales
 
 SPIKE_UNITS = 100
 
+logger = logging.getLogger(__name__)
+
 _RANKING_SCHEMA = (
     "file_name string, position int, product string, qty bigint, revenue double, total_qty bigint, is_spike boolean"
 )
@@ -62,7 +66,7 @@ def start_sales_monitor(feed: DataFrame, to: Destination, threshold: int = SPIKE
         rankings = materialize(batch_product_sales(batch, threshold=threshold))
         alerts = rankings.where(F.col("is_spike") & (F.col("position") == 1)).select("file_name", "total_qty")
         write_log(rankings, to.path("rankings"), batch_id)
-        write_log(alerts, to.path("alerts"), batch_id)
+        _raise_alerts(alerts, to, batch_id)
 
     sales = feed.select("file_name", "product", "price", "quantity")
     return [*start_sliding_sales(feed, to), to.start("rankings", sales, rank_and_alert)]
@@ -100,7 +104,7 @@ def start_running_totals(feed: DataFrame, to: Destination, threshold: int = SPIK
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         spikes = sales_spike(batch, threshold=threshold).where("is_spike").select("total_qty")
-        write_log(materialize(spikes), to.path("alerts"), batch_id)
+        _raise_alerts(materialize(spikes), to, batch_id)
 
     return [to.start("totals", totals, publish, mode="complete"), to.start("alerts", feed.select("quantity"), alert)]
 
@@ -136,6 +140,11 @@ def read_lifetime_totals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _raise_alerts(alerts: DataFrame, to: Destination, batch_id: int) -> None:
+    if write_log(alerts, to.path("alerts"), batch_id):
+        logger.info("sales spike in batch %d; see %s", batch_id, to.path("alerts"))
+
+
 def _is_spike(threshold: int) -> Column:
     return F.col("total_qty") > threshold
 

@@ -24,7 +24,10 @@ from tillwise.streaming.windows import ALLOWED_DELAY_SECONDS, sale_window, with_
 
 
 def start_sales_by_market(feed: DataFrame, to: Destination, profiles: DataFrame) -> list[StreamingQuery]:
-    """Keep ``market_sales`` per minute, country and segment, taking the last two from the profiles."""
+    """Keep ``market_sales`` per minute, country and segment.
+
+    The last two come from the profiles as they are when the job starts.
+    """
     client_id = F.col("client_id").try_cast(profiles.schema["client_id"].dataType).alias("client_id")
 
     def summarize(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import utc
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import Location, save_mode
 from tillwise.sources.scratch import materialize, no_rows
 from tillwise.sources.versioned import VersionedTable
 
@@ -59,10 +59,16 @@ def await_queries(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def write_log(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch's rows, which should be cheap to compute twice, to a log. No rows, no files."""
-    if not rows.isEmpty():
-        rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+def write_log(rows: DataFrame, path: str, batch_id: int) -> bool:
+    """Add a batch's rows, which should be cheap to compute twice, to a log.
+
+    Returns False, having written nothing, if there are no rows or the log has them already.
+    """
+    folder = Location(rows.sparkSession, path) / f"batch_id={batch_id}"
+    if (folder / "_SUCCESS").exists() or rows.isEmpty():
+        return False
+    rows.write.parquet(str(folder), save_mode(rows.sparkSession, str(folder), replace=True))
+    return True
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
