@@ -26,7 +26,8 @@ SEGMENTS = ["standard", "standard", "premium", "business", " premium ", "", None
 CITIES = ["Lyon", "Lyon", "Sfax, Upper", "", None, *(f"Town {no}" for no in range(10))]
 COUNTRIES = ["France", "France", "France", "Tunisia", "", None]
 
-NUMBER_CELLS = [" 12.5\t", "1250E-2", "+3", ".5", "5.", "-0", "2.675", "12,50", "NaN", "Infinity", "1e999", "1d", "0x10"]
+NUMBER_CELLS = [" 12.5\t", "1250E-2", "+3", ".5", "5.", "-0", "2.675"]
+NUMBER_CELLS += ["12,50", "NaN", "Infinity", "1e999", "1d", "0x10"]
 INTEGER_CELLS = [" 2 ", "+3", "-1", "007", "2147483647", "2.0", "2147483648", "two", "٣", "1_0"]
 DATE_CELLS = ["2025-02-30 10:00:00", "2025-01-01 24:00:00", "2025-1-1 1:1:1", "2025-01-01", "2025-01-01T10:00:00"]
 LAYOUTS = [

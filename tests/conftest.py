@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import LARGE_DATA_SETTINGS, tiny_size_limits
 from tillwise.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark() -> SparkSession:
     """A session in a time zone far from UTC, on which no result may depend."""
     session = build_session(
         "tillwise-tests",
@@ -18,11 +19,14 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries share one small heap.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +36,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Take the paths meant for large data: nothing fits a broadcast, and keys and files are split."""
-    monkeypatch.setattr("tillwise.sources.scratch.BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr("tillwise.operators.skew.MIN_HOT_ROWS", 0)
-    monkeypatch.setattr("tillwise.operators.baskets.WIDE_BASKET", 4)
-    monkeypatch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with temporary_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large data."""
+    with tiny_size_limits(), temporary_settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -1,18 +1,37 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.sources.tables import TABLE_SCHEMAS
 
+# Spark plans as for large data: it merges no small partitions and broadcasts nothing by itself.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+@contextmanager
+def tiny_size_limits() -> Iterator[None]:
+    """Make the library find nothing small: no side fits a broadcast, and keys, baskets and files are split."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillwise.sources.scratch.BROADCAST_LIMIT_BYTES", -1)
+        patch.setattr("tillwise.operators.skew.MIN_HOT_ROWS", 0)
+        patch.setattr("tillwise.operators.baskets.WIDE_BASKET", 4)
+        patch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
+        yield
+
 
 def at(text: str) -> datetime:
     """A UTC time from ISO text."""
@@ -88,9 +107,9 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str | Path, sql: str) -> None:
     """Same columns, types and rows. Doubles may differ in their last digits, far below a cent."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(in_order(rows_of(actual)), in_order(rows_of(expected))):

@@ -85,7 +85,7 @@ def test_words(spark):
 
 
 def test_conformed_cells_have_the_extended_schema(cells):
-    assert conform_transactions(cells).dtypes == [(field.name, field.dataType.simpleString()) for field in EXTENDED_SCHEMA]
+    assert conform_transactions(cells).schema.simpleString() == EXTENDED_SCHEMA.simpleString()
 
 
 def test_absent_columns_take_defaults(cells):

@@ -73,7 +73,8 @@ def test_category_overlap(spark, data_dir):
 
 def test_category_overlap_with_more_clients_than_a_sketch_holds(spark):
     def buyers(category, first, end):
-        return spark.range(first, end).toDF("client_id").withColumns({"category": F.lit(category), "quantity": F.lit(1)})
+        ids = spark.range(first, end).toDF("client_id")
+        return ids.withColumns({"category": F.lit(category), "quantity": F.lit(1)})
 
     result = category_overlap(buyers("a", 0, 300_000).union(buyers("b", 200_000, 600_000)))
     assert rows_of(result) == [("a", "b", near(600_000), near(100_000, of=600_000))]

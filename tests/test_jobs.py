@@ -49,10 +49,13 @@ class TestDocuments:
         write_file(tmp_path / "out" / "part-old.json", ["{}"])
         documents.publish_dashboard(spark, write_file(tmp_path / "in.csv", CLEAN_EXPORT), str(tmp_path / "out"))
         dashboard = stored_document(tmp_path / "out")
-        assert [type(field) for field in dashboard.values()] == [float] * 2 + [int] * 5 + [float] + [list] * 6 + [dict] * 3
+        types = [float] * 2 + [int] * 5 + [float] + [list] * 6 + [dict] * 3
+        best_sellers = [("Pen Set", 20), ("Laptop", 10), ("Jeans", 5), ("Book", 3), ("Phone", 3)]
+        months = [("2025-01", 1927), ("2025-02", 9600), ("2026-02", 780.5), ("2026-12", 85)]
+        assert [type(field) for field in dashboard.values()] == types
         assert list(dashboard.values())[:8] == [14840.5, 12392.5, 6, 4, 5, 3, 41, 2065.42]
-        assert pairs(dashboard["top_products"]) == [("Pen Set", 20), ("Laptop", 10), ("Jeans", 5), ("Book", 3), ("Phone", 3)]
-        assert pairs(dashboard["sales_by_month"]) == [("2025-01", 1927), ("2025-02", 9600), ("2026-02", 780.5), ("2026-12", 85)]
+        assert pairs(dashboard["top_products"]) == best_sellers
+        assert pairs(dashboard["sales_by_month"]) == months
         assert dashboard["clients_by_segment"] == {"standard": 2, "business": 1, "premium": 1}
         assert list(dashboard["discount_revenue"].items()) == [("5", 57), ("10", 270), ("15", 85), ("20", 9600)]
 
@@ -110,7 +113,8 @@ class TestLedger:
 
     def test_the_latest_valid_version_wins_and_merging_again_changes_nothing(self, spark, path, staged):
         merged = merge_into_ledger(staged, path).select("transaction_id", "quantity", "action")
-        assert_rows(merged, [(1, 6, "replaced"), (2, 1, "kept"), (3, 1, "kept"), (4, 7, "inserted"), (10**9, 1, "kept")])
+        expected = [(1, 6, "replaced"), (2, 1, "kept"), (3, 1, "kept"), (4, 7, "inserted"), (10**9, 1, "kept")]
+        assert_rows(merged, expected)
         once = rows_of(ledger(spark, path).read())
         merge_into_ledger(staged, path)
         assert_rows(ledger(spark, path).read(), once)

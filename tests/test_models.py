@@ -59,7 +59,8 @@ class TestForecast:
 
     def test_held_out_quantities_change_no_forecast(self, spark, data_root):
         tx = read_history(spark, str(data_root / "sf0.001"))
-        inflated = tx.withColumn("quantity", F.col("quantity") * F.when(F.col("date") >= at("2026-12-04"), 9).otherwise(1))
+        factor = F.when(F.col("date") >= at("2026-12-04"), 9).otherwise(1)
+        inflated = tx.withColumn("quantity", F.col("quantity") * factor)
         assert_rows(backtest_demand(inflated).drop("actual_units"), rows_of(backtest_demand(tx).drop("actual_units")))
 
     def test_steady_new_and_discontinued_products(self, spark):

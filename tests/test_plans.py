@@ -1,50 +1,91 @@
 """The ready-made queries against their SQL statements, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, tiny_size_limits
 from tillwise.plans import all_queries, live, sql_of
+from tillwise.session import temporary_settings
 from tillwise.sources.filesystem import Location
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+@dataclass
+class Results:
+    data_dir: str
+    outcomes: dict[str, Future]
+
+    def of(self, name: str) -> pa.Table:
+        return self.outcomes[name].result()
+
+    def assert_matches_sql(self, name: str) -> None:
+        assert_matches_sql(self.of(name), self.data_dir, sql_of(QUERIES[name]))
+
+
+def run_selected(request, spark, data_dir: str, settings: dict) -> Results:
+    """Run the queries of the tests that use the calling fixture. Small queries mostly wait, so they share the cores."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        with temporary_settings(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
+
+    # The first streaming query would do this itself, but two at once would race.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return Results(data_dir, {name: pool.submit(run, name) for name in names})
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def shop_results(request, spark, data_root):
+    return run_selected(request, spark, str(data_root / "sf0.01"), {})
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with tiny_size_limits():
+        return run_selected(request, spark, awkward_dir, LARGE_DATA_SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}), {})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_shop_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+def test_shop_tables(shop_results, name):
+    shop_results.assert_matches_sql(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables(spark, awkward_dir, as_if_large, name):
-    result = QUERIES[name](spark, awkward_dir)
+def test_awkward_tables_on_the_paths_for_large_data(awkward_results, name):
     if name in STATED:
-        assert_matches_sql(result, awkward_dir, sql_of(QUERIES[name]))
+        awkward_results.assert_matches_sql(name)
     else:
-        assert result.collect()
-
-
-def test_feed_files_can_be_staged_in_a_remote_store(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
-    assert_matches_sql(live.live_sales_monitor(spark, awkward_dir), awkward_dir, live.LIVE_SALES_MONITOR_SQL)
+        assert awkward_results.of(name).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables(empty_results, name):
     if name in STATED:
-        assert_matches_sql(result, empty_dir, sql_of(QUERIES[name]))
+        empty_results.assert_matches_sql(name)
     else:
-        assert not result.collect()
+        assert empty_results.of(name).num_rows == 0
+
+
+def test_feed_files_can_be_staged_in_a_remote_store(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    assert_matches_sql(live.live_sales_monitor(spark, awkward_dir).toArrow(), awkward_dir, live.LIVE_SALES_MONITOR_SQL)

@@ -54,4 +54,5 @@ def test_net_amounts_reproduce_the_booked_totals(tx):
 
 
 def test_a_tie_for_the_last_place_goes_by_name(tx):
-    assert [row.product for row in sales.top_products_by_units(tx, k=4).collect()] == ["Pen Set", "Laptop", "Jeans", "Book"]
+    leaders = sales.top_products_by_units(tx, k=4).collect()
+    assert [row.product for row in leaders] == ["Pen Set", "Laptop", "Jeans", "Book"]

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.samples import CORE_HEADER
 from tests.support import assert_rows, at, files_below, history, rows_of, table, write_file
-from tillwise.session import file_stream_settings, temporary_settings
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming import archive, monitor, windows
+from tillwise.streaming import monitor, windows
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
-from tillwise.streaming.sinks import Destination, await_queries, start_sink
+from tillwise.streaming.refresh import read_loaded_files, read_monthly_totals, refresh_monthly_totals
+from tillwise.streaming.runner import Destination, follow_csv_folder, run_queries, start_sink
 
 DAY = "2025-01-01"
 
@@ -50,8 +50,11 @@ class Shop:
             "tx_history": history(self.spark, [{"product": "Book", "price": 1.0, "quantity": 5, "date": at(DAY)}]),
             "client_profiles": table(self.spark, TABLE_SCHEMAS["client_profiles"], [(7, "premium", None, None)]),
         }
-        feed = read_transaction_stream(self.spark, str(self.inbox), files_per_batch)
-        await_queries(spec.start(feed, self.destination, *([tables[spec.table]] if spec.table else [])))
+
+        def start(feed, to):
+            return spec.start(feed, to, tables[spec.table]) if spec.table else spec.start(feed, to)
+
+        follow_csv_folder(self.spark, start, str(self.inbox), self.destination, files_per_batch)
         return spec.read(self.spark, str(self.output))
 
     def lose_last_commits(self) -> None:
@@ -64,8 +67,7 @@ class Shop:
 
 @pytest.fixture
 def shop(spark, tmp_path):
-    with temporary_settings(spark, file_stream_settings(spark)):
-        yield Shop(spark, tmp_path)
+    return Shop(spark, tmp_path)
 
 
 def clock(time: str):
@@ -159,7 +161,7 @@ def test_one_failing_query_stops_the_others(spark, shop):
     feed = read_transaction_stream(spark, str(shop.inbox))
     healthy = start_sink(feed, "noop", "append", str(shop.checkpoint / "healthy"))
     with pytest.raises(StreamingQueryException, match="disk full"):
-        await_queries([healthy, start_sink(feed, fail, "append", str(shop.checkpoint / "failing"))])
+        run_queries(spark, lambda: [healthy, start_sink(feed, fail, "append", str(shop.checkpoint / "failing"))])
     assert not healthy.isActive
 
 
@@ -219,8 +221,8 @@ def test_copies_are_dropped_however_late_they_come(shop):
 
 def test_monthly_totals_read_each_file_once_whatever_its_age(spark, shop):
     def refresh():
-        await_queries(archive.start_monthly_totals(spark, str(shop.inbox), shop.destination))
-        return archive.read_monthly_totals(spark, str(shop.output))
+        refresh_monthly_totals(spark, str(shop.inbox), shop.destination)
+        return read_monthly_totals(spark, str(shop.output))
 
     shop.drop(("10:00:00", "Tea", 1))
     (shop.inbox / "sales_0.csv").touch()
@@ -230,7 +232,7 @@ def test_monthly_totals_read_each_file_once_whatever_its_age(spark, shop):
     refresh()
     shop.lose_last_commits()
     assert_rows(refresh(), [("2025-01", "Tea", 6, 3, 2), (None, "Tea", 8, 4, 1)])
-    loaded = rows_of(archive.read_loaded_files(spark, str(shop.output)))
+    loaded = rows_of(read_loaded_files(spark, str(shop.output)))
     assert sorted((Path(path).name, *rest) for path, *rest in loaded) == [("sales_0.csv", 1, 0), ("sales_1.csv", 2, 1)]
 
 

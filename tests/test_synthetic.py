@@ -80,5 +80,6 @@ def test_the_written_table_passes_the_audits(spark, data_root):
 def test_the_built_in_shop(spark):
     assert sample_catalog(spark).count() == 26
     profiles = sample_profiles(spark)
-    assert_rows(profiles.groupBy("client_segment").count(), [("standard", 80_000), ("premium", 15_000), ("business", 5000)])
+    sizes = [("standard", 80_000), ("premium", 15_000), ("business", 5000)]
+    assert_rows(profiles.groupBy("client_segment").count(), sizes)
     assert profiles.where("city = 'Paris' AND country = 'France'").count() == pytest.approx(100_000 * 15 / 80, rel=0.03)

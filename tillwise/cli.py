@@ -21,16 +21,16 @@ from tillwise.models.forecast import forecast_demand
 from tillwise.models.recommend import recommend_products
 from tillwise.operators.reports import REPORTS, result_kpis
 from tillwise.plans import all_queries
-from tillwise.session import build_session, file_stream_settings, temporary_settings
+from tillwise.session import build_session
 from tillwise.sources.csv import write_transactions
 from tillwise.sources.parquet import store_table
 from tillwise.sources.tables import read_history, read_table
 from tillwise.sources.text import read_numbered_lines
-from tillwise.streaming.archive import read_monthly_totals, start_monthly_totals
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
 from tillwise.streaming.monitor import running_product_totals
-from tillwise.streaming.sinks import Destination, await_queries, start_sink
+from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals
+from tillwise.streaming.runner import Destination, follow_csv_folder, run_queries, start_sink
 from tillwise.streaming.windows import sliding_product_sales, with_event_time
 
 MODELS = {"demand": forecast_demand, "churn": churn_scores, "recommendations": recommend_products}
@@ -109,8 +109,7 @@ def panel(
 
 def refresh(spark: SparkSession, input_path: str, output: str, checkpoint: str) -> None:
     """Fold the export files that are new since the last run into monthly totals per product."""
-    with temporary_settings(spark, file_stream_settings(spark)):
-        await_queries(start_monthly_totals(spark, input_path, Destination(output, checkpoint, available_now=True)))
+    refresh_monthly_totals(spark, input_path, Destination(output, checkpoint, available_now=True))
     _show(read_monthly_totals(spark, output).orderBy(F.desc("month"), F.desc("revenue")))
 
 
@@ -129,17 +128,21 @@ def stream(
     if spec.table and not data_dir:
         raise ValueError(f"{job} reads the table {spec.table}; name its folder with --data-dir")
     tables = [read_table(spark, data_dir, spec.table)] if spec.table else []
-    with temporary_settings(spark, file_stream_settings(spark)):
-        feed = read_transaction_stream(spark, input_path, files_per_batch or spec.files_per_batch)
-        await_queries(spec.start(feed, Destination(output, checkpoint, available_now=once), *tables))
+    follow_csv_folder(
+        spark,
+        lambda feed, to: spec.start(feed, to, *tables),
+        input_path,
+        Destination(output, checkpoint, available_now=once),
+        files_per_batch or spec.files_per_batch,
+    )
 
 
 def watch(spark: SparkSession, input_path: str, checkpoint: str, totals: bool = False, once: bool = False) -> None:
     """Print the sliding product windows of a watched folder as they change, or with --totals the running totals."""
-    with temporary_settings(spark, file_stream_settings(spark)):
-        feed = read_transaction_stream(spark, input_path, max_files_per_trigger=None)
-        figures = running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
-        await_queries([start_sink(figures, "console", "complete" if totals else "update", checkpoint, once)])
+    feed = read_transaction_stream(spark, input_path, max_files_per_trigger=None)
+    figures = running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
+    mode = "complete" if totals else "update"
+    run_queries(spark, lambda: [start_sink(figures, "console", mode, checkpoint, once, truncate="false")])
 
 
 def stream_results(spark: SparkSession, job: str, output: str, top: int = 20) -> None:

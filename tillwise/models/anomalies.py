@@ -48,7 +48,9 @@ def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
         .agg(F.sum("count").alias("product_rows"), F.percentile("level", _QUARTILES, F.col("count")).alias("quartiles"))
     )
     segments = rows.groupBy("segment").agg(
-        F.count("*").alias("segment_rows"), F.avg("log_size").alias("usual_size"), F.std("log_size").alias("size_spread")
+        F.count("*").alias("segment_rows"),
+        F.avg("log_size").alias("usual_size"),
+        F.std("log_size").alias("size_spread"),
     )
     discounts = rows.groupBy("segment", "discount_pct").agg(F.count("*").alias("discount_rows"))
     clients = rows.groupBy("client_id").agg(

@@ -25,17 +25,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges)
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    # Spark splits a hub's side of a join only if the other side is not an aggregation still to be run.
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")

@@ -122,10 +122,11 @@ def _conform(cells: DataFrame, labels: list[str], is_absent: Mapping[str, Column
         "country": DEFAULT_PLACE,
     }
     texts = cells.fillna("", EXTENDED_COLUMNS).withColumns({name: trimmed(name) for name in EXTENDED_COLUMNS})
+    filled = {name: F.when(absent, defaults[name]).otherwise(F.col(name)) for name, absent in is_absent.items()}
     typed = (
         with_columns_once(texts, **{name: CELL_PARSERS[name](name) for name in NUMBER_COLUMNS})
         .withColumn("date", to_time("date"))
-        .withColumns({name: F.when(absent, defaults[name]).otherwise(F.col(name)) for name, absent in is_absent.items()})
+        .withColumns(filled)
         .select(*labels, *EXTENDED_COLUMNS)
     )
     readable = reduce(operator.and_, (F.col(name).isNotNull() for name in NUMBER_COLUMNS))

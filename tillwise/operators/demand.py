@@ -67,7 +67,8 @@ def daily_spikes(tx: DataFrame, baseline_days: int = 28, factor: int = 5, min_un
         days.withColumn("earlier", F.coalesce(_units_between(-baseline_days, -1), F.lit(0)))
         .where(F.col("day") >= first_day + baseline_days)
         .where((units >= min_units) & (units * baseline_days > factor * earlier))
-        .select("product", F.date_from_unix_date("day").alias("day"), units, (earlier / baseline_days).alias("baseline"))
+        .withColumn("day", F.date_from_unix_date("day"))
+        .select("product", "day", units, (earlier / baseline_days).alias("baseline"))
     )
 
 

@@ -3,20 +3,18 @@
 A replay delivers the recording in loads and restarts the job on its checkpoint for each.
 """
 
-from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.parsing import to_time
 from tillwise.plans.sql_parts import CSV_CELLS, FEED, GROSS, REVENUE, UNITS, integer, money, number, time
 from tillwise.sources.tables import read_history, read_table
 from tillwise.streaming import archive, monitor, rollups, sessions, surges, windows
-from tillwise.streaming.feed import read_recorded_stream, read_transaction_stream, recorded_feed
+from tillwise.streaming.feed import read_recorded_stream, recorded_feed
 from tillwise.streaming.replay import Replay
-
-Job = Callable[..., Sequence[StreamingQuery]]
+from tillwise.streaming.runner import FeedJob, follow_csv_folder, run_queries
 
 
 def live_sales_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +55,8 @@ FROM tx_live GROUP BY file_no"""
 
 def history_plus_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product totals that add the live feed to the booked history."""
-    output = _run_on_recording(spark, data_dir, monitor.start_lifetime_totals, history=read_history(spark, data_dir))
-    return monitor.read_lifetime_totals(spark, output)
+    job = partial(monitor.start_lifetime_totals, history=read_history(spark, data_dir))
+    return monitor.read_lifetime_totals(spark, _run_on_recording(spark, data_dir, job))
 
 
 HISTORY_PLUS_LIVE_TOTALS_SQL = f"""
@@ -130,7 +128,8 @@ def stream_window_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_WINDOW_TOP_PRODUCTS_SQL = f"""
 WITH {FEED}
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY total_qty DESC, product)::INTEGER AS position,
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY total_qty DESC, product)::INTEGER AS position,
        product, total_qty
 FROM (
     SELECT window_start, product, {UNITS} AS total_qty
@@ -158,15 +157,14 @@ GROUP BY m.minute_start, m.product, m.units HAVING 10 * m.units > 5 * coalesce(s
 
 def stream_learned_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on products that sell above a limit learned from their usual share and the feed's pace."""
-    output = _run_on_recording(spark, data_dir, surges.start_learned_spikes, history=read_history(spark, data_dir))
-    return surges.read_surges(spark, output)
+    job = partial(surges.start_learned_spikes, history=read_history(spark, data_dir))
+    return surges.read_surges(spark, _run_on_recording(spark, data_dir, job))
 
 
 def stream_sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sales per minute, country and segment, with the last two looked up in the client profiles."""
-    profiles = read_table(spark, data_dir, "client_profiles")
-    output = _run_on_recording(spark, data_dir, rollups.start_sales_by_market, profiles=profiles)
-    return rollups.read_sales_by_market(spark, output)
+    job = partial(rollups.start_sales_by_market, profiles=read_table(spark, data_dir, "client_profiles"))
+    return rollups.read_sales_by_market(spark, _run_on_recording(spark, data_dir, job))
 
 
 STREAM_SALES_BY_MARKET_SQL = f"""
@@ -227,19 +225,15 @@ def _recording(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tx_live")
 
 
-def _run_on_recording(
-    spark: SparkSession, data_dir: str, job: Job, order: Column | None = None, **inputs: DataFrame
-) -> str:
+def _run_on_recording(spark: SparkSession, data_dir: str, job: FeedJob, order: Column | None = None) -> str:
     """Replay the feed from Parquet, in order of arrival unless another is given."""
     replay = Replay(spark).stage_recording(_recording(spark, data_dir), F.col("file_no") if order is None else order)
-    return replay.run(lambda: job(read_recorded_stream(spark, replay.inbox), replay.destination, **inputs))
+    return replay.run(lambda inbox, to: run_queries(spark, lambda: job(read_recorded_stream(spark, inbox), to)))
 
 
-def _run_on_csv(spark: SparkSession, replay: Replay, job: Job) -> str:
+def _run_on_csv(spark: SparkSession, replay: Replay, job: FeedJob) -> str:
     """Replay staged CSV files. They are a backlog, so each batch takes all that have arrived."""
-    return replay.run(
-        lambda: job(read_transaction_stream(spark, replay.inbox, max_files_per_trigger=None), replay.destination)
-    )
+    return replay.run(lambda inbox, to: follow_csv_folder(spark, job, inbox, to, files_per_batch=None))
 
 
 def _by_file_number(log: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tillwise.sources import csv
 from tillwise.sources.exports import as_csv_files, through_named_files
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_history, read_table
-from tillwise.streaming.archive import read_monthly_totals, start_monthly_totals
+from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals
 from tillwise.streaming.replay import Replay
 
 SYNTHETIC_ROWS_PER_CLIENT = 10
@@ -193,7 +193,7 @@ UNION ALL SELECT DISTINCT * EXCLUDE (day, month), 'kept' FROM history ANTI JOIN
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the export files, load by load, into stored monthly totals per product."""
     replay = Replay(spark).stage_text_files(read_table(spark, data_dir, "tx_export_lines"), headed=False)
-    return read_monthly_totals(spark, replay.run(lambda: start_monthly_totals(spark, replay.inbox, replay.destination)))
+    return read_monthly_totals(spark, replay.run(lambda inbox, to: refresh_monthly_totals(spark, inbox, to)))
 
 
 INCREMENTAL_REPORT_REFRESH_SQL = f"""

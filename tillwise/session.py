@@ -39,15 +39,3 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def file_stream_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings for streams over many small files."""
-    return {
-        # Spark would otherwise start one task per file just to list a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # The default reckons every file at 4 MB, which leaves a task only 32 of them.
-        "spark.sql.files.openCostInBytes": 256 * 1024,
-        # No sink here waits for a watermark, so closed windows can leave with the next real batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }

@@ -31,7 +31,7 @@ def read_transactions(spark: SparkSession, path: str, schema: StructType | str |
     if schema is not None:
         return reader.csv(path, schema)
     inferred = reader.csv(path, inferSchema=True).schema
-    misread = [field.name for field in EXTENDED_SCHEMA if field.name in inferred.names and inferred[field.name] != field]
+    misread = [name for name in EXTENDED_COLUMNS if name in inferred.names and inferred[name] != EXTENDED_SCHEMA[name]]
     fields = [StructField(field.name, StringType()) if field.name in misread else field for field in inferred]
     parsed = {name: CELL_PARSERS[name](trimmed(name)) for name in misread if name in CELL_PARSERS}
     return reader.csv(path, StructType(fields)).withColumns(parsed)

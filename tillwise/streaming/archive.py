@@ -1,18 +1,14 @@
-"""Turn arriving files into tables for batch reports."""
+"""Turn the feed's many small files into tables for batch reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import utc
-from tillwise.functions.money import euros, gross_cents
-from tillwise.operators.lines import ingest_transactions
 from tillwise.schema import CORE_COLUMNS, CORE_SCHEMA
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import materialize, no_rows
-from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.feed import watch
-from tillwise.streaming.sinks import Destination, adding, merge_batch, read_log, write_log
+from tillwise.streaming.runner import Destination
 
 UNDATED = "undated"
 
@@ -22,9 +18,7 @@ _SALE_IDENTITY = ("transaction_id", "date_text", "product", "category", "price",
 
 def start_raw_archive(feed: DataFrame, to: Destination) -> list[StreamingQuery]:
     """Append every row of the feed to ``sales``, with the name of its file."""
-    writer = feed.select("file_name", *CORE_COLUMNS).writeStream.option("checkpointLocation", f"{to.checkpoint}/sales")
-    writer = writer.trigger(availableNow=True) if to.available_now else writer
-    return [writer.start(to.path("sales"), format="parquet")]
+    return [to.start("sales", feed.select("file_name", *CORE_COLUMNS), "parquet", path=to.path("sales"))]
 
 
 def read_raw_archive(spark: SparkSession, output: str) -> DataFrame:
@@ -61,7 +55,8 @@ def start_deduplicated_archive(feed: DataFrame, to: Destination) -> list[Streami
                 .where(F.col("batch_id") < batch_id)
                 .where(F.col("date").between(*span) | F.col("date").isNull())
             )
-            sales = sales.join(archived, [sales[name].eqNullSafe(archived[name]) for name in _SALE_IDENTITY], "left_anti")
+            same_sale = [sales[name].eqNullSafe(archived[name]) for name in _SALE_IDENTITY]
+            sales = sales.join(archived, same_sale, "left_anti")
         writer = sales.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "sale_day").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             str(archive), mode="overwrite", partitionBy=["sale_day", "batch_id"]
@@ -77,42 +72,6 @@ def read_deduplicated_archive(spark: SparkSession, output: str, id_type: str = "
     return archive.select("file_no", *CORE_COLUMNS, "sale_day")
 
 
-def start_monthly_totals(spark: SparkSession, folder: str, to: Destination) -> list[StreamingQuery]:
-    """Fold new export files into ``monthly_totals`` per product, without rereading earlier ones.
-
-    The checkpoint knows each file by its path, so one that is offered again counts once. The log
-    ``loaded_files`` shows how many transactions each file has added, and in which batch.
-    """
-    lines = watch(spark, folder).load(format="text").select("_metadata.file_path", F.col("value").alias("line"))
-
-    def summarize(new_lines: DataFrame) -> DataFrame:
-        totals = (F.sum(gross_cents()), F.sum("quantity"), F.count("*"))
-        by_file = ingest_transactions(new_lines).groupBy("file_path", utc.month_start("date"), "product").agg(*totals)
-        return by_file.toDF("file_path", "month", "product", "gross", "units", "transactions")
-
-    table = VersionedTable(spark, to.path("monthly_totals"), part=F.coalesce(F.year("month"), F.lit(0)))
-    table.create_if_missing(summarize(lines).drop("file_path").schema)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        summary = materialize(summarize(batch))
-        merge_batch(table, summary.drop("file_path"), batch_id, adding(["month", "product"]))
-        files = summary.groupBy("file_path").agg(F.sum("transactions").alias("transactions"))
-        write_log(files, to.path("loaded_files"), batch_id)
-
-    return [to.start("monthly_totals", lines, load)]
-
-
-def read_loaded_files(spark: SparkSession, output: str) -> DataFrame:
-    return read_log(spark, f"{output}/loaded_files", "file_path string, transactions bigint")
-
-
-def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
-    totals = VersionedTable(spark, f"{output}/monthly_totals").read()
-    return totals.select(
-        utc.month_label("month").alias("month"), "product", euros("gross").alias("revenue"), "units", "transactions"
-    )
-
-
 def _archive_schema(id_type: str) -> str:
     return (
         f"file_no bigint, transaction_id {id_type}, date timestamp, date_text string, product string, "

@@ -11,7 +11,8 @@ from tillwise.functions.money import euros, gross_cents
 from tillwise.operators.ranking import largest_first
 from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.sinks import Destination, adding, holds_batch, read_log, write_log
+from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import adding, holds_batch, read_log, write_log
 from tillwise.streaming.windows import start_sliding_sales
 
 SPIKE_UNITS = 100

@@ -6,19 +6,18 @@ from the checkpoint. Rows are delivered exactly as they were recorded.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schema import CORE_COLUMNS
-from tillwise.session import file_stream_settings, shuffle_partitions, temporary_settings
+from tillwise.session import shuffle_partitions
 from tillwise.sources.csv import CSV_OPTIONS
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import broadcast_if_small, scratch_path
-from tillwise.streaming.sinks import Destination, await_queries
+from tillwise.streaming.runner import Destination
 
 # A larger file is delivered as a folder of parts, which several tasks write.
 ROWS_PER_PART = 100_000
@@ -32,8 +31,8 @@ class Replay:
         self._spark = spark
         self._loads = loads
         self._staged = folder / "staged"
-        self.inbox = str((folder / "inbox").make_folder())
-        self.destination = Destination(f"{folder}/output", f"{folder}/checkpoint", available_now=True)
+        self._inbox = (folder / "inbox").make_folder()
+        self._destination = Destination(f"{folder}/output", f"{folder}/checkpoint", available_now=True)
 
     def stage_recording(self, recording: DataFrame, order: Column) -> "Replay":
         """Stage the feed as Parquet, in loads that follow each other in a numeric ``order``."""
@@ -85,19 +84,18 @@ class Replay:
         )
         return self
 
-    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> str:
-        """Deliver the loads that are left, catching up after each. Returns the output folder.
+    def run(self, catch_up: Callable[[str, Destination], None]) -> str:
+        """Deliver the loads that are left and run a job on the inbox after each. Returns its output folder.
 
-        With no load left, the job is still started once.
+        With no load left, the job is still run once.
         """
-        with temporary_settings(self._spark, file_stream_settings(self._spark)):
-            loads = sorted(self._staged.names("load="), key=lambda name: int(name.removeprefix("load=")))
-            for load in loads:
-                (self._staged / load).move_to(Location(self._spark, self.inbox) / load)
-                await_queries(start())
-            if not loads:
-                await_queries(start())
-        return self.destination.output
+        loads = sorted(self._staged.names("load="), key=lambda name: int(name.removeprefix("load=")))
+        for load in loads:
+            (self._staged / load).move_to(self._inbox / load)
+            catch_up(str(self._inbox), self._destination)
+        if not loads:
+            catch_up(str(self._inbox), self._destination)
+        return self._destination.output
 
     def _load(self, rows: DataFrame, order: Column) -> Column:
         """Cut the span of ``order`` into equal stretches. Rows without a value come first."""

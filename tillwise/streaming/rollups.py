@@ -19,7 +19,8 @@ from tillwise.operators.sketches import SKETCH_BITS
 from tillwise.schema import DEFAULT_PLACE, DEFAULT_SEGMENT
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
-from tillwise.streaming.sinks import Destination, Merge, adding, hourly_table, merge_batch, replace_parts
+from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import Merge, adding, hourly_table, merge_batch, replace_parts
 from tillwise.streaming.windows import ALLOWED_DELAY_SECONDS, sale_window, with_window_bounds
 
 
@@ -35,8 +36,10 @@ def start_sales_by_market(feed: DataFrame, to: Destination, profiles: DataFrame)
         clients = sales.groupBy(utc.minute_start("date").alias("minute_start"), client_id).agg(
             F.count("*").alias("transactions"), F.sum("quantity").alias("units"), F.sum(gross_cents()).alias("gross")
         )
+        # An outer join would shuffle all profiles for every batch. A small batch can filter them first.
+        buyers = profiles.join(clients, "client_id", "left_semi")
         return (
-            clients.join(profiles, "client_id", "left")
+            clients.join(buyers, "client_id", "left")
             .fillna({"country": DEFAULT_PLACE, "client_segment": DEFAULT_SEGMENT})
             .groupBy("minute_start", "country", "client_segment")
             .agg(*(F.sum(name).alias(name) for name in ("transactions", "units", "gross")))

@@ -9,7 +9,8 @@ from tillwise.functions.money import euros, gross_cents
 from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
-from tillwise.streaming.sinks import Destination, holds_batch
+from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import holds_batch
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
 

@@ -1,64 +1,22 @@
-"""Start streaming queries and store their batches exactly once.
+"""Store the batches of a stream exactly once.
 
 After a failure Spark runs the last batch again under the same id. Logs are therefore written to
 a folder named after the batch, and tables record the last batch that they hold.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import utc
 from tillwise.sources.filesystem import Location, save_mode
 from tillwise.sources.scratch import materialize, no_rows
 from tillwise.sources.versioned import VersionedTable
 
-BatchHandler = Callable[[DataFrame, int], None]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Destination:
-    """Where a streaming job keeps its results and its progress.
-
-    With ``available_now`` the job stops once it has caught up; otherwise it keeps watching.
-    """
-
-    output: str
-    checkpoint: str
-    available_now: bool = False
-
-    def path(self, name: str) -> str:
-        return f"{self.output}/{name}"
-
-    def start(self, name: str, stream: DataFrame, sink: BatchHandler | str, mode: str = "append") -> StreamingQuery:
-        """Start one of the job's queries on a checkpoint of its own."""
-        return start_sink(stream, sink, mode, f"{self.checkpoint}/{name}", self.available_now)
-
-
-def start_sink(
-    stream: DataFrame, sink: BatchHandler | str, mode: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Send a stream to a function of each batch and its id, or to a format such as ``"console"``."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(sink) if callable(sink) else writer.format(sink).option("truncate", False)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
-def await_queries(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries end. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def write_log(rows: DataFrame, path: str, batch_id: int) -> bool:
     """Add a batch's rows, which should be cheap to compute twice, to a log.
 
@@ -100,7 +58,7 @@ def merge_batch(table: VersionedTable, changes: DataFrame, batch_id: int, merge:
     return parts
 
 
-def replace_parts(table: VersionedTable, rows: DataFrame, parts: Iterable[int], batch_id: int) -> None:
+def replace_parts(table: VersionedTable, rows: DataFrame, parts: Collection[int], batch_id: int) -> None:
     """Put recomputed rows in the place of some parts, once per batch."""
     if parts and not holds_batch(table, batch_id):
         table.commit(table.gathered(rows), parts, batch_id=batch_id)

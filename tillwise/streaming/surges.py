@@ -14,7 +14,8 @@ from tillwise.functions import utc
 from tillwise.models.spike_limits import RECENT_MINUTES, SpikeLimits
 from tillwise.operators.sales import purchases
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.sinks import Destination, adding, hourly_table, merge_batch, replace_parts
+from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import adding, hourly_table, merge_batch, replace_parts
 
 
 def minute_units(sales: DataFrame) -> DataFrame:

@@ -10,16 +10,8 @@ from tillwise.operators.ordered import OrderedScan, running_max
 from tillwise.sources.scratch import broadcast_if_small, materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
-from tillwise.streaming.sinks import (
-    Destination,
-    adding,
-    holds_batch,
-    hourly_table,
-    merge_batch,
-    read_log,
-    replacing,
-    write_log,
-)
+from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import adding, holds_batch, hourly_table, merge_batch, read_log, replacing, write_log
 
 WINDOW_SIZE = "1 minute"
 WINDOW_SLIDE = "30 seconds"
@@ -84,15 +76,12 @@ def start_cutoff_windows(feed: DataFrame, to: Destination, delay: int = ALLOWED_
         newest = files.rows().agg(F.greatest(F.max("newest"), newest_so_far)).first()[0]
         if newest is None:
             return
-        cutoffs = (
-            files.add(newest_before=running_max("newest").before_current_row())
-            .rows()
-            .select("file_no", (F.greatest("newest_before", newest_so_far) - delay).alias("cutoff"))
-        )
+        earlier_files = files.add(newest_before=running_max("newest").before_current_row()).rows()
+        cutoff = F.greatest("newest_before", newest_so_far) - delay
         in_time = (
-            batch.join(broadcast_if_small(cutoffs), "file_no", "left")
+            batch.join(broadcast_if_small(earlier_files), "file_no", "left")
             .withColumn("window", sale_window())
-            .where(F.col("cutoff").isNull() | (F.unix_seconds("window.end") > F.col("cutoff")))
+            .where(cutoff.isNull() | (F.unix_seconds("window.end") > cutoff))
         )
         windows = materialize(adding(_KEYS)(state.read(), _window_totals(in_time)))
         is_closed = F.unix_seconds("window_end") <= newest - delay
