@@ -120,7 +120,7 @@ def _cells(rng: random.Random) -> dict:
 
 def _export_lines(rng: random.Random) -> list[tuple]:
     rows = []
-    names = ["a+b 100%.csv", "007", "B=1.csv", "export [2].csv", "z.csv"]
+    names = ["a+b 100%.csv", "007", "B=1.csv", "été [2]/星.csv", "z.csv"]
     for name, layout, size in zip(names, LAYOUTS, [60, 200, 80, 80, 20]):
         header = ",".join(layout)
         lines = [header]

@@ -57,13 +57,15 @@ def test_generated_data_feeds_the_dashboard(run, tmp_path):
     assert '"transactions_count":500' in stored_lines(tmp_path / "dashboard")[0]
 
 
-def test_a_live_job(run, tmp_path):
+def test_live_jobs(run, tmp_path, caplog):
     write_file(tmp_path / "inbox" / "sales_1.csv", CLEAN_EXPORT)
     folders = [tmp_path / name for name in ("inbox", "output", "checkpoint")]
     run("stream", "market-sales", *folders, "--once", status=1)
     run("stream", "spike-log", *folders, "--once")
     assert "sales_1.csv" in run("stream-results", "spike-log", tmp_path / "output")
     assert "2026-12" in run("refresh", *folders)
+    run("monitor", *folders, "--once", "--threshold", 40)
+    assert "sales spike in batch 0" in caplog.text
     run("watch", tmp_path / "inbox", tmp_path / "windows", "--once")
     run("watch", tmp_path / "inbox", tmp_path / "totals", "--once", "--totals")
 

@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,10 +172,13 @@ def test_planted_keying_errors_are_the_only_anomalies(spark):
     planted = [{"price": 1000.0}, {"price": 0.0}, {"quantity": 20}, {"quantity": -20}, {"discount_pct": 100.0}]
     sales = [ordinary(10 + no) | error for no, error in enumerate(planted)]
     sales += [ordinary(rng.randrange(100)) for _ in range(3000)] + [{}, {"product": "Rare", "price": 1.0}]
+    # One product is on promotion and another is always bought by the box.
+    sales += [ordinary(client) | {"product": "Sofa", "discount_pct": 40.0} for client in range(20, 25)]
+    sales += [ordinary(client) | {"product": "Screw", "quantity": 24} for client in range(30, 60)]
     result = anomaly_scores(history(spark, sales))
     reasons = ["price", "price", "quantity", "quantity", "discount"]
     assert_rows(result.where("is_anomaly").select("transaction_id", "reason"), enumerate(reasons, 1))
-    assert pd.Series(row.anomaly_score for row in result.collect()).between(0, 1e6).sum() == len(sales)
+    assert result.where(F.col("anomaly_score").between(0, 1e6)).count() == len(sales)
 
 
 def test_learned_limits_follow_a_products_share_and_the_feeds_pace(spark):

@@ -28,7 +28,7 @@ from tillwise.sources.tables import read_history, read_table
 from tillwise.sources.text import read_numbered_lines
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
-from tillwise.streaming.monitor import running_product_totals
+from tillwise.streaming.monitor import run_running_totals, run_sales_monitor, running_product_totals
 from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals
 from tillwise.streaming.runner import Destination, follow_csv_folder, run_queries, start_sink
 from tillwise.streaming.windows import sliding_product_sales, with_event_time
@@ -181,6 +181,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "cube": cube,
     "panel": panel,
     "refresh": refresh,
+    "monitor": run_sales_monitor,
+    "running-totals": run_running_totals,
     "stream": stream,
     "watch": watch,
     "stream-results": stream_results,

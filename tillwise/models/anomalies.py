@@ -1,7 +1,7 @@
 """Score transactions by how unusual their price, quantity and discount are.
 
-Each of the three gets a score on the scale of standard deviations. The norms are medians, quartiles
-and shares, which the errors being looked for hardly move.
+Each of the three gets a score on the scale of standard deviations. The norms are quartiles, means
+of logarithms and shares, which the errors being looked for hardly move.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,67 +15,75 @@ ANOMALY_SCORE = 3.5
 # Spreads below these, in logarithms, are taken as these: a fixed price may still move by a few percent.
 MIN_PRICE_SPREAD = 0.05
 MIN_QUANTITY_SPREAD = 0.4
-# The segment's habits count as this many of a client's own transactions.
-SEGMENT_WEIGHT = 5
+# The transactions after which a client's or a product's own order size counts half.
+CLIENT_PRIOR_ROWS = 5
+PRODUCT_PRIOR_ROWS = 20
+# A discount passes for a product's promotion only by the transactions that it has beyond these.
+CHANCE_DISCOUNTS = 3
 
 # Quartiles are read from a histogram of prices in steps of 1%, which stays small for a best seller.
 _PRICE_STEP = 0.01
-_QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
+_COLUMNS = ("transaction_id", "client_id", "product", "price", "quantity", "discount_pct")
+
 
 def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per transaction with three scores, the highest as ``anomaly_score``, and its ``reason``.
 
     * price: the distance from the product's median price.
-    * quantity: how far the size of a purchase or return is above the client's other ones.
-    * discount: how rare the discount is in the client's segment.
+    * quantity: how far a purchase or return exceeds what is usual for the client and for the product.
+    * discount: how rare the discount is in the client's segment and for the product. A client's own
+      discounts excuse nothing, or repeated abuse would hide itself.
 
     A missing value scores 0. Guests are compared with their segment.
     """
-    columns = ["transaction_id", "client_id", "product", "price", "quantity", "discount_pct"]
-    rows = materialize(tx.select(*columns, F.coalesce("client_segment", F.lit("")).alias("segment")).distinct())
-    rows = rows.withColumns(
+    distinct = materialize(tx.select(*_COLUMNS, F.coalesce("client_segment", F.lit("")).alias("segment")).distinct())
+    rows = distinct.withColumns(
         {
             "log_price": F.when(F.col("price").isNotNull(), F.log(F.greatest("price", F.lit(0.01)))),
             "log_size": F.log(F.abs(F.col("quantity").cast("double"))),
         }
     )
-    products = (
-        rows.groupBy("product", (F.rint(F.col("log_price") / _PRICE_STEP) * _PRICE_STEP).alias("level"))
-        .count()
-        .groupBy("product")
-        .agg(F.sum("count").alias("product_rows"), F.percentile("level", _QUARTILES, F.col("count")).alias("quartiles"))
-    )
-    segments = rows.groupBy("segment").agg(
-        F.count("*").alias("segment_rows"),
-        F.avg("log_size").alias("usual_size"),
-        F.std("log_size").alias("size_spread"),
-    )
-    discounts = rows.groupBy("segment", "discount_pct").agg(F.count("*").alias("discount_rows"))
-    clients = rows.groupBy("client_id").agg(
-        F.count("log_size").alias("client_rows"), F.sum("log_size").alias("client_size")
-    )
-    for profiles, keys, size in (
-        (products, ["product"], "product_rows"),
-        (segments, ["segment"], "segment_rows"),
-        (discounts, ["segment", "discount_pct"], "discount_rows"),
-        (clients, ["client_id"], "client_rows"),
-    ):
-        rows = join_profiles(rows, profiles, keys, size, spread_by="transaction_id")
-
     scores = {"price": _price_score(), "quantity": _quantity_score(), "discount": _discount_score()}
-    named = [F.coalesce(score, F.lit(0.0)).alias(f"{name}_score") for name, score in scores.items()]
     highest = F.col("anomaly_score")
     reason = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in scores))
     return (
-        rows.select(*columns, *named)
+        _with_norms(rows)
+        .select(*_COLUMNS, *(F.coalesce(score, F.lit(0.0)).alias(f"{name}_score") for name, score in scores.items()))
         .withColumn("anomaly_score", F.greatest(*(f"{name}_score" for name in scores)))
         .withColumn("is_anomaly", highest > threshold)
         .withColumn("reason", F.when(F.col("is_anomaly"), reason))
     )
 
 
+def _with_norms(rows: DataFrame) -> DataFrame:
+    """Add the figures of each row's product, segment and client."""
+    count, level = F.col("count"), (F.rint(F.col("log_price") / _PRICE_STEP) * _PRICE_STEP).alias("level")
+    products = (
+        rows.groupBy("product", level)
+        .agg(F.count("*").alias("count"), F.sum("log_size").alias("sizes"))
+        .groupBy("product")
+        .agg(
+            F.sum(count).alias("product_rows"),
+            F.sum("sizes").alias("product_sizes"),
+            F.percentile("level", [0.25, 0.5, 0.75], count).alias("quartiles"),
+        )
+    )
+    segments = rows.groupBy("segment").agg(
+        F.count("*").alias("segment_rows"), F.avg("log_size").alias("usual_size"), F.std("log_size").alias("spread")
+    )
+    clients = rows.groupBy("client_id").agg(F.count("*").alias("client_rows"), F.sum("log_size").alias("client_sizes"))
+    norms = [(products, ["product"], "product_rows"), (segments, ["segment"], "segment_rows")]
+    discounts = materialize(rows.groupBy("product", "segment", "discount_pct").count())
+    for owner in ("product", "segment"):
+        keys, size = [owner, "discount_pct"], f"{owner}_discounts"
+        norms.append((discounts.groupBy(*keys).agg(F.sum(count).alias(size)), keys, size))
+    for profiles, keys, size in [*norms, (clients, ["client_id"], "client_rows")]:
+        rows = join_profiles(rows, profiles, keys, size, spread_by="transaction_id")
+    return rows
+
+
 def _price_score() -> Column:
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     spread = (upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS
@@ -83,13 +91,20 @@ def _price_score() -> Column:
 
 
 def _quantity_score() -> Column:
-    # The row is left out of its own norm, or a client's only order could never be unusual.
-    other_rows = F.coalesce(F.col("client_rows") - 1, F.lit(0))
-    other_sizes = F.coalesce(F.col("client_size") - F.col("log_size"), F.lit(0.0))
-    usual = (other_sizes + SEGMENT_WEIGHT * F.col("usual_size")) / (other_rows + SEGMENT_WEIGHT)
-    return F.greatest((F.col("log_size") - usual) / F.greatest("size_spread", F.lit(MIN_QUANTITY_SPREAD)), F.lit(0.0))
+    size, in_segment = F.col("log_size"), F.col("usual_size")
+
+    def usual_for(owner: str, prior_rows: int) -> Column:
+        # The row is left out of its own norm, or a client's only order could never be unusual.
+        return (F.col(f"{owner}_sizes") - size + prior_rows * in_segment) / (F.col(f"{owner}_rows") - 1 + prior_rows)
+
+    usual = F.greatest(
+        F.coalesce(usual_for("client", CLIENT_PRIOR_ROWS), in_segment), usual_for("product", PRODUCT_PRIOR_ROWS)
+    )
+    return F.greatest((size - usual) / F.greatest("spread", F.lit(MIN_QUANTITY_SPREAD)), F.lit(0.0))
 
 
 def _discount_score() -> Column:
-    """The distance at which a normal density has fallen to the discount's share of the segment."""
-    return F.sqrt(2 * F.log(F.col("segment_rows") / F.col("discount_rows")))
+    """The distance at which a normal density has fallen to the discount's share."""
+    in_segment = F.col("segment_discounts") / F.col("segment_rows")
+    for_product = (F.col("product_discounts") - CHANCE_DISCOUNTS) / F.col("product_rows")
+    return F.sqrt(2 * F.log(1 / F.greatest(in_segment, for_product)))

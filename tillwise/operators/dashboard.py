@@ -59,7 +59,7 @@ def sales_report(tx: DataFrame) -> DataFrame:
 
 
 def dashboard_entries(tx: DataFrame) -> DataFrame:
-    """The dashboard as ``(section, key, value)`` rows, with all cities. A missing key is empty."""
+    """The dashboard as ``(section, key, value)`` rows, with all cities. A null key is empty and a null sum 0."""
     groups = (
         tx.withColumns({"month": utc.month_start("date"), "discount_level": discount_level()})
         .withColumns({"gross": gross_cents(), "net": net_cents()})

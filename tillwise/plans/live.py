@@ -20,7 +20,12 @@ from tillwise.streaming.runner import FeedJob, follow_csv_folder, run_queries
 def live_sales_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed's files, keep sliding windows and spike alerts, and rank each file's products."""
     replay = Replay(spark).stage_csv_files(_recording(spark, data_dir))
-    return _by_file_number(monitor.read_rankings(spark, _run_on_csv(spark, replay, monitor.start_sales_monitor)))
+    output = replay.run(
+        lambda inbox, to: monitor.run_sales_monitor(
+            spark, inbox, to.output, to.checkpoint, once=True, files_per_batch=None
+        )
+    )
+    return _by_file_number(monitor.read_rankings(spark, output))
 
 
 LIVE_SALES_MONITOR_SQL = f"""
@@ -34,7 +39,8 @@ FROM (SELECT file_no, product, {UNITS} AS qty, {REVENUE} AS revenue FROM feed GR
 def live_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product since the feed began."""
     replay = Replay(spark).stage_csv_loads(_recording(spark, data_dir))
-    return monitor.read_running_totals(spark, _run_on_csv(spark, replay, monitor.start_running_totals))
+    output = replay.run(lambda inbox, to: monitor.run_running_totals(spark, inbox, to.output, to.checkpoint, once=True))
+    return monitor.read_running_totals(spark, output)
 
 
 LIVE_RUNNING_TOTALS_SQL = f"""

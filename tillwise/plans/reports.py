@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import analysis, documents, reports
+from tillwise.operators import dashboard
 from tillwise.operators.dashboard import DASHBOARD_LAYOUT
 from tillwise.operators.documents import to_entries
 from tillwise.operators.reports import REPORTS, RESULTS_LAYOUT, result_kpis
-from tillwise.plans.sql_parts import CONFORMED, EXPORT_LINES, NET, NET_SALES, REVENUE, UNITS
+from tillwise.plans.sql_parts import CONFORMED, EXPORT_LINES, HISTORY, NET, NET_SALES, REVENUE, UNITS
 from tillwise.sources.exports import as_csv_files, as_text_files
 from tillwise.sources.results import read_result_verbatim
 from tillwise.sources.scratch import scratch_path
@@ -121,26 +122,25 @@ def sales_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_entries(documents.read_document(spark, output, DASHBOARD_LAYOUT), DASHBOARD_LAYOUT)
 
 
-SALES_DASHBOARD_REPORT_SQL = f"""
-WITH {CONFORMED}, entries AS (
-    SELECT section, '' AS key, coalesce(value, 0) AS value
+_DASHBOARD_OF_TX = f"""entries AS (
+    SELECT section, '' AS key, value
     FROM (
         SELECT {REVENUE} AS global_revenue, {NET_SALES} AS total_amount, count(*)::DOUBLE AS transactions_count,
                sum(quantity)::DOUBLE AS total_units, round((100 * sum({NET}))::DOUBLE / count(*)) / 100 AS avg_basket,
                count(DISTINCT client_id)::DOUBLE AS unique_clients, count(DISTINCT product)::DOUBLE AS products_count,
                count(DISTINCT category)::DOUBLE AS categories_count
-        FROM conformed
+        FROM tx
     ) UNPIVOT INCLUDE NULLS (value FOR section IN (COLUMNS(*)))
-    UNION ALL SELECT 'revenue_by_product', product, {REVENUE} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'sales_by_category', category, {UNITS} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'top_products', product, {UNITS} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'sales_by_country', country, {NET_SALES} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'sales_by_city', city, {NET_SALES} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'sales_by_month', coalesce(strftime(date, '%Y-%m'), ''), {NET_SALES} FROM conformed GROUP BY 2
-    UNION ALL SELECT 'clients_by_segment', client_segment, count(DISTINCT client_id) FROM conformed GROUP BY 2
-    UNION ALL SELECT 'revenue_by_segment', client_segment, {NET_SALES} FROM conformed GROUP BY 2
+    UNION ALL SELECT 'revenue_by_product', coalesce(product, ''), {REVENUE} FROM tx GROUP BY 2
+    UNION ALL SELECT 'sales_by_category', coalesce(category, ''), {UNITS} FROM tx GROUP BY 2
+    UNION ALL SELECT 'top_products', coalesce(product, ''), {UNITS} FROM tx GROUP BY 2
+    UNION ALL SELECT 'sales_by_country', coalesce(country, ''), {NET_SALES} FROM tx GROUP BY 2
+    UNION ALL SELECT 'sales_by_city', coalesce(city, ''), {NET_SALES} FROM tx GROUP BY 2
+    UNION ALL SELECT 'sales_by_month', coalesce(strftime(date, '%Y-%m'), ''), {NET_SALES} FROM tx GROUP BY 2
+    UNION ALL SELECT 'clients_by_segment', coalesce(client_segment, ''), count(DISTINCT client_id) FROM tx GROUP BY 2
+    UNION ALL SELECT 'revenue_by_segment', coalesce(client_segment, ''), {NET_SALES} FROM tx GROUP BY 2
     UNION ALL SELECT 'discount_revenue', floor(discount_pct)::BIGINT::VARCHAR, {NET_SALES}
-              FROM conformed WHERE discount_pct > 0 GROUP BY 2
+              FROM tx WHERE discount_pct > 0 GROUP BY 2
 )
 SELECT section, key,
        row_number() OVER (
@@ -149,7 +149,18 @@ SELECT section, key,
                     key
        )::INTEGER AS position,
        value
-FROM entries QUALIFY section <> 'sales_by_city' OR position <= 10"""
+FROM (SELECT section, key, coalesce(value, 0) AS value FROM entries)
+QUALIFY section <> 'sales_by_city' OR position <= 10"""
+
+SALES_DASHBOARD_REPORT_SQL = f"WITH {CONFORMED}, tx AS (SELECT * FROM conformed), {_DASHBOARD_OF_TX}"
+
+
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the same dashboard for the booked history, which needs no checking."""
+    return to_entries(dashboard.sales_report(read_history(spark, data_dir)), DASHBOARD_LAYOUT)
+
+
+SALES_REPORT_SQL = f"WITH {HISTORY}, tx AS (SELECT * FROM history), {_DASHBOARD_OF_TX}"
 
 
 def _export_files(spark: SparkSession, data_dir: str) -> str:

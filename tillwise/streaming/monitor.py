@@ -1,6 +1,7 @@
 """Monitors of the live feed: rankings per delivery, spike alerts and totals since the start."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillwise.functions.money import euros, gross_cents
 from tillwise.operators.ranking import largest_first
 from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.runner import Destination
+from tillwise.streaming.runner import Destination, follow_csv_folder
 from tillwise.streaming.sinks import adding, holds_batch, read_log, write_log
 from tillwise.streaming.windows import start_sliding_sales
 
@@ -60,6 +61,20 @@ def running_product_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def run_sales_monitor(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    checkpoint: str,
+    once: bool = False,
+    files_per_batch: int | None = 1,
+    threshold: int = SPIKE_UNITS,
+) -> None:
+    """Follow a folder of CSV files: keep sliding windows, rank each file's products and alert on spikes."""
+    job = partial(start_sales_monitor, threshold=threshold)
+    follow_csv_folder(spark, job, input_path, Destination(output, checkpoint, once), files_per_batch)
+
+
 def start_sales_monitor(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
     """Keep sliding ``windows``, and log each file's product ``rankings`` and the spike ``alerts``."""
 
@@ -95,6 +110,14 @@ def read_spike_log(spark: SparkSession, output: str) -> DataFrame:
     return read_log(spark, f"{output}/batch_log", _SPIKE_SCHEMA)
 
 
+def run_running_totals(
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, once: bool = False, threshold: int = SPIKE_UNITS
+) -> None:
+    """Follow a folder of CSV files, all new ones at a time: publish product totals and alert on spikes."""
+    job = partial(start_running_totals, threshold=threshold)
+    follow_csv_folder(spark, job, input_path, Destination(output, checkpoint, once), files_per_batch=None)
+
+
 def start_running_totals(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
     """Publish all products' ``totals`` after each batch, and log ``alerts`` for batches that spike."""
     totals = running_product_totals(feed)
