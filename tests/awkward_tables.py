@@ -130,6 +130,7 @@ def _export_lines(rng: random.Random) -> list[tuple]:
             line = text.getvalue()
             damaged = ["", "   ", header, ",,,,,,", "1,2,Lamp,x,5,2", f"{line},extra,{'y' * 12_000}", lines[-1]]
             lines.append(rng.choice(damaged) if rng.random() < 0.2 else line)
+        lines.append('9,2025-01-01 00:00:00,"Pen, Set",Décor,3,1,7' + ",5" * 30_000)
         rows += [(name, 5 + 2 * no, line) for no, line in enumerate(lines)]
     rng.shuffle(rows)
     return rows

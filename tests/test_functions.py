@@ -1,5 +1,7 @@
 """Parsers, money arithmetic, the calendar and random draws against plain Python."""
 
+import csv
+import io
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
@@ -13,7 +15,7 @@ from tests.support import at, rows_of, table
 from tillwise.functions import utc
 from tillwise.functions.draws import draw_below, uniform
 from tillwise.functions.money import cents, discounted_cents, euros, percent_of
-from tillwise.functions.parsing import to_int32, to_int64, to_number, to_time, trimmed
+from tillwise.functions.parsing import csv_cells, to_int32, to_int64, to_number, to_time, trimmed, unquoted
 
 
 def to_cent(amount: Decimal) -> float:
@@ -55,6 +57,15 @@ def test_trimming_removes_exactly_the_characters_up_to_space(spark, texts):
     assert rows_of(result) == [(text.strip(padding),) for text in texts]
 
 
+@settings(max_examples=15, deadline=None, database=None)
+@given(st.lists(st.lists(st.text(st.sampled_from(' ,"a\\'), max_size=4), min_size=2, max_size=4), min_size=10))
+def test_csv_cells_undo_a_csv_writer(spark, records):
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    lines = table(spark, "line string", [(line,) for line in text.getvalue().splitlines()])
+    assert rows_of(lines.select(F.transform(csv_cells("line"), unquoted))) == [(tuple(cells),) for cells in records]
+
+
 def test_money_sums_are_exact_in_any_order(spark):
     rng = random.Random(1)
     amounts = [Decimal(rng.randint(-(10**8), 10**9)) / 100 for _ in range(20_000)]

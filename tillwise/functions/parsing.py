@@ -15,6 +15,20 @@ _PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _DECIMAL_SHAPE = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER_SHAPE = r"\A[+-]?+\d++\z"
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CSV_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def csv_cells(line: ColumnOrName) -> Column:
+    """Split a line at the commas outside quotes. Unlike ``from_csv``, this takes any number of cells."""
+    line = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def unquoted(cell: Column) -> Column:
+    """A CSV cell without its outer quotes, and with doubled inner ones made single."""
+    inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
 def trimmed(text: ColumnOrName) -> Column:

@@ -206,7 +206,9 @@ def _grow(branches: DataFrame, frequent: DataFrame) -> DataFrame:
         .groupBy("prefix", "items")
         .agg(F.sum("weight").alias("weight"))
     )
-    return _branch(materialize(pruned), F.col("items"))
+    # Spark sizes partitions by their bytes, but the work on a tail grows with the square of its length.
+    spread = materialize(pruned.repartition(shuffle_partitions(pruned.sparkSession), "prefix", "items"))
+    return _branch(spread, F.col("items"))
 
 
 def _branch(rows: DataFrame, starting_items: Column) -> DataFrame:

@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero, with_columns_once
-from tillwise.functions.parsing import CELL_PARSERS, to_time, trimmed
+from tillwise.functions.parsing import CELL_PARSERS, csv_cells, to_time, trimmed, unquoted
 from tillwise.schema import CORE_COLUMNS, DEFAULT_PLACE, DEFAULT_SEGMENT, EXTENDED_COLUMNS, NUMBER_COLUMNS
 from tillwise.sources.scratch import broadcast_if_small
 
-# A comma that is followed by an even number of quotes stands outside them.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
-
 
 def conform_transactions(cells: DataFrame, on_error: str = "drop") -> DataFrame:
     """Trim and type a table of text cells. Columns that are not transaction columns pass through.
@@ -38,8 +35,7 @@ def conform_transactions(cells: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def export_headers(lines: DataFrame) -> DataFrame:
     """Per file of numbered lines: the header's line number, its ``names`` and the core names ``missing``."""
-    cells = F.split(F.min_by("line", "line_no"), _COMMA_OUTSIDE_QUOTES, -1)
-    names = F.transform(cells, lambda cell: trimmed(F.btrim(trimmed(cell), F.lit('"'))))
+    names = F.transform(csv_cells(F.min_by("line", "line_no")), lambda cell: trimmed(unquoted(cell)))
     return (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line_no"), names.alias("names"))
@@ -57,14 +53,15 @@ def conform_exports(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = broadcast_if_small(
         headers.where(F.size("missing") == 0).select("file_name", "header_line_no", places.alias("places"))
     )
-    width = layouts.agg(F.max(F.array_max("places"))).first()[0] or 1
 
     def place(name: str) -> Column:
         return F.get("places", EXTENDED_COLUMNS.index(name))
 
-    rows = lines.join(layouts, "file_name").where(F.col("line_no") > F.col("header_line_no"))
-    cells = _with_csv_cells(rows, width).withColumns(
-        {name: F.get("cells", place(name) - 1) for name in EXTENDED_COLUMNS}
+    cells = (
+        lines.join(layouts, "file_name")
+        .where(F.col("line_no") > F.col("header_line_no"))
+        .withColumn("cells", csv_cells("line"))
+        .withColumns({name: unquoted(F.get("cells", place(name) - 1)) for name in EXTENDED_COLUMNS})
     )
     is_absent = {name: place(name) == 0 for name in EXTENDED_COLUMNS if name not in CORE_COLUMNS}
     return _conform(cells, labels=["file_name", "line_no"], is_absent=is_absent, on_error="drop")
@@ -101,17 +98,6 @@ def profile_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def _with_csv_cells(lines: DataFrame, width: int) -> DataFrame:
-    """Add the array of a line's first ``width`` cells. Only lines with quotes need the CSV parser."""
-    names = [f"c{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    quoted = F.when(F.col("line").contains('"'), F.from_csv("line", schema, {"escape": '"'}))
-    cells = F.when(F.col("quoted").isNull(), F.split("line", ",", width + 1))
-    return lines.withColumn("quoted", quoted).withColumn(
-        "cells", cells.otherwise(F.array(*(F.col("quoted")[name] for name in names)))
-    )
-
-
 def _conform(cells: DataFrame, labels: list[str], is_absent: Mapping[str, Column], on_error: str) -> DataFrame:
     """Type the twelve columns. ``is_absent`` tells, for optional ones, when to use the default."""
     defaults = {

@@ -15,6 +15,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A line with more cells than this fails its task, even though extra cells are ignored.
+    "maxColumns": 50_000,
     "timestampFormat": TIME_FORMAT,
     "timeZone": "UTC",
 }
