@@ -15,7 +15,8 @@ from tillwise.models.forecast import backtest_demand, forecast_demand
 from tillwise.models.recommend import recommend_products
 from tillwise.models.segments import classify_segments
 from tillwise.models.spike_limits import SpikeLimits
-from tillwise.plans import clients, products
+from tillwise.plans import clients, live, products
+from tillwise.plans.sql_parts import FEED
 from tillwise.sources.tables import TABLE_SCHEMAS, read_history
 
 
@@ -181,12 +182,24 @@ def test_planted_keying_errors_are_the_only_anomalies(spark):
     assert result.where(F.col("anomaly_score").between(0, 1e6)).count() == len(sales)
 
 
+def test_learned_limits_catch_the_flash_offers_of_the_feed_and_little_else(spark, data_dir):
+    sql = f"""
+        WITH {FEED} SELECT date_trunc('minute', date) AS minute, product FROM feed
+        WHERE quantity > 0 AND date IS NOT NULL GROUP BY 1, 2
+        QUALIFY count(*) > sum(count(*)) OVER (PARTITION BY minute) / 3"""
+    bursts = set(rows_of(run_sql(data_dir, sql)))
+    alerts = {row[:2] for row in rows_of(live.stream_learned_spike_alerts(spark, data_dir))}
+    assert bursts and bursts <= alerts
+    assert len(alerts) <= 2 * len(bursts)
+
+
 def test_learned_limits_follow_a_products_share_and_the_feeds_pace(spark):
     limits = SpikeLimits.fit(history(spark, [sale(1, product, 0, 2) for product in ["a", "b"] * 100 + ["slow"]]))
     normal, rush = {"a": 500, "b": 480, "slow": 6}, {"a": 5000, "b": 5100, "slow": 50}
     minutes = [normal] * 5 + [normal | {"slow": 60}, normal, normal | {"a": 1000}, normal | {"new": 30}, rush]
     start = at("2027-01-01 21:00")
-    rows = [(start + timedelta(minutes=no), *item) for no, minute in enumerate(minutes) for item in minute.items()]
-    alerts = limits.alerts(table(spark, "minute_start timestamp, product string, units bigint", rows))
+    rows = [(start + timedelta(minutes=no), *item, 2) for no, minute in enumerate(minutes) for item in minute.items()]
+    rows.append((start, "one outsized order", 200, 200))
+    alerts = limits.alerts(table(spark, "minute_start timestamp, product string, units long, largest_order int", rows))
     expected = [(start + timedelta(minutes=no), product) for no, product in [(5, "slow"), (7, "a"), (8, "new")]]
     assert_rows(alerts.select("minute_start", "product"), expected)

@@ -145,6 +145,11 @@ class TestScratch:
     def test_scratch_paths_lie_in_the_configured_folder(self, spark):
         assert scratch.scratch_path(spark, "x").startswith(scratch.shared_folder(spark))
 
+    def test_materialized_rows_live_in_shared_storage_and_not_on_executors(self, spark):
+        rows = scratch.materialize(spark.range(5))
+        assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
+        assert rows.count() == 5
+
     def test_a_cluster_must_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

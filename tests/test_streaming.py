@@ -39,9 +39,10 @@ class Shop:
         self.drop_lines(*(f"1,{day} {time},{product},Misc,2,{units},7" for time, product, units in sales))
 
     def drop_lines(self, *lines: str) -> None:
-        path = write_file(self.inbox / f"sales_{self.files}.csv", [CORE_HEADER, *lines])
+        draft = write_file(self.inbox / ".draft", [CORE_HEADER, *lines])
         landed = at(f"{DAY} 10:03:00").timestamp() + self.files
-        os.utime(path, (landed, landed))
+        os.utime(draft, (landed, landed))
+        os.rename(draft, self.inbox / f"sales_{self.files}.csv")
         self.files += 1
 
     def run(self, job: str, files_per_batch: int | None = 1):
@@ -153,6 +154,22 @@ def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_table(shop, tmp
         shop.run("feed-delays")
 
 
+def test_a_job_that_keeps_watching_picks_up_new_files(spark, shop):
+    feed = read_transaction_stream(spark, str(shop.inbox))
+    (query,) = monitor.start_spike_log(feed, Destination(str(shop.output), str(shop.checkpoint)))
+    try:
+        for units in (100, 101):
+            shop.drop(("10:00:10", "Phone", units))
+            # The first wait may be ended by a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    log = monitor.read_spike_log(spark, str(shop.output))
+    assert_rows(log.drop("batch_id"), [("sales_0.csv", 1, 100, False), ("sales_1.csv", 1, 101, True)])
+
+
 def test_one_failing_query_stops_the_others(spark, shop):
     def fail(batch, batch_id):
         raise OSError("disk full")
@@ -193,6 +210,14 @@ def test_a_late_row_joins_sessions_across_midnight(shop):
     )
 
 
+def test_a_very_late_row_rewrites_only_the_hour_of_its_session(spark, shop):
+    shop.drop(("08:00:00", "Tea", 1), ("12:00:00", "Tea", 1), ("20:00:00", "Tea", 1))
+    shop.drop(("08:10:00", "Tea", 1))
+    assert shop.run("sessions").count() == 3
+    commit = VersionedTable(spark, str(shop.output / "sessions")).latest()
+    assert [int(commit.folders[str(hour)][:12]) for hour in commit.parts] == [2, 1, 1]
+
+
 def test_late_rows_of_the_hour_before_revise_and_withdraw_an_alert(shop):
     shop.drop(("11:02:00", "Tea", 20))
     assert rows_of(shop.run("surges")) == [(clock("11:02:00"), "Tea", 20, 0)]

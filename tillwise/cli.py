@@ -206,17 +206,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    choices = {"report": list(REPORTS), "job": list(LIVE_JOBS), "model": list(MODELS), "name": sorted(all_queries())}
+    choices = {
+        "report": {name: report.title for name, report in REPORTS.items()},
+        "job": {name: _summary(job.start) for name, job in LIVE_JOBS.items()},
+        "model": {name: _summary(model) for name, model in MODELS.items()},
+        "name": {name: _summary(ready_made) for name, ready_made in sorted(all_queries().items())},
+    }
     parser = argparse.ArgumentParser(prog="tillwise", description="Analytics for shop transactions.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
             option = f"--{parameter.name.replace('_', '-')}"
             if allowed := choices.get(parameter.name):
-                command.add_argument(parameter.name, choices=allowed, metavar=parameter.name, help=", ".join(allowed))
+                command.add_argument(parameter.name, choices=allowed, metavar=parameter.name, help="one of those below")
+                command.epilog = "\n".join(f"{choice:30} {purpose}" for choice, purpose in allowed.items())
             elif parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=value_type)
             elif value_type is bool:
@@ -226,5 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _show(rows: DataFrame, count: int = 20) -> None:
     rows.show(count, truncate=False)

@@ -36,7 +36,9 @@ def churn_scores(tx: DataFrame, horizon_days: int = 90, hold_out: bool = False)
         examples = training.select("features", F.col("churned").cast("double").alias("label"))
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
         scored = model.transform(current).withColumn("churn_score", vector_to_array("probability")[1])
-    return scored.select("client_id", "churn_score", *(["churned"] if hold_out else []))
+    # The last digits of a fit depend on the order in which tasks finish.
+    scores = scored.select("client_id", F.round("churn_score", 6).alias("churn_score"), "churned")
+    return scores if hold_out else scores.drop("churned")
 
 
 def _snapshot(days: DataFrame, today: int, horizon_days: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.clients import client_activity
+from tillwise.sources.scratch import materialize_in_order
 
 _MEASURES = ("recency_days", "purchase_days", "units")
 
@@ -16,7 +17,7 @@ def cluster_clients(tx: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 
     The measures are heavy-tailed, so their logarithms are used, each scaled to variance 1.
     """
-    clients = client_activity(tx).select("client_id", *_MEASURES)
+    clients = materialize_in_order(client_activity(tx).select("client_id", *_MEASURES), "client_id")
     if clients.select(*_MEASURES).distinct().limit(2).count() < 2:
         return clients.withColumn("cluster", F.lit(0))
     logs = clients.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))

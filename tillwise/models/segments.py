@@ -9,7 +9,7 @@ from tillwise.functions import utc
 from tillwise.functions.draws import uniform
 from tillwise.operators.sales import purchases
 from tillwise.schema import DEFAULT_SEGMENT, SEGMENT_TERMS
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize_in_order
 
 SEGMENTS = list(SEGMENT_TERMS)
 
@@ -25,7 +25,8 @@ def classify_segments(tx: DataFrame, profiles: DataFrame, held_out_share: float
         F.col("client_segment").alias("known_segment"),
         (uniform("client_id", seed, "held out") < held_out_share).alias("held_out"),
     )
-    clients = materialize(_behaviour(tx).join(known, "client_id", "left").fillna({"held_out": False}))
+    labelled = _behaviour(tx).join(known, "client_id", "left").fillna({"held_out": False})
+    clients = materialize_in_order(labelled, "client_id")
     examples = clients.where(F.col("known_segment").isNotNull() & ~F.col("held_out")).select(
         "features", (F.array_position(F.lit(SEGMENTS), F.col("known_segment")) - 1.0).alias("label")
     )

@@ -2,7 +2,7 @@
 
 A fixed limit suits neither a best seller nor a quiet night. Here a product is expected to take
 its usual share of whatever the feed is selling. The limit adds the scatter of that many units,
-given how large orders are, and room for one large order.
+given how large orders are, and room for one large order: a single order is never a spike.
 """
 
 from dataclasses import dataclass
@@ -45,7 +45,7 @@ class SpikeLimits:
         return cls(broadcast_if_small(shares), 1 / units, (squares or 1) / units, large_order or 1)
 
     def alerts(self, minutes: DataFrame) -> DataFrame:
-        """The ``(minute_start, product, units)`` rows that are above their ``unit_limit``.
+        """Of ``(minute_start, product, units, largest_order)`` rows, those above their ``unit_limit``.
 
         The pace is the median of the feed's recent minutes with sales, which a burst does not move.
         If the other products are already selling faster than that, their pace counts instead, so
@@ -65,7 +65,8 @@ class SpikeLimits:
         share = F.coalesce("share", F.lit(self.new_product_share))
         pace_of_others = F.try_divide(F.col("current_pace") - F.col("units"), 1 - share)
         expected = share * F.greatest("recent_pace", pace_of_others)
-        limit = expected + DEVIATIONS * F.sqrt(self.dispersion * (expected + 1)) + self.large_order
+        scatter = DEVIATIONS * F.sqrt(self.dispersion * (expected + 1))
+        limit = expected + scatter + F.greatest("largest_order", F.lit(self.large_order))
         return (
             minutes.where(F.col("units") > self.large_order)
             .join(pace, "minute_start")

@@ -22,6 +22,11 @@ class Report(NamedTuple):
     key: str | None
     measure: str
 
+    @property
+    def title(self) -> str:
+        quantity = "Revenue" if self.measure == "gross" else "Units"
+        return f"{quantity} per {self.key}." if self.key else f"{quantity} in all."
+
     @property
     def value_type(self) -> str:
         return "double" if self.measure == "gross" else "bigint"

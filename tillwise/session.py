@@ -29,6 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """A count for partitions that Spark never merges and visits many times: on one machine, one per core at most."""
+    configured = shuffle_partitions(spark)
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's back afterwards."""

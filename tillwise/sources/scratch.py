@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillwise.session import is_local
+from tillwise.session import fixed_partitions, is_local
 from tillwise.sources.filesystem import Location
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -39,6 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def materialize_in_order(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Materialize in a fixed order. MLlib samples by position, so a seed alone does not make a fit repeatable."""
+    spread = rows.repartition(fixed_partitions(rows.sparkSession), unique_key)
+    return materialize(spread.sortWithinPartitions(unique_key))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, which should be materialized, against ``BROADCAST_LIMIT_BYTES``."""
     row_bytes = F.lit(16 * (len(rows.columns) + 2)).cast("bigint")

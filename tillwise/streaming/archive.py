@@ -32,9 +32,7 @@ def start_deduplicated_archive(feed: DataFrame, to: Destination) -> list[Streami
     is the state instead. A copy has its original's date, so a batch is compared only with the
     archived days, and within them the span of time, that it has sales for.
     """
-    spark = feed.sparkSession
-    archive = Location(spark, to.path("archive"))
-    id_type = feed.schema["transaction_id"].dataType.simpleString()
+    path = to.path("archive")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         sales = materialize(
@@ -42,25 +40,9 @@ def start_deduplicated_archive(feed: DataFrame, to: Destination) -> list[Streami
             .agg(F.min("file_no").alias("file_no"))
             .withColumn("sale_day", F.coalesce(utc.day("date").cast("string"), F.lit(UNDATED)))
         )
-        second = F.unix_seconds("date")
-        days, first, last = sales.agg(F.collect_set("sale_day"), F.min(second), F.max(second)).first()
-        folders = [str(folder) for day in days if (folder := archive / f"sale_day={day}").exists()]
-        if folders:
-            span = (F.timestamp_seconds(F.lit(bound).cast("bigint")) for bound in (first, last))
-            archived = (
-                spark.read.schema(_archive_schema(id_type))
-                .option("basePath", str(archive))
-                .parquet(*folders)
-                # A failed attempt at this batch may have left rows; they are about to be replaced.
-                .where(F.col("batch_id") < batch_id)
-                .where(F.col("date").between(*span) | F.col("date").isNull())
-            )
-            same_sale = [sales[name].eqNullSafe(archived[name]) for name in _SALE_IDENTITY]
-            sales = sales.join(archived, same_sale, "left_anti")
-        writer = sales.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "sale_day").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            str(archive), mode="overwrite", partitionBy=["sale_day", "batch_id"]
-        )
+        new = _not_yet_archived(sales, path, batch_id).withColumn("batch_id", F.lit(batch_id))
+        writer = new.hint("rebalance", "sale_day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=["sale_day", "batch_id"])
 
     return [to.start("archive", feed.select("file_no", "date", *_SALE_IDENTITY), append)]
 
@@ -72,6 +54,30 @@ def read_deduplicated_archive(spark: SparkSession, output: str, id_type: str = "
     return archive.select("file_no", *CORE_COLUMNS, "sale_day")
 
 
+def _not_yet_archived(sales: DataFrame, path: str, batch_id: int) -> DataFrame:
+    spark, second = sales.sparkSession, F.unix_seconds("date")
+    days, *span = sales.agg(F.collect_set("sale_day"), F.min(second), F.max(second)).first()
+    folders = [str(folder) for day in days if (folder := Location(spark, path) / f"sale_day={day}").exists()]
+    if not folders:
+        return sales
+
+    first, last = (F.timestamp_seconds(F.lit(bound).cast("bigint")) for bound in span)
+    # As struct fields, nulls match each other in a join.
+    sale = F.struct(*_SALE_IDENTITY).alias("sale")
+    archived = (
+        spark.read.schema(_archive_schema(sales.schema["transaction_id"].dataType.simpleString()))
+        .option("basePath", path)
+        .parquet(*folders)
+        # A failed attempt at this batch may have left rows; they are about to be replaced.
+        .where(F.col("batch_id") < batch_id)
+        .where(F.col("date").between(first, last) | F.col("date").isNull())
+        .select(sale)
+    )
+    # An anti join alone would shuffle the archive for every batch. A small batch can filter it first.
+    copies = archived.join(sales.select(sale), "sale", "left_semi")
+    return sales.select("*", sale).join(copies, "sale", "left_anti").drop("sale")
+
+
 def _archive_schema(id_type: str) -> str:
     return (
         f"file_no bigint, transaction_id {id_type}, date timestamp, date_text string, product string, "

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.session import is_local, shuffle_partitions, temporary_settings
+from tillwise.session import fixed_partitions, temporary_settings
 from tillwise.streaming.feed import read_transaction_stream
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -55,18 +55,16 @@ def follow_csv_folder(
 
 def run_queries(spark: SparkSession, start: Callable[[], Sequence[StreamingQuery]]) -> None:
     """Start queries over many small files and wait until all end. If one fails, stop the others and raise."""
-    cores = spark.sparkContext.defaultParallelism
     settings = {
         # Spark would otherwise start one task per file just to list a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         # The default reckons every file at 4 MB, which leaves a task only 32 of them.
         "spark.sql.files.openCostInBytes": 256 * 1024,
         # No sink here waits for a watermark, so closed windows can leave with the next real batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        # Every partition of a stream's state writes files for every batch.
+        "spark.sql.shuffle.partitions": fixed_partitions(spark),
     }
-    if is_local(spark):
-        # Every partition of a stream's state writes files for every batch, and Spark never merges them.
-        settings["spark.sql.shuffle.partitions"] = min(shuffle_partitions(spark), cores)
     with temporary_settings(spark, settings):
         running = queries = start()
         try:

@@ -10,7 +10,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
 from tillwise.streaming.runner import Destination
-from tillwise.streaming.sinks import holds_batch
+from tillwise.streaming.sinks import holds_batch, hourly_table
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
 
@@ -55,24 +55,36 @@ def join_sessions(fragments: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
 def start_client_sessions(feed: DataFrame, to: Destination, gap: int = SESSION_GAP_SECONDS) -> list[StreamingQuery]:
     """Keep ``sessions``, open ones included. However late a row is, it extends or joins sessions.
 
-    The table is divided by the day on which a session ends. A batch leaves alone all days that
-    ended more than one gap before its earliest sale.
+    The table is divided by the hour in which a session ends. A batch reopens only the sessions that
+    lie near a client's new sales, and rewrites only the hours that lose or gain a session.
     """
     sales = dated(feed).where(F.col("client_id").isNotNull()).select("client_id", "date", "price", "quantity")
-    table = VersionedTable(feed.sparkSession, to.path("sessions"), part=utc.day_number("session_end"))
-    table.create_if_missing(session_fragments(sales, gap).schema)
+    table = hourly_table(session_fragments(sales, gap), to.path("sessions"), "session_end")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(table, batch_id):
-            return
-        fragments = materialize(session_fragments(batch, gap))
-        earliest = fragments.agg(F.min(F.unix_seconds("session_start"))).first()[0]
-        if earliest is not None:
-            days = [day for day in table.latest().parts if day >= (earliest - gap) // utc.DAY]
-            table.commit(join_sessions(table.read(days).unionByName(fragments), gap), days, batch_id=batch_id)
+        if not holds_batch(table, batch_id):
+            _merge_fragments(table, materialize(session_fragments(batch, gap)), gap, batch_id)
 
     return [to.start("sessions", sales, update)]
 
 
 def read_client_sessions(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/sessions").read().withColumn("revenue", euros("gross")).drop("gross")
+
+
+def _merge_fragments(table: VersionedTable, fragments: DataFrame, gap: int, batch_id: int) -> None:
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    earliest = fragments.agg(F.min(start) - gap).first()[0]
+    if earliest is None:
+        return
+    reach = fragments.groupBy(F.col("client_id").alias("buyer")).agg(
+        (F.min(start) - gap).alias("reach_start"), (F.max(end) + gap).alias("reach_end")
+    )
+    in_reach = (F.col("client_id") == F.col("buyer")) & (end >= F.col("reach_start")) & (start <= F.col("reach_end"))
+
+    recent = table.read(hour for hour in table.latest().parts if hour >= earliest // utc.HOUR)
+    pieces = materialize(recent.join(reach, in_reach, "left_semi").unionByName(fragments))
+    # A joined session ends where one of its pieces does, so it falls into one of their hours.
+    hours = table.parts_of(pieces)
+    sessions = table.read(hours).join(reach, in_reach, "left_anti").unionByName(join_sessions(pieces, gap))
+    table.commit(table.gathered(sessions), hours, batch_id=batch_id)

@@ -19,11 +19,11 @@ from tillwise.streaming.sinks import adding, hourly_table, merge_batch, replace_
 
 
 def minute_units(sales: DataFrame) -> DataFrame:
-    """Units purchased per clock minute and product."""
+    """Units purchased per clock minute and product, and the largest single order among them."""
     return (
         purchases(sales, "date", "product")
         .groupBy(utc.minute_start("date").alias("minute_start"), "product")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("quantity").alias("units"), F.max("quantity").alias("largest_order"))
     )
 
 
@@ -57,7 +57,8 @@ def _start_alerts(feed: DataFrame, to: Destination, detect: Callable[[DataFrame]
     alerts = hourly_table(detect(units.read(parts=[])), to.path("surges"), "minute_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(units, minute_units(batch), batch_id, adding(["minute_start", "product"]))
+        merge = adding(["minute_start", "product"], {"largest_order": F.max})
+        touched = merge_batch(units, minute_units(batch), batch_id, merge)
         # The first minutes of an hour are judged by the last minutes of the hour before.
         affected = {hour + ahead for hour in touched for ahead in (0, 1)}
         needed = affected | {hour - 1 for hour in touched}
