@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.samples import CLEAN_EXPORT, CORE_HEADER
 from tests.support import assert_rows, at, files_below, history, rows_of, stored_lines, table, write_file
+from tillwise.plans.inputs import as_csv_files
 from tillwise.schema import EXTENDED_SCHEMA
 from tillwise.session import temporary_settings
 from tillwise.sources import scratch, versioned
 from tillwise.sources.csv import read_cells, read_transactions, write_transactions
-from tillwise.sources.exports import as_csv_files
 from tillwise.sources.results import read_result_tsv, read_result_verbatim, write_result_tsv
 from tillwise.sources.text import head_lines, read_lines, read_numbered_lines
 from tillwise.sources.versioned import VersionedTable

@@ -1,6 +1,7 @@
 """The live jobs on hand-made files: late rows, restarts and batches that run twice."""
 
 import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -145,11 +146,22 @@ def test_a_batch_that_runs_again_counts_once_and_an_idle_restart_writes_nothing(
     assert files_below(shop.output) == before
 
 
-def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_table(shop, tmp_path):
+@pytest.mark.parametrize("job", ["feed-delays", "spike-log", "raw-archive"])
+def test_a_new_checkpoint_cannot_silently_skip_batches_of_an_old_output(shop, tmp_path, job):
+    shop.drop(("10:00:10", "Phone", 1))
+    shop.run(job)
+    shop.checkpoint = tmp_path / "another checkpoint"
+    with pytest.raises(ValueError, match="do not match"):
+        shop.run(job)
+
+
+def test_a_checkpoint_restored_from_a_backup_cannot_fall_behind_its_table(shop, tmp_path):
+    shop.run("feed-delays")
+    backup = shutil.copytree(shop.checkpoint, tmp_path / "backup")
     shop.drop(("10:00:10", "Phone", 1))
     shop.drop(("10:00:10", "Phone", 1))
     shop.run("feed-delays")
-    shop.checkpoint = tmp_path / "another checkpoint"
+    shop.checkpoint = backup
     with pytest.raises(StreamingQueryException, match="do not match"):
         shop.run("feed-delays")
 

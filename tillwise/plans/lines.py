@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.analysis import DEFAULT_SEARCH_TEXT, explore_files
 from tillwise.operators import lines
+from tillwise.plans.inputs import as_text_files
 from tillwise.plans.sql_parts import EXPORT_LINES, FIRST_EXPORT_LINE, REVENUE
-from tillwise.sources.exports import as_text_files
 from tillwise.sources.tables import read_table
 
 _LENIENT_PRODUCT = "if(len(f) < 6, 'UNKNOWN', f[3])"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.jobs import history, loading
 from tillwise.jobs.extracts import write_synthetic_csv
 from tillwise.operators import conform
+from tillwise.plans.inputs import as_csv_files, through_named_files
 from tillwise.plans.sql_parts import (
     CONFORMED,
     CSV_CELLS,
@@ -20,7 +21,6 @@ from tillwise.plans.sql_parts import (
 )
 from tillwise.schema import CORE_COLUMNS, EXTENDED_COLUMNS
 from tillwise.sources import csv
-from tillwise.sources.exports import as_csv_files, through_named_files
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_history, read_table
 from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals

@@ -7,8 +7,8 @@ from tillwise.operators import dashboard
 from tillwise.operators.dashboard import DASHBOARD_LAYOUT
 from tillwise.operators.documents import to_entries
 from tillwise.operators.reports import REPORTS, RESULTS_LAYOUT, result_kpis
+from tillwise.plans.inputs import as_csv_files, as_text_files
 from tillwise.plans.sql_parts import CONFORMED, EXPORT_LINES, HISTORY, NET, NET_SALES, REVENUE, UNITS
-from tillwise.sources.exports import as_csv_files, as_text_files
 from tillwise.sources.results import read_result_verbatim
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_history, read_table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.reports import run_word_count
 from tillwise.operators import words
-from tillwise.sources.exports import as_text_files, through_named_files
+from tillwise.plans.inputs import as_text_files, through_named_files
 from tillwise.sources.results import read_result_verbatim
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_table

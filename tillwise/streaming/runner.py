@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.session import fixed_partitions, temporary_settings
+from tillwise.sources.filesystem import Location
 from tillwise.streaming.feed import read_transaction_stream
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -29,8 +30,20 @@ class Destination:
     def start(
         self, name: str, stream: DataFrame, sink: BatchHandler | str, mode: str = "append", **options: str
     ) -> StreamingQuery:
-        """Start one of the job's queries on a checkpoint of its own."""
-        return start_sink(stream, sink, mode, f"{self.checkpoint}/{name}", self.available_now, **options)
+        """Start one of the job's queries on a checkpoint of its own.
+
+        Another checkpoint would count batches from 0 again, and they would be skipped as stored
+        already. So the output remembers the id of its query, which the checkpoint must hold.
+        """
+        checkpoint = Location(stream.sparkSession, self.checkpoint) / name
+        metadata, owner = checkpoint / "metadata", Location(stream.sparkSession, self.path(f"_{name}.query"))
+        is_new = not owner.exists()
+        if not is_new and not (metadata.exists() and owner.read_text() in metadata.read_text()):
+            raise ValueError(f"the output {self.output} and the checkpoint {self.checkpoint} do not match")
+        query = start_sink(stream, sink, mode, str(checkpoint), self.available_now, **options)
+        if is_new:
+            owner.write_text(query.id)
+        return query
 
 
 # Starts the queries of a job on a feed.
