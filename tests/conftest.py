@@ -19,7 +19,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny queries share one small heap.
+            "spark.driver.memory": "4g",
+            # Settings that suit thousands of tiny queries.
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.ui.explainMode": "simple",

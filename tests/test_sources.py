@@ -155,6 +155,12 @@ class TestScratch:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
+    def test_a_local_session_may_leave_it_unset(self):
+        chosen = []
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        assert [scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+        assert Path(chosen[0]).is_dir()
+
     def test_the_broadcast_check_goes_by_bytes(self, spark, monkeypatch):
         monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 10_000)
         assert scratch.fits_broadcast(spark.range(10))

@@ -23,6 +23,13 @@ def as_text_files(lines: DataFrame) -> str:
     return folder
 
 
+def with_head_first(lines: DataFrame, count: int) -> DataFrame:
+    """Put the first numbered lines in front, in their order, without sorting the others."""
+    place = F.struct("file_name", "line_no")
+    head = lines.orderBy(place).limit(count)
+    return head.unionByName(lines.where(place > head.agg(F.max(place)).scalar()))
+
+
 def through_named_files(lines: DataFrame) -> DataFrame:
     """Restore the files of a ``(file_name, line_no, line)`` table and read them as text.
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.analysis import DEFAULT_SEARCH_TEXT, explore_files
+from tillwise.jobs.analysis import DEFAULT_SEARCH_TEXT, PREVIEW_FIELDS, explore_files
 from tillwise.operators import lines
-from tillwise.plans.inputs import as_text_files
+from tillwise.plans.inputs import as_text_files, with_head_first
 from tillwise.plans.sql_parts import EXPORT_LINES, FIRST_EXPORT_LINE, REVENUE
 from tillwise.sources.tables import read_table
 
@@ -13,7 +13,7 @@ _LENIENT_PRODUCT = "if(len(f) < 6, 'UNKNOWN', f[3])"
 
 def line_exploration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the export files' lines, fields and search hits, and find the five top-grossing products."""
-    return explore_files(spark, as_text_files(_export_lines(spark, data_dir).orderBy("file_name", "line_no")))
+    return explore_files(spark, as_text_files(with_head_first(_export_lines(spark, data_dir), PREVIEW_FIELDS)))
 
 
 LINE_EXPLORATION_JOB_SQL = f"""

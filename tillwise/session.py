@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A live job runs the same plans for every batch; the default cache is too small to keep their code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every expression takes longer than many of the queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
