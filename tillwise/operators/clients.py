@@ -1,9 +1,12 @@
 """Client analytics: value, activity, retention and changes of segment or place.
 
 A reseller may hold a large share of all rows. What is gathered per client is therefore only a set
-of days or months, which the calendar bounds, and work on single rows goes through ``OrderedScan``.
+of days or months, which the calendar bounds. Where single rows matter, such clients are split off.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,9 +185,9 @@ def repeat_purchase_gaps(tx: DataFrame) -> DataFrame:
 def attribute_history(tx: DataFrame) -> DataFrame:
     """One numbered version per unbroken run of a client's segment, city and country."""
     ordinary, hot = split_hot_groups(tx.select("client_id", *_SALE_ORDER, *_ATTRIBUTES).dropna(), "client_id")
-    runs = _runs(OrderedScan.of_small_groups(ordinary.repartition("client_id").distinct(), _SALE_ORDER, ["client_id"]))
+    runs = _runs(_versions_by_window(ordinary))
     if hot is not None:
-        runs = runs.unionByName(_runs(OrderedScan.of(hot.distinct(), _SALE_ORDER, ["client_id"])))
+        runs = runs.unionByName(_runs(_versions_by_scan(hot)))
     runs = materialize(runs)
     ends = runs.select("client_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     return runs.join(ends.where(F.col("version") > 0), ["client_id", "version"], "left").select(
@@ -208,14 +211,28 @@ def _purchase_days(tx: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _runs(sales: OrderedScan) -> DataFrame:
+def _versions_by_window(sales: DataFrame) -> DataFrame:
+    """Each sale once, with its ``version``, for clients who fit a task. Sorting puts copies side by side."""
+    in_order = Window.partitionBy("client_id").orderBy(*_SALE_ORDER)
+
+    def differs_from_previous(*names: str) -> Column:
+        return reduce(operator.or_, (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in names))
+
+    marks = {"is_new": differs_from_previous("transaction_id"), "starts_run": differs_from_previous(*_ATTRIBUTES)}
+    version = F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sales.withColumns(marks).where("is_new").withColumn("version", version)
+
+
+def _versions_by_scan(sales: DataFrame) -> DataFrame:
+    """The same for clients of any size."""
     attributes = F.struct(*_ATTRIBUTES)
     previous = running_max(F.struct(*_SALE_ORDER, attributes.alias("attributes"))).before_current_row()
     starts_run = ~attributes.eqNullSafe(F.col("previous.attributes"))
-    return (
-        sales.add(previous=previous)
-        .add(version=running_sum(starts_run.cast("int")))
-        .rows()
-        .groupBy("client_id", F.col("version").cast("int").alias("version"), *_ATTRIBUTES)
-        .agg(F.min("date").alias("valid_from"), F.count("*").alias("transactions"))
+    scan = OrderedScan.of(sales.distinct(), _SALE_ORDER, group_by=["client_id"])
+    return scan.add(previous=previous).add(version=running_sum(starts_run.cast("int"))).rows()
+
+
+def _runs(versioned_sales: DataFrame) -> DataFrame:
+    return versioned_sales.groupBy("client_id", F.col("version").cast("int").alias("version"), *_ATTRIBUTES).agg(
+        F.min("date").alias("valid_from"), F.count("*").alias("transactions")
     )

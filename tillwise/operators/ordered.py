@@ -59,13 +59,6 @@ class OrderedScan:
         ranges = ranged.rdd.getNumPartitions()
         return cls(ranged, tuple(group_by), tuple(order_by), ranges, needs_placing=ranges > 1)
 
-    @classmethod
-    def of_small_groups(
-        cls, rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
-    ) -> "OrderedScan":
-        """The same with plain windows, for groups that were checked to fit a task."""
-        return cls(rows.withColumn("_range", F.lit(0)), tuple(group_by), tuple(order_by), ranges=1)
-
     def add(self, **columns: Running) -> "OrderedScan":
         """Add running aggregates. A later call may use the columns of an earlier one."""
         own_range = Window.partitionBy("_range", *self.group_by).orderBy(*self.order_by)
