@@ -1,16 +1,20 @@
 """Intermediate results in shared storage, where the loss of an executor cannot touch them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillwise.session import fixed_partitions, is_local
+from tillwise.session import fixed_partitions, is_local, temporary_settings
 from tillwise.sources.filesystem import Location
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,6 +37,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return str(folder / label)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a Parquet table that lasts until the application ends.
+
+    Unlike a checkpoint, it is read column by column, and the optimizer knows its size.
+    """
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a ``with`` block a function like ``scratch_table``, whose tables are removed when the block ends."""
+    folder = Location(spark, shared_folder(spark)).new_child("tillwise")
+    try:
+        yield lambda rows: _written(rows, str(folder.new_child("table")))
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # Once the table is written, nothing reads the shuffle files behind it.
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
