@@ -2,7 +2,7 @@
 
 Amounts are added up in cents. A double holds every whole number up to 2**53, so such sums are
 exact up to 90 trillion euros however Spark divides the work. They also run at the speed of
-primitive sums, which wide decimals do not, and an absurd price cannot overflow them. Fractions
+primitive sums, which wide decimals do not, and an absurd price never fails a job. Fractions
 of a cent are carried along and rounded once, at the end.
 """
 
@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
+# The relative error that a few operations on doubles can leave.
+_FLOAT_NOISE = 1e-15
+
 
 def cents(amount: ColumnOrName) -> Column:
-    """Euros as cents, free of binary noise: 0.07 gives exactly 7."""
-    return F.rint(as_column(amount).cast("double") * 1e8) / 1e6
+    """Euros as cents, free of binary noise: 0.07 gives exactly 7. Real fractions of a cent stay."""
+    scaled = as_column(amount).cast("double") * 100
+    nearest = F.rint(scaled)
+    return F.when(F.abs(scaled - nearest) <= _FLOAT_NOISE * F.abs(scaled), nearest).otherwise(scaled)
 
 
 def gross_cents() -> Column:
-    """A transaction's price times its quantity."""
-    return cents("price") * F.col("quantity")
+    """A transaction's price times its quantity. No units cost nothing, even at a price beyond all cents."""
+    return F.nanvl(cents("price") * F.col("quantity"), F.lit(0.0))
 
 
 def net_cents() -> Column:
