@@ -8,8 +8,9 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from tillwise.functions.columns import ColumnOrName, as_column
+from tillwise.functions.columns import ColumnOrName, as_column, empty_as_null
 
 _PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _DECIMAL_SHAPE = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -31,6 +32,20 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
+def csv_cell(cells: ColumnOrName, index: Column | int) -> Column:
+    """One of a line's ``csv_cells`` as text; null if it is empty or missing."""
+    return empty_as_null(unquoted(F.get(cells, index)))
+
+
+def header_names(line: ColumnOrName) -> Column:
+    return F.transform(csv_cells(line), lambda cell: trimmed(unquoted(cell)))
+
+
+def is_written(line: ColumnOrName) -> Column:
+    """Whether a line holds anything but spaces, and so is a row of its file."""
+    return F.ltrim(line) != ""
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """Remove outer spaces and control characters (up to U+0020). No-break spaces stay."""
     text = as_column(text)
@@ -61,6 +76,9 @@ def to_time(text: ColumnOrName) -> Column:
     return F.concat(_shaped(text, _TIME_SHAPE), F.lit("Z")).try_cast("timestamp")
 
 
+# Narrower types come first.
+TYPE_PARSERS = {IntegerType(): to_int32, LongType(): to_int64, DoubleType(): to_number, TimestampType(): to_time}
+
 # The transaction columns that are not text, with their parsers.
 CELL_PARSERS = {
     "date": to_time,

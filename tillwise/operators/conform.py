@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero, with_columns_once
-from tillwise.functions.parsing import CELL_PARSERS, csv_cells, to_time, trimmed, unquoted
-from tillwise.schema import CORE_COLUMNS, DEFAULT_PLACE, DEFAULT_SEGMENT, EXTENDED_COLUMNS, NUMBER_COLUMNS
+from tillwise.functions.parsing import CELL_PARSERS, csv_cells, header_names, to_time, trimmed, unquoted
+from tillwise.schema import (
+    ABSENT_COLUMNS,
+    CORE_COLUMNS,
+    DEFAULT_PLACE,
+    DEFAULT_SEGMENT,
+    EXTENDED_COLUMNS,
+    NUMBER_COLUMNS,
+)
 from tillwise.sources.scratch import broadcast_if_small
 
+_OPTIONAL_COLUMNS = EXTENDED_COLUMNS[len(CORE_COLUMNS) :]
+
 
 def conform_transactions(cells: DataFrame, on_error: str = "drop") -> DataFrame:
     """Trim and type a table of text cells. Columns that are not transaction columns pass through.
@@ -25,17 +34,16 @@ def conform_transactions(cells: DataFrame, on_error: str = "drop") -> DataFrame:
     if missing := [name for name in CORE_COLUMNS if name not in cells.columns]:
         raise ValueError(f"required columns are absent: {', '.join(missing)}")
     absent = [name for name in EXTENDED_COLUMNS if name not in cells.columns]
-    return _conform(
-        cells.withColumns(dict.fromkeys(absent, F.lit(""))),
-        labels=[f"`{name}`" for name in cells.columns if name not in EXTENDED_COLUMNS],
-        is_absent=dict.fromkeys(absent, F.lit(True)),
-        on_error=on_error,
-    )
+    is_absent = dict.fromkeys(absent, F.lit(True))
+    if ABSENT_COLUMNS in cells.columns:
+        is_absent = {name: F.array_contains(ABSENT_COLUMNS, name) for name in _OPTIONAL_COLUMNS} | is_absent
+    labels = [f"`{name}`" for name in cells.columns if name not in (*EXTENDED_COLUMNS, ABSENT_COLUMNS)]
+    return _conform(cells.withColumns(dict.fromkeys(absent, F.lit(""))), labels, is_absent, on_error)
 
 
 def export_headers(lines: DataFrame) -> DataFrame:
     """Per file of numbered lines: the header's line number, its ``names`` and the core names ``missing``."""
-    names = F.transform(csv_cells(F.min_by("line", "line_no")), lambda cell: trimmed(unquoted(cell)))
+    names = header_names(F.min_by("line", "line_no"))
     return (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line_no"), names.alias("names"))
@@ -63,7 +71,7 @@ def conform_exports(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("cells", csv_cells("line"))
         .withColumns({name: unquoted(F.get("cells", place(name) - 1)) for name in EXTENDED_COLUMNS})
     )
-    is_absent = {name: place(name) == 0 for name in EXTENDED_COLUMNS if name not in CORE_COLUMNS}
+    is_absent = {name: place(name) == 0 for name in _OPTIONAL_COLUMNS}
     return _conform(cells, labels=["file_name", "line_no"], is_absent=is_absent, on_error="drop")
 
 

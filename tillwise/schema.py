@@ -30,6 +30,8 @@ EXTENDED_SCHEMA = StructType(
 CORE_COLUMNS = tuple(CORE_SCHEMA.names)
 EXTENDED_COLUMNS = tuple(EXTENDED_SCHEMA.names)
 NUMBER_COLUMNS = ("price", "quantity", "discount_pct", "total_amount")
+# In text cells from files of several layouts, this column lists the names that a row's file lacks.
+ABSENT_COLUMNS = "absent_columns"
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DEFAULT_SEGMENT = "standard"

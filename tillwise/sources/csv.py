@@ -1,11 +1,20 @@
-"""Transactions as headed CSV files."""
+"""Transactions as headed CSV files.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are read as lines of text and split here. Spark's own CSV reader would bind every file by the
+header of the first, and fail on a line with too many cells.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwise.functions.parsing import CELL_PARSERS, trimmed
-from tillwise.schema import EXTENDED_COLUMNS, EXTENDED_SCHEMA, TIME_FORMAT
+from tillwise.functions.parsing import TYPE_PARSERS, csv_cell, csv_cells, header_names, is_written, trimmed
+from tillwise.schema import ABSENT_COLUMNS, EXTENDED_COLUMNS, EXTENDED_SCHEMA, TIME_FORMAT
 from tillwise.sources.filesystem import save_mode
+from tillwise.sources.scratch import fits_broadcast, materialize
+from tillwise.sources.text import placed_lines
 
 # Inner quotes are doubled, padding is part of a value, and times are UTC.
 CSV_OPTIONS = {
@@ -15,36 +24,84 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # A line with more cells than this fails its task, even though extra cells are ignored.
-    "maxColumns": 50_000,
     "timestampFormat": TIME_FORMAT,
     "timeZone": "UTC",
 }
 
 
 def read_transactions(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read typed transactions. Empty and unreadable cells are null.
+    """Read typed transactions, each file by its own header. Absent, empty and unreadable cells are null.
 
-    Without a schema, names and types come from the data, which costs a pass over it. One bad cell
-    changes what a column looks like, so a transaction column that comes out with another type than
-    its own is read as text and parsed cell by cell.
+    Without a schema, the columns are those of the headers. Transaction columns then have their usual
+    types, which one bad cell must not change, and the types of any others cost a pass over the data.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    if schema is not None:
-        return reader.csv(path, schema)
-    inferred = reader.csv(path, inferSchema=True).schema
-    misread = [name for name in EXTENDED_COLUMNS if name in inferred.names and inferred[name] != EXTENDED_SCHEMA[name]]
-    fields = [StructField(field.name, StringType()) if field.name in misread else field for field in inferred]
-    parsed = {name: CELL_PARSERS[name](trimmed(name)) for name in misread if name in CELL_PARSERS}
-    return reader.csv(path, StructType(fields)).withColumns(parsed)
+    if schema is None:
+        cells = read_cells(spark, path).drop(ABSENT_COLUMNS)
+        schema = _inferred_schema(cells)
+    else:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        cells = read_cells(spark, path, schema.names)
+    return cells.select(*map(_typed, schema))
+
 
+def read_cells(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """Read text cells under the given ``names``, or all that a header has, binding each file by its own header.
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read text cells under their header names. Files whose headers disagree fail the read."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, enforceSchema=False)
+    Empty cells are null, and so are columns that a file lacks. If some file lacks one, the column
+    ``ABSENT_COLUMNS`` tells the two apart. A file without a ``required`` column is an error.
+    """
+    lines = placed_lines(spark, path).withColumn("file", F.xxhash64("uri")).where(is_written("line"))
+    headers = materialize(
+        lines.where(F.col("split") == 0)
+        .groupBy("file")
+        .agg(F.min("serial").alias("header_serial"), header_names(F.min_by("line", "serial")).alias("names"))
+    )
+    # There are as many of these as there are layouts, however many files share them.
+    layouts = sorted(row.names for row in headers.select("names").distinct().collect())
+    if missing := [name for name in required if any(name not in layout for layout in layouts)]:
+        raise ValueError(f"required columns are absent: {', '.join(missing)}")
+    names = list(names or dict.fromkeys(name for layout in layouts for name in layout))
+
+    wanted = F.lit(names).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
+    files = headers.withColumns({"places": places, ABSENT_COLUMNS: F.array_except(wanted, "names")}).drop("names")
+    columns = [csv_cell("cells", F.get("places", no) - 1).alias(name) for no, name in enumerate(names)]
+    if any(not set(names) <= set(layout) for layout in layouts):
+        columns.append(F.col(ABSENT_COLUMNS))
+    return (
+        lines.join(F.broadcast(files) if fits_broadcast(files) else files, "file")
+        .where(F.col("serial") != F.col("header_serial"))
+        .withColumn("cells", csv_cells("line"))
+        .select(*columns)
+    )
 
 
 def write_transactions(tx: DataFrame, path: str) -> None:
     """Write the transaction columns that ``tx`` has, in their usual order, replacing earlier output."""
     columns = [name for name in EXTENDED_COLUMNS if name in tx.columns]
     tx.select(*columns).write.options(**CSV_OPTIONS).csv(path, save_mode(tx.sparkSession, path, replace=True))
+
+
+def _typed(field: StructField) -> Column:
+    cell = _named(field.name)
+    if field.dataType == StringType():
+        return cell
+    parse = TYPE_PARSERS.get(field.dataType, lambda text: text.try_cast(field.dataType))
+    return parse(trimmed(cell)).alias(field.name)
+
+
+def _inferred_schema(cells: DataFrame) -> StructType:
+    """An unknown column gets the first type in which all of its cells can be read."""
+    types = {field.name: field.dataType for field in EXTENDED_SCHEMA}
+    if trials := [StructField(name, kind) for name in cells.columns if name not in types for kind in TYPE_PARSERS]:
+        readable = (F.bool_and(F.when(_named(trial.name).isNotNull(), _typed(trial).isNotNull())) for trial in trials)
+        for trial, fits in zip(trials, cells.agg(*readable).first()):
+            if fits:
+                types.setdefault(trial.name, trial.dataType)
+    return StructType([StructField(name, types.get(name, StringType())) for name in cells.columns])
+
+
+def _named(header_name: str) -> Column:
+    return F.col(f"`{header_name.replace('`', '``')}`")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,10 +27,14 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
-    def mounted_path(self) -> str | None:
-        """The operating system's path to this location, unless it lies in a remote store."""
-        uri = self._fs.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    def holds(self, other: "Location") -> bool:
+        """Whether ``other`` is this very location or lies below it."""
+        outer, inner = (f"{each._fs.makeQualified(each._path).toString().rstrip('/')}/" for each in (self, other))
+        return inner.startswith(outer)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -57,6 +62,15 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def move_over(self, target: "Location") -> None:
+        """Rename this file so that it takes the place of ``target``, which may be missing but is no folder."""
+        if target.exists() and not self._fs.getFileStatus(target._path).isFile():
+            raise IsADirectoryError(str(target))
+        # Where a rename cannot replace a file, the content is written over it instead.
+        if not self._fs.rename(self._path, target._path):
+            copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+            copy(self._fs, self._path, self._fs, target._path, False, True, self._fs.getConf())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -75,6 +89,19 @@ class Location:
         finally:
             stream.close()
 
+    def write_joined(self, parts: Iterable["Location"]) -> None:
+        """Create this file, which must be new, by streaming other files into it."""
+        stream = self._fs.create(self._path, False)
+        try:
+            for part in parts:
+                source = part._fs.open(part._path)
+                try:
+                    source.transferTo(stream)
+                finally:
+                    source.close()
+        finally:
+            stream.close()
+
     def new_child(self, label: str) -> "OwnLocation":
         """A name in this folder that nothing has used before."""
         return OwnLocation(self._spark, f"{self._text}/{label}-{uuid.uuid4().hex}")
@@ -92,12 +119,23 @@ class OwnLocation(Location):
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    def moved_to(self, target: Location) -> "OwnLocation":
+        """Rename in one step. The file stays this run's own under its new name."""
+        self.move_to(target)
+        return OwnLocation(self._spark, str(target))
+
 
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def keep_apart(spark: SparkSession, input_path: str, output: str) -> None:
+    """Refuse an output that is, or contains, the job's own input."""
+    if Location(spark, output).holds(Location(spark, input_path)):
+        raise ValueError(f"the output {output} would take the place of the input {input_path}")
+
+
 def save_mode(spark: SparkSession, path: str, replace: bool) -> str:
     """The mode in which to write to ``path``.
 

@@ -30,9 +30,13 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ A file too large for one task to write may be stored as a folder ``file_name=<na
 The readers treat such a folder as the one file that its parts form in name order.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.filesystem import escape_glob
+from tillwise.sources.filesystem import Location, escape_glob
 from tillwise.sources.scratch import broadcast_if_small
 
 
@@ -37,7 +35,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     number, so large files are numbered in parallel and no line is sorted. File names must be
     unique below ``path``.
     """
-    lines = _placed_lines(spark, path)
+    lines = placed_lines(spark, path)
     earlier_splits = (
         Window.partitionBy("file_name")
         .orderBy(F.length("uri"), "uri", "split")
@@ -58,19 +56,32 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def head_lines(spark: SparkSession, path: str, count: int) -> list[str]:
     """The first lines of the input, taking files in name order and opening no more than needed."""
     found: list[str] = []
-    for file in sorted(map(unquote, _scan(spark, path).inputFiles())):
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
+    for (file,) in files.select("path").orderBy("path").take(count):
         if len(found) == count:
             break
-        lines = _placed_lines(spark, escape_glob(file)).orderBy("split", "serial").select("line")
+        lines = placed_lines(spark, escape_glob(file)).orderBy("split", "serial").select("line")
         found += [row.line for row in lines.take(count - len(found))]
     return found
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True)
+def write_one_file(lines: DataFrame, path: str) -> None:
+    """Write sorted lines as a single file, which takes the place of an earlier one once it is complete.
 
-
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    Tasks write the parts side by side. Their bytes are then streamed into the file, in order.
+    """
+    target = Location(lines.sparkSession, path)
+    draft = target.parent.new_child("_draft")
+    try:
+        lines.write.text(str(draft))
+        parts = sorted(draft.names("part-"), key=lambda name: int(name.split("-")[1]))
+        (draft / "joined").write_joined(draft / name for name in parts)
+        (draft / "joined").move_over(target)
+    finally:
+        draft.remove()
+
+
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, input split and a serial number that rises by one within a split.
 
     A split is always read in the same order, so a retried task gives the same numbers.
@@ -81,3 +92,7 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True)
