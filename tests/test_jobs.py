@@ -1,6 +1,8 @@
 """What the batch jobs leave on disk, and how they treat earlier output."""
 
 import json
+from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -8,15 +10,17 @@ from tests.samples import CLEAN_EXPORT, CORE_HEADER, DAMAGED_EXPORT
 from tests.support import assert_rows, at, files_below, history, rows_of, stored_lines, table, write_file
 from tillwise.jobs import documents, reports
 from tillwise.jobs.history import create_ledger, ledger, merge_into_ledger, read_by_month, store_by_month
+from tillwise.operators.dashboard import sales_report
 from tillwise.operators.documents import Field, to_document
 from tillwise.operators.reports import result_kpis
+from tillwise.session import temporary_settings
 from tillwise.sources.filesystem import Location
 from tillwise.sources.tables import TABLE_SCHEMAS
 
 
 def stored_document(folder):
-    (line,) = stored_lines(folder)
-    return json.loads(line)
+    (path,) = folder.glob("[!.]*")
+    return json.loads(path.read_text("utf-8"))
 
 
 def pairs(entries):
@@ -46,7 +50,7 @@ class TestBatchReport:
 
 class TestDocuments:
     def test_the_dashboard(self, spark, tmp_path):
-        write_file(tmp_path / "out" / "part-old.json", ["{}"])
+        write_file(tmp_path / "out" / documents.DOCUMENT_NAME, ["{}"])
         documents.publish_dashboard(spark, write_file(tmp_path / "in.csv", CLEAN_EXPORT), str(tmp_path / "out"))
         dashboard = stored_document(tmp_path / "out")
         types = [float] * 2 + [int] * 5 + [float] + [list] * 6 + [dict] * 3
@@ -60,7 +64,7 @@ class TestDocuments:
         assert list(dashboard["discount_revenue"].items()) == [("5", 57), ("10", 270), ("15", 85), ("20", 9600)]
 
     def test_a_failed_run_leaves_the_earlier_dashboard(self, spark, tmp_path):
-        write_file(tmp_path / "out" / "part-old.json", ["{}"])
+        write_file(tmp_path / "out" / documents.DOCUMENT_NAME, ["{}"])
         source = write_file(tmp_path / "in.csv", DAMAGED_EXPORT)
         with pytest.raises(Exception, match="unreadable price"):
             documents.publish_dashboard(spark, source, str(tmp_path / "out"), strict=True)
@@ -78,10 +82,55 @@ class TestDocuments:
         }
         assert rows_of(result_kpis(reports.read_reports(spark, str(tmp_path / "in")))) == [(0, 0, 0, 10)]
 
-    def test_too_many_entries_are_refused_rather_than_cut(self, spark):
-        entries = table(spark, "section string, key string, value double", [("a", "x", 1.0), ("a", "y", 2.0)])
-        with pytest.raises(ValueError, match="too many"):
-            to_document(entries, {"a": Field("map", "double")}, max_entries=1)
+    def test_a_document_of_many_parts_is_valid_json_and_reads_back(self, spark, tmp_path, as_if_large):
+        layout = {"none": Field("list", "bigint"), "all": Field("list", "double"), "total": Field("number", "bigint")}
+        expected = [(f' ,"\n{no}', 1.5 * no) for no in range(2000, 0, -1)]
+        entries = table(spark, "section string, key string, value double", [("all", *pair) for pair in expected])
+        document = to_document(entries, layout)
+        documents.write_document(document, str(tmp_path), layout)
+        stored = stored_document(tmp_path)
+        assert (stored["none"], pairs(stored["all"]), stored["total"]) == ([], expected, 0)
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+            assert_rows(documents.read_document(spark, str(tmp_path), layout), rows_of(document))
+
+    def test_each_file_is_bound_by_its_own_header_and_takes_its_own_defaults(self, spark, tmp_path):
+        sale = "1,2025-01-01 00:00:00,Tea,Food,3,2,7"
+        write_file(tmp_path / "in" / "a.csv", [f"{CORE_HEADER},total_amount,city", f"{sale},5.7,Lyon", f"{sale},1,"])
+        write_file(tmp_path / "in" / "b.csv", [f"{CORE_HEADER},city,total_amount", f"{sale},Lyon,2" + "," * 60_000])
+        write_file(tmp_path / "in" / "c.csv", [CORE_HEADER, sale])
+        documents.publish_dashboard(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert pairs(stored_document(tmp_path / "out")["sales_by_city"]) == [("Lyon", 7.7), ("Unknown", 6), ("", 1)]
+
+        write_file(tmp_path / "in" / "d.csv", [CORE_HEADER.replace("price", "cost"), sale])
+        with pytest.raises(ValueError, match="absent: price"):
+            documents.publish_dashboard(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    def test_counts_equal_the_lengths_of_their_lists(self, spark):
+        sales = [{"product": "Tea", "category": "Food"}, {"product": None, "category": ""}, {"category": None}]
+        entries = rows_of(sales_report(history(spark, sales)))
+        numbers, lengths = {row[0]: row[3] for row in entries}, Counter(row[0] for row in entries)
+        assert numbers["products_count"] == lengths["top_products"] == 2
+        assert numbers["categories_count"] == lengths["sales_by_category"] == 2
+        assert numbers["unique_clients"] == 0
+
+
+@pytest.mark.parametrize("job", [documents.publish_dashboard, partial(reports.run_word_count, replace=True)])
+@pytest.mark.parametrize("output", ["data/in", "data", "data/other/../in/"])
+def test_a_job_refuses_an_output_that_holds_its_input(spark, tmp_path, job, output):
+    write_file(tmp_path / "data" / "in" / "part-0.csv", CLEAN_EXPORT)
+    before = files_below(tmp_path)
+    with pytest.raises(ValueError, match="take the place of the input"):
+        job(spark, f"file://{tmp_path}/data/in", f"{tmp_path}/{output}")
+    assert files_below(tmp_path) == before
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total"), [(["0.123456789,2000000000"], "246913578.00"), (["1e301,0", "1e308,0", "2,3"], "6.00")]
+)
+def test_revenue_keeps_a_prices_last_digits_and_survives_an_absurd_one(spark, tmp_path, amounts, total):
+    source = write_file(tmp_path / "in.csv", [f"1,,Tea,Food,{amount},7" for amount in amounts])
+    reports.run_single_report(spark, "global-revenue", source, str(tmp_path / "out"))
+    assert stored_lines(tmp_path / "out") == [f"TOTAL_REVENUE\t{total}"]
 
 
 class TestHistoryByMonth:

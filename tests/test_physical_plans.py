@@ -6,7 +6,8 @@ import pytest
 
 from tillwise.operators.conform import conform_transactions
 from tillwise.operators.cube import sales_cube
-from tillwise.operators.dashboard import dashboard_entries
+from tillwise.operators.dashboard import DASHBOARD_LAYOUT, dashboard_entries, sales_report
+from tillwise.operators.documents import to_json_lines
 from tillwise.operators.lines import ingest_transactions
 from tillwise.plans import products, sales
 from tillwise.sources.tables import read_history, read_table
@@ -39,6 +40,11 @@ def test_the_dashboard_is_one_scan_in_the_jvm(spark, data_dir, plan_of):
     assert plan.count("FileScan") == 1 and "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_no_task_gathers_a_documents_entries(spark, data_dir, plan_of, as_if_large):
+    plan = plan_of(to_json_lines(sales_report(read_history(spark, data_dir)), DASHBOARD_LAYOUT))
+    assert "collect_list" not in plan and "SinglePartition" not in plan
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(products.product_moving_demand(spark, data_dir))
     assert "GreaterThan(quantity,0)" in plan

@@ -4,26 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.reports import read_reports
 from tillwise.operators.conform import conform_transactions
-from tillwise.operators.dashboard import sales_report
-from tillwise.operators.documents import Layout, document_schema
-from tillwise.operators.reports import results_document
+from tillwise.operators.dashboard import DASHBOARD_LAYOUT, sales_report
+from tillwise.operators.documents import Layout, from_json_lines, to_json_lines
+from tillwise.operators.reports import RESULTS_LAYOUT, results_document
+from tillwise.schema import CORE_COLUMNS, EXTENDED_COLUMNS
 from tillwise.sources.csv import read_cells
-from tillwise.sources.filesystem import save_mode
+from tillwise.sources.filesystem import keep_apart
+from tillwise.sources.text import read_numbered_lines, write_one_file
+
+DOCUMENT_NAME = "document.json"
 
 
 def publish_dashboard(spark: SparkSession, input_path: str, output: str, strict: bool = False) -> None:
-    """Check CSV transactions and publish the full dashboard, replacing the earlier one.
+    """Check CSV transactions and publish the full dashboard as document.json, replacing the earlier one.
 
-    Rows with unreadable numbers are left out, or fail the job if ``strict`` is set.
+    Each file is read by its own header. Rows with unreadable numbers are left out, or fail the job
+    if ``strict`` is set.
     """
-    tx = conform_transactions(read_cells(spark, input_path), on_error="fail" if strict else "drop")
-    sales_report(tx).write.json(output, save_mode(spark, output, replace=True))
+    keep_apart(spark, input_path, output)
+    cells = read_cells(spark, input_path, EXTENDED_COLUMNS, required=CORE_COLUMNS)
+    tx = conform_transactions(cells, on_error="fail" if strict else "drop")
+    write_document(sales_report(tx), output, DASHBOARD_LAYOUT)
 
 
 def publish_results(spark: SparkSession, reports: str, output: str) -> None:
-    """Publish the four stored reports as one document, replacing the earlier one."""
-    results_document(read_reports(spark, reports)).write.json(output, save_mode(spark, output, replace=True))
+    """Publish the four stored reports as document.json, replacing the earlier one."""
+    keep_apart(spark, reports, output)
+    write_document(results_document(read_reports(spark, reports)), output, RESULTS_LAYOUT)
+
+
+def write_document(document: DataFrame, folder: str, layout: Layout) -> None:
+    write_one_file(to_json_lines(document, layout), f"{folder}/{DOCUMENT_NAME}")
 
 
-def read_document(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    return spark.read.json(path, schema=document_schema(layout), mode="FAILFAST")
+def read_document(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    return from_json_lines(read_numbered_lines(spark, f"{folder}/{DOCUMENT_NAME}"), layout)

@@ -10,7 +10,7 @@ from tillwise.operators.lines import ingest_transactions
 from tillwise.operators.ranking import largest_first, top_k
 from tillwise.operators.reports import REPORTS, report_rows, shared_measures, with_measures
 from tillwise.operators.words import word_count
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import Location, keep_apart
 from tillwise.sources.results import read_result_tsv, write_result_tsv
 from tillwise.sources.text import read_lines
 
@@ -22,6 +22,8 @@ def run_batch_report(spark: SparkSession, input_path: str, output: str, replace:
     report that fails ends the run.
     """
     folders = {name: Location(spark, output) / name for name in REPORTS}
+    for folder in folders.values():
+        keep_apart(spark, input_path, str(folder))
     if not replace and (taken := [str(folder) for folder in folders.values() if folder.exists()]):
         raise FileExistsError(f"reports exist already: {', '.join(taken)}")
     measures = shared_measures(ingest_transactions(read_lines(spark, input_path)))
@@ -31,12 +33,14 @@ def run_batch_report(spark: SparkSession, input_path: str, output: str, replace:
 
 def run_single_report(spark: SparkSession, report: str, input_path: str, output: str, replace: bool = False) -> None:
     """Store one of the four reports in ``output``."""
+    keep_apart(spark, input_path, output)
     measures = with_measures(ingest_transactions(read_lines(spark, input_path)))
     write_result_tsv(report_rows(measures, REPORTS[report]), output, replace)
 
 
 def run_word_count(spark: SparkSession, input_path: str, output: str, replace: bool = False) -> None:
     """Store how often each word occurs in a folder of text files."""
+    keep_apart(spark, input_path, output)
     write_result_tsv(word_count(read_lines(spark, input_path), "line"), output, replace)
 
 

@@ -54,7 +54,7 @@ _GRAINS = (
 
 
 def sales_report(tx: DataFrame) -> DataFrame:
-    """The dashboard as a one-row document."""
+    """The dashboard as a document: ``(section, key, position, value)`` rows."""
     return to_document(dashboard_entries(tx), DASHBOARD_LAYOUT)
 
 
@@ -95,10 +95,14 @@ def dashboard_entries(tx: DataFrame) -> DataFrame:
 def _contributions(grain_no: int) -> Column:
     """What a group of one grouping set adds to each section that is read from that set."""
 
+    def label(column: str | None) -> str:
+        """A missing name is the empty one, in lists and counts alike. A guest is no client."""
+        return "string(client_id)" if column == "client_id" else f"coalesce(string({column or 'NULL'}), '')"
+
     def contribution(name: str, section: Section) -> str:
         return (
-            f"struct('{name}' AS section, coalesce(string({section.key or 'NULL'}), '') AS key, "
-            f"string({section.counts or 'NULL'}) AS member, double({section.sums or 'NULL'}) AS amount)"
+            f"struct('{name}' AS section, {label(section.key)} AS key, "
+            f"{label(section.counts)} AS member, double({section.sums or 'NULL'}) AS amount)"
         )
 
     # Overall sums could come from any set; the first is the smallest.

@@ -1,7 +1,7 @@
-"""Report documents: one row whose fields are numbers, ordered lists and maps.
+"""Report documents: named sections that are numbers, ordered lists or maps.
 
-Reports are computed as ordinary tables of ``(section, key, value)`` entries. Only the last step
-folds them into a single row, and only after checking that they are few enough.
+A document is an ordinary table of ``(section, key, position, value)`` entries. As JSON it has a line
+for each entry, so it is ranked, rendered and parsed in parallel, and no task ever holds all of it.
 """
 
 from collections.abc import Mapping
@@ -11,9 +11,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.ranking import with_position
 from tillwise.sources.scratch import materialize
 
-MAX_DOCUMENT_ENTRIES = 2_000_000
+_BRACKETS = {"number": ("", ""), "list": (" [", "]"), "map": (" {", "}")}
 
 
 @dataclass(frozen=True)
@@ -29,47 +30,78 @@ class Field:
 Layout = Mapping[str, Field]
 
 
-def document_schema(layout: Layout) -> str:
-    types = {"number": "{}", "list": "array<struct<key: string, value: {}>>", "map": "map<string, {}>"}
-    return ", ".join(f"{name} {types[field.shape].format(field.value_type)}" for name, field in layout.items())
+def to_document(entries: DataFrame, layout: Layout) -> DataFrame:
+    """Rank ``(section, key, value)`` entries in their sections. A number has the empty key, and is 0 if absent."""
+    section = F.col("section")
+    rank = F.when(_has(layout, order="largest_first"), -F.col("value"))
+    order = [rank.when(_has(layout, order="numeric_key"), F.col("key").try_cast("double")), "key"]
+    entries = materialize(entries.select("section", "key", "value"))
+    shown = entries.where(_has(layout, limit=None) & ~_has(layout, shape="number"))
+    for name, field in layout.items():
+        if field.limit is not None:
+            shown = shown.union(entries.where(section == name).orderBy(*order).limit(field.limit))
+
+    names = F.lit([name for name, field in layout.items() if field.shape == "number"]).cast("array<string>")
+    every_number = entries.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("section"))
+    numbers = (
+        entries.where(_has(layout, shape="number"))
+        .unionByName(every_number, allowMissingColumns=True)
+        .groupBy(section)
+        .agg(F.lit("").alias("key"), F.lit(1).alias("position"), F.coalesce(F.max("value"), F.lit(0.0)).alias("value"))
+    )
+    return numbers.unionByName(with_position(shown, order, group_by=["section"]))
+
+
+def to_json_lines(document: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of the document's JSON text, in order. A section's heading starts at the margin, and no entry does."""
+    headings, before = [], "{"
+    for name, field in layout.items():
+        opening, closing = _BRACKETS[field.shape]
+        headings.append(f'{before}"{name}":{opening}')
+        before = f"{closing}, "
+    headings.append(before.removesuffix(", ") + "}")
+    frame = document.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(headings)), F.lit(0))
+
+    key, whole_value = _json("key"), _json(F.col("value").try_cast("bigint"))
+    value = F.when(_has(layout, value_type="bigint"), whole_value).otherwise(_json("value"))
+    entry = (
+        F.when(_has(layout, shape="list"), F.format_string('{"key": %s, "value": %s}', key, value))
+        .when(_has(layout, shape="map"), F.format_string("%s: %s", key, value))
+        .otherwise(value)
+    )
+    section_no = F.array_position(F.lit(list(layout)), F.col("section")) - 1
+    line = F.concat(F.when(F.col("position") == 1, "    ").otherwise("  , "), entry)
+    lines = document.select(section_no.alias("section_no"), line.alias("line"), "position").union(frame)
+    return lines.orderBy("section_no", "position").select("line")
+
+
+def from_json_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The document whose ``to_json_lines`` are these, given with their ``line_no``."""
+    is_entry = F.col("line").startswith(" ")
+    heading_lines = F.lit(sorted(row.line_no for row in lines.where(~is_entry).take(len(layout) + 1)))
+    section_no = F.size(F.filter(heading_lines, lambda heading: heading < F.col("line_no")))
+    entry = F.regexp_replace("line", r"\A[ ,]+", "")
+    pair = (
+        F.when(_has(layout, shape="list"), _parsed("%s", entry, "key string, value double"))
+        .when(_has(layout, shape="map"), F.map_entries(_parsed("{%s}", entry, "map<string, double>"))[0])
+        .otherwise(_parsed('{"key": "", "value": %s}', entry, "key string, value double"))
+    )
+    placed = {
+        "section": F.element_at(F.lit(list(layout)), section_no),
+        "position": (F.col("line_no") - F.element_at(heading_lines, section_no)).cast("int"),
+    }
+    entries = lines.where(is_entry).withColumns(placed).withColumn("pair", pair)
+    return entries.select("section", "pair.key", "position", "pair.value")
 
 
-def to_document(entries: DataFrame, layout: Layout, max_entries: int = MAX_DOCUMENT_ENTRIES) -> DataFrame:
-    """Fold entries into one row. A section without entries is 0 or empty."""
-    entries = materialize(entries)
-    if (count := entries.count()) > max_entries:
-        raise ValueError(f"{count} entries are too many for one document; store them as a table instead")
-    return entries.agg(*(_fold(name, field).alias(name) for name, field in layout.items()))
+def _has(layout: Layout, **wanted: object) -> Column:
+    """Whether an entry's section has these settings."""
+    return F.col("section").isin([name for name, field in layout.items() if wanted.items() <= vars(field).items()])
 
 
-def to_entries(document: DataFrame, layout: Layout) -> DataFrame:
-    """Unfold a document into ``(section, key, position, value)``. A number has the empty key."""
-    sections = (
-        F.struct(F.lit(name).alias("section"), _pairs(name, field).alias("pairs")) for name, field in layout.items()
-    )
-    return (
-        document.select(F.inline(F.array(*sections)))
-        .select("section", F.posexplode("pairs").alias("index", "pair"))
-        .select("section", "pair.key", (F.col("index") + 1).alias("position"), "pair.value")
-    )
+def _json(value: Column | str) -> Column:
+    return F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", "")
 
 
-def _fold(name: str, field: Field) -> Column:
-    belongs = F.col("section") == name
-    value = F.col("value").cast(field.value_type)
-    if field.shape == "number":
-        return F.coalesce(F.max(F.when(belongs, value)), F.lit(0))
-    rank = {"largest_first": -value, "key": F.lit(0), "numeric_key": F.col("key").try_cast("double")}[field.order]
-    pair = F.struct("key", value.alias("value"))
-    pairs = F.sort_array(F.collect_list(F.when(belongs, F.struct(rank.alias("rank"), pair.alias("pair")))))["pair"]
-    if field.limit is not None:
-        pairs = F.slice(pairs, 1, field.limit)
-    return F.map_from_entries(pairs) if field.shape == "map" else pairs
-
-
-def _pairs(name: str, field: Field) -> Column:
-    if field.shape == "number":
-        pairs = F.array(F.struct(F.lit(""), F.col(name)))
-    else:
-        pairs = F.map_entries(name) if field.shape == "map" else F.col(name)
-    return pairs.cast("array<struct<key: string, value: double>>")
+def _parsed(template: str, entry: Column, data_type: str) -> Column:
+    return F.from_json(F.format_string(template, entry), data_type, {"mode": "FAILFAST"})

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.jobs import analysis, documents, reports
 from tillwise.operators import dashboard
 from tillwise.operators.dashboard import DASHBOARD_LAYOUT
-from tillwise.operators.documents import to_entries
 from tillwise.operators.reports import REPORTS, RESULTS_LAYOUT, result_kpis
 from tillwise.plans.inputs import as_csv_files, as_text_files
 from tillwise.plans.sql_parts import CONFORMED, EXPORT_LINES, HISTORY, NET, NET_SALES, REVENUE, UNITS
@@ -67,7 +66,7 @@ def stored_results_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four stored reports as one JSON document, and list its entries."""
     output = scratch_path(spark, "document")
     documents.publish_results(spark, _store_all_reports(spark, data_dir), output)
-    return to_entries(documents.read_document(spark, output, RESULTS_LAYOUT), RESULTS_LAYOUT).drop("position")
+    return documents.read_document(spark, output, RESULTS_LAYOUT).drop("position")
 
 
 STORED_RESULTS_DOCUMENT_SQL = f"""
@@ -119,7 +118,7 @@ def sales_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staged export, publish the dashboard document, and list its entries."""
     output = scratch_path(spark, "dashboard")
     documents.publish_dashboard(spark, as_csv_files(read_table(spark, data_dir, "tx_staging")), output)
-    return to_entries(documents.read_document(spark, output, DASHBOARD_LAYOUT), DASHBOARD_LAYOUT)
+    return documents.read_document(spark, output, DASHBOARD_LAYOUT)
 
 
 _DASHBOARD_OF_TX = f"""entries AS (
@@ -127,8 +126,9 @@ _DASHBOARD_OF_TX = f"""entries AS (
     FROM (
         SELECT {REVENUE} AS global_revenue, {NET_SALES} AS total_amount, count(*)::DOUBLE AS transactions_count,
                sum(quantity)::DOUBLE AS total_units, round((100 * sum({NET}))::DOUBLE / count(*)) / 100 AS avg_basket,
-               count(DISTINCT client_id)::DOUBLE AS unique_clients, count(DISTINCT product)::DOUBLE AS products_count,
-               count(DISTINCT category)::DOUBLE AS categories_count
+               count(DISTINCT client_id)::DOUBLE AS unique_clients,
+               count(DISTINCT coalesce(product, ''))::DOUBLE AS products_count,
+               count(DISTINCT coalesce(category, ''))::DOUBLE AS categories_count
         FROM tx
     ) UNPIVOT INCLUDE NULLS (value FOR section IN (COLUMNS(*)))
     UNION ALL SELECT 'revenue_by_product', coalesce(product, ''), {REVENUE} FROM tx GROUP BY 2
@@ -157,7 +157,7 @@ SALES_DASHBOARD_REPORT_SQL = f"WITH {CONFORMED}, tx AS (SELECT * FROM conformed)
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the same dashboard for the booked history, which needs no checking."""
-    return to_entries(dashboard.sales_report(read_history(spark, data_dir)), DASHBOARD_LAYOUT)
+    return dashboard.sales_report(read_history(spark, data_dir))
 
 
 SALES_REPORT_SQL = f"WITH {HISTORY}, tx AS (SELECT * FROM history), {_DASHBOARD_OF_TX}"
