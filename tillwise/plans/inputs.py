@@ -1,13 +1,17 @@
 """Hand a stored table to a job that reads files. The rows are written as they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordered import OrderedScan, running_count
 from tillwise.sources.csv import write_transactions
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources.scratch import materialize, scratch_path
 from tillwise.sources.text import read_numbered_lines
 
+_BYTE_ORDER_MARK = "\ufeff"
+# ``monotonically_increasing_id`` counts the rows of each partition from a multiple of this.
+_PARTITION_STRIDE = 2**33
+
 
 def as_csv_files(tx: DataFrame) -> str:
     """A fresh folder that holds the transactions as headed CSV."""
@@ -19,7 +23,7 @@ def as_csv_files(tx: DataFrame) -> str:
 def as_text_files(lines: DataFrame) -> str:
     """A fresh folder that holds the column ``line`` as text, in the order that the rows have."""
     folder = scratch_path(lines.sparkSession, "text")
-    lines.select("line").write.text(folder)
+    lines.select(_as_stored(F.monotonically_increasing_id() % _PARTITION_STRIDE == 0)).write.text(folder)
     return folder
 
 
@@ -37,12 +41,28 @@ def through_named_files(lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     folder = scratch_path(spark, "text")
-    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    ordered.drop("line_no").write.partitionBy("file_name").text(folder)
-    restored = read_numbered_lines(spark, folder)
-
     has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
-    if lines.groupBy("file_name").agg(has_gaps.alias("has_gaps")).where("has_gaps").isEmpty():
+    files = lines.groupBy("file_name").agg(has_gaps.alias("gaps"), F.bool_or(_is_marked()).alias("marks"))
+    any_gaps, any_marks = files.agg(F.bool_or("gaps"), F.bool_or("marks")).first()
+
+    parts = lines.repartitionByRange("file_name", "line_no")
+    if any_marks:
+        parts = materialize(parts.withColumn("part", F.spark_partition_id()))
+        opens_part = F.row_number().over(Window.partitionBy("part", "file_name").orderBy("line_no")) == 1
+        parts = parts.repartitionById(parts.rdd.getNumPartitions(), "part").withColumn("line", _as_stored(opens_part))
+    ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    ordered.write.partitionBy("file_name").text(folder)
+    restored = read_numbered_lines(spark, folder)
+    if not any_gaps:
         return restored
     numbers = OrderedScan.of(lines.drop("line"), ["line_no"], group_by=["file_name"]).add(nth=running_count()).rows()
     return restored.withColumnRenamed("line_no", "nth").join(numbers, ["file_name", "nth"]).select(*lines.columns)
+
+
+def _is_marked() -> Column:
+    return F.col("line").startswith(_BYTE_ORDER_MARK)
+
+
+def _as_stored(opens_file: Column) -> Column:
+    """Readers drop a byte order mark at the start of a file, so a first line that has one gets another."""
+    return F.when(opens_file & _is_marked(), F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
