@@ -1,7 +1,7 @@
 """The models beat simple baselines on held-out data, and never look at that data."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -65,10 +65,22 @@ class TestForecast:
 
     def test_steady_new_and_discontinued_products(self, spark):
         days = {"steady": range(700), "new": range(600, 700), "gone": range(100)}
-        tx = history(spark, [sale(1, product, day, quantity=2) for product in days for day in days[product]])
-        expected = [("gone", 1, 0), ("new", 1, pytest.approx(14)), ("steady", 1, pytest.approx(14))]
+        tx = history(spark, [sale(1, name, day, quantity=2, category=name) for name in days for day in days[name]])
+        units = {"gone": pytest.approx(0, abs=0.001), "new": pytest.approx(14), "steady": pytest.approx(14)}
+        expected = [(product, 1, date(2026, 12, 2), units[product]) for product in units]
         assert sorted(rows_of(forecast_demand(tx, weeks=1))) == expected
 
+    def test_old_purchases_and_the_size_of_a_peak_both_count(self, spark):
+        sales = [sale(1, product, day) for product in ("peak", "higher peak") for day in range(300, 400)]
+        sales += [sale(1, "peak", 390)] * 50 + [sale(1, "higher peak", 390)] * 500 + [sale(1, "long ago", 100)]
+        units = dict(rows_of(forecast_demand(history(spark, sales), weeks=1).select("product", "forecast_units")))
+        assert units["long ago"] > 0 and 7 < units["peak"] < units["higher peak"] < 14
+
+    def test_the_outlook_is_of_the_size_of_the_last_four_weeks(self, spark, data_dir, bought):
+        result, named = frame(products.demand_outlook(spark, data_dir)), bought.dropna(subset="product")
+        assert len(result) == 4 * named["product"].nunique() and result.week_start.nunique() == 4
+        assert 0.5 < result.forecast_units.sum() / named[named.age < 28].quantity.sum() < 2
+
 
 class TestRecommendations:
     def test_beat_the_most_popular_products(self, spark, data_dir, bought):
@@ -90,6 +102,17 @@ class TestRecommendations:
         assert result.groupby("client_id").score.is_monotonic_decreasing.all()
         assert len(offered & wanted) > 1.25 * len(baseline & wanted)
 
+    def test_purchases_far_apart_in_a_clients_history_still_go_together(self, spark):
+        def habits(client, first, last):
+            between = [sale(client, f"staple {no}", 1 + no) for no in range(30)]
+            return [sale(client, first, 0), *between, sale(client, last, 700)]
+
+        sales = [row for client in range(20) for row in habits(client, "tent", "stove")]
+        sales += [row for client in range(20, 40) for row in habits(client, "easel", "brush")]
+        result = recommend_products(history(spark, [*sales, sale(98, "tent", 0), sale(99, "easel", 0)]), k=40)
+        place = {row[:2]: row[2] for row in rows_of(result.select("client_id", "product", "position"))}
+        assert place[98, "stove"] < place[98, "brush"] and place[99, "brush"] < place[99, "stove"]
+
     def test_clients_get_all_that_is_left_of_a_small_catalog(self, spark):
         sales = [sale(1, "a", 0), sale(1, "b", 1), sale(1, "c", 2), sale(2, "c", 0), sale(2, "a", 0, quantity=-1)]
         sales += [sale(None, "guest's", 0), sale(3, None, 0), sale(4, "held out", 100)]
@@ -203,3 +226,8 @@ def test_learned_limits_follow_a_products_share_and_the_feeds_pace(spark):
     alerts = limits.alerts(table(spark, "minute_start timestamp, product string, units long, largest_order int", rows))
     expected = [(start + timedelta(minutes=no), product) for no, product in [(5, "slow"), (7, "a"), (8, "new")]]
     assert_rows(alerts.select("minute_start", "product"), expected)
+
+
+def test_an_old_purchase_moves_a_learned_limit_less_than_a_new_one(spark):
+    limits = SpikeLimits.fit(history(spark, [sale(1, "old", 0, quantity=16), sale(1, "new", 120, quantity=3)]))
+    assert_rows(limits.shares, [("old", 0.25), ("new", 0.75)])

@@ -4,6 +4,8 @@ The model is fitted one horizon in the past, where the outcome is already known,
 to the same features as they stand today. It never sees a day that it is asked about.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from tillwise.functions import utc
 from tillwise.operators.sales import purchases
 from tillwise.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def churn_scores(tx: DataFrame, horizon_days: int = 90, hold_out: bool = False) -> DataFrame:
     """A ``churn_score`` from 0 to 1 for each client who has purchased.
@@ -30,7 +34,7 @@ def churn_scores(tx: DataFrame, horizon_days: int = 90, hold_out: bool = False)
     current = _snapshot(days, today, horizon_days)
 
     if training.select("churned").distinct().count() < 2:
-        # Without examples of both outcomes there is nothing to fit; silence is the best sign left.
+        logger.warning("the history lacks churned or retained clients to learn from; scores go by silence alone")
         scored = current.withColumn("churn_score", F.col("silence") / (F.col("silence") + horizon_days))
     else:
         examples = training.select("features", F.col("churned").cast("double").alias("label"))

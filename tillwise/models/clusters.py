@@ -1,5 +1,7 @@
 """Groups of clients with similar recency, frequency and volume."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +13,8 @@ from tillwise.sources.scratch import materialize_in_order
 
 _MEASURES = ("recency_days", "purchase_days", "units")
 
+logger = logging.getLogger(__name__)
+
 
 def cluster_clients(tx: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Give each purchasing client a ``cluster`` from 0 to ``k - 1`` by k-means.
@@ -19,6 +23,7 @@ def cluster_clients(tx: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """
     clients = materialize_in_order(client_activity(tx).select("client_id", *_MEASURES), "client_id")
     if clients.select(*_MEASURES).distinct().limit(2).count() < 2:
+        logger.warning("no two clients differ; all are put in cluster 0")
         return clients.withColumn("cluster", F.lit(0))
     logs = clients.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)

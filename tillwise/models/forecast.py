@@ -2,8 +2,9 @@
 
 The seasonal factor is how the rate changed over the same stretch a year earlier. Most products
 sell too little to show that on their own, so a product's factor is pulled towards its category's,
-and the category's towards no change. Orders are counted rather than units, and flash offers are
-levelled off, so that neither a bulk order nor a one-day rush passes for a trend.
+and the category's towards no change. Orders are counted rather than units, and flash offers weigh
+less, so that neither a bulk order nor a one-day rush passes for a trend. Every purchase counts,
+with a weight that halves every ``HALF_LIFE_DAYS``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,11 @@ from tillwise.sources.scratch import broadcast_if_small, materialize
 
 # Whole weeks, so that weekdays line up.
 YEAR_DAYS = 364
-RECENT_DAYS = 182
-HALF_LIFE_DAYS = 56
+HALF_LIFE_DAYS = 42
+# A product has a season of its own once it was already on sale this long a year ago.
+SETTLING_DAYS = 182
+# The orders of a day above a busy one are weighted by the ratio of the two to this power.
+PEAK_DAMPING = 0.85
 # Last year's rate for a week is read from this many days on either side of it too.
 SEASON_MARGIN_DAYS = 7
 # The daily units at which a product or category trusts its own season half way.
@@ -42,9 +46,11 @@ def backtest_demand(tx: DataFrame, weeks: int = 4) -> DataFrame:
 
 
 def forecast_demand(tx: DataFrame, weeks: int = 4) -> DataFrame:
-    """Forecast the ``weeks`` that follow the latest purchase."""
+    """Forecast the ``weeks`` that follow the latest purchase, each with its first day."""
     daily = _daily_units(tx)
-    return _forecast(daily, (daily.agg(F.max("day")).first()[0] or 0) + 1, weeks)
+    start = (daily.agg(F.max("day")).first()[0] or 0) + 1
+    week_start = F.date_from_unix_date(start + 7 * (F.col("week") - 1))
+    return _forecast(daily, start, weeks).select("product", "week", week_start.alias("week_start"), "forecast_units")
 
 
 def _daily_units(tx: DataFrame) -> DataFrame:
@@ -67,10 +73,11 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
             (F.max("age") + 1).alias("days_on_sale"),
             *(F.sum(name).alias(name) for name in rates),
         )
+        .withColumn("recent_then", F.col("recent_then") / _weight_of_last(F.col("days_on_sale") - YEAR_DAYS))
     )
 
     # A launch during last year's stretch would look like a season, so such products have no say.
-    established = F.col("days_on_sale") >= YEAR_DAYS + RECENT_DAYS
+    established = F.col("days_on_sale") >= YEAR_DAYS + SETTLING_DAYS
 
     def pulled(own: Column, base: Column, towards: Column | int, prior_rate: float) -> Column:
         return (own + prior_rate * towards) / (base + prior_rate)
@@ -83,9 +90,7 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
         of_product = pulled(F.col(f"then_{week}"), F.col("recent_then"), of_category, PRODUCT_PRIOR_RATE)
         return F.when(established, of_product).otherwise(of_category)
 
-    # The days before a product's launch say nothing about its rate.
-    days_seen = F.least(F.greatest("days_on_sale", F.lit(HALF_LIFE_DAYS)), F.lit(RECENT_DAYS))
-    rate = F.col("recent") * (1 - _DECAY**RECENT_DAYS) / (1 - F.pow(_DECAY, days_seen))
+    rate = F.col("recent") / _weight_of_last(F.col("days_on_sale"))
     return (
         products.join(broadcast_if_small(categories), "category", "left")
         .select("product", F.posexplode(F.array(*(7 * rate * season(week) for week in range(weeks)))))
@@ -94,20 +99,25 @@ def _forecast(daily: DataFrame, start: int, weeks: int) -> DataFrame:
 
 
 def _steady_units(daily: DataFrame, start: int) -> DataFrame:
-    """Replace each day's units by its orders, up to a busy day's, times the product's usual order size."""
+    """Replace each day's units by its orders, damped on peak days, times the product's usual order size."""
     product = Window.partitionBy("product")
     orders = F.sum("orders").over(product)
     mean = orders / (start - F.min("day").over(product))
     busy_day = 3 * mean + 4 * F.sqrt(mean) + 1
     general_size = daily.agg(F.sum("units") / F.sum("orders")).first()[0] or 1
     size = (F.sum("units").over(product) + ORDER_SIZE_PRIOR * general_size) / (orders + ORDER_SIZE_PRIOR)
-    return daily.withColumn("units", F.least("orders", busy_day) * size)
+    weight = F.when(F.col("orders") > busy_day, F.pow(busy_day / F.col("orders"), PEAK_DAMPING)).otherwise(1)
+    return daily.withColumn("units", weight * F.col("orders") * size)
 
 
 def _recent_rate(age: Column) -> Column:
-    """Daily units over the ages 0 to ``RECENT_DAYS``, with weights that decay and add up to 1."""
-    weight = F.pow(_DECAY, age) * (1 - _DECAY) / (1 - _DECAY**RECENT_DAYS)
-    return sum_or_zero(F.when(age.between(0, RECENT_DAYS - 1), weight * F.col("units")))
+    """Daily units over all ages from 0, with weights that decay and add up to 1."""
+    return sum_or_zero(F.when(age >= 0, F.pow(_DECAY, age) * (1 - _DECAY) * F.col("units")))
+
+
+def _weight_of_last(days: Column) -> Column:
+    """The share of those weights that falls after a product's launch. Its first few days prove no rate."""
+    return 1 - F.pow(_DECAY, F.greatest(days, F.lit(HALF_LIFE_DAYS)))
 
 
 def _rate_a_year_before(week_start: int) -> Column:

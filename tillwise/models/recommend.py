@@ -1,111 +1,67 @@
-"""Item-to-item recommendations: what clients who bought the same products went on to buy.
+"""Recommendations from what similar clients buy, by matrix factorization for implicit feedback.
 
-A client's products are put in the order in which they first bought them, and each is compared
-with the few that follow it. The work is thus linear in the purchases, even for a reseller. A
-product's neighbours are those that it meets more often than popularity alone explains. Clients
-are scored on the neighbours of what they own, never on the whole catalog.
+The method is from Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets"
+(2008). It learns from one row per client and product, so every purchase counts and no client's
+products are ever paired with each other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
 from tillwise.operators.ranking import largest_first, top_k, with_position
 from tillwise.operators.sales import purchases
-from tillwise.sources.scratch import broadcast_if_small, materialize
+from tillwise.session import fixed_partitions
+from tillwise.sources.scratch import broadcast_if_small, materialize, no_rows
 
-CONTEXT_LENGTH = 8
-NEIGHBOURS = 20
-# Meetings that a product needs before its neighbours count half as much as they seem to.
-SHRINKAGE = 100
-# Popularity has the say of this many owned products.
-POPULARITY_WEIGHT = 2.0
-POPULARITY_HALF_LIFE_DAYS = 120
+FACTORS = 16
+ITERATIONS = 8
+REGULARIZATION = 0.4
+# How much surer a purchase is than its absence, per unit of log(1 + times bought).
+CONFIDENCE = 5.0
 
 
-def recommend_products(tx: DataFrame, k: int = 10, held_out_days: int = 0) -> DataFrame:
+def recommend_products(tx: DataFrame, k: int = 10, held_out_days: int = 0, seed: int = 0) -> DataFrame:
     """Each client's ``k`` best products that they have not bought, or all if there are fewer.
 
     The last ``held_out_days`` are left unseen, so that the result can be tested against them.
     """
     bought = purchases(tx, "client_id", "date", "product").withColumn("day", utc.day_number("date"))
     last_day = (bought.agg(F.max("day")).first()[0] or 0) - held_out_days
-    firsts = materialize(
-        bought.where(F.col("day") <= last_day).groupBy("client_id", "product").agg(F.min("day").alias("day"))
-    )
-    items = broadcast_if_small(_items_by_popularity(firsts, last_day))
+    counts = materialize(bought.where(F.col("day") <= last_day).groupBy("client_id", "product").count())
+    if counts.isEmpty():
+        return no_rows(tx.sparkSession, "client_id bigint, position int, product string, score double")
 
-    # A client has one row per product here, so the window is no larger than the assortment.
-    in_order = Window.partitionBy("client_id").orderBy("day", F.xxhash64("client_id", "product"), "item")
-    following = F.array(*(F.lead("item", step).over(in_order) for step in range(1, CONTEXT_LENGTH + 1)))
-    owned = firsts.join(items, "product").select(
-        "client_id", "item", F.row_number().over(in_order).alias("nth"), following.alias("following")
-    )
-
-    # The n-th product owned brings in the (k + n)-th most popular one, and the first the top k as
-    # well. At least k of these are not owned, so every client gets a full list.
-    nth = F.col("nth")
-    popular = F.sequence(F.when(nth == 1, 1).otherwise(k + nth), k + nth)
-    offers = F.concat(
-        F.array(_offer(F.col("item"), F.lit(float("-inf")))),
-        F.transform(popular, lambda item: _offer(item, F.lit(0.0))),
-        F.coalesce("neighbours", F.array()),
-    )
-    scored = (
-        owned.join(broadcast_if_small(_neighbours(owned)), "item", "left")
-        .select("client_id", F.inline(offers))
-        .groupBy("client_id", "item")
-        .agg(F.sum("affinity").alias("affinity"))
-        .where(F.col("affinity") >= 0)
-        .join(items.drop("product"), "item")
-        .select("client_id", "item", (F.col("affinity") + F.col("prior")).alias("score"))
+    users, items = _numbered(counts, "client_id", "user"), _numbered(counts, "product", "item").drop("partners")
+    owned = materialize(
+        counts.join(users, "client_id").join(items, "product").select("user", "item", F.log1p("count").alias("rating"))
     )
-    best = top_k(scored, k, largest_first("score", "item"), group_by=["client_id"])
-    return best.join(items, "item").select("client_id", "position", "product", "score")
+    als = ALS(implicitPrefs=True, rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARIZATION, alpha=CONFIDENCE)
+    model = als.setSeed(seed).setNumBlocks(fixed_partitions(tx.sparkSession)).fit(owned)
 
+    new = _best_items(model, users, k).join(owned, ["user", "item"], "left_anti")
+    best = top_k(new, k, largest_first("rating", "item"), group_by=["user"])
+    named = best.join(users, "user").join(items, "item")
+    return named.select("client_id", "position", "product", F.col("rating").cast("double").alias("score"))
 
-def _offer(item: Column, affinity: Column) -> Column:
-    """A vote for an item. An owned item gets minus infinity, which no other votes can outweigh."""
-    return F.struct(item.alias("item"), affinity.alias("affinity"))
 
+def _numbered(counts: DataFrame, key: str, number: str) -> DataFrame:
+    """A 32-bit number for each client or product, and its number of ``partners`` of the other kind."""
+    partners = counts.groupBy(key).agg(F.count("*").alias("partners"))
+    return broadcast_if_small(with_position(partners, [key]).withColumnRenamed("position", number))
 
-def _exactly_summable(weight: Column) -> Column:
-    """Round to a binary fraction, so that sums, and with them ties, do not depend on the order of rows."""
-    return F.rint(weight * 2**20) / 2**20
 
+def _best_items(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+    """For each user, so many of the best items that ``k`` remain even if they own all the others.
 
-def _items_by_popularity(firsts: DataFrame, last_day: int) -> DataFrame:
-    """``(item, product, prior)``, where item 1 has won the most buyers of late."""
-    freshness = F.pow(0.5, (last_day - F.col("day")) / POPULARITY_HALF_LIFE_DAYS)
-    products = firsts.groupBy("product").agg(F.sum(_exactly_summable(freshness)).alias("buyers"))
-    ranked = with_position(products, largest_first("buyers", "product"))
-    all_buyers = ranked.agg(F.sum("buyers")).first()[0] or 1
-    prior = POPULARITY_WEIGHT * F.col("buyers") / all_buyers
-    return ranked.select(F.col("position").alias("item"), "product", prior.alias("prior"))
-
-
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """Per item, its closest others as offers."""
-    one_way = (
-        owned.select("item", F.explode("following").alias("other"))
-        .dropna()
-        .groupBy(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
-        .agg(F.count("*").alias("meetings"))
-    )
-    pairs = (
-        materialize(one_way)
-        .withColumn("item", F.explode(F.array("low", "high")))
-        .select("item", (F.col("low") + F.col("high") - F.col("item")).alias("other"), "meetings")
-    )
-    totals = broadcast_if_small(pairs.groupBy("item").agg(F.sum("meetings").cast("double").alias("total")))
-    all_meetings = pairs.agg(F.sum("meetings")).first()[0] or 1
-    by_chance = F.col("total") * F.col("other_total") / all_meetings
-    beyond_chance = F.col("meetings") - by_chance - F.sqrt(by_chance + 1)
-    rated = (
-        pairs.join(totals, "item")
-        .join(totals.toDF("other", "other_total"), "other")
-        .select("item", "other", _exactly_summable(beyond_chance / (F.col("total") + SHRINKAGE)).alias("affinity"))
-        .where(F.col("affinity") > 0)
+    Users are served in tiers of list length, so that a reseller does not lengthen everyone's list.
+    """
+    tiers = users.withColumn("length", F.pow(4, F.ceil(F.log(4.0, F.col("partners") + k + 0.5))).cast("int"))
+    lists = (
+        model.recommendForUserSubset(tiers.where(F.col("length") == length), length)
+        for (length,) in tiers.select("length").distinct().collect()
     )
-    closest = top_k(rated, NEIGHBOURS, largest_first("affinity", "other"), group_by=["item"])
-    return closest.groupBy("item").agg(F.collect_list(_offer(F.col("other"), F.col("affinity"))).alias("neighbours"))
+    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))

@@ -1,5 +1,7 @@
 """Infer a client's segment from what they buy, using only the core columns."""
 
+import logging
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from tillwise.sources.scratch import materialize_in_order
 
 SEGMENTS = list(SEGMENT_TERMS)
 
+logger = logging.getLogger(__name__)
+
 
 def classify_segments(tx: DataFrame, profiles: DataFrame, held_out_share: float = 0.2, seed: int = 0) -> DataFrame:
     """A ``predicted_segment`` for every purchasing client, next to the known one if there is any.
@@ -31,6 +35,7 @@ def classify_segments(tx: DataFrame, profiles: DataFrame, held_out_share: float
         "features", (F.array_position(F.lit(SEGMENTS), F.col("known_segment")) - 1.0).alias("label")
     )
     if examples.isEmpty():
+        logger.warning("no client has a known segment to learn from; all are taken as %s", DEFAULT_SEGMENT)
         predicted = clients.withColumn("predicted_segment", F.lit(DEFAULT_SEGMENT))
     else:
         model = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=5, seed=seed).fit(examples)

@@ -16,7 +16,7 @@ from tillwise.operators.sales import purchases
 from tillwise.sources.scratch import broadcast_if_small
 
 RECENT_MINUTES = 10
-LEARNING_DAYS = 90
+HALF_LIFE_DAYS = 30
 DEVIATIONS = 5
 LARGE_ORDER_PERCENTILE = 0.995
 
@@ -33,15 +33,14 @@ class SpikeLimits:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "SpikeLimits":
-        """Learn from the last ``LEARNING_DAYS`` of the history, which show the current assortment."""
-        bought = purchases(history, "date", "product")
-        last_day = bought.agg(F.max(utc.day_number("date"))).first()[0] or 0
-        recent = bought.where(F.col("date") >= F.timestamp_seconds(F.lit((last_day + 1 - LEARNING_DAYS) * utc.DAY)))
-        units, squares, large_order = recent.agg(
-            F.sum("quantity"), F.sum(F.pow("quantity", 2)), F.percentile_approx("quantity", LARGE_ORDER_PERCENTILE)
-        ).first()
+        """Learn from all purchases. Their weight halves every ``HALF_LIFE_DAYS``, as the assortment moves on."""
+        bought = purchases(history, "date", "product").withColumn("day", utc.day_number("date"))
+        last_day = bought.agg(F.max("day")).first()[0] or 0
+        weighted = F.col("quantity") * F.pow(0.5, (last_day - F.col("day")) / HALF_LIFE_DAYS)
+        percentile = F.percentile_approx("quantity", LARGE_ORDER_PERCENTILE)
+        units, squares, large_order = bought.agg(F.sum(weighted), F.sum(weighted * bought.quantity), percentile).first()
         units = units or 1
-        shares = recent.groupBy("product").agg((F.sum("quantity") / units).alias("share"))
+        shares = bought.groupBy("product").agg((F.sum(weighted) / units).alias("share"))
         return cls(broadcast_if_small(shares), 1 / units, (squares or 1) / units, large_order or 1)
 
     def alerts(self, minutes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models.forecast import backtest_demand
+from tillwise.models.forecast import backtest_demand, forecast_demand
 from tillwise.models.recommend import recommend_products
 from tillwise.operators import baskets, demand
 from tillwise.plans.sql_parts import GROSS, HISTORY, UNITS
@@ -101,6 +101,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_demand(read_history(spark, data_dir))
 
 
+def demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected units in the four weeks after the history ends, learned from all of it."""
+    return forecast_demand(read_history(spark, data_dir))
+
+
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the units of a purchase respond to its discount, per category and segment."""
     return demand.discount_response(read_history(spark, data_dir))
