@@ -34,8 +34,9 @@ def contents():
     return [rng.sample(products[: rng.choice([14, 40])], rng.choice([1, 2, 2, 3, 4, 5, 12])) for _ in range(120)]
 
 
-@pytest.mark.parametrize("wide", [2, 6, 64])
-def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, contents, monkeypatch, wide):
+@pytest.mark.parametrize(("wide", "bitmap_bytes"), [(2, 10**6), (6, 0), (16, 10**6), (64, 10**6)])
+def test_frequent_sets_do_not_depend_on_which_baskets_count_as_wide(spark, contents, monkeypatch, wide, bitmap_bytes):
+    monkeypatch.setattr("tillwise.operators.bitmaps.BITMAP_LIMIT_BYTES", bitmap_bytes)
     monkeypatch.setattr(baskets, "WIDE_BASKET", wide)
     counts = count_subsets(contents, (2, 3, 4))
     expected = [(subset, len(subset), n, n / len(contents)) for subset, n in counts.items() if n >= 3]

@@ -6,7 +6,7 @@ rarest member and a best seller is never a key. Equal baskets are merged into on
 A set is extended only by products that are frequent together with its prefix.
 
 Every count is exact, and baskets of any width count. ``_frequent_pairs`` explains how very wide
-ones are kept from being paired out.
+ones are kept from being paired out. For larger sets they are counted by bitmaps.
 """
 
 import math
@@ -18,13 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
+from tillwise.operators.bitmaps import BasketBitmaps
 from tillwise.operators.components import connected_components
+from tillwise.operators.ordered import OrderedScan, running_max
 from tillwise.operators.ranking import with_position
 from tillwise.operators.sales import purchases
 from tillwise.session import shuffle_partitions
-from tillwise.sources.scratch import broadcast_if_small, materialize
+from tillwise.sources.scratch import broadcast_if_small, fits_broadcast, materialize
 
 WIDE_BASKET = 64
+# Sets of three and more outnumber pairs by far, so for them a basket counts as wide at this fraction of the width.
+_WIDE_FOR_LARGER_SETS = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -78,25 +82,24 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Sets of 2 to ``max_size`` products found in enough baskets, by number and by share."""
     baskets = Baskets.of(tx, min_baskets, min_support)
-    branches = _first_branches(baskets.contents)
+    is_wide = F.size("items") > WIDE_BASKET * _WIDE_FOR_LARGER_SETS
+    wide = BasketBitmaps.of(baskets.contents.where(is_wide))
+    branches = _first_branches(baskets.contents.where(~is_wide) if wide else baskets.contents)
+    is_frequent = F.col("baskets") >= baskets.min_count
     levels = [materialize(_frequent_pairs(baskets))]
     for _ in range(max_size - 2):
-        branches = _grow(branches, levels[-1])
-        levels.append(materialize(_count_extensions(branches).where(F.col("baskets") >= baskets.min_count)))
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
-        .withColumn("item", F.explode("items"))
-        .join(baskets.items.drop("baskets"), "item")
-        .groupBy("items", "baskets")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
-        .select(
-            "products",
-            F.size("products").alias("set_size"),
-            "baskets",
-            F.try_divide("baskets", F.lit(baskets.total)).alias("support"),
-        )
-    )
+        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+        extensions = materialize(extensions.where(F.size("allowed") > 1))
+        branches = _grow(branches, extensions)
+        counted = _count_extensions(branches)
+        if wide:
+            # A frequent set is in some narrow basket, or else the wide ones alone make it frequent.
+            spread = extensions.repartition(shuffle_partitions(tx.sparkSession), "prefix")
+            either = wide.added_to(counted).where(is_frequent).union(wide.frequent_alone(spread, baskets.min_count))
+            counted = either.groupBy("prefix", "item").agg(F.max("baskets").alias("baskets"))
+        levels.append(materialize(counted.where(is_frequent)))
+    named = reduce(DataFrame.union, (_named_sets(sets, size, baskets) for size, sets in enumerate(levels, 2)))
+    return named.withColumn("support", F.try_divide("baskets", F.lit(baskets.total)))
 
 
 def product_families(tx: DataFrame, min_baskets: int = 2, min_percent: int = 5) -> DataFrame:
@@ -106,7 +109,7 @@ def product_families(tx: DataFrame, min_baskets: int = 2, min_percent: int = 5)
     """
     baskets = Baskets.of(tx, min_baskets)
     links = materialize(
-        _named_pairs(baskets)
+        _named_pairs(baskets, _farthest_partners(baskets, min_percent))
         .where(100 * F.col("baskets") >= min_percent * F.greatest("baskets_a", "baskets_b"))
         .select("product_a", "product_b")
     )
@@ -127,25 +130,44 @@ def product_families(tx: DataFrame, min_baskets: int = 2, min_percent: int = 5)
     )
 
 
-def _frequent_pairs(baskets: Baskets) -> DataFrame:
+def _farthest_partners(baskets: Baskets, min_percent: int) -> DataFrame:
+    """For each one-item ``prefix``, the ``last_item`` of whose baskets its own could be ``min_percent``."""
+    items = baskets.items
+    offered = items.select((F.col("baskets") * min_percent).alias("size"), F.lit(False).alias("asks"), "item")
+    asking = items.select(F.col("baskets") * 100, F.lit(True), "item")
+    in_order = OrderedScan.of(offered.union(asking), ["size", "asks", "item"])
+    answered = in_order.add(last_item=running_max(F.when(~F.col("asks"), F.col("item")))).rows().where("asks")
+    return broadcast_if_small(answered.select(F.array("item").alias("prefix"), "last_item"))
+
+
+def _frequent_pairs(baskets: Baskets, reach: DataFrame | None = None) -> DataFrame:
     """``(prefix, item, baskets)`` for the frequent pairs; the prefix holds the rarer product.
 
     Wide baskets can make a pair frequent on their own only if both products *recur* in enough of
     them, so only those products are counted there. A wide basket's other products are merely
     looked up for pairs that narrow baskets have proposed. A one-off order of the whole
     assortment therefore costs a lookup per candidate, not the square of the assortment.
+    Given the ``reach`` of each prefix, pairs beyond its ``last_item`` are never formed.
     """
+
+    def count_pairs(contents: DataFrame) -> DataFrame:
+        branches = _first_branches(contents)
+        if reach is not None:
+            within_reach = F.filter("tail", lambda item: item <= F.col("last_item"))
+            branches = branches.join(reach, "prefix").withColumn("tail", within_reach)
+        return _count_extensions(branches)
+
     is_wide = F.size("items") > WIDE_BASKET
     is_frequent = F.col("baskets") >= baskets.min_count
     narrow, wide = baskets.contents.where(~is_wide), baskets.contents.where(is_wide)
     if wide.isEmpty():
-        return _count_extensions(_first_branches(narrow)).where(is_frequent)
+        return count_pairs(narrow).where(is_frequent)
 
     members = wide.select("basket", "weight", F.explode("items").alias("item"))
     recurrence = members.groupBy("item").agg((F.sum("weight") >= baskets.min_count).alias("recurs"))
     members = materialize(members.join(broadcast_if_small(recurrence), "item"))
     cores = members.where("recurs").groupBy("basket", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    counted = materialize(_count_extensions(_first_branches(narrow.unionByName(cores))))
+    counted = materialize(count_pairs(narrow.unionByName(cores)))
 
     rarer, commoner = F.col("prefix")[0], F.col("item")
     looked_up = (
@@ -161,13 +183,22 @@ def _frequent_pairs(baskets: Baskets) -> DataFrame:
     return totals.where(is_frequent)
 
 
-def _named_pairs(baskets: Baskets) -> DataFrame:
+def _named_sets(sets: DataFrame, size: int, baskets: Baskets) -> DataFrame:
+    members = F.array_append("prefix", F.col("item"))
+    for no in range(size):
+        names = baskets.items.select(F.col("item").alias(f"item_{no}"), F.col("product").alias(f"product_{no}"))
+        sets = sets.join(names, members[no] == F.col(f"item_{no}"))
+    products = F.sort_array(F.array(*(f"product_{no}" for no in range(size))))
+    return sets.select(products.alias("products"), F.lit(size).alias("set_size"), "baskets")
+
+
+def _named_pairs(baskets: Baskets, reach: DataFrame | None = None) -> DataFrame:
     def described(key: str, name: str) -> DataFrame:
         return baskets.items.select(F.col("item").alias(key), F.struct("product", "baskets").alias(name))
 
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        _frequent_pairs(baskets)
+        _frequent_pairs(baskets, reach)
         .withColumn("rarer", F.col("prefix")[0])
         .join(described("rarer", "one"), "rarer")
         .join(described("item", "other"), "item")
@@ -195,16 +226,13 @@ def _first_branches(contents: DataFrame) -> DataFrame:
     return _branch(stretches.withColumn("prefix", F.array().cast("array<int>")), F.slice("items", 1, WIDE_BASKET))
 
 
-def _grow(branches: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Cut each tail down to its prefix's frequent extensions, and branch out by one product."""
-    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed")).where(F.size("allowed") > 1)
+def _grow(branches: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Cut each tail down to the items that are ``allowed`` after its prefix, and branch out by one product."""
     pruned = (
         branches.where(F.size("tail") > 1)
-        .join(broadcast_if_small(extensions), "prefix")
+        .join(F.broadcast(extensions) if fits_broadcast(extensions) else extensions, "prefix")
         .select("prefix", F.array_intersect("tail", "allowed").alias("items"), "weight")
         .where(F.size("items") > 1)
-        .groupBy("prefix", "items")
-        .agg(F.sum("weight").alias("weight"))
     )
     # Spark sizes partitions by their bytes, but the work on a tail grows with the square of its length.
     spread = materialize(pruned.repartition(shuffle_partitions(pruned.sparkSession), "prefix", "items"))
