@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.samples import CLEAN_EXPORT, CORE_HEADER
-from tests.support import assert_rows, at, files_below, history, rows_of, stored_lines, table, write_file
-from tillwise.plans.inputs import as_csv_files
+from tests.support import assert_rows, at, files_below, history, lines_table, rows_of, stored_lines, table, write_file
+from tillwise.plans.inputs import as_csv_files, as_text_files, through_named_files
 from tillwise.schema import EXTENDED_SCHEMA
 from tillwise.session import temporary_settings
 from tillwise.sources import scratch, versioned
@@ -31,6 +31,11 @@ class TestText:
             expected = [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
             assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
 
+    def test_staging_keeps_a_byte_order_mark_that_starts_a_line(self, spark, as_if_large):
+        lines = lines_table(spark, {name: ["\ufeffword"] * 20 + ["plain"] for name in ("a.txt", "b.txt")})
+        assert_rows(read_lines(spark, as_text_files(lines.repartition(3))), rows_of(lines.select("line")))
+        assert_rows(through_named_files(lines), rows_of(lines))
+
     def test_the_head_runs_on_through_short_files(self, spark, tmp_path):
         for name, lines in {"c.txt": ["4"], "a [1].txt": ["1"], "aa.txt": [], "b.txt": ["2", "3"]}.items():
             write_file(tmp_path / name, lines)
@@ -75,8 +80,15 @@ class TestCsv:
     def test_files_with_different_headers_are_not_bound_by_position(self, spark, tmp_path):
         write_file(tmp_path / "a.csv", ["city,country", "Lyon,France"])
         write_file(tmp_path / "b.csv", ["country,city", "France,Lyon"])
-        with pytest.raises(Exception, match="header does not conform"):
-            read_cells(spark, str(tmp_path)).collect()
+        assert_rows(read_cells(spark, str(tmp_path)), [("Lyon", "France")] * 2)
+
+    @pytest.mark.parametrize("schema", [None, "discount_pct double, total_amount double, `till.no` int"])
+    def test_typed_columns_follow_each_files_header(self, spark, tmp_path, schema):
+        write_file(tmp_path / "a.csv", ["discount_pct,total_amount", "10,9.5" + ",x" * 60_000])
+        write_file(tmp_path / "b.csv", ["total_amount,till.no,discount_pct", "5.7,3,5"])
+        tx = read_transactions(spark, str(tmp_path), schema)
+        assert tx.dtypes == [("discount_pct", "double"), ("total_amount", "double"), ("till.no", "int")]
+        assert_rows(tx, [(10, 9.5, None), (5, 5.7, 3)])
 
 
 class TestStoredReports:
@@ -139,6 +151,9 @@ class TestVersionedTable:
         assert sorted(int(folder.name[:12]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
         assert next_run.read().count() == 4
         assert [int(Path(folder).name[:12]) for folder in next_run.unused_folders()] == [0, 3]
+        assert sorted(int(path.stem[-12:]) for path in (tmp_path / "commits").glob("version-*")) == [0, 1, 4]
+        with pytest.raises(FileExistsError):
+            numbers.commit(spark.range(1))
 
 
 class TestScratch:

@@ -45,11 +45,16 @@ class VersionedTable:
         self._commits = Location(spark, path) / "commits"
         self._part = part
         self._written: dict[str, tuple[OwnLocation, int]] = {}
+        self._own_commits: list[OwnLocation] = []
+        self._last_written: Commit | None = None
 
     def exists(self) -> bool:
-        return self._commits.last_name("version-") is not None
+        return self._last_written is not None or self._commits.last_name("version-") is not None
 
     def latest(self) -> Commit:
+        """The writer knows its own last commit. Only others list the commits, of which a run leaves few."""
+        if self._last_written is not None:
+            return self._last_written
         name = self._commits.last_name("version-")
         if name is None:
             raise FileNotFoundError(f"no commit in {self._commits}")
@@ -115,7 +120,11 @@ class VersionedTable:
     def _publish(self, commit: Commit) -> None:
         draft = self._commits.new_child("draft")
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commits / f"version-{commit.version:012d}.json")
+        self._own_commits.append(draft.moved_to(self._commits / f"version-{commit.version:012d}.json"))
+        self._last_written = commit
+        # A run's first commit stays, so that an earlier writer that tries to go on collides with it.
+        if len(self._own_commits) > RETAINED_COMMITS + 1:
+            self._own_commits.pop(1).remove()
 
     def _remove_own_stale_folders(self, commit: Commit) -> None:
         in_use = set(commit.folders.values())
