@@ -8,10 +8,9 @@ import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, tiny_size_limits
-from tillwise.plans import all_queries, live, sql_of
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, rows_of, tiny_size_limits
+from tillwise.plans import all_queries, sql_of
 from tillwise.session import temporary_settings
-from tillwise.sources.filesystem import Location
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -83,9 +82,4 @@ def test_empty_tables(empty_results, name):
     if name in STATED:
         empty_results.assert_matches_sql(name)
     else:
-        assert empty_results.of(name).num_rows == 0
-
-
-def test_feed_files_can_be_staged_in_a_remote_store(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
-    assert_matches_sql(live.live_sales_monitor(spark, awkward_dir).toArrow(), awkward_dir, live.LIVE_SALES_MONITOR_SQL)
+        assert rows_of(empty_results.of(name)) == ([(None, None, 0, 0)] if name == "approx_distinct_clients" else [])

@@ -1,21 +1,23 @@
 """The live jobs on hand-made files: late rows, restarts and batches that run twice."""
 
+import logging
 import os
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.samples import CORE_HEADER
 from tests.support import assert_rows, at, files_below, history, rows_of, table, write_file
+from tillwise.session import temporary_settings
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming import monitor, windows
+from tillwise.streaming import archive, gaps, monitor, windows
 from tillwise.streaming.catalog import LIVE_JOBS
-from tillwise.streaming.feed import read_transaction_stream
+from tillwise.streaming.feed import file_number, read_transaction_stream
 from tillwise.streaming.refresh import read_loaded_files, read_monthly_totals, refresh_monthly_totals
 from tillwise.streaming.runner import Destination, follow_csv_folder, run_queries, start_sink
 
@@ -100,7 +102,8 @@ MORNING_WINDOWS = [
 ]
 
 
-def test_the_monitor_ranks_alerts_and_closes_windows(spark, shop):
+def test_the_monitor_ranks_alerts_and_closes_windows(spark, shop, caplog):
+    caplog.set_level(logging.INFO, "tillwise")
     drop_a_morning(shop)
     assert_rows(
         shop.run("monitor"),
@@ -113,8 +116,55 @@ def test_the_monitor_ranks_alerts_and_closes_windows(spark, shop):
         ],
     )
     assert rows_of(monitor.read_alerts(spark, str(shop.output))) == [("sales_1.csv", 101, 1)]
-    assert_rows(windows.read_sliding_sales(spark, str(shop.output)), MORNING_WINDOWS)
+    assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
     assert not (shop.output / "rankings" / "batch_id=2").exists()
+    assert caplog.messages[2:5] == [
+        "sales_1.csv: 1. Book, 100 units",
+        "sales_1.csv: 2. Phone, 1 units",
+        "sales spike in sales_1.csv: 101 units",
+    ]
+
+
+def test_the_watermark_closes_the_same_windows_when_each_file_is_a_batch(shop):
+    drop_a_morning(shop)
+    assert_rows(shop.run("sliding-windows"), MORNING_WINDOWS)
+
+
+@pytest.mark.parametrize("job", ["sliding-windows", "cutoff-windows"])
+def test_the_rows_written_per_batch_do_not_grow(spark, shop, job):
+    for minute in range(0, 30, 5):
+        shop.drop(*((f"10:{minute:02d}:00", product, 1) for product in "abc"))
+    assert shop.run(job).count() == 36
+    written = spark.read.parquet(str(shop.output / "open_windows" / "data"), recursiveFileLookup=True)
+    assert written.count() <= 6 * 12
+    assert spark.read.parquet(str(shop.output / "closed_windows")).groupBy("batch_id").count().first()["count"] == 6
+
+
+def test_a_window_that_the_watermark_still_accepts_is_stored_once(shop):
+    for time in ("10:00:00", "10:30:00", "10:00:00", "10:00:00"):
+        shop.drop((time, "Tea", 1))
+    assert shop.run("sliding-windows").count() == 4
+
+
+def test_files_that_land_together_spike_together(shop, caplog):
+    caplog.set_level(logging.INFO, "tillwise")
+    # A file lands every second, so each five make a batch.
+    for units in [20] * 5 + [20, 20, 20, 20, 21] + [150]:
+        shop.drop(("soon", "Tea", units))
+    assert_rows(shop.run("batch-alerts", 7), [(clock("10:03:05"), 5, 101), (clock("10:03:10"), 1, 150)])
+    assert {f"{DAY} 10:03:00: 1. Tea, 100 units", f"sales spike at {DAY} 10:03:05: 101 units"} <= set(caplog.messages)
+    shop.drop(("10:00:00", "", -50))
+    assert_rows(shop.run("batch-alerts"), [(clock("10:03:05"), 5, 101)])
+
+
+def test_late_ids_split_shorten_and_close_gaps(shop, monkeypatch):
+    monkeypatch.setattr(gaps, "IDS_PER_PART", 10)
+    shop.drop_lines("1", "3", "50", "51", "60", "guest", ",")
+    assert_rows(shop.run("missing-sales").drop("open_since"), [(2, 2), (4, 49), (52, 59)])
+    shop.drop_lines("2", "3", "4", "25", "51", "60", str(2**63 - 1), str(-(2**63)))
+    first, second = clock("10:03:00"), clock("10:03:01")
+    expected = [(1 - 2**63, 0, second), (5, 24, second), (26, 49, second), (52, 59, first), (61, 2**63 - 2, second)]
+    assert_rows(shop.run("missing-sales"), expected)
 
 
 def test_running_totals_count_late_rows_and_alert_per_batch(spark, shop):
@@ -126,7 +176,8 @@ def test_running_totals_count_late_rows_and_alert_per_batch(spark, shop):
 @pytest.mark.parametrize("files_per_batch", [1, 3, None])
 def test_cutoffs_do_not_depend_on_batching_and_closed_windows_hold_no_state(spark, shop, files_per_batch):
     drop_a_morning(shop)
-    assert_rows(shop.run("cutoff-windows", files_per_batch), MORNING_WINDOWS)
+    shop.run("monitor", files_per_batch)
+    assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
     state = VersionedTable(spark, str(shop.output / "open_windows")).read()
     assert_rows(state.select("window_start"), [(clock("10:02:30"),), (clock("10:04:30"),), (clock("10:05:00"),)])
 
@@ -134,7 +185,7 @@ def test_cutoffs_do_not_depend_on_batching_and_closed_windows_hold_no_state(spar
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_a_batch_that_runs_again_counts_once_and_an_idle_restart_writes_nothing(shop, job):
     shop.drop(("10:00:10", "Phone", 60), ("10:00:40", "Book", 1))
-    shop.drop(("10:00:15", "Phone", 150), ("soon", "Book", 2))
+    shop.drop_lines(f"1,{DAY} 10:00:15,Phone,Misc,2,150,7", "3,soon,Book,Misc,2,2,7")
     expected = rows_of(shop.run(job))
     assert expected
 
@@ -194,6 +245,29 @@ def test_one_failing_query_stops_the_others(spark, shop):
     assert not healthy.isActive
 
 
+def test_a_failed_start_leaves_no_stream_running(spark, shop):
+    def start_badly(feed, to):
+        return [to.start("healthy", feed, "noop"), to.start("broken", feed, "noop", mode="complete")]
+
+    with pytest.raises(AnalysisException):
+        follow_csv_folder(spark, start_badly, str(shop.inbox), Destination(str(shop.output), str(shop.checkpoint)))
+    assert spark.streams.active == []
+
+
+def test_only_first_lines_and_lines_of_spaces_are_skipped(spark, shop):
+    # The damaged lines are made up for the test.
+    shop.drop_lines("\t", " \t ", "   ", "", CORE_HEADER, "wide" + ",x" * 60_000, *map(str, range(900)))
+    write_file(shop.inbox / "other.csv", ["a first line of any kind", "last"])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 3_000}):
+        ids = shop.run("raw-archive", files_per_batch=None).select("transaction_id")
+    assert_rows(ids, [(str(cell),) for cell in ["\t", " \t ", "transaction_id", "wide", *range(900), "last"]])
+
+
+def test_a_files_number_keeps_its_sign(spark):
+    numbers = {"sales_12.csv": 12, "-3.csv": -3, "arrived5_-4.csv": -4, "2025-01-07.csv": 7, "sales.csv": None}
+    assert_rows(table(spark, "name string", zip(numbers)).select("name", file_number("name")), numbers.items())
+
+
 def test_bad_cells_become_null(shop):
     # The damaged lines are made up for the test.
     shop.drop_lines(f'007, {DAY} 10:00:00\t," Pen, 12"" ",, 1e1 ,+2,guest,extra', "  ", "2,soon,Tea,Food,NaN, 2", "3")
@@ -256,6 +330,16 @@ def test_copies_are_dropped_however_late_they_come(shop):
     )
 
 
+def test_the_archive_keeps_few_parts_for_a_day_of_many_batches(spark, shop):
+    for units in range(6):
+        shop.drop(("10:00:00", "Tea", units))
+    shop.drop(("10:00:00", "Tea", 9), day="2025-01-02")
+    assert shop.run("archive").count() == 7
+    assert len(VersionedTable(spark, str(shop.output / "archive")).latest().parts) == 3
+    first_day = archive.read_deduplicated_archive(spark, str(shop.output), date.fromisoformat(DAY))
+    assert_rows(first_day.select("quantity"), zip(range(6)))
+
+
 def test_monthly_totals_read_each_file_once_whatever_its_age(spark, shop):
     def refresh():
         refresh_monthly_totals(spark, str(shop.inbox), shop.destination)
@@ -266,11 +350,14 @@ def test_monthly_totals_read_each_file_once_whatever_its_age(spark, shop):
     refresh()
     (shop.inbox / "sales_0.csv").touch()
     shop.drop(("10:00:00", "Tea", 2), ("soon", "Tea", 4))
+    shop.drop_lines("no valid line")
+    for name in ("sales_0.csv", "sales_1.csv"):
+        write_file(shop.inbox / "offered again" / name, (shop.inbox / name).read_text().splitlines())
     refresh()
     shop.lose_last_commits()
     assert_rows(refresh(), [("2025-01", "Tea", 6, 3, 2), (None, "Tea", 8, 4, 1)])
-    loaded = rows_of(read_loaded_files(spark, str(shop.output)))
-    assert sorted((Path(path).name, *rest) for path, *rest in loaded) == [("sales_0.csv", 1, 0), ("sales_1.csv", 2, 1)]
+    loaded = read_loaded_files(spark, str(shop.output))
+    assert_rows(loaded, [("sales_0.csv", 1, 0), ("sales_1.csv", 2, 1), ("sales_2.csv", 0, 1)])
 
 
 def test_windows_can_tumble_and_run_on_a_batch(spark):

@@ -35,3 +35,9 @@ def month_start(time: ColumnOrName) -> Column:
 def month_label(date: ColumnOrName) -> Column:
     """A date (not a timestamp) as ``yyyy-MM``."""
     return F.date_format(date, "yyyy-MM")
+
+
+def time_label(time: ColumnOrName) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss``."""
+    since_1970 = F.make_dt_interval(day_number(time), secs=F.pmod(F.unix_seconds(time), DAY))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).cast("string")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.parsing import to_time
 from tillwise.plans.sql_parts import CSV_CELLS, FEED, GROSS, REVENUE, UNITS, integer, money, number, time
 from tillwise.sources.tables import read_history, read_table
-from tillwise.streaming import archive, monitor, rollups, sessions, surges, windows
-from tillwise.streaming.feed import read_recorded_stream, recorded_feed
+from tillwise.streaming import archive, gaps, monitor, rollups, sessions, surges, windows
+from tillwise.streaming.feed import file_number, read_recorded_stream, recorded_feed
 from tillwise.streaming.replay import Replay
 from tillwise.streaming.runner import FeedJob, follow_csv_folder, run_queries
 
@@ -47,6 +47,19 @@ LIVE_RUNNING_TOTALS_SQL = f"""
 WITH {FEED} SELECT product, {UNITS} AS total_qty, {REVENUE} AS total_revenue FROM feed GROUP BY product"""
 
 
+def live_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spike alerts beside the running totals, where a batch is all files that land within five seconds."""
+    replay = Replay(spark).stage_csv_files(_recording(spark, data_dir))
+    return monitor.read_batch_alerts(spark, _run_on_csv(spark, replay, monitor.start_batch_alerts))
+
+
+LIVE_BATCH_ALERTS_SQL = f"""
+WITH {FEED}
+SELECT time_bucket(INTERVAL 5 SECOND, landed) AS batch_start, count(*) AS files, sum(units)::BIGINT AS total_qty
+FROM (SELECT min(arrived_at) AS landed, {UNITS} AS units FROM feed GROUP BY file_no)
+GROUP BY 1 HAVING total_qty > 100"""
+
+
 def live_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike log after three runs on one checkpoint: early files, the rest, and nothing new."""
     replay = Replay(spark).stage_csv_files(_recording(spark, data_dir))
@@ -96,7 +109,7 @@ WHERE trim(line, ' ') <> ''"""
 def stream_sliding_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product in sliding windows, with the feed replayed in order of sale."""
     output = _run_on_recording(spark, data_dir, windows.start_sliding_sales, order=F.unix_seconds(to_time("date")))
-    return windows.read_sliding_sales(spark, output)
+    return windows.read_windows(spark, output)
 
 
 STREAM_SLIDING_PRODUCT_SALES_SQL = f"""
@@ -114,7 +127,7 @@ SLIDING_PRODUCT_SALES_SQL = STREAM_SLIDING_PRODUCT_SALES_SQL
 
 def stream_windows_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding product windows in the real order of arrival, without rows that missed their window."""
-    return windows.read_cutoff_windows(spark, _run_on_recording(spark, data_dir, windows.start_cutoff_windows))
+    return windows.read_windows(spark, _run_on_recording(spark, data_dir, windows.start_cutoff_windows))
 
 
 STREAM_WINDOWS_LATE_CUTOFF_SQL = f"""
@@ -184,7 +197,7 @@ FROM feed LEFT JOIN client_profiles USING (client_id) WHERE date IS NOT NULL GRO
 def stream_deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed by day, keeping each resent sale once."""
     output = _run_on_recording(spark, data_dir, archive.start_deduplicated_archive)
-    return archive.read_deduplicated_archive(spark, output, id_type="bigint").drop("sale_day")
+    return archive.read_deduplicated_archive(spark, output).drop("sale_day")
 
 
 STREAM_DEDUPLICATED_ARCHIVE_SQL = f"""
@@ -222,6 +235,21 @@ SELECT date_trunc('minute', arrived_at) AS arrival_minute, count(*) AS transacti
 FROM (SELECT *, date_diff('second', date, date_trunc('second', arrived_at)) AS delay FROM feed) GROUP BY 1"""
 
 
+def stream_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the feed's transaction counter, to chase sales that may never have arrived."""
+    return gaps.read_missing_sales(spark, _run_on_recording(spark, data_dir, gaps.start_missing_sales))
+
+
+STREAM_MISSING_SALES_SQL = f"""
+WITH {FEED}, neighbours AS (
+    SELECT lag(transaction_id) OVER ids AS below, transaction_id AS above,
+           greatest(lag(min(arrived_at)) OVER ids, min(arrived_at)) AS open_since
+    FROM feed WHERE transaction_id IS NOT NULL GROUP BY transaction_id WINDOW ids AS (ORDER BY transaction_id)
+)
+SELECT below + 1 AS first_missing_id, above - 1 AS last_missing_id, open_since
+FROM neighbours WHERE below + 1 < above"""
+
+
 def stream_approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct clients who are buying in each sliding window."""
     return rollups.read_active_clients(spark, _run_on_recording(spark, data_dir, rollups.start_active_clients))
@@ -244,5 +272,4 @@ def _run_on_csv(spark: SparkSession, replay: Replay, job: FeedJob) -> str:
 
 def _by_file_number(log: DataFrame) -> DataFrame:
     """A replay names each file after its number."""
-    file_no = F.substring_index("file_name", ".", 1).cast("bigint")
-    return log.select(file_no.alias("file_no"), "*").drop("file_name", "batch_id")
+    return log.select(file_number("file_name").alias("file_no"), "*").drop("file_name", "batch_id")

@@ -1,16 +1,26 @@
 """Turn the feed's many small files into tables for batch reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import reduce
+from itertools import count
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import utc
 from tillwise.schema import CORE_COLUMNS, CORE_SCHEMA
-from tillwise.sources.filesystem import Location
-from tillwise.sources.scratch import materialize, no_rows
+from tillwise.sources.scratch import materialize
+from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.runner import Destination
+from tillwise.streaming.sinks import holds_batch
 
 UNDATED = "undated"
+# An undated sale is filed under a made-up second, hashed from its identity, of so many days before all real ones.
+UNDATED_DAYS = 16
+_FIRST_UNDATED_DAY = -1_000_000
+_LEVELS_PER_DAY = 100
 
 # Two rows that agree in all of these are one sale sent twice.
 _SALE_IDENTITY = ("transaction_id", "date_text", "product", "category", "price", "quantity", "client_id")
@@ -26,60 +36,65 @@ def read_raw_archive(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_deduplicated_archive(feed: DataFrame, to: Destination) -> list[StreamingQuery]:
-    """Append each sale once to ``archive``, a Parquet table divided by ``sale_day``.
+    """Append each sale once to ``archive``, a table divided by day of sale, with undated rows apart.
 
     A copy may come any time later, so no watermark could bound a state of seen sales. The archive
-    is the state instead. A copy has its original's date, so a batch is compared only with the
-    archived days, and within them the span of time, that it has sales for.
+    is the state instead. A copy is filed under the same second as its original, so a batch is
+    compared only with the archived days, and within them the spans of seconds, that it has sales for.
+
+    A day's parts are merged like the digits of a binary counter. After n batches it has at most
+    log2(n) + 1 of them, and no row has been rewritten more often than that.
     """
-    path = to.path("archive")
+
+    def filed(rows: DataFrame) -> DataFrame:
+        sales = rows.groupBy("date", *_SALE_IDENTITY).agg(F.min("file_no").alias("file_no"))
+        return sales.withColumn("second", _filing_second()).withColumn("day", F.floor(F.col("second") / utc.DAY))
+
+    table = VersionedTable(feed.sparkSession, to.path("archive"), part=F.col("part"))
+    table.create_if_missing(filed(feed).withColumn("part", F.col("day")).schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        sales = materialize(
-            batch.groupBy("date", *_SALE_IDENTITY)
-            .agg(F.min("file_no").alias("file_no"))
-            .withColumn("sale_day", F.coalesce(utc.day("date").cast("string"), F.lit(UNDATED)))
-        )
-        new = _not_yet_archived(sales, path, batch_id).withColumn("batch_id", F.lit(batch_id))
-        writer = new.hint("rebalance", "sale_day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=["sale_day", "batch_id"])
+        sales = materialize(filed(batch))
+        spans = {day: span for day, *span in sales.groupBy("day").agg(F.min("second"), F.max("second")).collect()}
+        if not spans or holds_batch(table, batch_id):
+            return
+        stored = {part for part in table.latest().parts if part // _LEVELS_PER_DAY in spans}
+        new = _not_among(sales, table.read(stored).where(_in_spans(spans)))
+
+        free = {day: next(part for part in count(day * _LEVELS_PER_DAY) if part not in stored) for day in spans}
+        carried = [part for day in spans for part in range(day * _LEVELS_PER_DAY, free[day])]
+        part_of = F.map_from_arrays(F.lit(list(free)), F.lit(list(free.values()))).cast("map<bigint, bigint>")
+        merged = new.unionByName(table.read(carried).drop("part")).withColumn("part", part_of[F.col("day")])
+        in_order = table.gathered(merged).sortWithinPartitions("part", "second")
+        table.commit(in_order, [*carried, *free.values()], batch_id=batch_id)
 
     return [to.start("archive", feed.select("file_no", "date", *_SALE_IDENTITY), append)]
 
 
-def read_deduplicated_archive(spark: SparkSession, output: str, id_type: str = "string") -> DataFrame:
-    """The archived sales. Ids are strings if the feed came from CSV, and bigint from a recording."""
-    path, schema = f"{output}/archive", _archive_schema(id_type)
-    archive = spark.read.schema(schema).parquet(path) if Location(spark, path).exists() else no_rows(spark, schema)
-    return archive.select("file_no", *CORE_COLUMNS, "sale_day")
+def read_deduplicated_archive(spark: SparkSession, output: str, day: date | None = None) -> DataFrame:
+    """The archived sales with their ``sale_day``: all of them, or those of one ``day``."""
+    table = VersionedTable(spark, f"{output}/archive")
+    first_part = day and (day - date(1970, 1, 1)).days * _LEVELS_PER_DAY
+    sales = table.read(day and range(first_part, first_part + _LEVELS_PER_DAY))
+    sale_day = F.coalesce(utc.day("date").cast("string"), F.lit(UNDATED))
+    return sales.select("file_no", *CORE_COLUMNS, sale_day.alias("sale_day"))
+
 
+def _filing_second() -> Column:
+    made_up = F.pmod(F.xxhash64(*_SALE_IDENTITY), UNDATED_DAYS * utc.DAY) + _FIRST_UNDATED_DAY * utc.DAY
+    return F.coalesce(F.unix_seconds("date"), made_up)
 
-def _not_yet_archived(sales: DataFrame, path: str, batch_id: int) -> DataFrame:
-    spark, second = sales.sparkSession, F.unix_seconds("date")
-    days, *span = sales.agg(F.collect_set("sale_day"), F.min(second), F.max(second)).first()
-    folders = [str(folder) for day in days if (folder := Location(spark, path) / f"sale_day={day}").exists()]
-    if not folders:
-        return sales
 
-    first, last = (F.timestamp_seconds(F.lit(bound).cast("bigint")) for bound in span)
+def _in_spans(spans: dict[int, list[int]]) -> Column:
+    """A filter by which the scan skips row groups. The real days share one span, which keeps it short."""
+    undated = [span for day, span in spans.items() if day < _FIRST_UNDATED_DAY + UNDATED_DAYS]
+    dated = [second for span in spans.values() if span not in undated for second in span]
+    return reduce(or_, (F.col("second").between(min(span), max(span)) for span in [*undated, dated] if span))
+
+
+def _not_among(sales: DataFrame, archived: DataFrame) -> DataFrame:
     # As struct fields, nulls match each other in a join.
     sale = F.struct(*_SALE_IDENTITY).alias("sale")
-    archived = (
-        spark.read.schema(_archive_schema(sales.schema["transaction_id"].dataType.simpleString()))
-        .option("basePath", path)
-        .parquet(*folders)
-        # A failed attempt at this batch may have left rows; they are about to be replaced.
-        .where(F.col("batch_id") < batch_id)
-        .where(F.col("date").between(first, last) | F.col("date").isNull())
-        .select(sale)
-    )
     # An anti join alone would shuffle the archive for every batch. A small batch can filter it first.
-    copies = archived.join(sales.select(sale), "sale", "left_semi")
+    copies = archived.select(sale).join(sales.select(sale), "sale", "left_semi")
     return sales.select("*", sale).join(copies, "sale", "left_anti").drop("sale")
-
-
-def _archive_schema(id_type: str) -> str:
-    return (
-        f"file_no bigint, transaction_id {id_type}, date timestamp, date_text string, product string, "
-        f"category string, price double, quantity int, client_id {id_type}, sale_day string, batch_id bigint"
-    )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.streaming import archive, monitor, rollups, sessions, surges, windows
+from tillwise.streaming import archive, gaps, monitor, rollups, sessions, surges, windows
 
 
 class LiveJob(NamedTuple):
@@ -23,12 +23,14 @@ LIVE_JOBS = {
     "monitor": LiveJob(monitor.start_sales_monitor, monitor.read_rankings, files_per_batch=1),
     "spike-log": LiveJob(monitor.start_spike_log, monitor.read_spike_log),
     "running-totals": LiveJob(monitor.start_running_totals, monitor.read_running_totals),
+    "batch-alerts": LiveJob(monitor.start_batch_alerts, monitor.read_batch_alerts),
     "lifetime-totals": LiveJob(monitor.start_lifetime_totals, monitor.read_lifetime_totals, table="tx_history"),
-    "sliding-windows": LiveJob(windows.start_sliding_sales, windows.read_sliding_sales),
-    "cutoff-windows": LiveJob(windows.start_cutoff_windows, windows.read_cutoff_windows),
+    "sliding-windows": LiveJob(windows.start_sliding_sales, windows.read_windows),
+    "cutoff-windows": LiveJob(windows.start_cutoff_windows, windows.read_windows),
     "leaderboards": LiveJob(rollups.start_leaderboards, rollups.read_leaderboards),
     "market-sales": LiveJob(rollups.start_sales_by_market, rollups.read_sales_by_market, table="client_profiles"),
     "feed-delays": LiveJob(rollups.start_feed_delays, rollups.read_feed_delays),
+    "missing-sales": LiveJob(gaps.start_missing_sales, gaps.read_missing_sales),
     "active-clients": LiveJob(rollups.start_active_clients, rollups.read_active_clients),
     "surges": LiveJob(surges.start_product_surges, surges.read_surges),
     "learned-spikes": LiveJob(surges.start_learned_spikes, surges.read_surges, table="tx_history"),

@@ -5,18 +5,25 @@ arrival: ``file_name``, ``file_no`` and ``arrived_at``. Its ``date`` is null whe
 as ``date_text``, is not a real time. Empty text is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.functions.columns import empty_as_null
-from tillwise.functions.parsing import to_int32, to_int64, to_number, to_time
+from tillwise.functions.parsing import csv_cell, csv_cells, is_written, to_int32, to_int64, to_number, to_time
 from tillwise.schema import CORE_COLUMNS
-from tillwise.sources.csv import CSV_OPTIONS
 from tillwise.sources.filesystem import Location
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.text import source_file_name
 
+# The last number in a name. A hyphen is its sign only at the start of the name or after an underscore.
+_FILE_NUMBER = r"((?:(?<![^_])-)?\d+)\D*\z"
+_ARRIVAL_SECOND = r"\Aarrived(-?\d{1,11})_"
+
 
 def watch(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataStreamReader:
     """A reader for all files that appear below ``folder``, which is created if it is missing."""
@@ -29,19 +36,23 @@ def watch(spark: SparkSession, folder: str, max_files_per_trigger: int | None =
 def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The feed of a folder of headed CSV files. Bad cells become null and never stop the stream.
 
-    ``file_no`` is the last number in the file's name and ``arrived_at`` its modification time.
-    With ``max_files_per_trigger`` set to None, each batch takes all new files.
+    Each file's first line is skipped, and so are lines of only spaces. A line's first seven cells
+    are the core columns, however many follow. ``file_no`` is the last number in the file's name.
+    ``arrived_at`` is its modification time, unless the name begins with ``arrived<Unix seconds>_``,
+    which survives copying. With ``max_files_per_trigger`` set to None, each batch takes all new files.
     """
-    schema = ", ".join(f"{name} string" for name in CORE_COLUMNS)
-    cells = watch(spark, folder, max_files_per_trigger).format("csv").options(**CSV_OPTIONS).load(schema=schema)
+    lines = _without_first_lines(watch(spark, folder, max_files_per_trigger).load(format="text"))
+    stated_arrival = F.timestamp_seconds(to_int64(F.regexp_extract("file_name", _ARRIVAL_SECOND, 1)))
     padding = F.lit(" \t")
     return (
-        cells.select(
-            "*",
-            source_file_name(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
+        lines.where(is_written("line"))
+        .withColumn("cells", csv_cells("line"))
+        .select(
+            *(csv_cell("cells", no).alias(name) for no, name in enumerate(CORE_COLUMNS)),
+            "file_name",
+            F.coalesce(stated_arrival, "modified_at").alias("arrived_at"),
+            file_number("file_name").alias("file_no"),
         )
-        .withColumn("file_no", to_int64(F.regexp_extract("file_name", r"(\d+)\D*\z", 1)))
         .withColumn("date_text", F.btrim("date", padding))
         .withColumn("date", to_time("date_text"))
         .withColumn("price", to_number(F.btrim("price", padding)))
@@ -49,6 +60,10 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
     )
 
 
+def file_number(file_name: str) -> Column:
+    return to_int64(F.regexp_extract(file_name, _FILE_NUMBER, 1))
+
+
 def read_recorded_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of a folder of Parquet recordings."""
     return recorded_feed(watch(spark, folder).load(format="parquet", schema=TABLE_SCHEMAS["tx_live"]))
@@ -67,3 +82,23 @@ def recorded_feed(recording: DataFrame) -> DataFrame:
 def dated(feed: DataFrame) -> DataFrame:
     """The rows that can be placed in time."""
     return feed.where(F.col("date").isNotNull())
+
+
+def _without_first_lines(text: DataFrame) -> DataFrame:
+    """Drop headers by position. A stream has no expression for that, but a task reads each file in order."""
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split = None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            opens_split = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+            last_split = splits[-1]
+            yield batch.filter(~opens_split | (batch["offset"].to_numpy() > 0)).drop_columns(["split", "offset"])
+
+    return text.select(
+        F.col("value").alias("line"),
+        source_file_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("offset"),
+    ).mapInArrow(drop, "line string, file_name string, modified_at timestamp")

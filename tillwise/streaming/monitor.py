@@ -7,16 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions import utc
 from tillwise.functions.columns import empty_as_null, sum_or_zero
 from tillwise.functions.money import euros, gross_cents
 from tillwise.operators.ranking import largest_first
 from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.runner import Destination, follow_csv_folder
-from tillwise.streaming.sinks import adding, holds_batch, read_log, write_log
-from tillwise.streaming.windows import start_sliding_sales
+from tillwise.streaming.sinks import adding, holds_batch, merge_batch, read_log, replace_parts, timed_table, write_log
+from tillwise.streaming.windows import start_cutoff_windows
 
 SPIKE_UNITS = 100
+BATCH_SECONDS = 5
+# A backlog can bring thousands of files at once. All are stored, and this many lines of each kind are shown.
+SHOWN_LINES = 200
 
 logger = logging.getLogger(__name__)
 
@@ -76,16 +80,17 @@ def run_sales_monitor(
 
 
 def start_sales_monitor(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
-    """Keep sliding ``windows``, and log each file's product ``rankings`` and the spike ``alerts``."""
+    """Keep sliding windows, and store and show each file's product ``rankings`` and the spike ``alerts``."""
 
     def rank_and_alert(batch: DataFrame, batch_id: int) -> None:
         rankings = materialize(batch_product_sales(batch, threshold=threshold))
         alerts = rankings.where(F.col("is_spike") & (F.col("position") == 1)).select("file_name", "total_qty")
-        write_log(rankings, to.path("rankings"), batch_id)
-        _raise_alerts(alerts, to, batch_id)
+        if write_log(rankings, to.path("rankings"), batch_id):
+            _show("%s: %s. %s, %s units", rankings.select("file_name", "position", "product", "qty"))
+        _raise_alerts(alerts, F.col("file_name"), to, batch_id)
 
     sales = feed.select("file_name", "product", "price", "quantity")
-    return [*start_sliding_sales(feed, to), to.start("rankings", sales, rank_and_alert)]
+    return [*start_cutoff_windows(feed, to), to.start("rankings", sales, rank_and_alert)]
 
 
 def read_rankings(spark: SparkSession, output: str) -> DataFrame:
@@ -120,17 +125,50 @@ def run_running_totals(
 
 def start_running_totals(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
     """Publish all products' ``totals`` after each batch, and log ``alerts`` for batches that spike."""
-    totals = running_product_totals(feed)
-    table = VersionedTable(feed.sparkSession, to.path("totals")).create_if_missing(totals.schema)
-
-    def publish(snapshot: DataFrame, batch_id: int) -> None:
-        table.commit(snapshot, batch_id=batch_id)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         spikes = sales_spike(batch, threshold=threshold).where("is_spike").select("total_qty")
-        _raise_alerts(materialize(spikes), to, batch_id)
+        _raise_alerts(materialize(spikes), F.lit(f"batch {batch_id}"), to, batch_id)
+
+    return [_start_totals(feed, to), to.start("alerts", feed.select("quantity"), alert)]
+
+
+def start_batch_alerts(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
+    """Publish all products' ``totals``, and keep ``batch_alerts`` on the files that land within the same 5 seconds.
+
+    These batches go by the clock, so the alerts do not depend on how the files are fetched. A file
+    that is fetched after the rest of its batch can raise, revise or withdraw the batch's alert.
+    """
+
+    def summarize(sales: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(utc.period_number("arrived_at", BATCH_SECONDS) * BATCH_SECONDS)
+        return sales.groupBy(start.alias("batch_start"), "file_name", "product").agg(F.sum("quantity").alias("qty"))
+
+    def spikes(units: DataFrame) -> DataFrame:
+        figures = (F.count_distinct("file_name").alias("files"), F.sum("qty").alias("total_qty"))
+        return units.groupBy("batch_start").agg(*figures).where(_is_spike(threshold))
+
+    units = timed_table(summarize(feed), to.path("batch_units"), "batch_start")
+    alerts = timed_table(spikes(units.read(parts=[])), to.path("batch_alerts"), "batch_start")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        summary = materialize(summarize(batch))
+        periods = merge_batch(units, summary, batch_id, adding(["batch_start", "file_name", "product"]))
+        replace_parts(alerts, spikes(units.read(periods)), periods, batch_id)
 
-    return [to.start("totals", totals, publish, mode="complete"), to.start("alerts", feed.select("quantity"), alert)]
+        touched = units.read(periods).join(summary, "batch_start", "left_semi")
+        label = utc.time_label("batch_start")
+        position = F.row_number().over(Window.partitionBy("batch_start").orderBy(*largest_first("qty", "product")))
+        products = touched.groupBy("batch_start", "product").agg(F.sum("qty").alias("qty"))
+        _show("%s: %s. %s, %s units", products.select(label, position, "product", "qty"))
+        _show("sales spike at %s: %s units", spikes(touched).select(label, "total_qty"))
+
+    sales = feed.select("arrived_at", "file_name", "product", "quantity")
+    return [_start_totals(feed, to), to.start("batch_alerts", sales, update)]
+
+
+def read_batch_alerts(spark: SparkSession, output: str) -> DataFrame:
+    return VersionedTable(spark, f"{output}/batch_alerts").read()
 
 
 def read_running_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -164,9 +202,29 @@ def read_lifetime_totals(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _raise_alerts(alerts: DataFrame, to: Destination, batch_id: int) -> None:
+def _start_totals(feed: DataFrame, to: Destination) -> StreamingQuery:
+    totals = running_product_totals(feed)
+    table = VersionedTable(feed.sparkSession, to.path("totals")).create_if_missing(totals.schema)
+
+    def publish(snapshot: DataFrame, batch_id: int) -> None:
+        table.commit(snapshot, batch_id=batch_id)
+
+    return to.start("totals", totals, publish, mode="complete")
+
+
+def _raise_alerts(alerts: DataFrame, subject: Column, to: Destination, batch_id: int) -> None:
     if write_log(alerts, to.path("alerts"), batch_id):
-        logger.info("sales spike in batch %d; see %s", batch_id, to.path("alerts"))
+        _show("sales spike in %s: %s units", alerts.select(subject, "total_qty"))
+
+
+def _show(line: str, rows: DataFrame) -> None:
+    """Log a line for each row, in the order of the first two columns. This costs nothing if nobody listens."""
+    if logger.isEnabledFor(logging.INFO):
+        shown = rows.orderBy(1, 2).take(SHOWN_LINES + 1)
+        for row in shown[:SHOWN_LINES]:
+            logger.info(line, *row)
+        if len(shown) > SHOWN_LINES:
+            logger.info("... and more in the stored output")
 
 
 def _is_spike(threshold: int) -> Column:

@@ -1,13 +1,15 @@
 """Keep monthly product totals up to date from export files, reading each file once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import utc
+from tillwise.functions.columns import sum_or_zero
 from tillwise.functions.money import euros, gross_cents
 from tillwise.operators.lines import ingest_transactions
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import broadcast_if_small, materialize
+from tillwise.sources.text import source_file_name
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import watch
 from tillwise.streaming.runner import Destination, run_queries
@@ -17,14 +19,14 @@ from tillwise.streaming.sinks import adding, merge_batch, read_log, write_log
 def refresh_monthly_totals(spark: SparkSession, folder: str, to: Destination) -> None:
     """Fold new export files into ``monthly_totals`` per product, without rereading earlier ones.
 
-    The checkpoint knows each file by its path, so one that is offered again counts once. The log
-    ``loaded_files`` shows how many transactions each file has added, and in which batch.
+    A file is known by its name, so one that is offered again counts once, also in another folder.
+    The log ``loaded_files`` shows how many transactions each file has added, and in which batch.
     """
     run_queries(spark, lambda: [_start_refresh(spark, folder, to)])
 
 
 def read_loaded_files(spark: SparkSession, output: str) -> DataFrame:
-    return read_log(spark, f"{output}/loaded_files", "file_path string, transactions bigint")
+    return read_log(spark, f"{output}/loaded_files", "file_name string, transactions bigint")
 
 
 def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -35,20 +37,30 @@ def read_monthly_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _start_refresh(spark: SparkSession, folder: str, to: Destination) -> StreamingQuery:
-    lines = watch(spark, folder).load(format="text").select("_metadata.file_path", F.col("value").alias("line"))
+    lines = watch(spark, folder).load(format="text").select("_metadata.file_path", "value").toDF("uri", "line")
 
     def summarize(new_lines: DataFrame) -> DataFrame:
         totals = (F.sum(gross_cents()), F.sum("quantity"), F.count("*"))
-        by_file = ingest_transactions(new_lines).groupBy("file_path", utc.month_start("date"), "product").agg(*totals)
-        return by_file.toDF("file_path", "month", "product", "gross", "units", "transactions")
+        by_part = ingest_transactions(new_lines).groupBy("uri", utc.month_start("date"), "product").agg(*totals)
+        return by_part.toDF("uri", "month", "product", "gross", "units", "transactions")
 
     table = VersionedTable(spark, to.path("monthly_totals"), part=F.coalesce(F.year("month"), F.lit(0)))
-    table.create_if_missing(summarize(lines).drop("file_path").schema)
+    table.create_if_missing(summarize(lines).drop("uri").schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        summary = materialize(summarize(batch))
-        merge_batch(table, summary.drop("file_path"), batch_id, adding(["month", "product"]))
-        files = summary.groupBy("file_path").agg(F.sum("transactions").alias("transactions"))
-        write_log(files, to.path("loaded_files"), batch_id)
+        loaded = read_loaded_files(batch.sparkSession, to.output).where(F.col("batch_id") < batch_id)
+        new = broadcast_if_small(_first_copies(batch).join(loaded, "file_name", "left_anti"))
+        summary = materialize(summarize(batch.join(new, "uri", "left_semi")))
+        merge_batch(table, summary.drop("uri"), batch_id, adding(["month", "product"]))
+        files = new.join(summary, "uri", "left").groupBy("file_name")
+        write_log(files.agg(sum_or_zero("transactions").alias("transactions")), to.path("loaded_files"), batch_id)
 
     return to.start("monthly_totals", lines, load)
+
+
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The ``uri`` and ``file_name`` of one copy of each file. The parts in a file's folder are one copy."""
+    copy = F.regexp_replace("uri", r"(/file_name=[^/]*)/[^/]*\z", "$1")
+    files = lines.select("uri").distinct().withColumn("file_name", source_file_name(F.col("uri")))
+    is_first = F.rank().over(Window.partitionBy("file_name").orderBy(copy)) == 1
+    return files.withColumn("is_first", is_first).where("is_first").drop("is_first")

@@ -5,11 +5,9 @@ folder and the job is run until it has caught up, so every load after the first
 from the checkpoint. Rows are delivered exactly as they were recorded.
 """
 
-import uuid
 from collections.abc import Callable
-from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.schema import CORE_COLUMNS
@@ -46,23 +44,18 @@ class Replay:
         return self
 
     def stage_csv_files(self, recording: DataFrame) -> "Replay":
-        """Stage the feed as the CSV files that it came in, each named ``<file_no>.csv``."""
-        files = broadcast_if_small(recording.groupBy("file_no").agg(_part_count()))
-        rows = (
+        """Stage the feed as the CSV files that it came in, each named after its first arrival and its number."""
+        name = F.format_string("arrived%d_%d.csv", F.unix_seconds(F.min("arrived_at")), "file_no")
+        files = broadcast_if_small(recording.groupBy("file_no").agg(_part_count(), name.alias("file_name")))
+        (
             recording.withColumn("serial", F.monotonically_increasing_id())
             .join(files, "file_no")
-            .select(
-                *CORE_COLUMNS,
-                self._load(files, F.col("file_no")).alias("load"),
-                F.concat(F.col("file_no").cast("string"), F.lit(".csv")).alias("file_name"),
-                F.when(F.col("parts") > 1, F.col("serial") % F.col("parts")).alias("part"),
-            )
-            .repartition(shuffle_partitions(self._spark), "file_name", "part")
+            .repartition(shuffle_partitions(self._spark), "file_no", F.col("serial") % F.col("parts"))
+            .select(*CORE_COLUMNS, self._load(files, F.col("file_no")).alias("load"), "file_name")
+            .write.options(**CSV_OPTIONS)
+            .partitionBy("load", "file_name")
+            .csv(str(self._staged))
         )
-        if folder := self._staged.mounted_path():
-            _write_to_mounted_folder(rows, folder)
-        else:
-            rows.drop("part").write.options(**CSV_OPTIONS).partitionBy("load", "file_name").csv(str(self._staged))
         return self
 
     def stage_text_files(self, lines: DataFrame, headed: bool) -> "Replay":
@@ -74,12 +67,14 @@ class Replay:
             every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
             headers = files.select("file_name", "first.*", "parts", every_part)
             rows = rows.unionByName(headers.where(F.col("part") != F.pmod(F.hash("line_no"), "parts")).drop("parts"))
+        # Two parts that meet in one task may share a file only if they have no header.
+        folders = ["load", "part", "file_name"] if headed else ["load", "file_name"]
         (
             rows.withColumn("load", self._load(files, F.hash("file_name")))
             .repartition("file_name", "part")
-            .sortWithinPartitions("load", "part", "file_name", "line_no")
-            .drop("line_no")
-            .write.partitionBy("load", "part", "file_name")
+            .sortWithinPartitions(*folders, "line_no")
+            .select(*folders, "line")
+            .write.partitionBy(*folders)
             .text(str(self._staged))
         )
         return self
@@ -109,24 +104,3 @@ class Replay:
 
 def _part_count() -> Column:
     return F.ceil(F.count("*") / ROWS_PER_PART).alias("parts")
-
-
-def _write_to_mounted_folder(rows: DataFrame, folder: str) -> None:
-    """Write many small CSV files straight from the tasks.
-
-    On a mounted file system Hadoop starts a process per file just to set its permissions, which
-    costs far more than the writing. A retried task puts the same content under the same name.
-    """
-    header = ",".join(CORE_COLUMNS)
-
-    def write(file: Row) -> None:
-        name = file.file_name if file.part is None else f"file_name={file.file_name}/part-{file.part}.csv"
-        path = Path(folder, f"load={file.load}", name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        draft = path.with_name(f".{uuid.uuid4().hex}")
-        draft.write_text(f"{header}\n{file.lines}\n", encoding="utf-8")
-        draft.replace(path)
-
-    # A part has about ROWS_PER_PART rows at most, whatever the size of its file.
-    lines = F.array_join(F.collect_list(F.to_csv(F.struct(*CORE_COLUMNS), CSV_OPTIONS)), "\n")
-    rows.groupBy("load", "file_name", "part").agg(lines.alias("lines")).foreach(write)

@@ -1,7 +1,7 @@
 """Totals over time that take every row, however late it comes.
 
 Without a watermark Spark's state store would grow for ever. These jobs keep their totals in
-tables divided by hour instead: a batch is aggregated on its own and added to the hours that it
+tables divided by time instead: a batch is aggregated on its own and added to the periods that it
 touches, so its cost does not depend on how long the feed has run.
 """
 
@@ -20,7 +20,7 @@ from tillwise.schema import DEFAULT_PLACE, DEFAULT_SEGMENT
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
 from tillwise.streaming.runner import Destination
-from tillwise.streaming.sinks import Merge, adding, hourly_table, merge_batch, replace_parts
+from tillwise.streaming.sinks import Merge, adding, merge_batch, replace_parts, timed_table
 from tillwise.streaming.windows import ALLOWED_DELAY_SECONDS, sale_window, with_window_bounds
 
 
@@ -106,12 +106,12 @@ def start_leaderboards(feed: DataFrame, to: Destination, k: int = 5) -> list[Str
         return first.select("window_start", "position", "product", "total_qty")
 
     sales = feed.select("date", "product", "quantity").dropna()
-    units = hourly_table(summarize(sales), to.path("window_units"), "window_start")
-    boards = hourly_table(leaders(units.read(parts=[])), to.path("leaderboards"), "window_start")
+    units = timed_table(summarize(sales), to.path("window_units"), "window_start")
+    boards = timed_table(leaders(units.read(parts=[])), to.path("leaderboards"), "window_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        hours = merge_batch(units, summarize(batch), batch_id, adding(["window_start", "product"]))
-        replace_parts(boards, leaders(units.read(hours)), hours, batch_id)
+        periods = merge_batch(units, summarize(batch), batch_id, adding(["window_start", "product"]))
+        replace_parts(boards, leaders(units.read(periods)), periods, batch_id)
 
     return [to.start("leaderboards", sales, update)]
 
@@ -123,9 +123,9 @@ def read_leaderboards(spark: SparkSession, output: str) -> DataFrame:
 def _start_rollup(
     name: str, sales: DataFrame, to: Destination, summarize: Callable[[DataFrame], DataFrame], merge: Merge
 ) -> list[StreamingQuery]:
-    """Merge each batch's summary, whose first column is its time, into an hourly table."""
+    """Merge each batch's summary, whose first column is its time, into a table divided by time."""
     shape = summarize(sales)
-    table = hourly_table(shape, to.path(name), shape.columns[0])
+    table = timed_table(shape, to.path(name), shape.columns[0])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, summarize(batch), batch_id, merge)

@@ -1,6 +1,7 @@
 """Start streaming jobs and wait for them."""
 
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from tillwise.streaming.feed import read_transaction_stream
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# What the current ``run_queries`` has started so far, which it must stop even if a later start fails.
+_started: ContextVar[list[StreamingQuery]] = ContextVar("started")
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -56,7 +60,9 @@ def start_sink(
     """Send a stream to a function of each batch and its id, or to a format such as ``"console"``."""
     writer = stream.writeStream.outputMode(mode).options(checkpointLocation=checkpoint, **options)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format(sink)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    _started.get([]).append(query)
+    return query
 
 
 def follow_csv_folder(
@@ -78,11 +84,15 @@ def run_queries(spark: SparkSession, start: Callable[[], Sequence[StreamingQuery
         # Every partition of a stream's state writes files for every batch.
         "spark.sql.shuffle.partitions": fixed_partitions(spark),
     }
+    started: list[StreamingQuery] = []
+    outer_run = _started.set(started)
     with temporary_settings(spark, settings):
-        running = queries = start()
         try:
+            running = start()
+            started.extend(running)
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in queries:
+            _started.reset(outer_run)
+            for query in started:
                 query.stop()

@@ -10,7 +10,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
 from tillwise.streaming.runner import Destination
-from tillwise.streaming.sinks import holds_batch, hourly_table
+from tillwise.streaming.sinks import holds_batch, timed_table
 
 SESSION_GAP_SECONDS = 30 * utc.MINUTE
 
@@ -59,7 +59,7 @@ def start_client_sessions(feed: DataFrame, to: Destination, gap: int = SESSION_G
     lie near a client's new sales, and rewrites only the hours that lose or gain a session.
     """
     sales = dated(feed).where(F.col("client_id").isNotNull()).select("client_id", "date", "price", "quantity")
-    table = hourly_table(session_fragments(sales, gap), to.path("sessions"), "session_end")
+    table = timed_table(session_fragments(sales, gap), to.path("sessions"), "session_end", utc.HOUR)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(table, batch_id):

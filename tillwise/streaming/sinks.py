@@ -14,6 +14,8 @@ from tillwise.sources.filesystem import Location, save_mode
 from tillwise.sources.scratch import materialize, no_rows
 from tillwise.sources.versioned import VersionedTable
 
+PART_SECONDS = 10 * utc.MINUTE
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -43,9 +45,9 @@ def holds_batch(table: VersionedTable, batch_id: int) -> bool:
     return last == batch_id
 
 
-def hourly_table(like: DataFrame, path: str, time_column: str) -> VersionedTable:
-    """A table with the columns of ``like`` in which a batch rewrites only the hours that it touches."""
-    table = VersionedTable(like.sparkSession, path, part=utc.period_number(time_column, utc.HOUR))
+def timed_table(like: DataFrame, path: str, time_column: str, part_seconds: int = PART_SECONDS) -> VersionedTable:
+    """A table with the columns of ``like`` in which a batch rewrites only the periods that it touches."""
+    table = VersionedTable(like.sparkSession, path, part=utc.period_number(time_column, part_seconds))
     return table.create_if_missing(like.schema)
 
 

@@ -1,9 +1,10 @@
 """Alerts on single products that suddenly sell far more than they should.
 
-Units per minute and product are kept in an hourly table. After each batch the alerts of the hours
-that it can affect are worked out again, so late rows raise, revise and withdraw alerts.
+Units per minute and product are kept in a table divided by time. After each batch the alerts of the
+periods that it can affect are worked out again, so late rows raise, revise and withdraw alerts.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from tillwise.models.spike_limits import RECENT_MINUTES, SpikeLimits
 from tillwise.operators.sales import purchases
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.runner import Destination
-from tillwise.streaming.sinks import adding, hourly_table, merge_batch, replace_parts
+from tillwise.streaming.sinks import PART_SECONDS, adding, merge_batch, replace_parts, timed_table
 
 
 def minute_units(sales: DataFrame) -> DataFrame:
@@ -53,16 +54,17 @@ def read_surges(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _start_alerts(feed: DataFrame, to: Destination, detect: Callable[[DataFrame], DataFrame]) -> list[StreamingQuery]:
-    units = hourly_table(minute_units(feed), to.path("minute_units"), "minute_start")
-    alerts = hourly_table(detect(units.read(parts=[])), to.path("surges"), "minute_start")
+    units = timed_table(minute_units(feed), to.path("minute_units"), "minute_start")
+    alerts = timed_table(detect(units.read(parts=[])), to.path("surges"), "minute_start")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge = adding(["minute_start", "product"], {"largest_order": F.max})
         touched = merge_batch(units, minute_units(batch), batch_id, merge)
-        # The first minutes of an hour are judged by the last minutes of the hour before.
-        affected = {hour + ahead for hour in touched for ahead in (0, 1)}
-        needed = affected | {hour - 1 for hour in touched}
-        found = detect(units.read(needed)).where(utc.period_number("minute_start", utc.HOUR).isin(affected))
+        # A minute is judged by the minutes before it, which may lie in earlier periods.
+        reach = range(math.ceil(RECENT_MINUTES * utc.MINUTE / PART_SECONDS) + 1)
+        affected = {period + ahead for period in touched for ahead in reach}
+        needed = {period - back for period in affected for back in reach}
+        found = detect(units.read(needed)).where(utc.period_number("minute_start", PART_SECONDS).isin(affected))
         replace_parts(alerts, found, affected, batch_id)
 
     return [to.start("surges", feed.select("date", "product", "quantity"), update)]

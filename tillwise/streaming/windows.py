@@ -11,7 +11,7 @@ from tillwise.sources.scratch import broadcast_if_small, materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
 from tillwise.streaming.runner import Destination
-from tillwise.streaming.sinks import adding, holds_batch, hourly_table, merge_batch, read_log, replacing, write_log
+from tillwise.streaming.sinks import adding, holds_batch, read_log, replacing, write_log
 
 WINDOW_SIZE = "1 minute"
 WINDOW_SLIDE = "30 seconds"
@@ -43,56 +43,55 @@ def sliding_product_sales(sales: DataFrame, size: str = WINDOW_SIZE, slide: str
 
 
 def start_sliding_sales(feed: DataFrame, to: Destination) -> list[StreamingQuery]:
-    """Keep the table ``windows`` at the latest revision of each window and product."""
-    revisions = sliding_product_sales(with_event_time(feed))
-    table = hourly_table(revisions, to.path("windows"), "window_start")
+    """Keep the latest revision of each window and product. Spark's watermark closes windows between batches."""
+    store = _WindowStore(feed.sparkSession, to)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, batch_id, replacing(_KEYS))
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        revisions = materialize(batch)
+        newest_before = store.newest_second()
+        newest = revisions.agg(F.greatest(F.max(F.unix_seconds("window_start")), newest_before)).first()[0]
+        if newest is not None and not holds_batch(store.open, batch_id):
+            # Spark drops late rows by the watermark of the batch before, so only that one makes a window final.
+            final_until = newest_before - ALLOWED_DELAY_SECONDS
+            store.advance(replacing(_KEYS)(store.open.read(), revisions), final_until, newest, batch_id)
 
-    return [to.start("windows", revisions, store, mode="update")]
-
-
-def read_sliding_sales(spark: SparkSession, output: str) -> DataFrame:
-    return VersionedTable(spark, f"{output}/windows").read()
+    totals = _window_totals(with_event_time(feed).withColumn("window", sale_window()))
+    return [to.start("windows", totals, revise, mode="update")]
 
 
 def start_cutoff_windows(feed: DataFrame, to: Destination, delay: int = ALLOWED_DELAY_SECONDS) -> list[StreamingQuery]:
     """Keep sliding windows that close file by file, however many files a batch holds.
 
     Spark's watermark moves only between batches, so which late rows it drops depends on the
-    batching. Here each file has its own cutoff: the newest sale of all lower-numbered files, less
-    ``delay`` seconds. Closed windows move to a log. The open ones and the newest sale time are
-    the only state, and are committed together.
+    batching. Here each file has its own cutoff: the newest sale of all earlier files, less
+    ``delay`` seconds. Files are ordered by number, then by name.
     """
-    schema = StructType.fromDDL(_TOTALS_SCHEMA)
-    state = VersionedTable(feed.sparkSession, to.path("open_windows")).create_if_missing(schema)
+    store = _WindowStore(feed.sparkSession, to)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(state, batch_id):
+        if holds_batch(store.open, batch_id):
             return
-        newest_so_far = F.lit(state.latest().notes.get("newest_second")).cast("bigint")
-        files = OrderedScan.of(batch.groupBy("file_no").agg(F.max(F.unix_seconds("date")).alias("newest")), ["file_no"])
+        batch, newest_so_far = materialize(batch), store.newest_second()
+        by_file = batch.groupBy("file_no", "file_name").agg(F.max(F.unix_seconds("date")).alias("newest"))
+        files = OrderedScan.of(by_file, ["file_no", "file_name"])
         newest = files.rows().agg(F.greatest(F.max("newest"), newest_so_far)).first()[0]
         if newest is None:
             return
         earlier_files = files.add(newest_before=running_max("newest").before_current_row()).rows()
         cutoff = F.greatest("newest_before", newest_so_far) - delay
         in_time = (
-            batch.join(broadcast_if_small(earlier_files), "file_no", "left")
+            batch.join(broadcast_if_small(earlier_files.select("file_name", "newest_before")), "file_name")
             .withColumn("window", sale_window())
             .where(cutoff.isNull() | (F.unix_seconds("window.end") > cutoff))
         )
-        windows = materialize(adding(_KEYS)(state.read(), _window_totals(in_time)))
-        is_closed = F.unix_seconds("window_end") <= newest - delay
-        write_log(windows.where(is_closed), to.path("closed_windows"), batch_id)
-        state.commit(windows.where(~is_closed), batch_id=batch_id, newest_second=newest)
+        windows = adding(_KEYS)(store.open.read(), _window_totals(in_time))
+        store.advance(windows, F.lit(newest - delay), newest, batch_id)
 
-    sales = dated(feed).select("file_no", "date", "product", "price", "quantity")
-    return [to.start("cutoff_windows", sales, advance)]
+    sales = dated(feed).select("file_no", "file_name", "date", "product", "price", "quantity")
+    return [to.start("windows", sales, advance)]
 
 
-def read_cutoff_windows(spark: SparkSession, output: str) -> DataFrame:
+def read_windows(spark: SparkSession, output: str) -> DataFrame:
     """The closed and the open windows as of the last finished batch."""
     state = VersionedTable(spark, f"{output}/open_windows")
     commit = state.latest()
@@ -101,6 +100,24 @@ def read_cutoff_windows(spark: SparkSession, output: str) -> DataFrame:
     return _in_euros(closed.unionByName(state.read(as_of=commit)))
 
 
+class _WindowStore:
+    """Closed windows are appended to a log. A batch rewrites only the open ones, however long the job has run."""
+
+    def __init__(self, spark: SparkSession, to: Destination):
+        self.open = VersionedTable(spark, to.path("open_windows")).create_if_missing(StructType.fromDDL(_TOTALS_SCHEMA))
+        self._closed = to.path("closed_windows")
+
+    def newest_second(self) -> Column:
+        return F.lit(self.open.latest().notes.get("newest_second")).cast("bigint")
+
+    def advance(self, windows: DataFrame, final_until: Column, newest_second: int, batch_id: int) -> None:
+        """Close the ``windows`` that end by ``final_until``, and commit the rest with the newest sale time."""
+        windows = materialize(windows)
+        is_closed = (F.unix_seconds("window_end") <= final_until).eqNullSafe(True)
+        write_log(windows.where(is_closed), self._closed, batch_id)
+        self.open.commit(windows.where(~is_closed), batch_id=batch_id, newest_second=newest_second)
+
+
 def _window_totals(windowed_sales: DataFrame) -> DataFrame:
     totals = (F.sum("quantity").alias("total_qty"), F.sum(gross_cents()).alias("gross"))
     return with_window_bounds(windowed_sales.groupBy("window", "product").agg(*totals))
