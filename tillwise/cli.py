@@ -23,8 +23,9 @@ from tillwise.operators.reports import REPORTS, result_kpis
 from tillwise.plans import all_queries
 from tillwise.session import build_session
 from tillwise.sources.csv import write_transactions
+from tillwise.sources.filesystem import keep_apart
 from tillwise.sources.parquet import store_table
-from tillwise.sources.tables import read_history, read_table
+from tillwise.sources.tables import read_history, read_table, table_path
 from tillwise.sources.text import read_numbered_lines
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
@@ -65,26 +66,31 @@ def best_sellers(spark: SparkSession, report_folder: str, top: int = 20) -> None
 
 def ingest(spark: SparkSession, input_path: str, output: str, replace: bool = False) -> None:
     """Store the valid lines of raw CSV files as a typed table."""
+    keep_apart(spark, input_path, output)
     loading.load_clean_lines(read_numbered_lines(spark, input_path), output, replace)
 
 
 def quarantine(spark: SparkSession, input_path: str, output: str, replace: bool = False) -> None:
     """Store the invalid lines of raw CSV files, each with its reason."""
+    keep_apart(spark, input_path, output)
     loading.quarantine_lines(read_numbered_lines(spark, input_path), output, replace)
 
 
 def conform_exports(spark: SparkSession, input_path: str, output: str, replace: bool = False) -> None:
     """Store CSV files with differing headers as one twelve-column table."""
+    keep_apart(spark, input_path, output)
     loading.load_mixed_exports(read_numbered_lines(spark, input_path), output, replace)
 
 
 def export_csv(spark: SparkSession, data_dir: str, output: str) -> None:
     """Export the history as headed CSV files, replacing earlier output."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
     write_transactions(read_history(spark, data_dir), output)
 
 
 def store_by_month(spark: SparkSession, data_dir: str, output: str, month: str | None = None) -> None:
     """Store the history divided by month, or reload the one --month given as yyyy-MM."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
     history.store_by_month(read_history(spark, data_dir), output, month)
 
 
@@ -95,8 +101,16 @@ def merge_staged(spark: SparkSession, data_dir: str, ledger: str) -> None:
     _show(history.merge_into_ledger(read_table(spark, data_dir, "tx_staging"), ledger).groupBy("action").count())
 
 
+def standardize_names(spark: SparkSession, data_dir: str, output: str, replace: bool = False) -> None:
+    """Store a copy of the history with one spelling per product, category, segment, city and country."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
+    catalog = read_table(spark, data_dir, "product_catalog")
+    extracts.store_standard_names(read_history(spark, data_dir), catalog, output, replace)
+
+
 def cube(spark: SparkSession, data_dir: str, output: str) -> None:
     """Store the dashboard measures under every filter, replacing the earlier cube."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
     extracts.store_sales_cube(read_history(spark, data_dir), output)
 
 
@@ -104,6 +118,7 @@ def panel(
     spark: SparkSession, data_dir: str, output: str, fraction: float = 0.1, seed: int = 0, replace: bool = False
 ) -> None:
     """Store all transactions of a repeatable random share of the clients."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
     extracts.store_client_panel(read_history(spark, data_dir), output, fraction, seed, replace)
 
 
@@ -138,7 +153,10 @@ def stream(
 
 
 def watch(spark: SparkSession, input_path: str, checkpoint: str, totals: bool = False, once: bool = False) -> None:
-    """Print the sliding product windows of a watched folder as they change, or with --totals the running totals."""
+    """Print the sliding product windows of a watched folder as they change, or with --totals the running totals.
+
+    The ``monitor`` command shows each file's ranking and the spike alerts.
+    """
     feed = read_transaction_stream(spark, input_path, max_files_per_trigger=None)
     figures = running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
     mode = "complete" if totals else "update"
@@ -152,6 +170,7 @@ def stream_results(spark: SparkSession, job: str, output: str, top: int = 20) ->
 
 def predict(spark: SparkSession, model: str, data_dir: str, output: str, replace: bool = False) -> None:
     """Fit a model to the whole history, with nothing held out, and store what it expects next."""
+    keep_apart(spark, table_path(data_dir, "tx_history"), output)
     _show(store_table(MODELS[model](read_history(spark, data_dir)), output, replace))
 
 
@@ -178,6 +197,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "synthesize": extracts.write_synthetic_csv,
     "store-by-month": store_by_month,
     "merge-staged": merge_staged,
+    "standardize-names": standardize_names,
     "cube": cube,
     "panel": panel,
     "refresh": refresh,

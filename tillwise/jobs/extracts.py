@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.clients import client_panel
 from tillwise.operators.cube import sales_cube
+from tillwise.operators.names import standardize_names
 from tillwise.operators.sketches import client_sketches
 from tillwise.operators.synthetic import synthesize_transactions
 from tillwise.sources.csv import write_transactions
@@ -29,17 +30,24 @@ def store_client_panel(
     return store_table(client_panel(tx, fraction, seed), output, replace)
 
 
+def store_standard_names(tx: DataFrame, catalog: DataFrame, output: str, replace: bool = False) -> DataFrame:
+    """Store a copy of the history that has one spelling for each name."""
+    return store_table(standardize_names(tx, catalog), output, replace)
+
+
 def write_synthetic_csv(
     spark: SparkSession, output: str, rows: int = 1_000_000, seed: int = 0, data_dir: str | None = None
-) -> DataFrame:
+) -> None:
     """Write made-up transactions for a load test as CSV, replacing earlier output.
 
     Products and clients come from the tables in ``data_dir``, or else from the built-in shop.
     """
+    write_transactions(synthetic_sales(spark, rows, seed, data_dir), output)
+
+
+def synthetic_sales(spark: SparkSession, rows: int, seed: int = 0, data_dir: str | None = None) -> DataFrame:
     if data_dir is None:
         catalog, profiles = sample_catalog(spark), sample_profiles(spark, seed)
     else:
         catalog, profiles = (read_table(spark, data_dir, name) for name in ("product_catalog", "client_profiles"))
-    tx = synthesize_transactions(catalog, profiles, rows, seed)
-    write_transactions(tx, output)
-    return tx
+    return synthesize_transactions(catalog, profiles, rows, seed)

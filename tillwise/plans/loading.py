@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import history, loading
-from tillwise.jobs.extracts import write_synthetic_csv
+from tillwise.jobs import extracts, history, loading
 from tillwise.operators import conform
+from tillwise.operators.names import NAME_COLUMNS
 from tillwise.plans.inputs import as_csv_files, through_named_files
 from tillwise.plans.sql_parts import (
     CONFORMED,
@@ -21,7 +21,7 @@ from tillwise.plans.sql_parts import (
 )
 from tillwise.schema import CORE_COLUMNS, EXTENDED_COLUMNS
 from tillwise.sources import csv
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources.scratch import scratch_path, scratch_table
 from tillwise.sources.tables import read_history, read_table
 from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals
 from tillwise.streaming.replay import Replay
@@ -150,7 +150,9 @@ SELECT {", ".join(f"{_typed_cell(name)} AS {name}" for name in EXTENDED_COLUMNS)
 def synthesize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten repeatable transactions per registered client, drawn from the catalog and written as CSV."""
     rows = SYNTHETIC_ROWS_PER_CLIENT * read_table(spark, data_dir, "client_profiles").count()
-    return write_synthetic_csv(spark, scratch_path(spark, "synthetic"), rows, data_dir=data_dir)
+    tx = scratch_table(extracts.synthetic_sales(spark, rows, data_dir=data_dir))
+    csv.write_transactions(tx, scratch_path(spark, "synthetic"))
+    return tx
 
 
 def load_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +171,33 @@ FROM (SELECT transaction_id, month, total_amount, count(*) AS copies FROM histor
 GROUP BY month"""
 
 
+def standardize_history_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with one spelling per product, category, segment, city and country."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return extracts.store_standard_names(read_history(spark, data_dir), catalog, scratch_path(spark, "standardized"))
+
+
+def _spelling(name: str) -> str:
+    return rf"nullif(regexp_replace({name}, '^[\x00-\x20\xA0]+|[\x00-\x20\xA0]+$', '', 'g'), '')"
+
+
+def _best_spelling(name: str) -> str:
+    is_listed = f"{_spelling(name)} IN (SELECT product FROM product_catalog) DESC, " if name == "product" else ""
+    return f"""first_value({_spelling(name)}) OVER (
+        PARTITION BY upper(replace({_spelling(name)}, 'ß', 'ss'))
+        ORDER BY {is_listed}{name}_uses DESC, {_spelling(name)}) AS best_{name}"""
+
+
+STANDARDIZE_HISTORY_NAMES_SQL = f"""
+WITH {HISTORY}, counted AS (
+    SELECT *, {", ".join(f"count(*) OVER (PARTITION BY {_spelling(name)}) AS {name}_uses" for name in NAME_COLUMNS)}
+    FROM (SELECT DISTINCT * FROM history)
+)
+SELECT {", ".join(f"best_{name} AS {name}" if name in NAME_COLUMNS else name for name in EXTENDED_COLUMNS)},
+       {" OR ".join(f"best_{name} IS DISTINCT FROM booked.{name}" for name in NAME_COLUMNS)} AS changed
+FROM (SELECT *, {", ".join(map(_best_spelling, NAME_COLUMNS))} FROM counted) booked"""
+
+
 def upsert_staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged export into the stored history; each row says what happened to it."""
     path = scratch_path(spark, "ledger")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.extracts import store_sales_cube
-from tillwise.operators import ranking, sales
+from tillwise.operators import bridge, ranking, sales
 from tillwise.plans.sql_parts import GROSS, HISTORY, NET, NET_SALES, REVENUE, UNITS, money
 from tillwise.sources.scratch import scratch_path
 from tillwise.sources.tables import read_history
@@ -241,6 +241,33 @@ LEFT JOIN months p ON p.country IS NOT DISTINCT FROM m.country AND p.start = m.s
 LEFT JOIN months y ON y.country IS NOT DISTINCT FROM m.country AND y.start = m.start - INTERVAL 12 MONTH"""
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's monthly revenue changed on the year before: units, prices, products gained and lost."""
+    return bridge.revenue_bridge(read_history(spark, data_dir))
+
+
+REVENUE_CHANGE_BRIDGE_SQL = f"""
+WITH {HISTORY}, monthly AS (
+    SELECT date_trunc('month', date) AS month, [category] AS category, product, sum(quantity) AS units,
+           round(100 * sum({GROSS}))::HUGEINT AS cents
+    FROM history WHERE quantity > 0 AND date IS NOT NULL AND product IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT month, category[1] AS category, a.cents AS earlier, b.cents AS later,
+           a.cents * (b.units - a.units) AS amount,
+           sign(amount) * ((2 * abs(amount) + a.units) // (2 * a.units)) AS volume
+    FROM (SELECT * REPLACE (month + INTERVAL 1 YEAR AS month) FROM monthly) a
+    FULL JOIN monthly b USING (month, category, product)
+)
+SELECT strftime(month, '%Y-%m') AS month, category, coalesce(sum(earlier), 0) / 100 AS revenue_before,
+       coalesce(sum(volume), 0) / 100 AS volume_effect,
+       coalesce(sum(later - earlier - volume), 0) / 100 AS price_effect,
+       coalesce(sum(later) FILTER (earlier IS NULL), 0) / 100 AS gained,
+       coalesce(sum(earlier) FILTER (later IS NULL), 0) / 100 AS lost, coalesce(sum(later), 0) / 100 AS revenue_after
+FROM compared
+WHERE month BETWEEN (SELECT min(month) + INTERVAL 1 YEAR FROM monthly) AND (SELECT max(month) FROM monthly)
+GROUP BY ALL"""
+
+
 def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five top-grossing products of each country and month."""
     return sales.top_products_by_market(read_history(spark, data_dir))
