@@ -109,9 +109,10 @@ def merge_into_ledger(staged: DataFrame, path: str) -> DataFrame:
     merged = kept.unionByName(table.gathered(changes)) if is_small else table.gathered(kept.unionByName(changes))
     table.commit(merged, parts)
 
-    replaced = stored.join(lookup(changed_ids), "transaction_id", "left_semi")
-    replaced = replaced.select("transaction_id", F.lit("replaced").alias("action"))
-    actions = changed_ids.join(lookup(replaced), "transaction_id", "left").fillna({"action": "inserted"})
+    # Labelling reads only the id column of the old parts. An id that was there too is counted twice.
+    known_ids = stored.select("transaction_id").join(lookup(changed_ids), "transaction_id", "left_semi")
+    action = F.when(F.count("*") > 1, "replaced").otherwise("inserted").alias("action")
+    actions = changed_ids.union(known_ids).groupBy("transaction_id").agg(action)
     return table.read().join(lookup(actions), "transaction_id", "left").fillna({"action": "kept"})
 
 

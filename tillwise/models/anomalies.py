@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.skew import join_profiles
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_table
 
 ANOMALY_SCORE = 3.5
 
@@ -38,7 +38,7 @@ def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
 
     A missing value scores 0. Guests are compared with their segment.
     """
-    distinct = materialize(tx.select(*_COLUMNS, F.coalesce("client_segment", F.lit("")).alias("segment")).distinct())
+    distinct = scratch_table(tx.select(*_COLUMNS, F.coalesce("client_segment", F.lit("")).alias("segment")).distinct())
     rows = distinct.withColumns(
         {
             "log_price": F.when(F.col("price").isNotNull(), F.log(F.greatest("price", F.lit(0.01)))),
@@ -58,11 +58,21 @@ def anomaly_scores(tx: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
 
 
 def _with_norms(rows: DataFrame) -> DataFrame:
-    """Add the figures of each row's product, segment and client."""
-    count, level = F.col("count"), (F.rint(F.col("log_price") / _PRICE_STEP) * _PRICE_STEP).alias("level")
+    """Add the figures of each row's product, segment and client. One pass over the rows gathers them all."""
+    count, grains = F.col("count"), (["product", "level"], ["product", "segment", "discount_pct"], ["client_id"])
+    sums = materialize(
+        rows.withColumn("level", F.rint(F.col("log_price") / _PRICE_STEP) * _PRICE_STEP)
+        .groupingSets(grains, "product", "level", "segment", "discount_pct", "client_id")
+        .agg(
+            *((F.grouping(grain[-1]) == 0).alias(f"by_{grain[-1]}") for grain in grains),
+            F.count("*").alias("count"),
+            F.count("log_size").alias("sized"),
+            F.sum("log_size").alias("sizes"),
+            F.sum(F.pow("log_size", 2)).alias("squares"),
+        )
+    )
     products = (
-        rows.groupBy("product", level)
-        .agg(F.count("*").alias("count"), F.sum("log_size").alias("sizes"))
+        sums.where("by_level")
         .groupBy("product")
         .agg(
             F.sum(count).alias("product_rows"),
@@ -70,12 +80,14 @@ def _with_norms(rows: DataFrame) -> DataFrame:
             F.percentile("level", [0.25, 0.5, 0.75], count).alias("quartiles"),
         )
     )
-    segments = rows.groupBy("segment").agg(
-        F.count("*").alias("segment_rows"), F.avg("log_size").alias("usual_size"), F.std("log_size").alias("spread")
+    discounts = sums.where("by_discount_pct")
+    mean = F.try_divide(F.sum("sizes"), F.sum("sized"))
+    variance = F.try_divide(F.abs(F.sum("squares") - mean * F.sum("sizes")), F.sum("sized") - 1)
+    segments = discounts.groupBy("segment").agg(
+        F.sum(count).alias("segment_rows"), mean.alias("usual_size"), F.sqrt(variance).alias("spread")
     )
-    clients = rows.groupBy("client_id").agg(F.count("*").alias("client_rows"), F.sum("log_size").alias("client_sizes"))
+    clients = sums.where("by_client_id").selectExpr("client_id", "count AS client_rows", "sizes AS client_sizes")
     norms = [(products, ["product"], "product_rows"), (segments, ["segment"], "segment_rows")]
-    discounts = materialize(rows.groupBy("product", "segment", "discount_pct").count())
     for owner in ("product", "segment"):
         keys, size = [owner, "discount_pct"], f"{owner}_discounts"
         norms.append((discounts.groupBy(*keys).agg(F.sum(count).alias(size)), keys, size))

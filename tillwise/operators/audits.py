@@ -91,9 +91,11 @@ def match_returns(tx: DataFrame) -> DataFrame:
     is_return = F.col("quantity") < 0
     returns = materialize(rows.where(is_return).distinct())
     candidates = purchases(rows, *keys, "date").join(broadcast_if_small(returns.select(*keys)), keys, "left_semi")
+    # Finding even ranges takes a pass of its own, which must not scan the history again.
+    events = materialize(candidates).unionByName(returns)
 
     # Within an instant purchases come first. Undated returns come before everything and match nothing.
-    timeline = OrderedScan.of(candidates.unionByName(returns), ["date", is_return, "transaction_id"], group_by=keys)
+    timeline = OrderedScan.of(events, ["date", is_return, "transaction_id"], group_by=keys)
     latest_purchase = running_max(F.when(~is_return, F.struct("date", "transaction_id", "quantity")))
     return (
         timeline.add(purchase=latest_purchase)
