@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
+from tillwise.functions.columns import sum_or_zero
 from tillwise.operators.ranking import with_position
 from tillwise.operators.sales import purchases
 from tillwise.sources.scratch import broadcast_if_small
@@ -26,9 +27,11 @@ def client_sketches(tx: DataFrame) -> DataFrame:
 
 def roll_up_client_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct clients per month and country, per month, per country and overall; null means all."""
-    return sketches.cube("month", "country").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("clients"), F.sum("transactions").alias("transactions")
-    )
+    clients = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("clients")
+    figures = (clients, sum_or_zero("transactions").alias("transactions"))
+    subtotals = sketches.groupingSets([["month", "country"], ["month"], ["country"]], "month", "country").agg(*figures)
+    # Unlike a cube's, this overall row is there even if nothing else is.
+    return subtotals.unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def amount_quantiles(
