@@ -1,6 +1,7 @@
 """Running array code on Arrow batches inside Spark tasks."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -23,21 +24,23 @@ SLAB_BYTES = 2 * 1024 * 1024
 Batches = Iterable[pa.RecordBatch]
 
 _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came to them as an archive."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = scratch_path(spark, "tillwise-sources.zip")
-    Location(spark, path).write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_library.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _contexts_with_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = scratch_path(spark, "tillwise-sources.zip")
+        Location(spark, path).write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _contexts_with_library.add(spark.sparkContext)
 
 
 def readable_text(column: str = "text") -> Column:

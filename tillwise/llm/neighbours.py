@@ -25,7 +25,9 @@ SHARD_COMPONENTS = 1_000_000
 QUERY_BLOCK_COMPONENTS = 65_536
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION
+) -> DataFrame:
     """Each query's ``k`` nearest ``vectors``, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance``.
 
     Both tables have a ``vec_id`` and an ``embedding``. With ``relaxation`` 1 the search is exact. Above
