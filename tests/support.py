@@ -29,6 +29,8 @@ def tiny_size_limits() -> Iterator[None]:
         patch.setattr("tillwise.sources.scratch.BROADCAST_LIMIT_BYTES", -1)
         patch.setattr("tillwise.operators.skew.MIN_HOT_ROWS", 0)
         patch.setattr("tillwise.operators.baskets.WIDE_BASKET", 4)
+        patch.setattr("tillwise.models.recommend.ITEMS_PER_BLOCK", 7)
+        patch.setattr("tillwise.streaming.gaps.IDS_PER_PART", 10)
         patch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
         yield
 

@@ -113,7 +113,8 @@ class TestRecommendations:
         place = {row[:2]: row[2] for row in rows_of(result.select("client_id", "product", "position"))}
         assert place[98, "stove"] < place[98, "brush"] and place[99, "brush"] < place[99, "stove"]
 
-    def test_clients_get_all_that_is_left_of_a_small_catalog(self, spark):
+    def test_clients_get_all_that_is_left_of_a_small_catalog(self, spark, monkeypatch):
+        monkeypatch.setattr("tillwise.models.recommend.ITEMS_PER_BLOCK", 2)
         sales = [sale(1, "a", 0), sale(1, "b", 1), sale(1, "c", 2), sale(2, "c", 0), sale(2, "a", 0, quantity=-1)]
         sales += [sale(None, "guest's", 0), sale(3, None, 0), sale(4, "held out", 100)]
         result = recommend_products(history(spark, sales), held_out_days=90)

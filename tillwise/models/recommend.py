@@ -5,9 +5,12 @@ The method is from Hu, Koren and Volinsky, "Collaborative Filtering for Implicit
 products are ever paired with each other.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ ITERATIONS = 8
 REGULARIZATION = 0.4
 # How much surer a purchase is than its absence, per unit of log(1 + times bought).
 CONFIDENCE = 5.0
+# The factors of this many products, 32 MB, are broadcast at a time.
+ITEMS_PER_BLOCK = 500_000
 
 
 def recommend_products(tx: DataFrame, k: int = 10, held_out_days: int = 0, seed: int = 0) -> DataFrame:
@@ -35,33 +40,46 @@ def recommend_products(tx: DataFrame, k: int = 10, held_out_days: int = 0, seed:
     if counts.isEmpty():
         return no_rows(tx.sparkSession, "client_id bigint, position int, product string, score double")
 
-    users, items = _numbered(counts, "client_id", "user"), _numbered(counts, "product", "item").drop("partners")
+    users, items = _numbered(counts, "client_id", "user"), _numbered(counts, "product", "item")
     owned = materialize(
         counts.join(users, "client_id").join(items, "product").select("user", "item", F.log1p("count").alias("rating"))
     )
     als = ALS(implicitPrefs=True, rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARIZATION, alpha=CONFIDENCE)
     model = als.setSeed(seed).setNumBlocks(fixed_partitions(tx.sparkSession)).fit(owned)
 
-    new = _best_items(model, users, k).join(owned, ["user", "item"], "left_anti")
-    best = top_k(new, k, largest_first("rating", "item"), group_by=["user"])
-    named = best.join(users, "user").join(items, "item")
-    return named.select("client_id", "position", "product", F.col("rating").cast("double").alias("score"))
+    # A client's list is no longer than the assortment.
+    lists = owned.groupBy("user").agg(F.collect_list("item").alias("owned"))
+    shoppers = model.userFactors.toDF("user", "features").join(lists, "user")
+    blocks = (
+        model.itemFactors.where(F.col("id").between(first, first + ITEMS_PER_BLOCK - 1))
+        for first in range(1, items.count() + 1, ITEMS_PER_BLOCK)
+    )
+    offers = reduce(DataFrame.union, (_best_new_items(shoppers, block, k) for block in blocks))
+    best = top_k(offers, k, largest_first("score", "item"), group_by=["user"])
+    return best.join(users, "user").join(items, "item").select("client_id", "position", "product", "score")
 
 
 def _numbered(counts: DataFrame, key: str, number: str) -> DataFrame:
-    """A 32-bit number for each client or product, and its number of ``partners`` of the other kind."""
-    partners = counts.groupBy(key).agg(F.count("*").alias("partners"))
-    return broadcast_if_small(with_position(partners, [key]).withColumnRenamed("position", number))
+    """Number the clients or the products from 1, since ALS takes 32-bit ids."""
+    return broadcast_if_small(with_position(counts.select(key).distinct(), [key]).toDF(key, number))
 
 
-def _best_items(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
-    """For each user, so many of the best items that ``k`` remain even if they own all the others.
+def _best_new_items(shoppers: DataFrame, block: DataFrame, k: int) -> DataFrame:
+    """Each shopper's ``k`` best items that they do not own, within a block of consecutive items."""
+    items = block.toArrow().sort_by("id")
+    first, width = items["id"][0].as_py(), len(items)
+    factors = shoppers.sparkSession.sparkContext.broadcast(np.stack(items["features"].to_numpy()).T)
 
-    Users are served in tiers of list length, so that a reseller does not lengthen everyone's list.
-    """
-    tiers = users.withColumn("length", F.pow(4, F.ceil(F.log(4.0, F.col("partners") + k + 0.5))).cast("int"))
-    lists = (
-        model.recommendForUserSubset(tiers.where(F.col("length") == length), length)
-        for (length,) in tiers.select("length").distinct().collect()
-    )
-    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step, count = 2**21 // width + 1, min(k, width)
+        for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            scores = np.stack(rows["features"].to_numpy(zero_copy_only=False)).astype(float) @ factors.value
+            owners = np.repeat(np.arange(len(rows)), rows["owned"].value_lengths())
+            owned = rows["owned"].flatten().to_numpy() - first
+            in_block = (owned >= 0) & (owned < width)
+            scores[owners[in_block], owned[in_block]] = -np.inf
+            best = np.repeat(np.arange(len(rows)), count), np.argpartition(scores, -count)[:, -count:].ravel()
+            offers = {"user": rows["user"].take(best[0]), "item": best[1] + first, "score": scores[best]}
+            yield pa.record_batch(offers).filter(np.isfinite(offers["score"]))
+
+    return shoppers.mapInArrow(offer, "user int, item bigint, score double")
