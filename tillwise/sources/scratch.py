@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +55,13 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this ``with`` block, a query's shuffle files are deleted as soon as it ends."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    # Once the table is written, nothing reads the shuffle files behind it.
-    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
