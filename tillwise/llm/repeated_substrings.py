@@ -74,9 +74,9 @@ def _repeated_spans(texts: DataFrame, window: int, store: Store) -> DataFrame:
     candidates = store(segments.join(store(recurring), "bucket", "left_semi"))
     repeated = store(_repeated_windows(store(_distinct_with_bytes(candidates, texts, window)), window, window, store))
     last_start = F.col("start") + (F.col("repeats") - 1) * F.col("n_windows") + F.col("last")
-    return candidates.join(repeated, _SEGMENT).select(
-        *DOCUMENT_KEY, (F.col("start") + F.col("first")).alias("start"), (last_start + window).alias("end")
-    )
+    span = ((F.col("start") + F.col("first")).alias("start"), (last_start + window).alias("end"))
+    # Repeated rows have the same spans, which must not all meet in their document's task.
+    return candidates.join(repeated, _SEGMENT).select(*DOCUMENT_KEY, *span).distinct()
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
