@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.arrays import starts_run
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import scratch_path
 
@@ -56,6 +57,15 @@ def slabs(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def uniform_runs(batches: Batches, *columns: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever one of the ``columns`` changes. Each run comes with its values of them."""
+    for batch in batches:
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
+        cuts = np.flatnonzero(np.any([starts_run(key) for key in keys], axis=0)).tolist()
+        for start, end in pairwise([*cuts, len(batch)]):
+            yield tuple(key[start] for key in keys), batch[start:end]
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``work``."""
     ship_library(rows.sparkSession)

@@ -5,7 +5,6 @@ once, and the queries stream past it in blocks. The shards' best rows are then m
 """
 
 import math
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -14,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero
-from tillwise.llm.arrays import starts_run
-from tillwise.llm.batches import Batches, map_batches
+from tillwise.llm.batches import Batches, map_batches, uniform_runs
 from tillwise.llm.vantage_tree import VantageTree
 from tillwise.operators.ranking import top_k
 from tillwise.sources.scratch import scratch_table
@@ -75,7 +73,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _search_shards(batches: Batches, k: int, relaxation: float) -> Batches:
     """The vectors of a shard and length come first, and their queries after them."""
     tree, tree_key = None, None
-    for (*key, is_query), parts in groupby(_uniform_parts(batches), lambda part: part[0]):
+    runs = uniform_runs(batches, "shard", "dimension", "is_query")
+    for (*key, is_query), parts in groupby(runs, lambda run: run[0]):
         parts = (rows for _, rows in parts)
         if not is_query:
             tree, tree_key = VantageTree(*_ids_and_matrix(pa.concat_batches(list(parts)))), key
@@ -88,14 +87,5 @@ def _search_shards(batches: Batches, k: int, relaxation: float) -> Batches:
                 yield pa.record_batch(query | {"vec_id": search.ids[found], "distance": search.distances[found]})
 
 
-def _uniform_parts(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut batches wherever the shard, the vectors' length or their role changes."""
-    for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "dimension", "is_query")]
-        cuts = np.flatnonzero(np.any([starts_run(key) for key in keys], axis=0)).tolist()
-        for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-            yield tuple(key[start] for key in keys), batch[start:end]
-
-
 def _ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
