@@ -14,14 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import binary_array, bytes_of, gram_hashes, mix, starts_run, values_of
 from tillwise.llm.batches import Batches, from_text, map_batches, readable_text
 from tillwise.llm.words import Words, hash_strings
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import freeing_shuffles, materialize
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -88,15 +87,13 @@ def train_quality_model(
         .limit(max_examples)
     )
     shards = math.ceil(chosen.count() / EXAMPLES_PER_SHARD)
-    state = np.zeros((2, N_FEATURES))
+    state = np.zeros((2, N_FEATURES), np.float32)
     if shards:
-        examples = _examples(docs, chosen, shards)
-        for _ in range(epochs):
-            shared = docs.sparkSession.sparkContext.broadcast(state)
-            change = _summed_changes(examples, shared, learner)
-            shared.destroy()
-            state[:, change["feature"].to_numpy()] += np.stack([change["z"], change["n"]]) / shards
-    return QualityModel(learner.weights(*state).astype(np.float32))
+        with freeing_shuffles(docs.sparkSession):
+            examples = _examples(docs, chosen, shards)
+            for _ in range(epochs):
+                state += _summed_changes(examples, state, learner) / shards
+    return QualityModel(learner.weights(*state))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -124,22 +121,27 @@ def _examples(docs: DataFrame, chosen: DataFrame, shards: int) -> DataFrame:
     return materialize(examples.repartition(shards, "turn").sortWithinPartitions("turn").select("label", "vector.*"))
 
 
-def _summed_changes(examples: DataFrame, state: Broadcast, learner: Ftrl) -> pa.Table:
-    """Run one epoch on every shard, and add up how the shards changed the state of each feature."""
+def _summed_changes(examples: DataFrame, state: np.ndarray, learner: Ftrl) -> np.ndarray:
+    """Run one epoch on every shard, and add up how the shards changed the state."""
+    shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Batches) -> Batches:
-        z, n = learned = state.value.copy()
+        z, n = learned = shared.value.astype(np.float64)
         for batch in batches:
             features, offsets = values_of(batch["features"], np.int32)
             values, _ = values_of(batch["values"], np.float32)
             for start, end, label in zip(offsets, offsets[1:], batch["label"].to_pylist()):
                 learner.learn(z, n, features[start:end], values[start:end], label)
-        learned -= state.value
-        touched = np.flatnonzero(learned.any(axis=0))
+        z, n = change = (learned - shared.value).astype(np.float32)
+        touched = np.flatnonzero(change.any(axis=0))
         yield pa.record_batch({"feature": touched, "z": z[touched], "n": n[touched]})
 
-    changes = map_batches(examples, learn, "feature bigint, z double, n double")
-    return changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    changes = map_batches(examples, learn, "feature bigint, z float, n float")
+    sums = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    shared.destroy()
+    summed = np.zeros_like(state)
+    summed[:, sums["feature"].to_numpy()] = sums["z"], sums["n"]
+    return summed
 
 
 def _sparse_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
