@@ -1,5 +1,8 @@
 """The command line, end to end."""
 
+import json
+import re
+
 import pytest
 
 from tests.samples import CLEAN_EXPORT, DAMAGED_EXPORT
@@ -54,7 +57,7 @@ def test_loading_files(spark, run, tmp_path):
 def test_generated_data_feeds_the_dashboard(run, tmp_path):
     run("synthesize", tmp_path / "csv", "--rows", 500, "--seed", 3)
     run("dashboard", tmp_path / "csv", tmp_path / "dashboard", "--strict")
-    assert '"transactions_count":500' in stored_lines(tmp_path / "dashboard")[0]
+    assert json.loads((tmp_path / "dashboard" / "document.json").read_text())["transactions_count"] == 500
 
 
 def test_live_jobs(run, tmp_path, caplog):
@@ -65,8 +68,10 @@ def test_live_jobs(run, tmp_path, caplog):
     assert "sales_1.csv" in run("stream-results", "spike-log", tmp_path / "output")
     assert "2026-12" in run("refresh", *folders)
     run("monitor", *folders, "--once", "--threshold", 40)
-    assert "sales spike in batch 0" in caplog.text
+    assert re.search(r"sales spike in \S+: 41 units", caplog.text)
+    caplog.clear()
     run("watch", tmp_path / "inbox", tmp_path / "windows", "--once")
+    assert "1. Pen Set, 20 units" in caplog.text
     run("watch", tmp_path / "inbox", tmp_path / "totals", "--once", "--totals")
 
 

@@ -27,9 +27,9 @@ from tillwise.sources.filesystem import keep_apart
 from tillwise.sources.parquet import store_table
 from tillwise.sources.tables import read_history, read_table, table_path
 from tillwise.sources.text import read_numbered_lines
+from tillwise.streaming import monitor
 from tillwise.streaming.catalog import LIVE_JOBS
 from tillwise.streaming.feed import read_transaction_stream
-from tillwise.streaming.monitor import run_running_totals, run_sales_monitor, running_product_totals
 from tillwise.streaming.refresh import read_monthly_totals, refresh_monthly_totals
 from tillwise.streaming.runner import Destination, follow_csv_folder, run_queries, start_sink
 from tillwise.streaming.windows import sliding_product_sales, with_event_time
@@ -153,14 +153,24 @@ def stream(
 
 
 def watch(spark: SparkSession, input_path: str, checkpoint: str, totals: bool = False, once: bool = False) -> None:
-    """Print the sliding product windows of a watched folder as they change, or with --totals the running totals.
+    """Print what lands in a watched folder, and store nothing.
 
-    The ``monitor`` command shows each file's ranking and the spike alerts.
+    Shows each file's ranking, the spike alerts, and the sliding windows or, with --totals, the running totals.
     """
     feed = read_transaction_stream(spark, input_path, max_files_per_trigger=None)
-    figures = running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
+    figures = monitor.running_product_totals(feed) if totals else sliding_product_sales(with_event_time(feed))
     mode = "complete" if totals else "update"
-    run_queries(spark, lambda: [start_sink(figures, "console", mode, checkpoint, once, truncate="false")])
+
+    def rank(batch: DataFrame, _batch_id: int) -> None:
+        monitor.show_rankings(monitor.batch_product_sales(batch))
+
+    run_queries(
+        spark,
+        lambda: [
+            start_sink(figures, "console", mode, f"{checkpoint}/figures", once, truncate="false"),
+            start_sink(feed, rank, "append", f"{checkpoint}/rankings", once),
+        ],
+    )
 
 
 def stream_results(spark: SparkSession, job: str, output: str, top: int = 20) -> None:
@@ -201,8 +211,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "cube": cube,
     "panel": panel,
     "refresh": refresh,
-    "monitor": run_sales_monitor,
-    "running-totals": run_running_totals,
+    "monitor": monitor.run_sales_monitor,
+    "running-totals": monitor.run_running_totals,
     "stream": stream,
     "watch": watch,
     "stream-results": stream_results,

@@ -15,7 +15,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.runner import Destination, follow_csv_folder
 from tillwise.streaming.sinks import adding, holds_batch, merge_batch, read_log, replace_parts, timed_table, write_log
-from tillwise.streaming.windows import start_cutoff_windows
+from tillwise.streaming.windows import CUTOFF_COLUMNS, cutoff_windows_sink
 
 SPIKE_UNITS = 100
 BATCH_SECONDS = 5
@@ -81,16 +81,23 @@ def run_sales_monitor(
 
 def start_sales_monitor(feed: DataFrame, to: Destination, threshold: int = SPIKE_UNITS) -> list[StreamingQuery]:
     """Keep sliding windows, and store and show each file's product ``rankings`` and the spike ``alerts``."""
+    advance_windows = cutoff_windows_sink(feed.sparkSession, to)
 
-    def rank_and_alert(batch: DataFrame, batch_id: int) -> None:
-        rankings = materialize(batch_product_sales(batch, threshold=threshold))
-        alerts = rankings.where(F.col("is_spike") & (F.col("position") == 1)).select("file_name", "total_qty")
+    def monitor(batch: DataFrame, batch_id: int) -> None:
+        sales = materialize(batch)
+        rankings = materialize(batch_product_sales(sales, threshold=threshold))
+        write_log(_file_alerts(rankings), to.path("alerts"), batch_id)
         if write_log(rankings, to.path("rankings"), batch_id):
-            _show("%s: %s. %s, %s units", rankings.select("file_name", "position", "product", "qty"))
-        _raise_alerts(alerts, F.col("file_name"), to, batch_id)
+            show_rankings(rankings)
+        advance_windows(sales, batch_id)
 
-    sales = feed.select("file_name", "product", "price", "quantity")
-    return [*start_cutoff_windows(feed, to), to.start("rankings", sales, rank_and_alert)]
+    return [to.start("monitor", feed.select(*CUTOFF_COLUMNS), monitor)]
+
+
+def show_rankings(rankings: DataFrame) -> None:
+    """Log the rows of ``batch_product_sales``, and after them each file that is a spike."""
+    _show("%s: %s. %s, %s units", rankings.select("file_name", "position", "product", "qty"))
+    _show("sales spike in %s: %s units", _file_alerts(rankings))
 
 
 def read_rankings(spark: SparkSession, output: str) -> DataFrame:
@@ -127,8 +134,9 @@ def start_running_totals(feed: DataFrame, to: Destination, threshold: int = SPIK
     """Publish all products' ``totals`` after each batch, and log ``alerts`` for batches that spike."""
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        spikes = sales_spike(batch, threshold=threshold).where("is_spike").select("total_qty")
-        _raise_alerts(materialize(spikes), F.lit(f"batch {batch_id}"), to, batch_id)
+        spikes = materialize(sales_spike(batch, threshold=threshold).where("is_spike").select("total_qty"))
+        if write_log(spikes, to.path("alerts"), batch_id):
+            _show("sales spike in batch %s: %s units", spikes.select(F.lit(batch_id), "total_qty"))
 
     return [_start_totals(feed, to), to.start("alerts", feed.select("quantity"), alert)]
 
@@ -212,9 +220,8 @@ def _start_totals(feed: DataFrame, to: Destination) -> StreamingQuery:
     return to.start("totals", totals, publish, mode="complete")
 
 
-def _raise_alerts(alerts: DataFrame, subject: Column, to: Destination, batch_id: int) -> None:
-    if write_log(alerts, to.path("alerts"), batch_id):
-        _show("sales spike in %s: %s units", alerts.select(subject, "total_qty"))
+def _file_alerts(rankings: DataFrame) -> DataFrame:
+    return rankings.where(F.col("is_spike") & (F.col("position") == 1)).select("file_name", "total_qty")
 
 
 def _show(line: str, rows: DataFrame) -> None:

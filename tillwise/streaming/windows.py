@@ -10,12 +10,13 @@ from tillwise.operators.ordered import OrderedScan, running_max
 from tillwise.sources.scratch import broadcast_if_small, materialize
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.feed import dated
-from tillwise.streaming.runner import Destination
+from tillwise.streaming.runner import BatchHandler, Destination
 from tillwise.streaming.sinks import adding, holds_batch, read_log, replacing, write_log
 
 WINDOW_SIZE = "1 minute"
 WINDOW_SLIDE = "30 seconds"
 ALLOWED_DELAY_SECONDS = 120
+CUTOFF_COLUMNS = ("file_no", "file_name", "date", "product", "price", "quantity")
 
 _KEYS = ("window_start", "window_end", "product")
 _TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, product string, total_qty bigint, gross double"
@@ -60,18 +61,24 @@ def start_sliding_sales(feed: DataFrame, to: Destination) -> list[StreamingQuery
 
 
 def start_cutoff_windows(feed: DataFrame, to: Destination, delay: int = ALLOWED_DELAY_SECONDS) -> list[StreamingQuery]:
-    """Keep sliding windows that close file by file, however many files a batch holds.
+    """Keep sliding windows that close file by file, however many files a batch holds."""
+    advance = cutoff_windows_sink(feed.sparkSession, to, delay)
+    return [to.start("windows", feed.select(*CUTOFF_COLUMNS), lambda batch, no: advance(materialize(batch), no))]
+
+
+def cutoff_windows_sink(spark: SparkSession, to: Destination, delay: int = ALLOWED_DELAY_SECONDS) -> BatchHandler:
+    """A sink that adds materialized batches of the feed's ``CUTOFF_COLUMNS`` to the stored windows.
 
     Spark's watermark moves only between batches, so which late rows it drops depends on the
     batching. Here each file has its own cutoff: the newest sale of all earlier files, less
     ``delay`` seconds. Files are ordered by number, then by name.
     """
-    store = _WindowStore(feed.sparkSession, to)
+    store = _WindowStore(spark, to)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(store.open, batch_id):
             return
-        batch, newest_so_far = materialize(batch), store.newest_second()
+        batch, newest_so_far = dated(batch), store.newest_second()
         by_file = batch.groupBy("file_no", "file_name").agg(F.max(F.unix_seconds("date")).alias("newest"))
         files = OrderedScan.of(by_file, ["file_no", "file_name"])
         newest = files.rows().agg(F.greatest(F.max("newest"), newest_so_far)).first()[0]
@@ -87,8 +94,7 @@ def start_cutoff_windows(feed: DataFrame, to: Destination, delay: int = ALLOWED_
         windows = adding(_KEYS)(store.open.read(), _window_totals(in_time))
         store.advance(windows, F.lit(newest - delay), newest, batch_id)
 
-    sales = dated(feed).select("file_no", "file_name", "date", "product", "price", "quantity")
-    return [to.start("windows", sales, advance)]
+    return advance
 
 
 def read_windows(spark: SparkSession, output: str) -> DataFrame:
