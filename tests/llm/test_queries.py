@@ -97,9 +97,11 @@ def test_language_model_scores(spark, data_dir, documents):
     expected = scores_by_counting([row for row in documents if remainder(row[0], 7) != 2], documents, 2)
     train_tokens = sum(row[1] for row in expected if remainder(row[0], 7) != 2)
     found = sorted(rows_of(queries.language_model_scores(spark, data_dir)))
-    for got, (doc_id, n_tokens, n_known, base, score) in zip(found, expected, strict=True):
+    for got, (doc_id, n_tokens, n_known, base, _) in zip(found, expected, strict=True):
         assert got[:6] == (doc_id, remainder(doc_id, 7) == 2, n_tokens, n_known, train_tokens, pytest.approx(base))
-        assert got[6] == pytest.approx(score, rel=0.05, abs=3)
+    # One false positive of the filter can move a text that repeats the n-gram, but not the corpus.
+    errors = [abs(got[6] / wanted[4] - 1) for got, wanted in zip(found, expected)]
+    assert np.mean(errors) < 0.005 and np.quantile(errors, 0.95) < 0.01
 
 
 def test_benchmark_leaks(spark, data_root):
