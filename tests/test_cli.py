@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.samples import CLEAN_EXPORT, DAMAGED_EXPORT
-from tests.support import stored_lines, write_file
+from tests.support import write_file
 from tillwise.cli import COMMANDS, main
 
 
