@@ -23,6 +23,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return _scaled(keys, np.uint64(shards))
 
 
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """All that a shard needs to know of its keys. Two of them agree far less often than a probe errs."""
+    return keys.astype(np.uint32)
+
+
 def filter_blocks(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bits of one shard, sized for its distinct ``keys`` and their ``counts``."""
     _, levels = np.frexp(counts)
@@ -63,7 +68,7 @@ class LogFrequencyFilter:
 
 def _event_bits(keys: np.ndarray, level: int, n_blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The block of each event and the bits that it sets there."""
-    hashes = mix(keys + np.uint64(level))
+    hashes = mix(short_keys(keys) + np.uint64(level << 32))
     draws = mix(hashes)
     masks = np.zeros(len(keys), np.uint64)
     for _ in range(_BITS_SET):

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero
 from tillwise.llm.arrays import binary_array, extend_grams, list_array, positions_within, starts_run, values_of
-from tillwise.llm.batches import Batches, map_batches, map_slabs, readable_text, slabs
-from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_blocks, shard_of
+from tillwise.llm.batches import Batches, map_batches, map_slabs, readable_text, slabs, uniform_runs
+from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_blocks, shard_of, short_keys
 from tillwise.llm.words import Words, hash_strings
-from tillwise.session import shuffle_partitions
+from tillwise.session import shuffle_partitions, temporary_settings
 from tillwise.sources.scratch import scratch_table, working_tables
 
 BROADCAST_BYTES = 128 * 1024 * 1024
@@ -34,6 +34,10 @@ HISTORY_WEIGHT = 0.7
 HALF_WEIGHT_COUNT = 10
 
 _END = hash_strings(pa.array(["\n"]))
+# What a row that is sent to a shard holds: the shard itself, or a question about words or longer n-grams.
+_SHARD, _WORDS, _GRAMS = range(3)
+# Spark sizes its batches for thousands of small rows, but a slab or a shard is a single large one.
+_FOR_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 4, "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -98,7 +102,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         tokens, counts = _Tokens(texts, totals.order), shared.value
-        return tokens.scores(ids, counts.filter.levels(tokens.keys()), counts.exact(tokens.words), totals)
+        levels = counts.filter.levels(np.append(tokens.words, tokens.grams()))
+        return tokens.scores(ids, levels, counts.exact(tokens.words), totals)
 
     return map_slabs(docs, score, _SCORES)
 
@@ -123,11 +128,11 @@ class _Tokens:
             ends = np.flatnonzero(positions >= length - 2)
             self.longer.append((ends, grams[ends + 1]))
 
-    def keys(self) -> np.ndarray:
-        return np.concatenate([self.words, *(grams for _, grams in self.longer)])
+    def grams(self) -> np.ndarray:
+        return np.concatenate([self.words[:0], *(grams for _, grams in self.longer)])
 
     def scores(self, ids: pa.Array, levels: np.ndarray, exact: np.ndarray, totals: Totals) -> pa.RecordBatch:
-        """Score the texts from the filter's ``levels`` for ``keys()`` and the ``exact`` counts of ``words``."""
+        """Score from the filter's ``levels`` for the words and then the grams, and ``exact`` word counts."""
         sizes = [len(self.words), *(len(ends) for ends, _ in self.longer)]
         of_words, *of_longer = np.split(expected_counts(levels), np.cumsum(sizes)[:-1])
         add_one_total = totals.n_tokens + totals.n_distinct + 1
@@ -186,23 +191,20 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _by_shard(n_shards: int, keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with one row for each shard that the sorted ``keys`` fall in."""
-    shards = shard_of(keys, n_shards)
+def _by_shard(shards: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of the sorted ``shards``, with its part of all ``values``."""
     firsts = np.flatnonzero(starts_run(shards))
-    offsets = np.append(firsts, len(keys))
-    blobs = {name: binary_array(array, offsets) for name, array in {"keys": keys, **values}.items()}
-    return {"shard": pa.array(shards[firsts], pa.int32()), **blobs}
+    offsets = np.append(firsts, len(shards))
+    blobs = {name: binary_array(array, offsets) for name, array in values.items()}
+    return pa.record_batch({"shard": pa.array(shards[firsts], pa.int32()), **blobs})
 
 
 def _partial_counts(pending: list[_Tokens], n_shards: int) -> Batches:
     words = [tokens.words[tokens.entries] for tokens in pending]
-    longer = [grams for tokens in pending for _, grams in tokens.longer]
-    for are_words, occurrences in ((True, words), (False, longer)):
-        if occurrences:
-            keys, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-            rows = pa.record_batch(_by_shard(n_shards, keys, counts=counts.astype(np.uint32)))
-            yield rows.add_column(1, "are_words", pa.repeat(are_words, len(rows)))
+    for are_words, occurrences in ((True, words), (False, [tokens.grams() for tokens in pending])):
+        keys, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+        rows = _by_shard(shard_of(keys, n_shards), keys=keys, counts=counts.astype(np.uint32))
+        yield rows.add_column(1, "are_words", pa.repeat(are_words, len(rows)))
 
 
 def _build_shard(parts: pa.Table) -> pa.Table:
@@ -232,41 +234,53 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            for slab, texts in zip(batch["slab"], batch["texts"]):
-                keys = np.sort(_Tokens(texts.values, totals.order).keys())
-                rows = pa.record_batch(_by_shard(n_shards, keys[starts_run(keys)]))
-                yield rows.append_column("slab", pa.repeat(slab, len(rows)))
-
-    def answer(batches: Batches) -> Batches:
-        """Each shard's own row comes first, and the questions to it stream past."""
-        counts = None
-        for batch in batches:
-            cuts = np.flatnonzero(starts_run(batch["shard"].to_numpy())).tolist()
-            for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-                if batch["blocks"][start].is_valid:
-                    counts, start = _Counts.of(pa.table(batch[start : start + 1])), start + 1
-                questions = batch[start:end]
-                keys, offsets = values_of(questions["keys"], np.uint64)
-                found = {"levels": counts.filter.levels(keys), "exact": counts.exact(keys)}
-                blobs = {name: binary_array(values, offsets) for name, values in found.items()}
-                yield pa.record_batch({"slab": questions["slab"], "shard": questions["shard"], **blobs})
+            for slab, texts in zip(batch["slab"].to_pylist(), batch["texts"]):
+                yield from _questions(_Tokens(texts.values, totals.order), slab, n_shards)
 
     def score(slab: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, answers = _Tokens(slab["texts"][0].values, totals.order), answers.sort_by("shard")
-        _, asked = np.unique(tokens.keys(), return_inverse=True)
-        levels = values_of(answers["levels"], np.uint8)[0][asked]
-        exact = values_of(answers["exact"], np.int64)[0][asked[: len(tokens.words)]]
+        tokens = _Tokens(slab["texts"][0].values, totals.order)
+        answers = answers.sort_by([("role", "ascending"), ("shard", "ascending")])
+        words, word_asked = np.unique(tokens.words, return_inverse=True)
+        _, gram_asked = np.unique(tokens.grams(), return_inverse=True)
+        levels = values_of(answers["levels"], np.uint8)[0][np.append(word_asked, len(words) + gram_asked)]
+        exact = values_of(answers["exact"], np.int64)[0][word_asked]
         return pa.table(tokens.scores(slab["ids"][0].values, levels, exact, totals))
 
     every_shard = docs.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
     contents = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("blocks", "words", "counts"))
-    shards = every_shard.join(model.shards, "shard", "left").select("shard", *contents)
-    with working_tables(docs.sparkSession) as store:
+    shards = every_shard.join(model.shards, "shard", "left").select("shard", F.lit(_SHARD).alias("role"), *contents)
+    with working_tables(docs.sparkSession) as store, temporary_settings(docs.sparkSession, _FOR_LARGE_ROWS):
         rows = map_slabs(docs, as_one_row, "ids array<bigint>, texts array<string>")
         stored = store(rows.withColumn("slab", F.monotonically_increasing_id()))
-        questions = map_batches(stored.select("slab", "texts"), ask, "shard int, keys binary, slab bigint")
-        met = shards.unionByName(questions, allowMissingColumns=True)
-        met = met.repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
-        schema = "slab bigint, shard int, levels binary, exact binary"
-        answers = store(map_batches(met.sortWithinPartitions("shard", F.asc_nulls_first("slab")), answer, schema))
+        questions = map_batches(stored.select("slab", "texts"), ask, "shard int, keys binary, role int, slab bigint")
+        met = (
+            shards.unionByName(questions, allowMissingColumns=True)
+            .repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
+            .sortWithinPartitions("shard", "role")
+        )
+        answers = store(map_batches(met, _answers, "slab bigint, role int, shard int, levels binary, exact binary"))
         return scratch_table(stored.groupBy("slab").cogroup(answers.groupBy("slab")).applyInArrow(score, _SCORES))
+
+
+def _questions(tokens: _Tokens, slab: int, n_shards: int) -> Batches:
+    """A slab's distinct keys, in order. Exact counts need a word's whole key, while the filter needs only half."""
+    for role, keys in ((_WORDS, np.sort(tokens.words)), (_GRAMS, np.sort(tokens.grams()))):
+        keys = keys[starts_run(keys)]
+        rows = _by_shard(shard_of(keys, n_shards), keys=keys if role == _WORDS else short_keys(keys))
+        rows = rows.append_column("role", pa.repeat(pa.scalar(role, pa.int32()), len(rows)))
+        yield rows.append_column("slab", pa.repeat(slab, len(rows)))
+
+
+def _answers(batches: Batches) -> Batches:
+    """Each shard's own row comes first, and the questions to it stream past, a few at a time."""
+    counts = None
+    for (_, role), rows in uniform_runs(batches, "shard", "role"):
+        if role == _SHARD:
+            counts = _Counts.of(pa.table(rows))
+            continue
+        for questions in (rows[part] for part in slabs(rows["keys"])):
+            keys, offsets = values_of(questions["keys"], np.uint64 if role == _WORDS else np.uint32)
+            exact = binary_array(counts.exact(keys), offsets) if role == _WORDS else pa.repeat(b"", len(questions))
+            levels = binary_array(counts.filter.levels(keys), offsets)
+            asked = questions.select(["slab", "role", "shard"])
+            yield asked.append_column("levels", levels).append_column("exact", exact)
