@@ -17,7 +17,7 @@ from tests.support import in_order, rows_of, table
 from tillwise.llm.packing import assemble_sequences, best_fit_decreasing, pack, pack_documents
 from tillwise.llm.tokens import Encoder, default_tokenizer_path
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "a", "the", "é", "語", "1."]
+FRAGMENTS = [*"  \n\n\t\u00a0\u2003\u3000\x85\x1c'aZé語1.,!", "'s", "the", ".\n", "..."]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -43,6 +43,13 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_remembered_and_forgotten_words_get_the_same_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.tokens.CACHE_BYTES", 1_500)
+    encoder = Encoder(tokenizer)
+    for text in (prose(seed, 30, vocabulary=200) for seed in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
 def test_each_item_goes_to_the_fullest_bin_that_has_room(lengths):
     fills = []

@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +16,10 @@ from tillwise.llm.arrays import binary_array, bytes_of, offsets_of, positions_wi
 from tillwise.llm.batches import map_slabs
 
 TOKEN_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 64
+# Each worker remembers the ids of the words that it has met, and starts afresh beyond this size.
+CACHE_BYTES = 48 * 1024 * 1024
 
+_PUNCTUATION = ".,;:!?"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -61,22 +63,16 @@ def token_pieces(docs: DataFrame, max_length: int, tokenizer_path: str | None =
 class Encoder:
     """Gives the same ids as its tokenizer, many times faster where no token can span two words.
 
-    A byte-level tokenizer always starts a token at a space that follows other text. Each distinct
-    word is therefore encoded once, and a text's ids are gathered from those of its words.
+    A byte-level tokenizer splits a text into words before it looks for tokens. Each distinct word
+    is therefore encoded once, and a text's ids are gathered from those of its words.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        splitter = tokenizer.pre_tokenizer
-        self._splits_words = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and tokenizer.normalizer is None
-            and not any(added.rstrip or " " in added.content for added in tokenizer.get_added_tokens_decoder().values())
-        )
+        self._words = self._ids = pa.array([], pa.binary())
+        self._splits_words = _splits_words(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offset in them."""
@@ -84,24 +80,26 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._splits_words:
-            is_cut[_spaces_after_text(data)] = True
+            is_cut[:-1] |= _starts_word(data)
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_array(data, cuts))
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids, word_offsets = values_of(self._encode_words(distinct).take(words.indices), TOKEN_TYPE)
+        ids, word_offsets = values_of(self._encode_words(words.dictionary).take(words.indices), TOKEN_TYPE)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return pa.array([known.get(word) or self._encode_new(word) for word in words], pa.large_binary())
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        # Looking up the known words among the few wanted ones spares building a table of them all.
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
 
-    def _encode_new(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self._known[word] = ids
-        return ids
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in new.cast(pa.string()).to_pylist()]
+        new_ids = binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), offsets_of(list(map(len, ids))))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
 
 
 @lru_cache(maxsize=1)
@@ -109,9 +107,31 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
 
 
-def _spaces_after_text(data: np.ndarray) -> np.ndarray:
-    """The spaces of UTF-8 data that certainly follow something other than white space."""
-    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether a text can be cut wherever ``_starts_word`` says so without a change to its ids."""
+    splitter = tokenizer.pre_tokenizer
+    reaches_over_cuts = any(
+        added.lstrip or added.rstrip or added.single_word or set(added.content) & set(f" \n{_PUNCTUATION}")
+        for added in tokenizer.get_added_tokens_decoder().values()
+    )
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return is_plain and tokenizer.normalizer is None and not reaches_over_cuts
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """The bytes of UTF-8 data at which a word certainly starts.
+
+    These are a space or line feed after text, text after such a line feed, and punctuation after a letter.
+    """
+
+    def back(values: np.ndarray, steps: int = 1) -> np.ndarray:
+        return np.concatenate([np.zeros(steps, values.dtype), values])[: len(values)]
+
     # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
-    is_unsure = (data[spaces - 1] <= ord(" ")) | (data[spaces - 2] == 0xC2) | (data[spaces - 3] - 0xE1 <= 2)
-    return spaces[~is_unsure]
+    two_bytes, three_bytes = data == 0xC2, data - 0xE1 <= 2
+    starts_text = (data > ord(" ")) & ~two_bytes & ~three_bytes
+    after_text = back(starts_text) & ~back(two_bytes, 2) & ~back(three_bytes, 3)
+    line_feeds = after_text & (data == ord("\n"))
+    is_punctuation = np.any([data == mark for mark in _PUNCTUATION.encode()], axis=0)
+    after_letter = back((data | 0x20) - ord("a") < 26)
+    return after_text & (data == ord(" ")) | line_feeds | back(line_feeds) & starts_text | after_letter & is_punctuation
