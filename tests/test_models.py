@@ -232,3 +232,8 @@ def test_learned_limits_follow_a_products_share_and_the_feeds_pace(spark):
 def test_an_old_purchase_moves_a_learned_limit_less_than_a_new_one(spark):
     limits = SpikeLimits.fit(history(spark, [sale(1, "old", 0, quantity=16), sale(1, "new", 120, quantity=3)]))
     assert_rows(limits.shares, [("old", 0.25), ("new", 0.75)])
+
+
+def test_one_absurd_order_hardly_moves_what_is_learned(spark):
+    limits = SpikeLimits.fit(history(spark, [sale(1, "a", 0, quantity=2)] * 999 + [sale(1, "b", 0, quantity=10**9)]))
+    assert (limits.large_order, limits.dispersion) == (2, pytest.approx(2, rel=0.01))

@@ -33,12 +33,16 @@ class SpikeLimits:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "SpikeLimits":
-        """Learn from all purchases. Their weight halves every ``HALF_LIFE_DAYS``, as the assortment moves on."""
+        """Learn from all purchases. Their weight halves every ``HALF_LIFE_DAYS``, as the assortment moves on.
+
+        An order beyond the large ones weighs less the larger it is, so a keying error cannot lift every limit.
+        """
         bought = purchases(history, "date", "product").withColumn("day", utc.day_number("date"))
-        last_day = bought.agg(F.max("day")).first()[0] or 0
-        weighted = F.col("quantity") * F.pow(0.5, (last_day - F.col("day")) / HALF_LIFE_DAYS)
-        percentile = F.percentile_approx("quantity", LARGE_ORDER_PERCENTILE)
-        units, squares, large_order = bought.agg(F.sum(weighted), F.sum(weighted * bought.quantity), percentile).first()
+        size = F.col("quantity")
+        last_day, large_order = bought.agg(F.max("day"), F.percentile_approx(size, LARGE_ORDER_PERCENTILE)).first()
+        recency = F.pow(0.5, (F.lit(last_day) - F.col("day")) / HALF_LIFE_DAYS)
+        weighted = size * recency * F.pow(F.least(F.lit(large_order) / size, F.lit(1.0)), 2)
+        units, squares = bought.agg(F.sum(weighted), F.sum(weighted * size)).first()
         units = units or 1
         shares = bought.groupBy("product").agg((F.sum(weighted) / units).alias("share"))
         return cls(broadcast_if_small(shares), 1 / units, (squares or 1) / units, large_order or 1)
