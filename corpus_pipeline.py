@@ -7,11 +7,12 @@
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.contamination import drop_contaminated, with_long_lines
+from tillwise.llm.contamination import drop_contaminated, with_line_runs
 from tillwise.llm.near_duplicates import drop_near_duplicates
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import keep_good_quality, train_quality_model
@@ -48,8 +49,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item or one of its long lines. Null and blank texts stay."""
-    return drop_contaminated(docs, with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item or a run of its lines. Null and blank texts stay."""
+    return drop_contaminated(docs, with_line_runs(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to shared storage and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
-    with working_tables(spark) as store:
+    with ExitStack() as in_use:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            # A stage's input is cleared away as soon as its result is written.
+            with in_use.pop_all():
+                store = in_use.enter_context(working_tables(spark))
+                docs = store(stage(spark, docs, sf_dir))
         return scratch_table(last_stage(spark, docs, sf_dir))
 
 

@@ -12,7 +12,7 @@ from tillwise.llm.contamination import (
     closest_passage,
     drop_contaminated,
     find_leaks,
-    with_long_lines,
+    with_line_runs,
 )
 
 ITEMS = "item_id bigint, text string"
@@ -67,10 +67,10 @@ def test_leaks_are_found_up_to_the_budget_and_odd_rows_are_defined(spark, monkey
     assert_rows(found.select("doc_id", "leaks.item_id", "leaks.edits"), expected)
 
 
-def test_a_long_line_of_an_item_is_a_leak_on_its_own(spark):
-    lines = [prose(1, 13), prose(2, 12), prose(3, 30)]
-    docs = corpus(spark, [(1, lines[0]), (2, lines[1]), (3, None)])
-    kept = drop_contaminated(docs, with_long_lines(table(spark, ITEMS, [(1, "\n".join(lines))])))
+def test_lines_of_an_item_are_a_leak_once_they_have_ten_words(spark):
+    lines = [prose(1, 10), prose(2, 9), prose(3, 4), prose(4, 30), prose(5, 9)]
+    docs = corpus(spark, [(1, lines[0]), (2, f"{lines[1]}\n{lines[4]}"), (3, None), (4, "\n".join(lines[1:3]))])
+    kept = drop_contaminated(docs, with_line_runs(table(spark, ITEMS, [(1, "\n".join(lines))])))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "leaks"), [(2, "extra"), (3, "extra")])
 

@@ -74,13 +74,26 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, tolerance: Tolerance =
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
-def with_long_lines(items: DataFrame, min_words: int = 13) -> DataFrame:
-    """The items, and each of their lines of ``min_words`` words as a further text under the same id.
+def with_line_runs(items: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items, and under the same ids their shortest runs of whole lines that have ``min_words`` words.
 
     Line deduplication can cut a leaked item apart, and what it leaves of it is still a leak.
     """
-    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    return items.select("item_id", "text").union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
+    lines = items.select("item_id", F.split("text", "\n").alias("lines"))
+    counted = lines.withColumn("words", F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))))
+
+    def run_from(_line: Column, start: Column) -> Column:
+        def grown(run: Column, words: Column) -> Column:
+            return F.when(run[1] < min_words, F.array(run[0] + 1, run[1] + words)).otherwise(run)
+
+        def as_text(run: Column) -> Column:
+            return F.when(run[1] >= min_words, F.array_join(F.slice("lines", start + 1, run[0]), "\n"))
+
+        # A run is its number of lines and its number of words.
+        return F.aggregate(F.slice("words", start + 1, F.size("words")), F.lit([0, 0]), grown, as_text)
+
+    runs = counted.select("item_id", F.explode(F.array_compact(F.transform("lines", run_from))))
+    return items.select("item_id", "text").union(runs)
 
 
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
