@@ -20,7 +20,11 @@ from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import scratch_path
 
 # A slab is the run of whole texts that is worked on at once. Its arrays take a few dozen times this much memory.
-SLAB_BYTES = 2 * 1024 * 1024
+SLAB_BYTES = 1024 * 1024
+# Spark's default of 64 MB is held several times over, outside the heap, by the executor and each of its workers.
+BATCH_BYTES = 8 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -28,7 +32,14 @@ _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session's Python workers ready for texts. A batch size that the caller has set is left alone."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came to them as an archive."""
     package = Path(__file__).parents[1]
     with _shipping:
@@ -68,7 +79,7 @@ def uniform_runs(batches: Batches, *columns: str) -> Iterator[tuple[tuple, pa.Re
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``work``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -86,7 +97,7 @@ def map_slabs(docs: DataFrame, work: Callable[[pa.Array, pa.Array], pa.RecordBat
 
 def from_text(spark: SparkSession, work: Callable[[pa.Array], pa.Array], data_type: str, text: Column) -> Column:
     """A column that ``work`` computes, one value for each text of a slab."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(data_type)
     def each_slab(texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import ship_library
+from tillwise.llm.batches import prepare_workers
 from tillwise.llm.tokens import token_pieces
 from tillwise.sources.scratch import scratch_table, working_tables
 
@@ -33,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_I
     A sequence is filled without gaps from offset 0. Repeated rows are placed once each, and other
     columns are carried along but take no part in the packing. Any other length is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     numbered = scratch_table(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")))
     items = numbered.select("item", F.col("row.length").cast("bigint").alias("length"))
     joined = numbered.join(_placements(items, capacity, group_items), "item")

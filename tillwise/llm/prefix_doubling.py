@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import ship_library
+from tillwise.llm.batches import prepare_workers
 from tillwise.operators.ordered import OrderedScan, running_count, running_max
 from tillwise.sources.scratch import Store
 
@@ -43,7 +43,7 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
     are walked in both directions. A first walk finds the few intervals that are open at each block's
     ends, and the second starts from these, so an interval may span any number of blocks.
     """
-    ship_library(suffixes.sparkSession)
+    prepare_workers(suffixes.sparkSession)
     blocks = suffixes.withColumn("block", F.floor(F.col("position") / BLOCK_SUFFIXES)).groupBy("block")
     schema = f"block bigint, lowest bigint, forward {_INTERVALS}, backward {_INTERVALS}"
     ends = sorted(blocks.applyInArrow(_block_ends, schema).collect())

@@ -17,7 +17,7 @@ from tillwise.llm.batches import map_slabs
 
 TOKEN_TYPE = np.dtype("<u4")
 # Each worker remembers the ids of the words that it has met, and starts afresh beyond this size.
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 32 * 1024 * 1024
 
 _PUNCTUATION = ".,;:!?"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -99,6 +99,7 @@ class Encoder:
         ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in new.cast(pa.string()).to_pylist()]
         new_ids = binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), offsets_of(list(map(len, ids))))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
 
