@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import Document, corpus, odd_documents, prose, words_of
 from tests.support import assert_rows, in_order, rows_of
 from tillwise.llm import language_model
-from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_blocks
+from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_bits
 from tillwise.llm.language_model import HALF_WEIGHT_COUNT, HISTORY_WEIGHT, score_texts, train_language_model
 
 END = "\n"
@@ -45,8 +45,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     draw = np.random.default_rng(1)
     keys, absent = draw.integers(0, 2**64, (2, 50_000), np.uint64)
     counts = np.append(draw.zipf(2.0, len(keys) - 1), 2**40)
-    blocks = filter_blocks(keys, counts)
-    bloom = LogFrequencyFilter(blocks, np.array([0, len(blocks)]))
+    bits = filter_bits(keys, counts)
+    bloom = LogFrequencyFilter(bits, np.array([0, len(bits)]))
     excess = bloom.levels(keys) - np.array([count.bit_length() for count in counts.tolist()])
     assert excess.min() == 0 and np.mean(excess > 0) < 0.015 and np.mean(bloom.levels(absent) > 0) < 0.015
     assert expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]

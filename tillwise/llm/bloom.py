@@ -2,7 +2,7 @@
 
 After Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A key whose count has L binary
 digits is inserted as the events (key, 1) to (key, L), and a lookup probes upwards until one is missing.
-A level is never too low. It is too high with the filter's false-positive rate, about one percent.
+A level is never too low. It is too high with the filter's ``FALSE_POSITIVE_RATE``.
 """
 
 import math
@@ -12,9 +12,11 @@ import numpy as np
 
 from tillwise.llm.arrays import mix
 
-BITS_PER_EVENT = 12
-# All bits of an event lie in one 64-bit block, so a probe reads memory once.
-_BITS_SET = 5
+FALSE_POSITIVE_RATE = 0.01
+
+# The smallest filter with that rate.
+_BITS_PER_EVENT = -math.log(FALSE_POSITIVE_RATE) / math.log(2) ** 2
+_BITS_SET = round(_BITS_PER_EVENT * math.log(2))
 _TOP_LEVEL = 63
 
 
@@ -28,14 +30,17 @@ def short_keys(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint32)
 
 
-def filter_blocks(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits of one shard, sized for its distinct ``keys`` and their ``counts``."""
+def filter_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The packed bits of one shard, sized for its distinct ``keys`` and their ``counts``."""
     _, levels = np.frexp(counts)
-    blocks = np.zeros(max(math.ceil(int(levels.sum()) * BITS_PER_EVENT / 64), 1), np.uint64)
+    bits = np.zeros(8 * math.ceil(int(levels.sum()) * _BITS_PER_EVENT / 8), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(blocks, *_event_bits(keys, level, np.uint64(len(blocks))))
-    return blocks
+        hashes = _events(keys, level)
+        for _ in range(_BITS_SET):
+            hashes = mix(hashes)
+            bits[_scaled(hashes, np.uint64(len(bits)))] = True
+    return np.packbits(bits, bitorder="little")
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
@@ -46,35 +51,35 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The ``filter_blocks`` of all shards end to end, or of the only shard whose keys will be asked for."""
+    """The ``filter_bits`` of all shards end to end, or of the only shard whose keys will be asked for."""
 
-    blocks: np.ndarray
+    bits: np.ndarray
     shard_offsets: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The number of binary digits of each key's count; 0 for a key that was not inserted."""
         shards = shard_of(keys, len(self.shard_offsets) - 1)
-        starts, sizes = self.shard_offsets[shards], np.diff(self.shard_offsets).astype(np.uint64)[shards]
+        first_bits, n_bits = 8 * self.shard_offsets[shards], 8 * np.diff(self.shard_offsets).astype(np.uint64)[shards]
         levels = np.zeros(len(keys), np.uint8)
-        climbing = np.flatnonzero(sizes)
+        climbing = np.flatnonzero(n_bits)
         for level in range(1, _TOP_LEVEL + 1):
             if not len(climbing):
                 break
-            blocks, masks = _event_bits(keys[climbing], level, sizes[climbing])
-            climbing = climbing[self.blocks[starts[climbing] + blocks] & masks == masks]
+            climbing = climbing[self._holds(_events(keys[climbing], level), first_bits[climbing], n_bits[climbing])]
             levels[climbing] = level
         return levels
 
+    def _holds(self, hashes: np.ndarray, first_bits: np.ndarray, n_bits: np.ndarray) -> np.ndarray:
+        all_set = np.ones(len(hashes), np.uint8)
+        for _ in range(_BITS_SET):
+            hashes = mix(hashes)
+            places = first_bits + _scaled(hashes, n_bits)
+            all_set &= self.bits[places >> 3] >> (places.astype(np.uint8) & 7)
+        return all_set.view(bool)
+
 
-def _event_bits(keys: np.ndarray, level: int, n_blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each event and the bits that it sets there."""
-    hashes = mix(short_keys(keys) + np.uint64(level << 32))
-    draws = mix(hashes)
-    masks = np.zeros(len(keys), np.uint64)
-    for _ in range(_BITS_SET):
-        masks |= np.uint64(1) << (draws >> np.uint64(58))
-        draws <<= np.uint64(6)
-    return _scaled(hashes, n_blocks), masks
+def _events(keys: np.ndarray, level: int) -> np.ndarray:
+    return short_keys(keys) + np.uint64(level << 32)
 
 
 def _scaled(hashes: np.ndarray, limit: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ Tokens are words, with A-Z lower-cased, and one end token after each text.
 """
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero
-from tillwise.llm.arrays import binary_array, extend_grams, list_array, positions_within, starts_run, values_of
+from tillwise.llm.arrays import (
+    binary_array,
+    extend_grams,
+    list_array,
+    offsets_of,
+    positions_within,
+    starts_run,
+    values_of,
+)
 from tillwise.llm.batches import Batches, map_batches, map_slabs, readable_text, slabs, uniform_runs
-from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_blocks, shard_of, short_keys
+from tillwise.llm.bloom import LogFrequencyFilter, expected_counts, filter_bits, shard_of, short_keys
 from tillwise.llm.words import Words, hash_strings
 from tillwise.session import shuffle_partitions, temporary_settings
 from tillwise.sources.scratch import scratch_table, working_tables
@@ -37,7 +46,16 @@ _END = hash_strings(pa.array(["\n"]))
 # What a row that is sent to a shard holds: the shard itself, or a question about words or longer n-grams.
 _SHARD, _WORDS, _GRAMS = range(3)
 # Spark sizes its batches for thousands of small rows, but a slab or a shard is a single large one.
-_FOR_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 4, "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_FOR_LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 4}
+# A shard's arrays: its part of the filter, and its sorted words with their exact counts. Most counts fit a byte.
+_SHARD_ARRAYS = {
+    "bits": np.uint8,
+    "rare_words": np.uint64,
+    "rare_counts": np.uint8,
+    "frequent_words": np.uint64,
+    "frequent_counts": np.int64,
+}
+_MOST_IF_RARE = np.iinfo(np.uint8).max
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -52,7 +70,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` holds each ``shard``'s filter ``blocks``, and its single ``words`` with their exact ``counts``."""
+    """``shards`` has a row for each shard with keys: its part of the filter, and exact counts of single words."""
 
     shards: DataFrame
     n_shards: int
@@ -79,10 +97,10 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
             yield from _partial_counts(pending, n_shards)
 
     counts = map_batches(texts, count, "shard int, are_words boolean, keys binary, counts binary")
-    schema = "shard int, blocks binary, words binary, counts binary, n_tokens bigint, n_distinct bigint"
+    schema = "shard int, n_tokens bigint, n_distinct bigint, " + ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
     by_shard = counts.repartitionById(min(n_shards, partitions), "shard").groupBy("shard")
     shards = scratch_table(by_shard.applyInArrow(_build_shard, schema))
-    size = F.length("blocks") + F.length("words") + F.length("counts")
+    size = sum(map(F.length, _SHARD_ARRAYS))
     n_bytes, *totals = shards.agg(*map(sum_or_zero, (size, "n_tokens", "n_distinct"))).first()
     return LanguageModel(shards, n_shards, n_bytes, Totals(order, *totals))
 
@@ -97,13 +115,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if model.n_bytes > BROADCAST_BYTES:
         return _score_by_shuffle(docs, model)
-    totals = model.totals
-    shared = docs.sparkSession.sparkContext.broadcast(_Counts.of(model.shards.toArrow(), model.n_shards))
+    totals, shards = model.totals, model.shards.orderBy("shard").toLocalIterator()
+    shared = docs.sparkSession.sparkContext.broadcast(_Counts(shards, model.n_shards))
 
     def score(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         tokens, counts = _Tokens(texts, totals.order), shared.value
-        levels = counts.filter.levels(np.append(tokens.words, tokens.grams()))
-        return tokens.scores(ids, levels, counts.exact(tokens.words), totals)
+        keys, asked = np.unique(np.append(tokens.words, tokens.grams()), return_inverse=True)
+        return tokens.scores(ids, counts.filter.levels(keys)[asked], counts.exact(tokens.words), totals)
 
     return map_slabs(docs, score, _SCORES)
 
@@ -135,6 +153,8 @@ class _Tokens:
         """Score from the filter's ``levels`` for the words and then the grams, and ``exact`` word counts."""
         sizes = [len(self.words), *(len(ends) for ends, _ in self.longer)]
         of_words, *of_longer = np.split(expected_counts(levels), np.cumsum(sizes)[:-1])
+        # A false positive on a frequent word would shift nearly every text, so its known level overrules the filter.
+        of_words = np.where(exact > _MOST_IF_RARE, expected_counts(np.frexp(exact)[1]), of_words)
         add_one_total = totals.n_tokens + totals.n_distinct + 1
         shorter = np.minimum(of_words, totals.n_tokens)[self.entries]
         probabilities = (shorter + 1) / add_one_total
@@ -159,29 +179,26 @@ class _Tokens:
         )
 
 
-@dataclass(frozen=True)
 class _Counts:
-    """Shards of a model in memory."""
-
-    filter: LogFrequencyFilter
-    words: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, shards: pa.Table, n_shards: int = 1) -> "_Counts":
-        """Load all ``n_shards``, of which those without keys have no row, or a single one."""
-        shards = shards.sort_by("shard")
-        blocks, offsets = values_of(shards["blocks"], np.uint64)
-        if len(shards) < n_shards:
-            offsets = offsets[np.searchsorted(shards["shard"].to_numpy(), np.arange(n_shards + 1))]
-        words, counts = values_of(shards["words"], np.uint64)[0], values_of(shards["counts"], np.int64)[0]
-        return cls(LogFrequencyFilter(blocks, offsets), words, counts)
+    """Shards of a model in memory: all ``n_shards`` in order, or a single one."""
+
+    def __init__(self, shards: Iterable[Mapping], n_shards: int = 1):
+        contents = {name: bytearray() for name in _SHARD_ARRAYS}
+        sizes = np.zeros(n_shards, np.int64)
+        for shard in shards:
+            sizes[shard["shard"] % n_shards] = len(shard["bits"])
+            for name, content in contents.items():
+                content.extend(shard[name])
+        bits, *exact = (np.frombuffer(contents[name], kind) for name, kind in _SHARD_ARRAYS.items())
+        self.filter = LogFrequencyFilter(bits, offsets_of(sizes))
+        self._word_tables = [(words, counts) for words, counts in (exact[:2], exact[2:]) if len(words)]
 
     def exact(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        nearest = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[nearest] == words, self.counts[nearest], 0)
+        found = np.zeros(len(words), np.int64)
+        for known, counts in self._word_tables:
+            nearest = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            found += counts[nearest] * (known[nearest] == words)
+        return found
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,16 +229,10 @@ def _build_shard(parts: pa.Table) -> pa.Table:
         return _sum_by_key(values_of(rows["keys"], np.uint64)[0], values_of(rows["counts"], np.uint32)[0])
 
     words, counts = summed(parts.filter(parts["are_words"]))
-    return pa.table(
-        {
-            "shard": parts["shard"][:1],
-            "blocks": [filter_blocks(*summed(parts)).tobytes()],
-            "words": [words.tobytes()],
-            "counts": [counts.tobytes()],
-            "n_tokens": [int(counts.sum())],
-            "n_distinct": [len(words)],
-        }
-    )
+    is_rare = counts <= _MOST_IF_RARE
+    arrays = (filter_bits(*summed(parts)), words[is_rare], counts[is_rare], words[~is_rare], counts[~is_rare])
+    blobs = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_SHARD_ARRAYS.items(), arrays)}
+    return pa.table({"shard": parts["shard"][:1], "n_tokens": [int(counts.sum())], "n_distinct": [len(words)], **blobs})
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -247,7 +258,7 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table(tokens.scores(slab["ids"][0].values, levels, exact, totals))
 
     every_shard = docs.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    contents = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("blocks", "words", "counts"))
+    contents = (F.coalesce(name, F.lit(b"")).alias(name) for name in _SHARD_ARRAYS)
     shards = every_shard.join(model.shards, "shard", "left").select("shard", F.lit(_SHARD).alias("role"), *contents)
     with working_tables(docs.sparkSession) as store, temporary_settings(docs.sparkSession, _FOR_LARGE_ROWS):
         rows = map_slabs(docs, as_one_row, "ids array<bigint>, texts array<string>")
@@ -276,7 +287,7 @@ def _answers(batches: Batches) -> Batches:
     counts = None
     for (_, role), rows in uniform_runs(batches, "shard", "role"):
         if role == _SHARD:
-            counts = _Counts.of(pa.table(rows))
+            counts = _Counts(rows.to_pylist())
             continue
         for questions in (rows[part] for part in slabs(rows["keys"])):
             keys, offsets = values_of(questions["keys"], np.uint64 if role == _WORDS else np.uint32)
