@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.sources.filesystem import Location, escape_glob
 from tillwise.sources.scratch import broadcast_if_small
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def source_file_name(uri: Column) -> Column:
     """The name of the file at ``uri``, which is a scan's ``_metadata.file_path``."""
@@ -86,6 +88,9 @@ def placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A split is always read in the same order, so a retried task gives the same numbers.
     """
+    # Left alone, the size of splits follows the number of cores, so a lost executor would renumber a second pass.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     return _scan(spark, path).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
