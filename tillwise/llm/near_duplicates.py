@@ -25,7 +25,7 @@ from tillwise.llm.batches import map_slabs
 from tillwise.llm.corpus import without_repeated_rows
 from tillwise.llm.minhash import MinHash
 from tillwise.operators.components import connected_components
-from tillwise.sources.scratch import Store, scratch_table, working_tables
+from tillwise.sources.scratch import Store, broadcast_if_small, scratch_table, working_tables
 
 # A side of a tile holds about this many shingles. Each document counts for some more, which bounds their number.
 BLOCK_SHINGLES = 1_000_000
@@ -70,7 +70,8 @@ class _Search:
         )
         self.members = store(self._members_of_shared_buckets())
         # Whole sets are larger than their texts, so they are made only for documents that have a candidate.
-        candidates = docs.select("doc_id", "text").join(self.members.select("doc_id").distinct(), "doc_id", "left_semi")
+        candidate_ids = broadcast_if_small(self.members.select("doc_id").distinct())
+        candidates = docs.select("doc_id", "text").join(candidate_ids, "doc_id", "left_semi")
         self.sets = store(_shingle_sets(candidates.distinct(), minhash))
 
     def roots(self) -> DataFrame:
