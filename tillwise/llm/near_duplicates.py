@@ -83,8 +83,9 @@ class _Search:
         meetings = self.store(self._meetings(self._hopeful(unsettled)))
         if meetings.isEmpty():
             return roots
-        links = self.store(self._tile_links(meetings))
-        return roots if links.isEmpty() else connected_components(roots.union(links))
+        merges = connected_components(self._tile_links(meetings))
+        moved = roots.join(merges.toDF("root", "new_root"), "root", "left")
+        return merges.union(moved.select("node", F.coalesce("new_root", "root")))
 
     def _members_of_shared_buckets(self) -> DataFrame:
         """The pivot is the smallest set: where members share a passage, it has the least besides."""
@@ -150,7 +151,7 @@ class _Search:
         tiles = guests.withColumn("probes", F.lit(True)).union(others.withColumn("probes", F.lit(False)))
         minhash = self.minhash
         return tiles.groupBy("host", "row", "column").applyInArrow(
-            lambda tile: _joining_links(tile, minhash), "doc_id bigint, other bigint"
+            lambda tile: _joining_links(tile, minhash), "component_id bigint, other bigint"
         )
 
 
@@ -204,9 +205,9 @@ def _spans_components() -> Column:
 
 
 def _joining_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """Compare a tile's probing rows with its others, except those that are already connected."""
-    ids, sizes, shares, probes = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "shares", "probes"))
-    components = tile["component_id"].to_numpy().copy()
+    """Links between components, from comparing a tile's probing rows with its others that are not yet connected."""
+    ids, sizes, shares, probes = (tile[name].to_numpy() for name in ("component_id", "n_shingles", "shares", "probes"))
+    components = ids.copy()
     signatures = np.stack(tile["signature"].to_numpy())
     sets = [shingles.view(np.uint64) for shingles in tile["shingles"].to_numpy()]
     least_agreement = minhash.least_agreement()
@@ -221,4 +222,4 @@ def _joining_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
             if minhash.is_similar(np.count_nonzero(found), sizes[probe], sizes[other]):
                 links.append((ids[probe], ids[other]))
                 components[components == components[other]] = components[probe]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["component_id", "other"])
