@@ -80,10 +80,12 @@ class _Search:
         unsettled = self.store(self._unsettled_members(roots))
         if unsettled.isEmpty():
             return roots
-        meetings = self.store(self._meetings(self._hopeful(unsettled)))
+        contested_ids = broadcast_if_small(unsettled.select("doc_id", "component_id").distinct())
+        contested = self.store(self.sets.join(contested_ids, "doc_id"))
+        meetings = self.store(self._meetings(self._hopeful(unsettled, contested)))
         if meetings.isEmpty():
             return roots
-        merges = connected_components(self._tile_links(meetings))
+        merges = connected_components(self._tile_links(meetings, contested))
         moved = roots.join(merges.toDF("root", "new_root"), "root", "left")
         return merges.union(moved.select("node", F.coalesce("new_root", "root")))
 
@@ -113,9 +115,8 @@ class _Search:
         buckets = members.groupBy("bucket").agg(_spans_components(), F.min("n_shingles").alias("smallest"))
         return members.join(self.store(buckets.where("is_mixed").select("bucket", "smallest")), "bucket")
 
-    def _hopeful(self, unsettled: DataFrame) -> DataFrame:
+    def _hopeful(self, unsettled: DataFrame, contested: DataFrame) -> DataFrame:
         """No set of another component has more in common with a document than the shingles that it ``shares``."""
-        contested = self.sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id")
         shingles = contested.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
         mixed = self.store(shingles.groupBy("shingle").agg(_spans_components()).where("is_mixed").select("shingle"))
         shares = self.store(shingles.join(mixed, "shingle").groupBy("doc_id").agg(F.count("*").alias("shares")))
@@ -129,11 +130,11 @@ class _Search:
         buckets = parties.groupBy("bucket").agg(_spans_components(), host.alias("host")).where("is_mixed")
         return members.join(self.store(buckets), "bucket").select("host", "doc_id", "component_id", "shares").distinct()
 
-    def _tile_links(self, meetings: DataFrame) -> DataFrame:
+    def _tile_links(self, meetings: DataFrame, contested: DataFrame) -> DataFrame:
         """A tile holds a block of a meeting's guests, who are not of the host, and a block of all its members."""
         is_guest = F.col("component_id") != F.col("host")
         weight = F.col("n_shingles") + _SHINGLES_PER_DOCUMENT
-        members = meetings.join(self.sets, "doc_id")
+        members = meetings.join(contested, ["doc_id", "component_id"])
         grids = members.groupBy("host").agg(
             F.ceil(F.sum(F.when(is_guest, weight)) / BLOCK_SHINGLES).alias("rows"),
             F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("columns"),
