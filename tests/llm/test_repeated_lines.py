@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import Document, corpus, odd_documents
 from tests.support import assert_rows, rows_of, table
 from tillwise.llm import prefix_doubling
-from tillwise.llm.prefix_doubling import longest_earlier_matches, suffix_array
+from tillwise.llm.prefix_doubling import Place, longest_earlier_matches, suffix_array
 from tillwise.llm.repeated_lines import remove_repeated_lines
 from tillwise.sources.scratch import working_tables
 
@@ -24,25 +24,48 @@ def cleaned_by_scanning(documents: list[Document], min_chars: int, min_lines: in
     return result
 
 
+def suffixes_of(sequences: list[list[int]]) -> dict[Place, list[int]]:
+    return {(no, start): symbols[start:] for no, symbols in enumerate(sequences) for start in range(len(symbols))}
+
+
+def matches_by_scanning(suffixes: dict[Place, list[int]]) -> list[tuple]:
+    return [
+        (*place, max((len(commonprefix([own, suffixes[other]])) for other in suffixes if other < place), default=0))
+        for place, own in suffixes.items()
+    ]
+
+
 def test_the_suffix_array_and_its_matches_equal_those_of_plain_sorting(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(prefix_doubling, "BLOCK_SUFFIXES", 7)
     draw = random.Random(1)
     sequences = [[draw.randrange(3) for _ in range(draw.randrange(16))] for _ in range(40)]
     sequences += [[1] * 13, [0, 1] * 7, [2], [2], sequences[5]]
-    suffixes = {(no, start): symbols[start:] for no, symbols in enumerate(sequences) for start in range(len(symbols))}
+    suffixes = suffixes_of(sequences)
     with working_tables(spark) as store:
         array = suffix_array(table(spark, "sequence_id bigint, symbols array<bigint>", enumerate(sequences)), store)
         ordered = sorted(rows_of(array.select("position", "sequence_id", "start", "lcp")))
-        matches = rows_of(longest_earlier_matches(array))
+        matches = rows_of(longest_earlier_matches(array, store))
 
     found = [suffixes[no, start] for _, no, start, _ in ordered]
     assert [row[0] for row in ordered] == list(range(1, len(suffixes) + 1))
     assert found == sorted(suffixes.values())
     assert [row[3] for row in ordered] == [len(commonprefix(pair)) for pair in zip([[], *found], found)]
-    assert sorted(matches) == [
-        (*place, max((len(commonprefix([own, suffixes[other]])) for other in suffixes if other < place), default=0))
-        for place, own in suffixes.items()
-    ]
+    assert sorted(matches) == matches_by_scanning(suffixes)
+
+
+def test_intervals_reach_across_every_level_of_the_tree_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "BLOCK_SUFFIXES", 3)
+    monkeypatch.setattr(prefix_doubling, "FAN_IN", 4)
+    draw = random.Random(2)
+    sequences = [[draw.randrange(2) for _ in range(draw.randrange(20))] for _ in range(30)]
+    suffixes = suffixes_of([[1] * 9, *sequences, *[[0, 1, 0]] * 40, [1] * 70])
+    places = sorted(suffixes, key=suffixes.get)
+    found = [suffixes[place] for place in places]
+    lcps = (len(commonprefix(pair)) for pair in zip([[], *found], found))
+    rows = ((*place, position, lcp) for position, (place, lcp) in enumerate(zip(places, lcps), 1))
+    array = table(spark, "sequence_id bigint, start int, position bigint, lcp int", rows)
+    with working_tables(spark) as store:
+        assert_rows(longest_earlier_matches(array, store), matches_by_scanning(suffixes))
 
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(20, 1), (0, 3)])

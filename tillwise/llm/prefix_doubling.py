@@ -4,6 +4,7 @@ Suffixes are ranked by prefix doubling: a prefix of 2w symbols is named by sorti
 of its halves' ranks. Pairs are counted before they are sorted, so a frequent prefix is a single row.
 """
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.batches import prepare_workers
 from tillwise.operators.ordered import OrderedScan, running_count, running_max
-from tillwise.sources.scratch import Store
+from tillwise.sources.scratch import Store, no_rows
 
 BLOCK_SUFFIXES = 500_000
+# So many neighbouring blocks act as one block on the next level of the tree that joins their ends.
+FAN_IN = 64
 
 _PAST_THE_END = -1
-_INTERVALS = "array<struct<depth bigint, sequence_id bigint, start bigint>>"
+# The open intervals of the walks in both directions. An interval is its depth, a sequence id and a start.
+_WALKS = "block bigint, forward array<array<bigint>>, backward array<array<bigint>>"
+_ENDS = f"{_WALKS}, lowest bigint"
 
 Place = tuple[int, int]
 
@@ -35,7 +40,7 @@ def suffix_array(sequences: DataFrame, store: Store) -> DataFrame:
     return store(_with_common_prefixes(ordered.rows(), names, store))
 
 
-def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
+def longest_earlier_matches(suffixes: DataFrame, store: Store) -> DataFrame:
     """For each suffix of a ``suffix_array``, the ``length`` of its longest prefix that also starts earlier.
 
     Places are ordered by ``sequence_id`` and ``start``. The length is the depth of the deepest
@@ -45,22 +50,18 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
     """
     prepare_workers(suffixes.sparkSession)
     blocks = suffixes.withColumn("block", F.floor(F.col("position") / BLOCK_SUFFIXES)).groupBy("block")
-    schema = f"block bigint, lowest bigint, forward {_INTERVALS}, backward {_INTERVALS}"
-    ends = sorted(blocks.applyInArrow(_block_ends, schema).collect())
-    entering = suffixes.sparkSession.sparkContext.broadcast(
-        (
-            _carry((end.block, end.lowest, end.forward) for end in ends),
-            _carry((end.block, end.lowest, end.backward) for end in reversed(ends)),
-        )
-    )
+    n_blocks = suffixes.count() // BLOCK_SUFFIXES + 1
+    entering = _entering(blocks.applyInArrow(_block_ends, _ENDS), n_blocks, store)
+    return blocks.cogroup(entering.groupBy("block")).applyInArrow(_matches, "sequence_id bigint, start int, length int")
 
-    def match(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        forward, backward = (_OpenIntervals(side[block["block"][0].as_py()]) for side in entering.value)
-        lengths = pa.array(_walk(block, forward, backward), pa.int32())
-        return block.select(["sequence_id", "start"]).append_column("length", lengths)
 
-    return blocks.applyInArrow(match, "sequence_id bigint, start int, length int")
+def _entering(ends: DataFrame, n_blocks: int, store: Store) -> DataFrame:
+    """The intervals that are open on entering each block: ends are joined up a tree, and handed down again."""
+    if n_blocks == 1:
+        return no_rows(ends.sparkSession, _WALKS)
+    groups = store(ends).withColumn("group", F.floor(F.col("block") / FAN_IN)).groupBy("group")
+    outer = _entering(groups.applyInArrow(_group_ends, _ENDS), math.ceil(n_blocks / FAN_IN), store)
+    return groups.cogroup(outer.groupBy("block")).applyInArrow(_hand_down, _WALKS)
 
 
 def _ranked_suffixes(sequences: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
@@ -137,8 +138,11 @@ class _OpenIntervals:
 
     _ANY_DEPTH = 2**31
 
-    def __init__(self, intervals: Iterable[tuple[int, Place]] = ()):
-        self.intervals = list(intervals)
+    def __init__(self, listed: Iterable[list[int]] = ()):
+        self.intervals: list[tuple[int, Place]] = [(depth, tuple(place)) for depth, *place in listed]
+
+    def listed(self) -> list[list[int]]:
+        return [[depth, *place] for depth, place in self.intervals]
 
     def narrow(self, depth: int) -> None:
         """Step between two neighbours that have ``depth`` symbols in common."""
@@ -156,6 +160,18 @@ class _OpenIntervals:
         self.intervals.append((self._ANY_DEPTH, place))
         return common
 
+    def cross(self, lowest: int, leaving: list[list[int]]) -> None:
+        """Step over a whole block, given its lowest lcp and the intervals that a walk of it alone leaves open."""
+        self.narrow(lowest)
+        for depth, *place in leaving:
+            self.visit(tuple(place))
+            self.narrow(depth)
+
+
+def _walks(entering: pa.Table | None = None) -> dict[str, _OpenIntervals]:
+    """A walk in each direction, which starts from the row of ``entering`` if there is one."""
+    return {side: _OpenIntervals(entering[side][0].as_py() if entering else ()) for side in ("forward", "backward")}
+
 
 def _walk(block: pa.Table, forward: _OpenIntervals, backward: _OpenIntervals) -> list[int]:
     places = list(zip(block["sequence_id"].to_numpy().tolist(), block["start"].to_numpy().tolist()))
@@ -170,21 +186,45 @@ def _walk(block: pa.Table, forward: _OpenIntervals, backward: _OpenIntervals) ->
     return lengths
 
 
+def _cross_blocks(ends: pa.Table, walks: dict[str, _OpenIntervals]) -> pa.Table:
+    """Take the walks over neighbouring blocks, and tell what was open on entering each."""
+    ends = ends.sort_by("block")
+    rows, entering = ends.to_pylist(), {}
+    for side, step in (("forward", 1), ("backward", -1)):
+        states = []
+        for row in rows[::step]:
+            states.append(walks[side].listed())
+            walks[side].cross(row["lowest"], row[side])
+        entering[side] = _interval_lists(states[::step])
+    return pa.table({"block": ends["block"], **entering})
+
+
 def _block_ends(block: pa.Table) -> pa.Table:
-    walks = {"forward": _OpenIntervals(), "backward": _OpenIntervals()}
+    walks = _walks()
     _walk(block.sort_by("position"), **walks)
-    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("depth", "sequence_id", "start")]))
-    ends = {side: pa.array([[(depth, *place) for depth, place in walks[side].intervals]], kind) for side in walks}
-    return pa.table({"block": block["block"][:1], "lowest": [int(block["lcp"].to_numpy().min())], **ends})
+    return _ends(block["block"], walks, block["lcp"])
 
 
-def _carry(ends: Iterable[tuple[int, int, list]]) -> dict[int, list[tuple[int, Place]]]:
-    """The intervals that are open on entering each block, from each block's lowest lcp and its own last ones."""
-    walk, entering = _OpenIntervals(), {}
-    for block, lowest, leaving in ends:
-        entering[block] = list(walk.intervals)
-        walk.narrow(lowest)
-        for depth, *place in leaving:
-            walk.visit(tuple(place))
-            walk.narrow(depth)
-    return entering
+def _group_ends(ends: pa.Table) -> pa.Table:
+    walks = _walks()
+    _cross_blocks(ends, walks)
+    return _ends(ends["group"], walks, ends["lowest"])
+
+
+def _hand_down(ends: pa.Table, entering: pa.Table) -> pa.Table:
+    return _cross_blocks(ends, _walks(entering))
+
+
+def _matches(block: pa.Table, entering: pa.Table) -> pa.Table:
+    block = block.sort_by("position")
+    lengths = pa.array(_walk(block, **_walks(entering)), pa.int32())
+    return block.select(["sequence_id", "start"]).append_column("length", lengths)
+
+
+def _ends(block: pa.ChunkedArray, walks: dict[str, _OpenIntervals], lcps: pa.ChunkedArray) -> pa.Table:
+    leaving = {side: _interval_lists([walk.listed()]) for side, walk in walks.items()}
+    return pa.table({"block": block[:1], **leaving, "lowest": [int(lcps.to_numpy().min())]})
+
+
+def _interval_lists(states: list[list[list[int]]]) -> pa.Array:
+    return pa.array(states, pa.list_(pa.list_(pa.int64())))

@@ -98,7 +98,7 @@ def _later_runs(stretches: DataFrame, store: Store) -> DataFrame:
     copies = stretches.join(originals.select("content", "place"), "content").where(place != F.col("place"))
     whole = copies.select(*DOCUMENT_KEY, _run(F.lit(0), F.size("chars")).alias("run"))
 
-    matches = longest_earlier_matches(suffix_array(originals, store)).where(F.col("length") > 0)
+    matches = longest_earlier_matches(suffix_array(originals, store), store).where(F.col("length") > 0)
     maximal = (
         matches.groupBy("sequence_id", (F.col("start") + F.col("length")).alias("end"))
         .agg(F.min("start").alias("start"))
