@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +21,9 @@ from tillwise.sources.filesystem import Location
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.text import source_file_name
 
+# In a bundle, a line that begins like this names the file of the rows below it.
+FILE_LABEL = "# "
+
 # The last number in a name. A hyphen is its sign only at the start of the name or after an underscore.
 _FILE_NUMBER = r"((?:(?<![^_])-)?\d+)\D*\z"
 _ARRIVAL_SECOND = r"\Aarrived(-?\d{1,11})_"
@@ -40,8 +44,13 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
     are the core columns, however many follow. ``file_no`` is the last number in the file's name.
     ``arrived_at`` is its modification time, unless the name begins with ``arrived<Unix seconds>_``,
     which survives copying. With ``max_files_per_trigger`` set to None, each batch takes all new files.
+
+    Spark lists, opens and remembers every file, which costs far more than the few rows of a small one.
+    Many can therefore be dropped as one *bundle*: a gzipped, headed CSV file in a folder ``bundle=<any>``,
+    with a comment line ``# <name>`` above each file's rows. The feed is that of the separate files,
+    but they are fetched together and count as one towards ``max_files_per_trigger``.
     """
-    lines = _without_first_lines(watch(spark, folder, max_files_per_trigger).load(format="text"))
+    lines = _lines_by_file(watch(spark, folder, max_files_per_trigger).load(format="text"))
     stated_arrival = F.timestamp_seconds(to_int64(F.regexp_extract("file_name", _ARRIVAL_SECOND, 1)))
     padding = F.lit(" \t")
     return (
@@ -84,21 +93,33 @@ def dated(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("date").isNotNull())
 
 
-def _without_first_lines(text: DataFrame) -> DataFrame:
-    """Drop headers by position. A stream has no expression for that, but a task reads each file in order."""
+def _lines_by_file(text: DataFrame) -> DataFrame:
+    """Drop headers by position, and name the lines of a bundle after the label above them.
 
-    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_split = None
+    A stream has no expression for either, but a task reads each file in order, and a gzipped one from its start.
+    """
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split = last_name = None
         for batch in batches:
             splits = batch["split"].to_numpy()
             opens_split = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
-            last_split = splits[-1]
-            yield batch.filter(~opens_split | (batch["offset"].to_numpy() > 0)).drop_columns(["split", "offset"])
-
+            is_header = opens_split & (batch["offset"].to_numpy() == 0)
+            is_label = batch["label"].is_valid().to_numpy(zero_copy_only=False)
+            opens_file = opens_split | is_label
+            opened = pc.coalesce(batch["label"].filter(opens_file), batch["file_name"].filter(opens_file))
+            names = pa.concat_arrays([pa.array([last_name], opened.type), opened]).take(np.cumsum(opens_file))
+            last_split, last_name = splits[-1], names[-1].as_py()
+            named = pa.record_batch({"line": batch["line"], "file_name": names, "modified_at": batch["modified_at"]})
+            yield named.filter(~(is_header | is_label))
+
+    line, uri = F.col("value"), F.col("_metadata.file_path")
+    in_bundle = uri.endswith(".gz") & F.substring_index(uri, "/", -2).startswith("bundle=")
     return text.select(
-        F.col("value").alias("line"),
-        source_file_name(F.col("_metadata.file_path")).alias("file_name"),
+        line.alias("line"),
+        source_file_name(uri).alias("file_name"),
+        F.when(line.startswith(FILE_LABEL) & in_bundle, F.substr(line, F.lit(len(FILE_LABEL) + 1))).alias("label"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.xxhash64(uri, "_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_block_start").alias("offset"),
-    ).mapInArrow(drop, "line string, file_name string, modified_at timestamp")
+    ).mapInArrow(assign, "line string, file_name string, modified_at timestamp")

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.schema import CORE_COLUMNS
-from tillwise.session import shuffle_partitions
 from tillwise.sources.csv import CSV_OPTIONS
 from tillwise.sources.filesystem import Location
-from tillwise.sources.scratch import broadcast_if_small, scratch_path
+from tillwise.sources.scratch import broadcast_if_small, materialize, scratch_path
+from tillwise.streaming.feed import FILE_LABEL
 from tillwise.streaming.runner import Destination
 
-# A larger file is delivered as a folder of parts, which several tasks write.
+# A larger file is delivered in parts, which several tasks write. Bundles of small files are of this order too.
 ROWS_PER_PART = 100_000
 
 
@@ -44,17 +44,36 @@ class Replay:
         return self
 
     def stage_csv_files(self, recording: DataFrame) -> "Replay":
-        """Stage the feed as the CSV files that it came in, each named after its first arrival and its number."""
-        name = F.format_string("arrived%d_%d.csv", F.unix_seconds(F.min("arrived_at")), "file_no")
-        files = broadcast_if_small(recording.groupBy("file_no").agg(_part_count(), name.alias("file_name")))
-        (
+        """Stage the feed as the CSV files that it came in, each named after its first arrival and its number.
+
+        They are packed into the bundles that ``read_transaction_stream`` describes, so the cost of a
+        replay follows its rows, however small its files are.
+        """
+        recording = recording.where(F.col("file_no").isNotNull())
+        name = F.format_string("arrived%d_%d.csv", F.unix_seconds(F.min("arrived_at")), "file_no").alias("file_name")
+        files = materialize(recording.groupBy("file_no").agg(F.count("*").alias("rows"), _part_count(), name))
+        bundles = (files.agg(F.sum("rows")).first()[0] or 0) // ROWS_PER_PART + 1
+        load = self._load(files, F.col("file_no")).alias("load")
+        place = (load, F.pmod(F.xxhash64("file_no", "part"), bundles).alias("bundle"), "file_no")
+
+        sales = (
             recording.withColumn("serial", F.monotonically_increasing_id())
-            .join(files, "file_no")
-            .repartition(shuffle_partitions(self._spark), "file_no", F.col("serial") % F.col("parts"))
-            .select(*CORE_COLUMNS, self._load(files, F.col("file_no")).alias("load"), "file_name")
-            .write.options(**CSV_OPTIONS)
-            .partitionBy("load", "file_name")
-            .csv(str(self._staged))
+            .join(broadcast_if_small(files.where(F.col("parts") > 1).select("file_no", "parts")), "file_no", "left")
+            .withColumn("part", F.coalesce(F.col("serial") % F.col("parts"), F.lit(0)))
+            .select(*place, F.to_csv(F.struct(*CORE_COLUMNS), CSV_OPTIONS).alias("line"), F.lit(True).alias("is_sale"))
+        )
+        parts = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        labels = parts.select(*place, F.concat(F.lit(FILE_LABEL), "file_name").alias("line"))
+        headers = labels.select("load", "bundle").distinct().withColumn("line", F.lit(",".join(CORE_COLUMNS)))
+        (
+            sales.unionByName(labels, allowMissingColumns=True)
+            .unionByName(headers, allowMissingColumns=True)
+            .repartition("load", "bundle")
+            # Nulls come first, which puts the header on top and each label above its sales.
+            .sortWithinPartitions("load", "bundle", "file_no", "is_sale")
+            .select("load", "bundle", "line")
+            .write.partitionBy("load", "bundle")
+            .text(str(self._staged), compression="gzip")
         )
         return self
 
