@@ -45,3 +45,16 @@ def test_small_files_travel_in_few_headed_files_and_keep_their_arrival(spark):
     delivered = reader.csv(inbox, sales.schema)
     assert_rows(delivered, map(tuple, sales.collect()))
     assert len(delivered.inputFiles()) == 2
+
+
+def test_restarts_log_each_file_once_and_remember_only_the_bundles(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
+    replay = Replay(spark).stage_csv_files(recording_of(spark, [[1] * 120] + [[None]] * 70))
+    run(spark, replay, monitor.start_spike_log)
+    _, to = run(spark, replay, monitor.start_spike_log)
+
+    names = [f"arrived{int(OPENING.timestamp()) + no}_{no}.csv" for no in range(71)]
+    expected = [(names[0], 120, 120, True, 0), *((names[no], 1, 0, False, int(no >= 35)) for no in range(1, 71))]
+    assert_rows(monitor.read_spike_log(spark, to.output), expected)
+    remembered = spark.read.text(f"{to.checkpoint}/batch_log/sources/0").where("value LIKE '%path%'")
+    assert 2 < remembered.count() <= 8
