@@ -1,5 +1,6 @@
 """The live jobs on hand-made files: late rows, restarts and batches that run twice."""
 
+import gzip
 import logging
 import os
 import shutil
@@ -125,6 +126,34 @@ def test_the_monitor_ranks_alerts_and_closes_windows(spark, shop, caplog):
     ]
 
 
+def test_the_files_of_a_bundle_keep_their_own_rankings_alerts_and_cutoffs(spark, shop, tmp_path):
+    till = Shop(spark, tmp_path / "till")
+    drop_a_morning(till)
+    files = sorted(till.inbox.iterdir(), reverse=True)
+    lines = CORE_HEADER + "\n" + "".join(file.read_text().replace(CORE_HEADER, f"# {file.name}") for file in files)
+    (shop.inbox / "bundle=morning").mkdir(parents=True)
+    (shop.inbox / "bundle=morning" / "sales.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    # The damaged line is made up for the test. Outside a bundle it is a row, not a label.
+    write_file(shop.inbox / "sales_4.csv", [CORE_HEADER, "# sales_5.csv"])
+
+    in_small_pieces = {"spark.sql.files.maxPartitionBytes": 50, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}
+    with temporary_settings(spark, in_small_pieces):
+        rankings = shop.run("monitor", files_per_batch=None)
+    assert_rows(
+        rankings.select("file_name", "position", "product", "qty"),
+        [
+            ("sales_0.csv", 1, "Phone", 60),
+            ("sales_0.csv", 2, "Book", 40),
+            ("sales_1.csv", 1, "Book", 100),
+            ("sales_1.csv", 2, "Phone", 1),
+            ("sales_3.csv", 1, "Phone", 9),
+            ("sales_4.csv", 1, None, None),
+        ],
+    )
+    assert rows_of(monitor.read_alerts(spark, str(shop.output))) == [("sales_1.csv", 101, 0)]
+    assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
+
+
 def test_the_watermark_closes_the_same_windows_when_each_file_is_a_batch(shop):
     drop_a_morning(shop)
     assert_rows(shop.run("sliding-windows"), MORNING_WINDOWS)
