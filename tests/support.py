@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.session import temporary_settings
 from tillwise.sources.tables import TABLE_SCHEMAS
 
 # Spark plans as for large data: it merges no small partitions and broadcasts nothing by itself.
@@ -126,3 +127,17 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-10)
     return got == wanted
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, without automatic broadcasts, and count the rows that its shuffles write."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    with temporary_settings(rows.sparkSession, LARGE_DATA_SETTINGS | {"spark.sql.adaptive.enabled": False}):
+        query = rows.select("*")
+        query.collect()
+        return below(query._jdf.queryExecution().executedPlan())

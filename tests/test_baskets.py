@@ -8,8 +8,9 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_rows, at, history, table
+from tests.support import assert_rows, at, history, shuffled_rows, table
 from tillwise.operators import baskets
+from tillwise.operators.bitmaps import BasketBitmaps
 from tillwise.operators.components import connected_components
 
 
@@ -57,6 +58,25 @@ def test_orders_of_the_whole_assortment_count_without_being_paired_out(spark):
     assert_rows(result, [("p00001", "p00002", 3, 4, 4, 3 * len(contents) / 16)])
 
 
+def test_pairs_that_wide_baskets_cannot_make_frequent_are_not_looked_up(spark):
+    rng = random.Random(7)
+    products = [f"p{no}" for no in range(120)]
+    contents = [rng.sample(products, width) for width in [110] * 8 + [30] * 40]
+    counts = count_subsets(contents, (2,))
+    pairs = baskets._frequent_pairs(baskets.Baskets.of(purchases_of(spark, contents), min_count=14))
+    expected = [(n,) for n in counts.values() if n >= 14]
+    assert expected
+    assert_rows(pairs.select("baskets"), expected)
+    assert shuffled_rows(pairs) < 3 * len(counts)
+
+
+def test_items_too_rare_to_count_take_no_room_in_the_bitmaps(spark):
+    one, two, three = items = [10**7, 10**7 + 1, 10**7 + 5]
+    wide = table(spark, "basket bigint, items array<int>, weight bigint", [(0, items, 2), (1, items[:2], 1)])
+    sets = table(spark, "prefix array<int>, item int, baskets bigint", [([one, two], three, 4)])
+    assert_rows(BasketBitmaps.of(wide).added_to(sets).select("item", "baskets"), [(three, 6)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(6)
     chain = rng.sample(range(300), 300)

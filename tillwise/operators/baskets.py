@@ -145,8 +145,9 @@ def _frequent_pairs(baskets: Baskets, reach: DataFrame | None = None) -> DataFra
 
     Wide baskets can make a pair frequent on their own only if both products *recur* in enough of
     them, so only those products are counted there. A wide basket's other products are merely
-    looked up for pairs that narrow baskets have proposed. A one-off order of the whole
-    assortment therefore costs a lookup per candidate, not the square of the assortment.
+    looked up for pairs that narrow baskets have proposed, and only if the wide baskets of the
+    pair's scarcer product could make up what it lacks. A one-off order of the whole assortment
+    therefore costs at most a lookup per candidate, not the square of the assortment.
     Given the ``reach`` of each prefix, pairs beyond its ``last_item`` are never formed.
     """
 
@@ -163,21 +164,28 @@ def _frequent_pairs(baskets: Baskets, reach: DataFrame | None = None) -> DataFra
     if wide.isEmpty():
         return count_pairs(narrow).where(is_frequent)
 
-    members = wide.select("basket", "weight", F.explode("items").alias("item"))
-    recurrence = members.groupBy("item").agg((F.sum("weight") >= baskets.min_count).alias("recurs"))
-    members = materialize(members.join(broadcast_if_small(recurrence), "item"))
-    cores = members.where("recurs").groupBy("basket", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    members = materialize(wide.select("basket", "weight", F.explode("items").alias("item")))
+    presence = broadcast_if_small(members.groupBy("item").agg(F.sum("weight").alias("wide_baskets")))
+    cores = (
+        members.join(presence, "item")
+        .where(F.col("wide_baskets") >= baskets.min_count)
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
     counted = materialize(count_pairs(narrow.unionByName(cores)))
 
-    rarer, commoner = F.col("prefix")[0], F.col("item")
+    def described(name: str) -> DataFrame:
+        return presence.select(F.struct("wide_baskets", "item").alias(name))
+
+    scarcer, other = F.least("first", "second"), F.greatest("first", "second")
     looked_up = (
-        counted.select("prefix", "item", F.explode(F.array(rarer, commoner)).alias("one"))
-        .join(members.where(~F.col("recurs")).select("basket", "weight", F.col("item").alias("one")), "one")
-        .withColumn("other", F.when(F.col("one") == rarer, commoner).otherwise(rarer))
+        counted.join(described("first"), F.col("prefix")[0] == F.col("first.item"))
+        .join(described("second"), F.col("item") == F.col("second.item"))
+        .where(scarcer["wide_baskets"].between(baskets.min_count - F.col("baskets"), baskets.min_count - 1))
+        .select("prefix", "item", scarcer["item"].alias("one"), other["item"].alias("other"))
+        .join(members.withColumnRenamed("item", "one"), "one")
         .join(members.select("basket", F.col("item").alias("other")), ["basket", "other"], "left_semi")
-        .select("prefix", "item", "basket", F.col("weight").alias("baskets"))
-        .distinct()
-        .drop("basket")
+        .select("prefix", "item", F.col("weight").alias("baskets"))
     )
     totals = counted.unionByName(looked_up).groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
     return totals.where(is_frequent)

@@ -16,16 +16,18 @@ _SETS = "prefix array<int>, item int, baskets bigint"
 
 
 class BasketBitmaps:
-    """For each item, one bit per basket that holds it. The bitmaps are broadcast."""
+    """For each item from ``first_item`` on, one bit per basket that holds it. The bitmaps are broadcast."""
 
-    def __init__(self, bitmaps: Broadcast):
+    def __init__(self, bitmaps: Broadcast, first_item: int):
         self._bitmaps = bitmaps
+        self._first_item = first_item
 
     @classmethod
     def of(cls, contents: DataFrame) -> "BasketBitmaps | None":
         """Index ``(basket, items, weight)`` rows; None if there are none, or too many for ``BITMAP_LIMIT_BYTES``."""
-        baskets, last_item = contents.agg(F.sum("weight"), F.max(F.array_max("items"))).first()
-        if not baskets or (last_item + 1) * (baskets // 64 + 1) * 8 > BITMAP_LIMIT_BYTES:
+        ends = F.min(F.array_min("items")), F.max(F.array_max("items"))
+        baskets, first_item, last_item = contents.agg(F.sum("weight"), *ends).first()
+        if not baskets or (last_item - first_item + 1) * (baskets // 64 + 1) * 8 > BITMAP_LIMIT_BYTES:
             return None
         copies = contents.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
         words = (
@@ -35,18 +37,19 @@ class BasketBitmaps:
             .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("bits"))
             .toArrow()
         )
-        bitmaps = np.zeros((last_item + 1, baskets // 64 + 1), np.int64)
-        bitmaps[words["item"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
-        return cls(contents.sparkSession.sparkContext.broadcast(bitmaps.view(np.uint64)))
+        bitmaps = np.zeros((last_item - first_item + 1, baskets // 64 + 1), np.int64)
+        bitmaps[words["item"].to_numpy() - first_item, words["word"].to_numpy()] = words["bits"].to_numpy()
+        return cls(contents.sparkSession.sparkContext.broadcast(bitmaps.view(np.uint64)), first_item)
 
     def frequent_alone(self, extensions: DataFrame, min_count: int) -> DataFrame:
         """The sets of a ``prefix`` and two of its ``allowed`` items that these baskets alone make frequent."""
-        shared = self._bitmaps
+        shared, first_item = self._bitmaps, self._first_item
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 allowed = np.sort(np.array(row["allowed"], np.int32))
-                holders = shared.value[allowed] & np.bitwise_and.reduce(shared.value[row["prefix"]])
+                with_prefix = np.bitwise_and.reduce(shared.value[np.array(row["prefix"]) - first_item])
+                holders = shared.value[allowed - first_item] & with_prefix
                 hopeful = np.bitwise_count(holders).sum(axis=1) >= min_count
                 allowed, holders = allowed[hopeful], holders[hopeful]
                 step = 2**16 // (holders.size + 1) + 1
@@ -63,14 +66,14 @@ class BasketBitmaps:
 
     def added_to(self, sets: DataFrame) -> DataFrame:
         """Add these baskets to the counts of ``(prefix, item, baskets)`` rows of one size."""
-        shared = self._bitmaps
+        shared, first_item = self._bitmaps, self._first_item
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             step = 2**20 // shared.value.shape[1] + 1
             for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-                holders = shared.value[rows["item"].to_numpy()]
+                holders = shared.value[rows["item"].to_numpy() - first_item]
                 for items in rows["prefix"].flatten().to_numpy().reshape(len(rows), -1).T:
-                    holders &= shared.value[items]
+                    holders &= shared.value[items - first_item]
                 total = rows["baskets"].to_numpy() + np.bitwise_count(holders).sum(1, np.int64)
                 yield rows.set_column(2, "baskets", pa.array(total))
 
