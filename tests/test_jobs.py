@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tests.samples import CLEAN_EXPORT, CORE_HEADER, DAMAGED_EXPORT
-from tests.support import assert_rows, at, files_below, history, rows_of, stored_lines, table, write_file
+from tests.support import assert_rows, at, files_below, history, rows_of, shuffled_rows, stored_lines, table, write_file
 from tillwise.jobs import documents, reports
 from tillwise.jobs.history import create_ledger, ledger, merge_into_ledger, read_by_month, store_by_month
 from tillwise.operators.dashboard import sales_report
@@ -16,6 +16,7 @@ from tillwise.operators.reports import result_kpis
 from tillwise.session import temporary_settings
 from tillwise.sources.filesystem import Location
 from tillwise.sources.tables import TABLE_SCHEMAS
+from tillwise.sources.versioned import VersionedTable
 
 
 def stored_document(folder):
@@ -178,6 +179,31 @@ class TestLedger:
             merge_into_ledger(staged, path)
         assert_rows(ledger(spark, path).read(), before)
 
+    def test_kept_rows_are_shuffled_once_however_large_the_changes(self, spark, tmp_path, staged, monkeypatch):
+        shuffled, commit = [], VersionedTable.commit
+
+        def counting_commit(target, rows, *parts):
+            shuffled.append(shuffled_rows(rows))
+            commit(target, rows, *parts)
+
+        monkeypatch.setattr(VersionedTable, "commit", counting_commit)
+        monkeypatch.setattr("tillwise.sources.scratch.BROADCAST_LIMIT_BYTES", -1)
+        create_ledger(history(spark, [{"transaction_id": no} for no in (7, *range(2000))]), str(tmp_path))
+        merged = merge_into_ledger(staged, str(tmp_path))
+        assert_rows(merged.groupBy("action").count(), [("kept", 1998), ("replaced", 2)])
+        assert sum(shuffled) + shuffled_rows(merged) < 2100
+
+    def test_an_overfull_sieve_loses_and_mislabels_no_row(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("tillwise.operators.sieve.MAX_BLOCKS", 1)
+        sales = [{"transaction_id": no, "quantity": 1} for no in (*range(900), *range(400))]
+        numbers = {"price": "1", "quantity": "2", "discount_pct": "0", "total_amount": "2"}
+        rows = [numbers | {"row_no": no, "transaction_id": str(no)} for no in range(600, 1000)]
+        create_ledger(history(spark, sales), str(tmp_path))
+        merged = merge_into_ledger(table(spark, TABLE_SCHEMAS["tx_staging"], rows), str(tmp_path))
+        outcomes = [(1, "kept")] * 600 + [(2, "replaced")] * 300 + [(2, "inserted")] * 100
+        expected = [(no, *outcome) for no, outcome in enumerate(outcomes)]
+        assert_rows(merged.select("transaction_id", "quantity", "action"), expected)
+
     def test_a_ledger_is_never_started_twice(self, spark, path):
         with pytest.raises(FileExistsError):
             create_ledger(history(spark, []), path)

@@ -11,8 +11,10 @@ from tillwise.functions.columns import sum_or_zero
 from tillwise.functions.money import euros, net_cents
 from tillwise.functions.parsing import to_int64
 from tillwise.operators.conform import conform_transactions
+from tillwise.operators.sieve import KeySieve
 from tillwise.schema import EXTENDED_COLUMNS
-from tillwise.sources.scratch import fits_broadcast, materialize
+from tillwise.session import temporary_settings
+from tillwise.sources.scratch import materialize, scratch_table
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.sources.versioned import VersionedTable
 
@@ -20,6 +22,8 @@ from tillwise.sources.versioned import VersionedTable
 # touch few parts, while scattered ids cannot create a part each.
 _IDS_PER_RUN = 2**22
 _ID_PARTS = 1024
+# A task meets few parts. With a file open for each, it need not sort its rows by part, which would spill.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 def store_by_month(tx: DataFrame, output: str, month: str | None = None) -> None:
@@ -72,7 +76,11 @@ def create_ledger(tx: DataFrame, path: str) -> None:
     table = ledger(tx.sparkSession, path)
     if table.exists():
         raise FileExistsError(f"there is a ledger in {path} already")
-    table.commit(table.gathered(tx.select(*EXTENDED_COLUMNS).distinct()))
+    # Copies are found by the id column alone, so that whole rows are shuffled only to fill the files.
+    repeated_ids = materialize(tx.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count"))
+    maybe_copies, single = KeySieve.of(repeated_ids).split(tx.select(*EXTENDED_COLUMNS))
+    with temporary_settings(tx.sparkSession, _UNSORTED_WRITES):
+        table.commit(table.gathered(single.unionByName(maybe_copies.distinct())))
 
 
 def latest_valid_rows(staged: DataFrame) -> DataFrame:
@@ -95,25 +103,24 @@ def merge_into_ledger(staged: DataFrame, path: str) -> DataFrame:
     The action is not stored, so merging the same rows again changes nothing.
     """
     table = ledger(staged.sparkSession, path)
-    changes = materialize(latest_valid_rows(staged))
+    changes = scratch_table(latest_valid_rows(staged))
     parts = table.parts_of(changes)
-    stored = table.read(parts)
     changed_ids = changes.select("transaction_id")
-    is_small = fits_broadcast(changed_ids)
+    sieve = KeySieve.of(changed_ids)
 
-    def lookup(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if is_small else rows
-
-    kept = stored.join(lookup(changed_ids), "transaction_id", "left_anti")
-    # After a broadcast join the kept rows still lie by part, and are rewritten without a shuffle.
-    merged = kept.unionByName(table.gathered(changes)) if is_small else table.gathered(kept.unionByName(changes))
-    table.commit(merged, parts)
+    # The rows that the sieve clears still lie by part, and are rewritten without a shuffle.
+    maybe_replaced, cleared = sieve.split(table.read(parts))
+    moved = maybe_replaced.join(changed_ids, "transaction_id", "left_anti").unionByName(changes)
+    with temporary_settings(staged.sparkSession, _UNSORTED_WRITES):
+        table.commit(cleared.unionByName(table.gathered(moved)), parts)
 
     # Labelling reads only the id column of the old parts. An id that was there too is counted twice.
-    known_ids = stored.select("transaction_id").join(lookup(changed_ids), "transaction_id", "left_semi")
+    known_ids = maybe_replaced.select("transaction_id").join(changed_ids, "transaction_id", "left_semi")
     action = F.when(F.count("*") > 1, "replaced").otherwise("inserted").alias("action")
     actions = changed_ids.union(known_ids).groupBy("transaction_id").agg(action)
-    return table.read().join(lookup(actions), "transaction_id", "left").fillna({"action": "kept"})
+    maybe_changed, untouched = sieve.split(table.read())
+    labelled = maybe_changed.join(actions, "transaction_id", "left").unionByName(untouched, allowMissingColumns=True)
+    return labelled.fillna({"action": "kept"})
 
 
 def _id_part() -> Column:
