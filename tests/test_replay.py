@@ -2,8 +2,11 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, at, table
 from tillwise.schema import CORE_COLUMNS
+from tillwise.session import temporary_settings
 from tillwise.sources.csv import CSV_OPTIONS
 from tillwise.sources.tables import TABLE_SCHEMAS
 from tillwise.streaming import monitor
@@ -58,3 +61,15 @@ def test_restarts_log_each_file_once_and_remember_only_the_bundles(spark, monkey
     assert_rows(monitor.read_spike_log(spark, to.output), expected)
     remembered = spark.read.text(f"{to.checkpoint}/batch_log/sources/0").where("value LIKE '%path%'")
     assert 2 < remembered.count() <= 8
+
+
+def test_a_long_recording_is_staged_by_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.replay.ROWS_PER_PART", 50)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        replay = Replay(spark).stage_csv_files(recording_of(spark, [[1, 1]] * 200))
+    inbox, to = run(spark, replay, monitor.start_spike_log)
+    assert_rows(monitor.read_spike_log(spark, to.output).select("transactions", "total_qty"), [(2, 2)] * 200)
+
+    sales = spark.read.text(inbox, recursiveFileLookup=True).where(F.col("value").contains("Tea"))
+    by_task = sales.groupBy(F.substring_index("_metadata.file_name", "-", 2)).count()
+    assert by_task.agg(F.max("count")).first()[0] <= 2 * 50

@@ -297,6 +297,11 @@ def test_a_files_number_keeps_its_sign(spark):
     assert_rows(table(spark, "name string", zip(numbers)).select("name", file_number("name")), numbers.items())
 
 
+def test_a_files_number_is_its_last_run_of_digits(spark):
+    numbers = {"9" * 5_000 + "_7.csv": 7, "a_--5": 5, "5_-.csv": 5, "_-": None, "1-2": 2, "007": 7, "9" * 20: None}
+    assert_rows(table(spark, "name string", zip(numbers)).select("name", file_number("name")), numbers.items())
+
+
 def test_bad_cells_become_null(shop):
     # The damaged lines are made up for the test.
     shop.drop_lines(f'007, {DAY} 10:00:00\t," Pen, 12"" ",, 1e1 ,+2,guest,extra', "  ", "2,soon,Tea,Food,NaN, 2", "3")

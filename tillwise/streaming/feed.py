@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.functions.columns import empty_as_null
-from tillwise.functions.parsing import csv_cell, csv_cells, is_written, to_int32, to_int64, to_number, to_time
+from tillwise.functions.parsing import csv_cell, csv_cells, is_written, to_int32, to_number, to_time
 from tillwise.schema import CORE_COLUMNS
 from tillwise.sources.filesystem import Location
 from tillwise.sources.tables import TABLE_SCHEMAS
@@ -25,7 +25,8 @@ from tillwise.sources.text import source_file_name
 FILE_LABEL = "# "
 
 # The last number in a name. A hyphen is its sign only at the start of the name or after an underscore.
-_FILE_NUMBER = r"((?:(?<![^_])-)?\d+)\D*\z"
+# The pattern runs for every row, so it tries each run of digits only once.
+_FILE_NUMBER = r"([\d-](?<!\d\d|[^_]-)\d*+(?<=\d))\D*+\z"
 _ARRIVAL_SECOND = r"\Aarrived(-?\d{1,11})_"
 
 
@@ -51,7 +52,7 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
     but they are fetched together and count as one towards ``max_files_per_trigger``.
     """
     lines = _lines_by_file(watch(spark, folder, max_files_per_trigger).load(format="text"))
-    stated_arrival = F.timestamp_seconds(to_int64(F.regexp_extract("file_name", _ARRIVAL_SECOND, 1)))
+    stated_arrival = F.timestamp_seconds(F.regexp_extract("file_name", _ARRIVAL_SECOND, 1).try_cast("bigint"))
     padding = F.lit(" \t")
     return (
         lines.where(is_written("line"))
@@ -70,7 +71,7 @@ def read_transaction_stream(spark: SparkSession, folder: str, max_files_per_trig
 
 
 def file_number(file_name: str) -> Column:
-    return to_int64(F.regexp_extract(file_name, _FILE_NUMBER, 1))
+    return F.regexp_extract(file_name, _FILE_NUMBER, 1).try_cast("bigint")
 
 
 def read_recorded_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,26 +101,30 @@ def _lines_by_file(text: DataFrame) -> DataFrame:
     """
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_split = last_name = None
+        last_split = last_label = None
         for batch in batches:
             splits = batch["split"].to_numpy()
             opens_split = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
             is_header = opens_split & (batch["offset"].to_numpy() == 0)
             is_label = batch["label"].is_valid().to_numpy(zero_copy_only=False)
             opens_file = opens_split | is_label
-            opened = pc.coalesce(batch["label"].filter(opens_file), batch["file_name"].filter(opens_file))
-            names = pa.concat_arrays([pa.array([last_name], opened.type), opened]).take(np.cumsum(opens_file))
-            last_split, last_name = splits[-1], names[-1].as_py()
-            named = pa.record_batch({"line": batch["line"], "file_name": names, "modified_at": batch["modified_at"]})
+            opened = batch["label"].filter(opens_file)
+            labels = pa.concat_arrays([pa.array([last_label], opened.type), opened]).take(np.cumsum(opens_file))
+            last_split, last_label = splits[-1], labels[-1].as_py()
+            paths = pc.if_else(labels.is_null(), batch["path"], None)
+            named = batch.select(["line", "modified_at"]).append_column("label", labels).append_column("path", paths)
             yield named.filter(~(is_header | is_label))
 
     line, uri = F.col("value"), F.col("_metadata.file_path")
-    in_bundle = uri.endswith(".gz") & F.substring_index(uri, "/", -2).startswith("bundle=")
-    return text.select(
+    path = F.substring_index(uri, "/", -2)
+    in_bundle = uri.endswith(".gz") & path.startswith("bundle=")
+    lines = text.select(
         line.alias("line"),
-        source_file_name(uri).alias("file_name"),
+        path.alias("path"),
         F.when(line.startswith(FILE_LABEL) & in_bundle, F.substr(line, F.lit(len(FILE_LABEL) + 1))).alias("label"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.xxhash64(uri, "_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_block_start").alias("offset"),
-    ).mapInArrow(assign, "line string, file_name string, modified_at timestamp")
+    ).mapInArrow(assign, "line string, modified_at timestamp, label string, path string")
+    # Decoding a path is slow, and only lines without a label need it.
+    return lines.select("line", F.coalesce("label", source_file_name(F.col("path"))).alias("file_name"), "modified_at")

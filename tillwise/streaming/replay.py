@@ -68,11 +68,13 @@ class Replay:
         (
             sales.unionByName(labels, allowMissingColumns=True)
             .unionByName(headers, allowMissingColumns=True)
-            .repartition("load", "bundle")
+            # A longer recording makes more tasks, not larger sorts.
+            .repartitionById(bundles, F.col("bundle").cast("int"))
             # Nulls come first, which puts the header on top and each label above its sales.
             .sortWithinPartitions("load", "bundle", "file_no", "is_sale")
             .select("load", "bundle", "line")
             .write.partitionBy("load", "bundle")
+            .option("zlib.compress.level", "BEST_SPEED")
             .text(str(self._staged), compression="gzip")
         )
         return self
