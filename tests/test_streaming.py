@@ -154,6 +154,37 @@ def test_the_files_of_a_bundle_keep_their_own_rankings_alerts_and_cutoffs(spark,
     assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
 
 
+def test_only_files_with_late_sales_are_joined_with_a_cutoff(spark, shop, monkeypatch):
+    joined = []
+
+    def note_files(files):
+        joined.extend(rows_of(files.select("file_name")))
+        return files
+
+    monkeypatch.setattr(windows, "broadcast_if_small", note_files)
+    drop_a_morning(shop)
+    shop.run("monitor", files_per_batch=None)
+    assert joined == [("sales_3.csv",)]
+    assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
+
+
+def test_alerts_that_could_not_be_stored_are_made_up_for_after_a_restart(spark, shop, monkeypatch):
+    write_log = monitor.write_log
+
+    def fail_on_alerts(rows, path, *arguments, **options):
+        if path.endswith("alerts"):
+            raise OSError("disk full")
+        return write_log(rows, path, *arguments, **options)
+
+    drop_a_morning(shop)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(monitor, "write_log", fail_on_alerts)
+        shop.run("monitor", files_per_batch=None)
+    assert shop.run("monitor", files_per_batch=None).count() == 5
+    assert rows_of(monitor.read_alerts(spark, str(shop.output))) == [("sales_1.csv", 101, 0)]
+    assert_rows(windows.read_windows(spark, str(shop.output)), MORNING_WINDOWS)
+
+
 def test_the_watermark_closes_the_same_windows_when_each_file_is_a_batch(shop):
     drop_a_morning(shop)
     assert_rows(shop.run("sliding-windows"), MORNING_WINDOWS)

@@ -11,10 +11,19 @@ from tillwise.functions import utc
 from tillwise.functions.columns import empty_as_null, sum_or_zero
 from tillwise.functions.money import euros, gross_cents
 from tillwise.operators.ranking import largest_first
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, working_tables
 from tillwise.sources.versioned import VersionedTable
 from tillwise.streaming.runner import Destination, follow_csv_folder
-from tillwise.streaming.sinks import adding, holds_batch, merge_batch, read_log, replace_parts, timed_table, write_log
+from tillwise.streaming.sinks import (
+    adding,
+    holds_batch,
+    merge_batch,
+    read_log,
+    read_logged_batch,
+    replace_parts,
+    timed_table,
+    write_log,
+)
 from tillwise.streaming.windows import CUTOFF_COLUMNS, cutoff_windows_sink
 
 SPIKE_UNITS = 100
@@ -84,12 +93,16 @@ def start_sales_monitor(feed: DataFrame, to: Destination, threshold: int = SPIKE
     advance_windows = cutoff_windows_sink(feed.sparkSession, to)
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
-        sales = materialize(batch)
-        rankings = materialize(batch_product_sales(sales, threshold=threshold))
-        write_log(_file_alerts(rankings), to.path("alerts"), batch_id)
-        if write_log(rankings, to.path("rankings"), batch_id):
-            show_rankings(rankings)
-        advance_windows(sales, batch_id)
+        with working_tables(batch.sparkSession) as store:
+            sales = store(batch)
+            # Small files have nearly as many ranks as sales, so the log is the only copy of them.
+            rankings = batch_product_sales(sales, threshold=threshold)
+            is_new = write_log(rankings, to.path("rankings"), batch_id, source=sales)
+            logged = read_logged_batch(batch.sparkSession, to.path("rankings"), rankings.schema, batch_id)
+            if is_new:
+                show_rankings(logged)
+            write_log(_file_alerts(logged), to.path("alerts"), batch_id)
+            advance_windows(sales, batch_id)
 
     return [to.start("monitor", feed.select(*CUTOFF_COLUMNS), monitor)]
 

@@ -8,9 +8,10 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions import utc
-from tillwise.sources.filesystem import Location, save_mode
+from tillwise.sources.filesystem import Location, escape_glob, save_mode
 from tillwise.sources.scratch import materialize, no_rows
 from tillwise.sources.versioned import VersionedTable
 
@@ -19,13 +20,14 @@ PART_SECONDS = 10 * utc.MINUTE
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def write_log(rows: DataFrame, path: str, batch_id: int) -> bool:
-    """Add a batch's rows, which should be cheap to compute twice, to a log.
+def write_log(rows: DataFrame, path: str, batch_id: int, source: DataFrame | None = None) -> bool:
+    """Add a batch's rows to a log.
 
-    Returns False, having written nothing, if there are no rows or the log has them already.
+    Returns False, having written nothing, if there are no rows or the log has them already. Rows that
+    are costly to compute twice should come with a stored ``source`` that is empty exactly when they are.
     """
-    folder = Location(rows.sparkSession, path) / f"batch_id={batch_id}"
-    if (folder / "_SUCCESS").exists() or rows.isEmpty():
+    folder = _batch_folder(rows.sparkSession, path, batch_id)
+    if (folder / "_SUCCESS").exists() or (rows if source is None else source).isEmpty():
         return False
     rows.write.parquet(str(folder), save_mode(rows.sparkSession, str(folder), replace=True))
     return True
@@ -37,6 +39,12 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if Location(spark, path).exists() else no_rows(spark, schema)
 
 
+def read_logged_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that one batch added to a log, without listing the other batches."""
+    folder = _batch_folder(spark, path, batch_id)
+    return spark.read.schema(schema).parquet(escape_glob(str(folder))) if folder.exists() else no_rows(spark, schema)
+
+
 def holds_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether the batch was committed to the table before a failure."""
     last = table.latest().notes.get("batch_id", -1)
@@ -84,3 +92,7 @@ def replacing(keys: Sequence[str]) -> Merge:
         return stored.join(changes, same_key, "left_anti").unionByName(changes)
 
     return merge
+
+
+def _batch_folder(spark: SparkSession, path: str, batch_id: int) -> Location:
+    return Location(spark, path) / f"batch_id={batch_id}"

@@ -79,15 +79,24 @@ def cutoff_windows_sink(spark: SparkSession, to: Destination, delay: int = ALLOW
         if holds_batch(store.open, batch_id):
             return
         batch, newest_so_far = dated(batch), store.newest_second()
-        by_file = batch.groupBy("file_no", "file_name").agg(F.max(F.unix_seconds("date")).alias("newest"))
+        second = F.unix_seconds("date")
+        span = (F.min(second).alias("oldest"), F.max(second).alias("newest"))
+        by_file = batch.groupBy("file_no", "file_name").agg(*span)
         files = OrderedScan.of(by_file, ["file_no", "file_name"])
         newest = files.rows().agg(F.greatest(F.max("newest"), newest_so_far)).first()[0]
         if newest is None:
             return
         earlier_files = files.add(newest_before=running_max("newest").before_current_row()).rows()
-        cutoff = F.greatest("newest_before", newest_so_far) - delay
+        cutoff = F.col("cutoff")
+        # A window ends after its sales, so a cutoff matters only to a file that has a sale before it.
+        late_files = (
+            earlier_files.withColumn("cutoff", F.greatest("newest_before", newest_so_far) - delay)
+            .where(F.col("oldest") < cutoff)
+            .select("file_name", "cutoff")
+        )
         in_time = (
-            batch.join(broadcast_if_small(earlier_files.select("file_name", "newest_before")), "file_name")
+            batch.where(F.col("file_name").isNotNull())
+            .join(broadcast_if_small(late_files), "file_name", "left")
             .withColumn("window", sale_window())
             .where(cutoff.isNull() | (F.unix_seconds("window.end") > cutoff))
         )
