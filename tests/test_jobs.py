@@ -204,6 +204,29 @@ class TestLedger:
         expected = [(no, *outcome) for no, outcome in enumerate(outcomes)]
         assert_rows(merged.select("transaction_id", "quantity", "action"), expected)
 
+    def test_actions_are_those_of_the_latest_merge(self, spark, path, staged):
+        merge_into_ledger(staged, path)
+        other_part = staged.where("row_no = 0").replace("1", str(10**9), "transaction_id")
+        kept = [(no, "kept") for no in (1, 2, 3, 4)]
+        for changes, action in ((other_part, "replaced"), (staged.limit(0), "kept")):
+            assert_rows(merge_into_ledger(changes, path).select("transaction_id", "action"), [*kept, (10**9, action)])
+
+    def test_null_cells_stay_and_a_change_replaces_all_rows_of_its_id(self, spark, tmp_path, staged):
+        sales = [{"transaction_id": no, "product": name} for no in (1, 2) for name in (None, "Tea", "Tea")]
+        create_ledger(history(spark, sales), str(tmp_path))
+        merged = merge_into_ledger(staged.replace("void", None), str(tmp_path))
+        expected = [(1, "", "replaced"), (2, None, "kept"), (2, "Tea", "kept"), (4, "", "inserted")]
+        assert_rows(merged.select("transaction_id", "product", "action"), expected)
+
+    def test_an_empty_ledger_takes_changes_and_keeps_its_columns(self, spark, tmp_path, staged):
+        tx = history(spark, [])
+        create_ledger(tx, str(tmp_path))
+        for changes, actions in ((staged.limit(0), []), (staged, [("inserted",)] * 2)):
+            merged = merge_into_ledger(changes, str(tmp_path))
+            assert_rows(merged.select("action"), actions)
+            assert merged.dtypes == [*tx.dtypes, ("action", "string")]
+            assert ledger(spark, str(tmp_path)).read().dtypes == tx.dtypes
+
     def test_a_ledger_is_never_started_twice(self, spark, path):
         with pytest.raises(FileExistsError):
             create_ledger(history(spark, []), path)

@@ -9,7 +9,7 @@ from tillwise.operators.cube import sales_cube
 from tillwise.operators.dashboard import DASHBOARD_LAYOUT, dashboard_entries, sales_report
 from tillwise.operators.documents import to_json_lines
 from tillwise.operators.lines import ingest_transactions
-from tillwise.plans import products, sales
+from tillwise.plans import loading, products, sales
 from tillwise.sources.tables import read_history, read_table
 
 
@@ -35,6 +35,11 @@ def test_the_history_is_scanned_once(spark, data_dir, plan_of, query):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_the_merged_ledger_is_read_back_in_one_scan(spark, data_dir, plan_of):
+    plan = plan_of(loading.upsert_staged_transactions(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_the_dashboard_is_one_scan_in_the_jvm(spark, data_dir, plan_of):
     plan = plan_of(dashboard_entries(conform_transactions(read_table(spark, data_dir, "tx_staging"))))
     assert plan.count("FileScan") == 1 and "Python" not in plan and "SinglePartition" not in plan

@@ -3,7 +3,7 @@
 import calendar
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
@@ -100,27 +100,32 @@ def merge_into_ledger(staged: DataFrame, path: str) -> DataFrame:
     """Merge staged text cells into the ledger, all or nothing.
 
     Returns the merged ledger with the ``action`` taken on each row: inserted, replaced or kept.
-    The action is not stored, so merging the same rows again changes nothing.
+    The action is no column of the ledger, so merging the same rows again changes no stored value.
     """
     table = ledger(staged.sparkSession, path)
     changes = scratch_table(latest_valid_rows(staged))
     parts = table.parts_of(changes)
-    changed_ids = changes.select("transaction_id")
-    sieve = KeySieve.of(changed_ids)
 
     # The rows that the sieve clears still lie by part, and are rewritten without a shuffle.
-    maybe_replaced, cleared = sieve.split(table.read(parts))
-    moved = maybe_replaced.join(changed_ids, "transaction_id", "left_anti").unionByName(changes)
+    maybe_replaced, cleared = KeySieve.of(changes.select("transaction_id")).split(table.read(parts))
+    # Rows are filed by their action, so that reading it back takes no join.
+    labels = ["action"]
+    moved = table.gathered(_apply_changes(maybe_replaced, changes), labels)
     with temporary_settings(staged.sparkSession, _UNSORTED_WRITES):
-        table.commit(cleared.unionByName(table.gathered(moved)), parts)
-
-    # Labelling reads only the id column of the old parts. An id that was there too is counted twice.
-    known_ids = maybe_replaced.select("transaction_id").join(changed_ids, "transaction_id", "left_semi")
-    action = F.when(F.count("*") > 1, "replaced").otherwise("inserted").alias("action")
-    actions = changed_ids.union(known_ids).groupBy("transaction_id").agg(action)
-    maybe_changed, untouched = sieve.split(table.read())
-    labelled = maybe_changed.join(actions, "transaction_id", "left").unionByName(untouched, allowMissingColumns=True)
-    return labelled.fillna({"action": "kept"})
+        table.commit(cleared.withColumn("action", F.lit("kept")).unionByName(moved), parts, labels)
+    return table.read_labelled(labels).fillna({"action": "kept"})
+
+
+def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes, whose ids are distinct, and the stored rows that none of them replaces, with their ``action``."""
+    same_id, is_change = Window.partitionBy("transaction_id"), F.col("is_change")
+    action = (
+        F.when(~F.bool_or(is_change).over(same_id), "kept")
+        .when(F.count("*").over(same_id) > 1, "replaced")
+        .otherwise("inserted")
+    )
+    versions = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+    return versions.withColumn("action", action).where(is_change | (F.col("action") == "kept")).drop("is_change")
 
 
 def _id_part() -> Column:

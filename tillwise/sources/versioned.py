@@ -6,7 +6,7 @@ small commit file, naming the current folder of every part, is renamed into plac
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,9 +72,9 @@ class VersionedTable:
             return [0]
         return sorted(row[0] for row in rows.select(self._part).distinct().collect())
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
+    def gathered(self, rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
         """Bring each part's rows together, so that a commit writes few files. Large parts are split."""
-        return rows.withColumn("_part", self._part).hint("rebalance", "_part").drop("_part")
+        return rows.withColumn("_part", self._part).hint("rebalance", "_part", *labels).drop("_part")
 
     def read(self, parts: Iterable[int] | None = None, as_of: Commit | None = None) -> DataFrame:
         """The committed rows of the whole table or of some parts."""
@@ -86,23 +86,38 @@ class VersionedTable:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def commit(self, rows: DataFrame, parts: Iterable[int] | None = None, **notes: object) -> None:
+    def read_labelled(self, labels: Sequence[str]) -> DataFrame:
+        """The whole table with the ``labels`` of the latest commit. They are null in parts that it did not write."""
+        commit = self.latest()
+        own = {name for name in commit.folders.values() if _version_of(name) == commit.version}
+        schema = StructType.fromJson(commit.schema)
+        for label in labels:
+            schema.add(label, "string")
+        paths = [f"{self._data}/{name}" for name in own]
+        written = self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+        older = self.read((int(part) for part, name in commit.folders.items() if name not in own), as_of=commit)
+        return written.select(*schema.names).unionByName(older, allowMissingColumns=True)
+
+    def commit(
+        self, rows: DataFrame, parts: Iterable[int] | None = None, labels: Sequence[str] = (), **notes: object
+    ) -> None:
         """Make ``rows`` the new content of the whole table or of some parts.
 
+        ``labels`` are text columns with few values. They name subfolders and do not become columns of the table.
         ``notes``, such as the id of the batch that was applied, take effect with the rows.
         """
         earlier = self.latest() if self.exists() else Commit(version=-1, schema={}, folders={}, notes={})
         version = earlier.version + 1
         folder = self._data.new_child(f"{version:012d}")
         divided = rows.withColumn("_part", F.lit(0) if self._part is None else self._part)
-        divided.write.partitionBy("_part").parquet(str(folder))
+        divided.write.partitionBy("_part", *labels).parquet(str(folder))
 
         replaced = set(earlier.folders if parts is None else map(str, parts))
         kept = {part: name for part, name in earlier.folders.items() if part not in replaced}
         written = {name.removeprefix("_part="): folder.name for name in folder.names("_part=")}
         if strays := kept.keys() & written.keys():
             raise ValueError(f"rows fall into parts that are not being replaced: {sorted(strays)}")
-        commit = Commit(version, rows.schema.jsonValue(), kept | written, earlier.notes | notes)
+        commit = Commit(version, rows.drop(*labels).schema.jsonValue(), kept | written, earlier.notes | notes)
         self._publish(commit)
         self._written[folder.name] = (folder, version)
         self._remove_own_stale_folders(commit)
@@ -114,7 +129,7 @@ class VersionedTable:
         owner to remove, once no reader is using it.
         """
         commit = self.latest()
-        earlier = (name for name in self._data.names() if int(name.partition("-")[0]) < commit.version)
+        earlier = (name for name in self._data.names() if _version_of(name) < commit.version)
         return [f"{self._data}/{name}" for name in earlier if name not in commit.folders.values()]
 
     def _publish(self, commit: Commit) -> None:
@@ -134,3 +149,7 @@ class VersionedTable:
             elif commit.version - last_used > RETAINED_COMMITS:
                 folder.remove()
                 del self._written[name]
+
+
+def _version_of(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
