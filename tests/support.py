@@ -129,6 +129,12 @@ def _close(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far."""
+    file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    return sum(statistics.getBytesRead() for statistics in file_system.getAllStatistics())
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     """Run a query, without automatic broadcasts, and count the rows that its shuffles write."""
 

@@ -10,7 +10,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.samples import CLEAN_EXPORT, CORE_HEADER
-from tests.support import assert_rows, at, files_below, history, lines_table, rows_of, stored_lines, table, write_file
+from tests.support import (
+    assert_rows,
+    at,
+    bytes_read,
+    files_below,
+    history,
+    lines_table,
+    rows_of,
+    stored_lines,
+    table,
+    write_file,
+)
 from tillwise.plans.inputs import as_csv_files, as_text_files, through_named_files
 from tillwise.schema import EXTENDED_SCHEMA
 from tillwise.session import temporary_settings
@@ -90,6 +101,27 @@ class TestCsv:
         assert tx.dtypes == [("discount_pct", "double"), ("total_amount", "double"), ("till.no", "int")]
         assert_rows(tx, [(10, 9.5, None), (5, 5.7, 3)])
 
+    def test_large_files_are_not_read_through_for_their_headers(self, spark, tmp_path):
+        write_file(tmp_path / "a.csv", ["", " ", "city,country", *["Lyon,France"] * 300_000])
+        write_file(tmp_path / "b.csv", ["country,city", *["France,Lyon"] * 300_000])
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+            before = bytes_read(spark)
+            cells = read_cells(spark, str(tmp_path))
+            assert 0 < bytes_read(spark) - before < (tmp_path / "a.csv").stat().st_size / 4
+            assert_rows(cells.groupBy("city", "country").count(), [("Lyon", "France", 600_000)])
+
+    @pytest.mark.parametrize("tasks", [1, 2, 100])
+    @pytest.mark.parametrize("rowless", [[], [" "], ["city,country"]])
+    def test_only_a_files_first_written_line_is_its_header(self, spark, tmp_path, tasks, rowless):
+        # The blank, cut-off and repeated lines are made up for the test.
+        write_file(tmp_path / "a.csv", [" ", "city,country", "city,country", ",", "", "\t", *["Lyon,France"] * 20])
+        write_file(tmp_path / "b.csv", ["country,city", "Tunisia"])
+        write_file(tmp_path / "c.csv", rowless)
+        expected = [("city", "country"), (None, None), ("\t", None), (None, "Tunisia"), *[("Lyon", "France")] * 20]
+        splitting = {"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.maxPartitionNum": tasks}
+        with temporary_settings(spark, splitting):
+            assert_rows(read_cells(spark, str(tmp_path)), expected)
+
 
 class TestStoredReports:
     def test_lines_are_sorted_and_come_back_verbatim(self, spark, tmp_path, as_if_large):

Stop reading whole files for their headers in export_transactions_csv

Symptom: Reading CSV back went through every line twice, the first time only to find each file's header.
Evidence: Exporting 3 million rows read 9,000,012. The header pass read 3,000,006 of them to keep 6 lines, in 3 task seconds and with at most 42 MB in a task.
Fix: Each task now stops at its first written line. The full search runs only when that cannot find every file's header, as with empty files or small ones that share a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 841 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 4.35 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 268 -> 34 MB; at 6 GB of input CPU 5161 -> 4471 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 49.12 -> 26.37 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 268 -> 34 MB; with hot keys, at 1 GB of input CPU 903 -> 870 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 4.33 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 268 -> 34 MB.

@@ -14,7 +14,7 @@ from tillwise.functions.parsing import TYPE_PARSERS, csv_cell, csv_cells, header
 from tillwise.schema import ABSENT_COLUMNS, EXTENDED_COLUMNS, EXTENDED_SCHEMA, TIME_FORMAT
 from tillwise.sources.filesystem import save_mode
 from tillwise.sources.scratch import fits_broadcast, materialize
-from tillwise.sources.text import placed_lines
+from tillwise.sources.text import count_files, first_of_each_task, placed_lines
 
 # Inner quotes are doubled, padding is part of a value, and times are UTC.
 CSV_OPTIONS = {
@@ -53,13 +53,7 @@ def read_cells(
     ``ABSENT_COLUMNS`` tells the two apart. A file without a ``required`` column is an error.
     """
     lines = placed_lines(spark, path).withColumn("file", F.xxhash64("uri")).where(is_written("line"))
-    headers = materialize(
-        lines.where(F.col("split") == 0)
-        .groupBy("file")
-        .agg(F.min("serial").alias("header_serial"), header_names(F.min_by("line", "serial")).alias("names"))
-    )
-    # There are as many of these as there are layouts, however many files share them.
-    layouts = sorted(row.names for row in headers.select("names").distinct().collect())
+    headers, layouts = _read_headers(lines)
     if missing := [name for name in required if any(name not in layout for layout in layouts)]:
         raise ValueError(f"required columns are absent: {', '.join(missing)}")
     names = list(names or dict.fromkeys(name for layout in layouts for name in layout))
@@ -84,6 +78,27 @@ def write_transactions(tx: DataFrame, path: str) -> None:
     tx.select(*columns).write.options(**CSV_OPTIONS).csv(path, save_mode(tx.sparkSession, path, replace=True))
 
 
+def _read_headers(lines: DataFrame) -> tuple[DataFrame, list[list[str]]]:
+    """Each file's ``header_serial`` and ``names``, and the distinct layouts among them.
+
+    Where every file is the first that some task reads, as large files are, one line per task finds
+    all headers. If a file is empty or shares a task with a larger one, all lines are searched.
+    """
+    files = count_files(lines)
+    attempts = [first_of_each_task(lines), lines] if files <= lines.rdd.getNumPartitions() else [lines]
+    for candidates in attempts:
+        headers = materialize(
+            candidates.where(F.col("split") == 0)
+            .groupBy("file")
+            .agg(F.min("serial").alias("header_serial"), header_names(F.min_by("line", "serial")).alias("names"))
+        )
+        # There are as many of these as there are layouts, however many files share them.
+        layouts = headers.groupBy("names").agg(F.count("*").alias("files")).collect()
+        if sum(layout.files for layout in layouts) == files:
+            break
+    return headers, sorted(layout.names for layout in layouts)
+
+
 def _typed(field: StructField) -> Column:
     cell = _named(field.name)
     if field.dataType == StringType():

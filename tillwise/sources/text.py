@@ -99,5 +99,19 @@ def placed_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def first_of_each_task(lines: DataFrame) -> DataFrame:
+    """The first line that each task meets. The task reads no further."""
+    # A limit is planned as a limit per task below a global one. DataFrame has no method for the lower half alone.
+    per_task = lines.limit(1)._jdf.queryExecution().analyzed().child()
+    spark = lines.sparkSession
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
+def count_files(lines: DataFrame) -> int:
+    """How many files the lines are read from, without fetching their names from the JVM one by one."""
+    return len(lines._jdf.inputFiles())
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
